@@ -142,7 +142,8 @@ def _add_skipped(candidates: DataFrame, in_large: DataFrame) -> DataFrame:
     def lookups(baskets: Column, item: str) -> Column:
         return F.transform(baskets, lambda basket: F.struct(basket.alias("document_id"), F.col(item).alias("item_id")))
 
-    wanted = F.concat(lookups(F.col("skipped_a"), "item_b"), lookups(F.array_except("skipped_b", "skipped_a"), "item_a"))
+    only_by_b = F.array_except("skipped_b", "skipped_a")
+    wanted = F.concat(lookups(F.col("skipped_a"), "item_b"), lookups(only_by_b, "item_a"))
     pair = ["item_a", "item_b", "baskets_a", "baskets_b"]
     return (
         candidates.select(*pair, "met", F.inline_outer(wanted))

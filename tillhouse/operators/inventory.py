@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import month_start
 from tillhouse.functions.numbers import QUANTITY_TOTAL, money_total, or_zero, quantity_total, ratio
+from tillhouse.operators.skew import sorted_by
 from tillhouse.operators.staging import own_stock_rows
 from tillhouse.settings import DEFAULT_STOCK_POLICY, StockPolicy
 
@@ -14,6 +15,11 @@ from tillhouse.settings import DEFAULT_STOCK_POLICY, StockPolicy
 SALES_WINDOW_DAYS = 30
 
 
+def window_start(last_day: date, days: int = SALES_WINDOW_DAYS) -> date:
+    """The first of the ``days`` days that end on ``last_day``."""
+    return last_day - timedelta(days=days - 1)
+
+
 def current_stock(raw_inventory: DataFrame) -> DataFrame:
     """One stock figure per item, and its gap to the hand count where there is one."""
     return (
@@ -116,13 +122,8 @@ def turnover(raw_extracts: DataFrame, sold_lines: DataFrame) -> DataFrame:
         .groupBy(month_start("night").alias("month_start"), "item_id")
         .agg(F.count("*").cast("int").alias("nights_present"), F.sum("stock_qty").alias("stock_sum"))
     )
-    # At most one row per calendar month. It drops the sales of other months before they are grouped.
-    stocked_months = raw_extracts.select(month_start("extract_date").alias("month_start")).distinct()
-    sold = (
-        sold_lines.withColumn("month_start", month_start("receipt_date"))
-        .join(F.broadcast(stocked_months), "month_start", "left_semi")
-        .groupBy("month_start", "item_id")
-        .agg(quantity_total("quantity").alias("sold_qty"))
+    sold = sold_lines.groupBy(month_start("receipt_date").alias("month_start"), "item_id").agg(
+        quantity_total("quantity").alias("sold_qty")
     )
     mean_stock = ratio("stock_sum", "nights_present")
     return stocked.join(sold, ["month_start", "item_id"], "left").select(
@@ -168,7 +169,7 @@ def product_performance(
 
 def stock_list(staged_inventory: DataFrame) -> DataFrame:
     """The printed stock list: staged stock rows under their report names, sorted by item."""
-    return staged_inventory.select(
+    listed = staged_inventory.select(
         "item_id",
         F.col("opening_inventory_qty").alias("openinginventory"),
         F.col("inventory_balance_qty").alias("inventorybalance"),
@@ -180,7 +181,8 @@ def stock_list(staged_inventory: DataFrame) -> DataFrame:
         F.col("unit_cost_inc_vat").alias("costperunit_incvat"),
         F.col("unit_sale_price").alias("sale_price"),
         F.col("product_category_id").alias("category_id"),
-    ).orderBy("item_id")
+    )
+    return sorted_by(listed, "item_id")
 
 
 def lookup_by_name(raw_inventory: DataFrame, raw_items: DataFrame, name: str) -> DataFrame:
@@ -190,7 +192,7 @@ def lookup_by_name(raw_inventory: DataFrame, raw_items: DataFrame, name: str) ->
 
 
 def _sold_within(days: int, last_day: date) -> Column:
-    return F.col("sale_date").between(last_day - timedelta(days=days - 1), last_day)
+    return F.col("sale_date").between(window_start(last_day, days), last_day)
 
 
 def _velocity_band(sold: Column, policy: StockPolicy) -> Column:

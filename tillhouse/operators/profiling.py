@@ -14,7 +14,8 @@ from tillhouse.operators.sketches import distinct_sketch
 
 def table_volumes(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The exact row count of each table, ranked from the largest."""
-    counts = [rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items()]
+    row_count = F.count("*").alias("row_count")
+    counts = [rows.agg(F.lit(name).alias("table_name"), row_count) for name, rows in tables.items()]
     # The window holds one row per table.
     largest_first = Window.orderBy(F.desc("row_count"), "table_name")
     return stack(*counts).withColumn("size_rank", F.row_number().over(largest_first))

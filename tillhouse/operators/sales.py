@@ -5,6 +5,8 @@ line. Work that needs no items starts from tickets: their lines are summed befor
 receipt shrinks to one row inside the scan tasks and counting tickets needs no distinct.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -78,6 +80,25 @@ def line_items(documents: DataFrame, document_lines: DataFrame, receipt_lines: D
     )
 
 
+def line_items_between(
+    documents: DataFrame, document_lines: DataFrame, receipt_lines: DataFrame, first_day: date, last_day: date
+) -> DataFrame:
+    """The sold lines of a range of days, without reading the lines and payments of all the others."""
+    wanted = documents.where(F.col("receipt_date").between(first_day, last_day))
+    in_span = receipt_span(wanted)
+    return line_items(wanted, document_lines.where(in_span), receipt_lines.where(in_span))
+
+
+def receipt_span(rows: DataFrame) -> Column:
+    """A filter for the range of ``document_id`` that the rows cover; finding it runs a Spark job.
+
+    Lines and payments carry no date, but receipts are numbered as they are printed. The filter loses
+    nothing whatever the ids, and for recent receipts Parquet statistics then pass over most of history.
+    """
+    lowest, highest = rows.agg(F.min("document_id"), F.max("document_id")).first()
+    return F.lit(False) if lowest is None else F.col("document_id").between(lowest, highest)
+
+
 def tickets(documents: DataFrame, document_lines: DataFrame, receipt_lines: DataFrame) -> DataFrame:
     """One row per sold receipt with the amount, units and number of its lines."""
     sums = _line_sums()

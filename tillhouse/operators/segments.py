@@ -48,7 +48,8 @@ def _fit_centres(trips: DataFrame, features: list[Column], segments: int, seed:
     cells = materialize(cells.repartition(1).sortWithinPartitions("cell"), "trip-grid")
     if cells.isEmpty():
         return [[0.0] * len(features)]
-    model = KMeans(k=segments, weightCol="trips", seed=seed, maxIter=100, tol=2e-3).fit(cells)
+    # The block solver fails when there are fewer distinct cells than segments.
+    model = KMeans(k=segments, weightCol="trips", seed=seed, maxIter=100, tol=2e-3, solver="row").fit(cells)
     return sorted(centre.tolist() for centre in model.clusterCenters())
 
 

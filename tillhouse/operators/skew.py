@@ -17,14 +17,20 @@ MAX_HOT_KEYS = 10_000
 
 
 def splittable_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join on a numeric key in a way that lets adaptive execution split a hot value of it.
+    """Join on an integer key in a way that lets adaptive execution split a hot value of it.
 
     Spark splits an oversized join partition only if both inputs come straight from a shuffle and no
     later step counts on the join's partitioning. Neither holds when the lookup was just grouped by
-    the key, or the result is about to be. Joining on an expression of the key secures both.
+    the key, or the result is about to be. Matching the keys' bitwise complements gives the same rows
+    under a partitioning of the join's own, and so secures both.
     """
     lookup = lookup.withColumnRenamed(key, "_lookup_key")
-    return rows.join(lookup, F.col(key) + 0 == F.col("_lookup_key") + 0, how).drop("_lookup_key")
+    return rows.join(lookup, F.bitwise_not(key) == F.bitwise_not("_lookup_key"), how).drop("_lookup_key")
+
+
+def sorted_by(rows: DataFrame, key: str) -> DataFrame:
+    """Sort by a key. The further sort columns only let the rows of a hot key spread over many tasks."""
+    return rows.orderBy(key, F.xxhash64(*rows.columns), F.spark_partition_id())
 
 
 def with_neighbours(

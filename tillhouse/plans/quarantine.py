@@ -3,11 +3,12 @@
 from datetime import date
 from typing import NamedTuple
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import header_feed, reconciliation, staging
-from tillhouse.session import cached, run_together
+from tillhouse.session import run_together
 from tillhouse.sources.dated_table import DatedTable, distinct_periods
 from tillhouse.sources.folder import Folder
 
@@ -25,12 +26,16 @@ def validate_sales(
     """Replace ``accepted_lines`` and ``quarantined_lines``; every raw line ends up in exactly one."""
     documents, payments = staging.documents(raw_documents), staging.receipt_lines(raw_payments)
     is_accepted = F.col("verdict") == reconciliation.ACCEPTED
-    with cached(reconciliation.line_verdicts(raw_lines, documents, payments, run_date)) as judged:
+    # Kept on the executors' disks so that both writes share one shuffle; what is lost there is recomputed.
+    judged = reconciliation.line_verdicts(raw_lines, documents, payments, run_date).persist(StorageLevel.DISK_ONLY)
+    try:
         stored = run_together(
             warehouse.spark,
             lambda: warehouse.replace("accepted_lines", judged.where(is_accepted)),
             lambda: warehouse.replace("quarantined_lines", judged.where(~is_accepted)),
         )
+    finally:
+        judged.unpersist()
     return Sorted(*stored)
 
 

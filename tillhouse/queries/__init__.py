@@ -5,7 +5,24 @@ plain SQL can state the result, a constant beside the function does so in DuckDB
 direct way rather than the fastest, and the tests compare the two.
 """
 
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 # The business day that dated queries report on unless they are given another.
 RUN_DATE = date(2025, 6, 30)
+
+
+def find_queries() -> dict[str, Callable[..., DataFrame]]:
+    """All queries of this package by name."""
+    modules = [importlib.import_module(found.name) for found in pkgutil.iter_modules(__path__, f"{__name__}.")]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and "sf_dir" in inspect.signature(function).parameters
+    }

@@ -71,7 +71,8 @@ with days as (
     group by all
 )
 select *, total_sales_amount::double
-              / nullif(sum(total_sales_amount) over (partition by date_trunc('month', date_actual)), 0) as share_of_month
+              / nullif(sum(total_sales_amount) over (partition by date_trunc('month', date_actual)), 0)
+              as share_of_month
 from days
 """
 

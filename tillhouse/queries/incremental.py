@@ -1,13 +1,16 @@
 """The incremental jobs, each run from its initial load onwards in a scratch warehouse."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators import header_feed, stack
+from tillhouse.operators import header_feed, inventory, sales, stack
 from tillhouse.plans import corrections, stock
 from tillhouse.plans.quarantine import ingest_feed
+from tillhouse.queries import RUN_DATE
 from tillhouse.queries.inventory import NIGHTLY_STOCK_TABLES, STOCK_STATUS_CASE
-from tillhouse.queries.sales import FCT_SALES_SQL, SALES_LINE_ITEMS_SQL, daily_product_sales
+from tillhouse.queries.sales import FCT_SALES_SQL, SALES_LINE_ITEMS_SQL, staged_receipts
 from tillhouse.sources.dated_table import distinct_periods
 from tillhouse.sources.raw import read_raw
 from tillhouse.sources.scratch import scratch_folder
@@ -19,9 +22,9 @@ with judged as (
                 when len(f) is distinct from 5 then 'bad_shape'
                 when f[1] < '1900' or length(f[1]) <> 19
                     or strftime(try_cast(f[1] as timestamp), '%Y-%m-%d %H:%M:%S') is distinct from f[1] then 'bad_date'
-                when (f[2] = '' or f[2] ~ '-?[0-9]{1,9}') and (f[3] = '' or f[3] ~ '-?[0-9]{1,9}')
-                    and (f[4] = '' or f[4] ~ '-?[0-9]{1,14}(\.[0-9]{1,4})?') and (f[5] = '' or f[5] ~ '-?[0-9]{1,18}')
-                    then 'ok'
+                when regexp_full_match(f[2], '|-?[0-9]{1,9}') and regexp_full_match(f[3], '|-?[0-9]{1,9}')
+                    and regexp_full_match(f[4], '|-?[0-9]{1,14}(\.[0-9]{1,4})?')
+                    and regexp_full_match(f[5], '|-?[0-9]{1,18}') then 'ok'
                 else 'bad_number' end as status,
            if(status = 'ok', f, null) as valid
     from pos_document_feed
@@ -89,9 +92,11 @@ select night as snapshot_date, item_id, current_inventory_qty, {STOCK_STATUS_CAS
 def fct_inventory_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The history of stock and stock health after a backfill of all nights and a rerun of the latest."""
     warehouse, extracts = scratch_folder(spark, "snapshots"), read_raw(spark, sf_dir, "pos_inventory_nightly")
-    daily_product = daily_product_sales(spark, sf_dir)
+    nights = _nights(extracts) or [RUN_DATE]
+    sold = sales.line_items_between(*staged_receipts(spark, sf_dir), inventory.window_start(nights[0]), nights[-1])
+    daily_product = warehouse.replace("daily_product_sales", sales.daily_product(sold))
     stock.store_snapshots(warehouse, extracts, daily_product)
-    return stock.store_snapshots(warehouse, extracts, daily_product, max(_nights(extracts), default=None))
+    return stock.store_snapshots(warehouse, extracts, daily_product, nights[-1])
 
 
 STOCK_HISTORY_MERGE_SQL = f"""
@@ -115,5 +120,5 @@ def stock_history_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stock.merge_history(warehouse, extracts.where(is_latest))
 
 
-def _nights(deliveries: DataFrame) -> list:
+def _nights(deliveries: DataFrame) -> list[date]:
     return sorted(distinct_periods(deliveries, F.col("extract_date")))

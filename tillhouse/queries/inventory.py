@@ -3,10 +3,12 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.operators import inventory, stock_history
+from tillhouse.functions.clock import month_start
+from tillhouse.operators import inventory, sales, stock_history
 from tillhouse.queries import RUN_DATE
-from tillhouse.queries.sales import SALES_LINE_ITEMS_SQL, daily_product_sales, sales_line_items
+from tillhouse.queries.sales import SALES_LINE_ITEMS_SQL, staged_receipts
 from tillhouse.queries.staging import STG_INVENTORY_SQL, stg_inventory
 from tillhouse.sources.raw import read_raw
 
@@ -44,7 +46,8 @@ from recent
 
 def product_velocity(spark: SparkSession, sf_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """How fast each stocked item sells, and how many days its stock will last."""
-    return inventory.velocity(current_stock(spark, sf_dir), daily_product_sales(spark, sf_dir), run_date)
+    recent = sales.line_items_between(*staged_receipts(spark, sf_dir), inventory.window_start(run_date), run_date)
+    return inventory.velocity(current_stock(spark, sf_dir), sales.daily_product(recent), run_date)
 
 
 STOCK_STATUS_CASE = """
@@ -106,7 +109,8 @@ select pos_inventory.*, itemdesc from pos_inventory join pos_items using (item_i
 
 def inventory_lookup(spark: SparkSession, sf_dir: str, name: str = _SOUGHT_NAME) -> DataFrame:
     """All stock rows of the items that have exactly this name."""
-    return inventory.lookup_by_name(read_raw(spark, sf_dir, "pos_inventory"), read_raw(spark, sf_dir, "pos_items"), name)
+    stock, items = read_raw(spark, sf_dir, "pos_inventory"), read_raw(spark, sf_dir, "pos_items")
+    return inventory.lookup_by_name(stock, items, name)
 
 
 # Stock per item and night; ``night_no`` counts the delivered nights of the whole table.
@@ -143,7 +147,9 @@ from stocked left join sold using (month_start, item_id)
 
 def inventory_turnover(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Monthly turnover per item, from its sales and its average nightly stock."""
-    return inventory.turnover(read_raw(spark, sf_dir, "pos_inventory_nightly"), sales_line_items(spark, sf_dir))
+    extracts = read_raw(spark, sf_dir, "pos_inventory_nightly")
+    first_day, last_day = extracts.agg(month_start(F.min("extract_date")), F.last_day(F.max("extract_date"))).first()
+    return inventory.turnover(extracts, sales.line_items_between(*staged_receipts(spark, sf_dir), first_day, last_day))
 
 
 STOCKOUT_SPELLS_SQL = f"""

@@ -10,7 +10,13 @@ from tillhouse.operators import quality, reconciliation, stack, staging
 from tillhouse.plans import suites
 from tillhouse.plans.quarantine import validate_sales
 from tillhouse.queries import RUN_DATE
-from tillhouse.queries.sales import FCT_SALES_SQL, PAYMENT_CONTEXT_SQL, SALES_LINE_ITEMS_SQL, fct_sales, sales_line_items
+from tillhouse.queries.sales import (
+    FCT_SALES_SQL,
+    PAYMENT_CONTEXT_SQL,
+    SALES_LINE_ITEMS_SQL,
+    fct_sales,
+    sales_line_items,
+)
 from tillhouse.queries.staging import STG_RECEIPT_LINES_SQL, stg_documents, stg_receipt_lines
 from tillhouse.sources.raw import read_raw
 from tillhouse.sources.scratch import scratch_folder

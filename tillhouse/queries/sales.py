@@ -38,7 +38,7 @@ join ({PAYMENT_CONTEXT_SQL}) using (document_id)
 
 def sales_line_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each sold line with its receipt's date, total, payment context and return flag."""
-    return sales.line_items(*_staged_receipts(spark, sf_dir))
+    return sales.line_items(*staged_receipts(spark, sf_dir))
 
 
 SALES_TICKETS_SQL = f"""
@@ -51,7 +51,7 @@ group by all
 
 def sales_tickets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per sold receipt with its amount, units, line count and payment context."""
-    return sales.tickets(*_staged_receipts(spark, sf_dir))
+    return sales.tickets(*staged_receipts(spark, sf_dir))
 
 
 DAILY_PRODUCT_SALES_SQL = f"""
@@ -140,5 +140,6 @@ def sales_by_payment_row(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sales.lines_by_payment_row(*(read_raw(spark, sf_dir, name) for name in names))
 
 
-def _staged_receipts(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return stg_documents(spark, sf_dir), stg_document_lines(spark, sf_dir), stg_receipt_lines(spark, sf_dir)
+def staged_receipts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The staged headers, lines and payments from which all sales are computed."""
+    return stg_documents(spark, folder), stg_document_lines(spark, folder), stg_receipt_lines(spark, folder)

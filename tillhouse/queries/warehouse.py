@@ -128,7 +128,9 @@ def extended_models_refresh(spark: SparkSession, sf_dir: str, run_date: date = R
     return built.select("model_name", "layer", "row_count").join(failures, "model_name")
 
 
-_TEST_TOTALS = "select '{}', test_name, sum(failures)::bigint, if(sum(failures) > 0, 'fail', 'ok') from ({}) group by all"
+_TEST_TOTALS = """
+select '{}', test_name, sum(failures)::bigint, if(sum(failures) > 0, 'fail', 'ok') from ({}) group by all
+"""
 
 NIGHTLY_RUN_SQL = f"""
 select 'load' as stage_name, table_name as subject, row_count as quantity, 'ok' as status from ({RAW_PUBLISH_COPY_SQL})

@@ -1,8 +1,7 @@
 """Session set-up, and small helpers for jobs that submit several Spark actions."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -21,6 +20,10 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Receipt lines are narrow, so a partition of Spark's default 256 MB is already a straggler.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Hash instead of sorting both sides when every partition of one side was measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
@@ -47,15 +50,6 @@ def run_together(spark: SparkSession, *actions: Callable[[], R]) -> list[R]:
     return run_concurrently(spark, lambda action: action(), actions)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that several actions use until the block ends. Spark recomputes what an executor loses."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def report_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """Turn the few lines of a job's report into a DataFrame without starting Python workers."""
     schema = StructType.fromDDL(columns)

@@ -33,19 +33,17 @@ class DatedTable:
 
     def exists(self) -> bool:
         """Whether the table has been stored."""
-        self._publish_revision()
-        return self.folder.has(self.name)
+        return self.folder.has(self.name) or bool(self._unpublished())
 
     def read(self, periods: Collection[Period] | None = None) -> DataFrame:
         """The stored rows; with ``periods``, only those partitions are scanned."""
-        self._publish_revision()
         if self._schema is None:
-            self._schema = self.folder.read(self.name).drop(PERIOD).schema
+            self._schema = self.folder.read(self.name).schema
         rows = self._scan(self._path, self._schema)
         return (rows if periods is None else rows.where(_within(F.col(PERIOD), periods))).drop(PERIOD)
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Store the rows as the whole table."""
+        """Store the rows as the whole table and return it as stored."""
         self._schema = rows.schema
         return self.folder.replace(self.name, rows, self.period)
 
@@ -61,35 +59,39 @@ class DatedTable:
         """Make ``rows``, which are computed from this table, the whole content of ``periods``.
 
         Spark swaps partitions one by one, so a stop in between could lose rows that exist nowhere
-        else. The new content is therefore saved first, and whoever opens the table next finishes
-        a swap that was cut short.
+        else. The new content is therefore saved first, for ``recover`` to finish from.
         """
-        if not periods:
-            return
-        revised = by_period(rows.where(_within(self.period, periods)), self.period)
-        revised.write.mode("overwrite").parquet(self._revised_rows)
-        note = {"periods": [_folder_name(period) for period in periods], "schema": rows.schema.jsonValue()}
-        files.write_note(self.spark, self._revision_note, note)
-        self._publish_revision()
+        if self._unpublished():
+            raise RuntimeError(f"recover {self.name} before reading it for a revision")
+        if periods:
+            revised = by_period(rows.where(_within(self.period, periods)), self.period)
+            revised.write.mode("overwrite").parquet(self._revised_rows)
+            note = {"periods": [_folder_name(period) for period in periods], "schema": rows.schema.jsonValue()}
+            files.write_note(self.spark, self._revision_note, note)
+            self.recover()
+
+    def recover(self) -> None:
+        """Put a saved revision in place, if one is waiting. A job that revises the table starts with this."""
+        if note := self._unpublished():
+            periods = [None if name == NULL_PERIOD else date.fromisoformat(name) for name in note["periods"]]
+            self._overwrite(self._scan(self._revised_rows, StructType.fromJson(note["schema"])), periods)
+            files.write_note(self.spark, self._revision_note, None)
 
     def replace_matching(self, scope: DataFrame, on: str | Column, rows: DataFrame) -> set[Period]:
         """Put ``rows`` in place of the stored rows that match ``scope``; return the periods rewritten.
 
         Only periods in which the two really differ are rewritten, so a repeat touches no file.
         """
+        self.recover()
         former = self.read().join(scope, on, "left_semi")
         signed = rows.withColumn("_sign", F.lit(1)).unionByName(former.withColumn("_sign", F.lit(-1)))
         changes = signed.groupBy(*rows.columns).agg(F.sum("_sign").alias("_net")).where("_net != 0")
         periods = distinct_periods(changes, self.period)
-        self.revise(self.read(periods).join(scope, on, "left_anti").unionByName(rows).to(self._schema), periods)
+        self.revise(rows.unionByName(self.read(periods).join(scope, on, "left_anti")), periods)
         return periods
 
-    def _publish_revision(self) -> None:
-        note = files.read_note(self.spark, self._revision_note)
-        if note:
-            periods = [None if name == NULL_PERIOD else date.fromisoformat(name) for name in note["periods"]]
-            self._overwrite(self._scan(self._revised_rows, StructType.fromJson(note["schema"])), periods)
-            files.write_note(self.spark, self._revision_note, None)
+    def _unpublished(self) -> dict | None:
+        return files.read_note(self.spark, self._revision_note)
 
     def _overwrite(self, rows: DataFrame, periods: Collection[Period]) -> None:
         filled = Observation()
@@ -114,5 +116,5 @@ def _folder_name(period: Period) -> str:
 
 
 def _within(period: Column, periods: Collection[Period]) -> Column:
-    dated = period.isin([day for day in periods if day is not None])
+    dated = period.isin(sorted(day for day in periods if day is not None))
     return dated | period.isNull() if None in periods else dated

@@ -6,15 +6,21 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a path."""
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Sorted names of a folder's entries. A file lists itself; a missing path lists nothing."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -22,29 +28,20 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
 
 def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
     """Whether any entry of the folder matches a glob pattern."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     glob = _java_class(spark, "org.apache.hadoop.fs.GlobFilter")(pattern)
     return file_system.exists(location) and len(file_system.listStatus(location, glob)) > 0
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and authority, so that two spellings of it compare equal."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that goes away when the application ends. An existing one is refused."""
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-
-
 def write_note(spark: SparkSession, path: str, note: Any) -> None:
     """Store a small JSON value, replacing the earlier one."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(json.dumps(note).encode())
@@ -54,7 +51,7 @@ def write_note(spark: SparkSession, path: str, note: Any) -> None:
 
 def read_note(spark: SparkSession, path: str) -> Any:
     """A value stored by ``write_note``, or None if it is missing or its write was cut short."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)
@@ -66,10 +63,5 @@ def read_note(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
-
-
 def _java_class(spark: SparkSession, name: str) -> Any:
     return getattr(spark._jvm, name)

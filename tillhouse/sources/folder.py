@@ -8,7 +8,7 @@ from tillhouse.sources.areas import BASE_TABLE, Area, MissingTable
 SUFFIX = ".parquet"
 
 # Partition column of dated tables, and the folder name that Spark gives to its null value.
-PERIOD = "period"
+PERIOD = "tillhouse_period"
 NULL_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 
 _HIDDEN_PREFIXES = ("_", ".")
@@ -54,7 +54,7 @@ class Folder(Area):
     def read(self, name: str) -> DataFrame:
         if not self.has(name):
             raise MissingTable(f"no complete table {name} in {self.root}")
-        return self.spark.read.parquet(self.find(name))
+        return self.spark.read.parquet(self.find(name)).drop(PERIOD)
 
     def replace(self, name: str, rows: DataFrame, period: Column | None = None) -> DataFrame:
         """Store the rows as the whole table, partitioned by the date ``period`` if one is given."""
@@ -67,7 +67,7 @@ class Folder(Area):
             if not self.has(name):
                 # Without rows Spark writes no partition, and so no file that records the columns.
                 rows.limit(0).write.parquet(f"{path}/{PERIOD}={NULL_PERIOD}")
-        return self.spark.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
+        return self.spark.read.schema(rows.schema).parquet(path).drop(PERIOD)
 
 
 def by_period(rows: DataFrame, period: Column) -> DataFrame:

@@ -1,5 +1,7 @@
 """The raw point-of-sale tables and their schemas. Misspelt column names are the source's own."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -63,6 +65,13 @@ def read_conformed(area: Area, name: str) -> DataFrame:
     return area.read(name).select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in fields))
 
 
+def between_nights(feed: DataFrame, first_night: date | None, last_night: date | None = None) -> DataFrame:
+    """The rows of a feed delivered on ``first_night``, or from it through ``last_night``; by default all."""
+    if first_night is None:
+        return feed if last_night is None else feed.where(F.col("extract_date") <= last_night)
+    return feed.where(F.col("extract_date").between(first_night, last_night or first_night))
+
+
 def stream_raw(spark: SparkSession, inbox: str, name: str, max_files: int | None = None) -> DataFrame:
     """Follow the Parquet files that arrive for a raw table, at most ``max_files`` in a batch."""
     reader = spark.readStream.schema(RAW_SCHEMAS[name]).option("recursiveFileLookup", True)

@@ -1,7 +1,13 @@
-"""Working space that every executor can reach and that outlives the loss of any of them."""
+"""Working space that every executor can reach and that outlives the loss of any of them.
+
+Intermediate results are written rather than cached. Spark then knows their true size when it chooses a
+join, and adaptive execution, which leaves the last stage of a cached plan alone, can still split skew.
+"""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,9 +18,11 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """Create a folder of its own for one piece of work; it lasts until the application ends."""
-    path = f"{_shared_root(spark).rstrip('/')}/tillhouse-{purpose}-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, path)
+    """Create a new folder for one piece of work; it lasts until the application ends."""
+    path = _unused_path(spark, purpose)
+    file_system, own_folder = files.locate(spark, path)
+    file_system.mkdirs(own_folder)
+    file_system.deleteOnExit(own_folder)
     return path
 
 
@@ -25,16 +33,33 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once into a scratch table and read them from there, which cuts their lineage."""
-    spark = rows.sparkSession
-    path = f"{scratch_path(spark, purpose)}/rows"
+    return _written(rows, f"{scratch_path(rows.sparkSession, purpose)}/rows")
+
+
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the table lasts only for the block, so that a stream leaves nothing behind."""
+    path = _unused_path(rows.sparkSession, purpose)
+    file_system, own_folder = files.locate(rows.sparkSession, path)
+    try:
+        yield _written(rows, path)
+    finally:
+        file_system.delete(own_folder, True)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _unused_path(spark: SparkSession, purpose: str) -> str:
+    return f"{_shared_root(spark).rstrip('/')}/tillhouse-{purpose}-{uuid.uuid4().hex}"
 
 
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if spark.sparkContext.master.partition("[")[0] not in ("local", "local-cluster"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     return f"file://{tempfile.gettempdir()}"

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.operators import sales, stack, staging
 from tillhouse.sources.folder import Folder
 from tillhouse.sources.raw import stream_raw
-from tillhouse.streaming.batches import CATCH_UP, BatchLog, CarriedRows, Pace, id_span, start_batches
+from tillhouse.streaming.batches import CATCH_UP, BatchLog, CarriedRows, Pace, start_batches
 
 REPORT_TABLE = "live_daily_sales"
 
@@ -24,13 +24,13 @@ def start(
     ticket_log, running_totals = BatchLog(target, "live_ticket_parts"), CarriedRows(target, "daily_totals")
 
     def apply(lines: DataFrame, batch_id: int) -> None:
-        in_span = id_span(lines, "document_id")
+        in_span = sales.receipt_span(lines)
         parts = sales.tickets(documents.where(in_span), lines, payments.where(in_span))
         parts = ticket_log.add(batch_id, parts.select("document_id", "receipt_date", "ticket_amount", "ticket_units"))
         counted_before = parts.join(ticket_log.before(batch_id, parts).where(in_span), "document_id", "left_semi")
 
         added = sales.daily_store(parts)
-        recounted = sales.daily_store(counted_before).select("sale_date", (-F.col("ticket_count")).alias("ticket_count"))
+        recounted = counted_before.select(F.col("receipt_date").alias("sale_date"), F.lit(-1).alias("ticket_count"))
         totals = (
             stack(running_totals.received(batch_id, added), added, recounted)
             .groupBy("sale_date")

@@ -11,10 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators import sales, stack, staging
 from tillhouse.operators.skew import splittable_join
-from tillhouse.session import cached, run_together
+from tillhouse.session import run_together
 from tillhouse.sources.folder import Folder
 from tillhouse.sources.raw import stream_raw
-from tillhouse.streaming.batches import CATCH_UP, BatchLog, CarriedRows, Pace, id_span, start_batches
+from tillhouse.sources.scratch import materialized
+from tillhouse.streaming.batches import CATCH_UP, BatchLog, CarriedRows, Pace, start_batches
 
 LINES_TABLE = "live_sales_lines"
 
@@ -36,7 +37,7 @@ def start(inbox: str, target: Folder, pace: Pace = CATCH_UP) -> StreamingQuery:
         # Only a receipt that this batch mentions can have lines to deliver.
         in_span, arrivals = run_together(
             target.spark,
-            lambda: id_span(batch, "document_id"),
+            lambda: sales.receipt_span(batch),
             lambda: arrival_log.add(batch_id, _per_receipt(batch.where(~is_line))),
         )
         known = _per_receipt(stack(arrivals, arrival_log.before(batch_id, arrivals).where(in_span)))
@@ -44,7 +45,7 @@ def start(inbox: str, target: Folder, pace: Pace = CATCH_UP) -> StreamingQuery:
 
         new_lines = batch.where(is_line).select("document_id", *_LINE_FIELDS)
         lines = stack(new_lines, waiting.received(batch_id, new_lines))
-        with cached(splittable_join(lines, complete, "document_id", "left")) as matched:
+        with materialized(splittable_join(lines, complete, "document_id", "left"), "matched-lines") as matched:
             ready = matched.where("is_paid").select("document_id", *_HEADER_FIELDS[:2], *_LINE_FIELDS, "is_return")
             run_together(
                 target.spark,

@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.clock import month_start
 from tillhouse.operators import stack, workforce
 from tillhouse.operators.skew import splittable_join
-from tillhouse.session import cached
 from tillhouse.sources.dated_table import DatedTable
 from tillhouse.sources.folder import Folder
 from tillhouse.sources.raw import stream_raw
+from tillhouse.sources.scratch import materialized
 from tillhouse.streaming.batches import CATCH_UP, BatchLog, Pace, start_batches
 
 SHIFT_TABLE = "live_shifts"
@@ -37,9 +37,9 @@ def start(inbox: str, target: Folder, pace: Pace = CATCH_UP) -> StreamingQuery:
             table.replace(_shifts(arrived))
             return
         earlier = punch_log.before(batch_id, arrived)
-        with cached(_tails(arrived, earlier)) as tails:
+        with materialized(_tails(arrived, earlier), "tails") as tails:
             in_tail = splittable_join(earlier, tails, "employee_id").where(_from_tail_start(_TIME))
-            with cached(_shifts(stack(arrived, in_tail))) as shifts:
+            with materialized(_shifts(stack(arrived, in_tail)), "shifts") as shifts:
                 scope = tails.withColumnRenamed("employee_id", "tail_owner")
                 is_replaced = (F.col("employee_id") == F.col("tail_owner")) & _from_tail_start("start_time")
                 table.replace_matching(scope, is_replaced, shifts)

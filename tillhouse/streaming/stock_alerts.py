@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.operators import stack
 from tillhouse.operators.inventory import nightly_stock
 from tillhouse.operators.staging import own_stock_rows
-from tillhouse.session import cached
 from tillhouse.sources.folder import Folder
 from tillhouse.sources.raw import stream_raw
+from tillhouse.sources.scratch import materialized
 from tillhouse.streaming.batches import CATCH_UP, BatchLog, CarriedRows, Pace, start_batches
 
 ALERT_TABLE = "live_stock_alerts"
@@ -29,7 +29,7 @@ def start(inbox: str, target: Folder, pace: Pace = CATCH_UP) -> StreamingQuery:
     latest_stock = CarriedRows(target, "latest_stock")
 
     def apply(extracts: DataFrame, batch_id: int) -> None:
-        with cached(nightly_stock(extracts)) as nights:
+        with materialized(nightly_stock(extracts), "nights") as nights:
             known = latest_stock.received(batch_id, nights)
             alert_log(target).add(batch_id, alerts(nights, known))
             latest = (

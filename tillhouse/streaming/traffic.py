@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.clock import month_start
 from tillhouse.functions.numbers import money_total
 from tillhouse.operators import sales, staging
-from tillhouse.session import cached
 from tillhouse.sources.dated_table import DatedTable, distinct_periods
 from tillhouse.sources.folder import Folder
 from tillhouse.sources.raw import stream_raw
+from tillhouse.sources.scratch import materialized
 from tillhouse.streaming.batches import CATCH_UP, Pace, start_batches
 
 TRAFFIC_TABLE = "live_receipt_traffic"
@@ -23,13 +23,10 @@ def traffic_table(target: Folder) -> DatedTable:
 
 def sliding_traffic(documents: DataFrame, length: str = "60 minutes", every: str = "15 minutes") -> DataFrame:
     """Receipts, takings and returns per sliding period, from a stream or a table of staged headers."""
-    return (
-        documents.groupBy(F.window("receipt_datetime", length, every)["start"].alias("period_start"))
-        .agg(
-            F.count("*").alias("receipt_count"),
-            money_total("total_amount_inc_vat").alias("takings"),
-            F.sum(sales.is_return()).alias("return_count"),
-        )
+    return documents.groupBy(F.window("receipt_datetime", length, every)["start"].alias("period_start")).agg(
+        F.count("*").alias("receipt_count"),
+        money_total("total_amount_inc_vat").alias("takings"),
+        F.sum(sales.is_return()).alias("return_count"),
     )
 
 
@@ -40,11 +37,12 @@ def start(inbox: str, target: Folder, pace: Pace = CATCH_UP) -> StreamingQuery:
     """
     table = traffic_table(target)
 
-    def apply(updates: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
         if not table.exists():
-            table.replace(updates)
+            table.replace(batch)
             return
-        with cached(updates):
+        table.recover()
+        with materialized(batch, "traffic") as updates:
             months = distinct_periods(updates, table.period)
             table.revise(table.read(months).join(updates, "period_start", "left_anti").unionByName(updates), months)
 
