@@ -46,6 +46,13 @@ def test_frequent_sets_of_every_size(spark):
     assert_same_rows(baskets.frequent_sets(members(spark, contents), min_baskets=3, one_in=12).collect(), expected)
 
 
+def test_one_basket_may_hold_every_frequent_item(spark):
+    couples = spark.range(19_000).selectExpr("id div 2 as document_id", "id % 1900 as item_id")
+    everything = spark.range(1_900).selectExpr("-1L as document_id", "id as item_id")
+    found = baskets.frequent_sets(couples.union(everything))
+    assert texts(found.groupBy("set_size", "basket_count").count()) == [(2, 11, 950)]
+
+
 def test_too_few_baskets_hold_no_frequent_set(spark):
     assert baskets.frequent_sets(members(spark, [range(40)] * 9)).collect() == []
 

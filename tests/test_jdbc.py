@@ -50,10 +50,12 @@ def test_an_empty_table_is_read_without_ranges(spark, session):
     assert open_area(session, f"{URL}#dbo").read("empty") is table
 
 
-def test_a_table_is_replaced_in_batches(spark, session):
-    answer(session, frame(spark, "name string", []))
+@pytest.mark.parametrize(("schemas", "statements"), [([("raw",)], []), ([("public",)], ['CREATE SCHEMA "raw"'])])
+def test_a_table_is_replaced_in_batches_after_creating_a_missing_schema(spark, session, schemas, statements):
+    reads = answer(session, *[frame(spark, "schema_name string", schemas)] * 3)
     rows = mock.Mock()
     open_area(session, f"{URL}#raw").replace("items", rows)
     options = rows.write.format.return_value.options
     assert {"dbtable": '"raw"."items"', "batchsize": "5000"}.items() <= options.call_args.kwargs.items()
     options.return_value.mode.assert_called_once_with("overwrite")
+    assert list(filter(None, (read.kwargs.get("sessionInitStatement") for read in reads.call_args_list))) == statements

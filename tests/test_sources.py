@@ -40,7 +40,7 @@ def test_a_failed_or_unfinished_write_is_not_taken_for_a_table(spark, folder):
 
 
 def test_an_empty_partitioned_table_keeps_its_columns(spark, folder):
-    folder.replace("t", dated_rows(spark), F.col("day"))
+    DatedTable(folder, "t", F.col("day")).replace(dated_rows(spark))
     assert_same_frames(folder.read("t"), dated_rows(spark))
 
 

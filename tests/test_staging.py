@@ -76,6 +76,7 @@ def test_passthrough_adds_only_the_audit_columns(spark):
     [
         ("sunday", ("2021-01-03 00:00:00", "2021-01-09 00:00:00")),
         ("Monday", ("2021-01-04 00:00:00", "2021-01-10 00:00:00")),
+        ("iso", ("2020-12-28 00:00:00", "2021-01-03 00:00:00")),
     ],
 )
 def test_a_sunday_in_the_previous_iso_year(spark, week_start, week):

@@ -32,8 +32,8 @@ def breaking(folder, table, error):
     """Make the write of one table store part of its rows and then fail."""
     replace = folder.replace
 
-    def faulty(name, rows, period=None):
-        stored = replace(name, rows.limit(1) if name == table else rows, period)
+    def faulty(name, rows):
+        stored = replace(name, rows.limit(1) if name == table else rows)
         if name == table:
             raise error
         return stored

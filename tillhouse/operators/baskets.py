@@ -4,11 +4,11 @@ A *basket* is the set of items on one sold receipt that isn't a return. All coun
 baskets count, whatever their size.
 """
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import ratio
+from tillhouse.operators import stack
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.skew import splittable_join
 from tillhouse.sources.scratch import materialize
@@ -16,6 +16,9 @@ from tillhouse.sources.scratch import materialize
 # Baskets up to this size are paired inside one row; it also bounds a join row's partners in larger ones.
 SMALL_BASKET = 64
 
+# Bounds the lookups per pair. The baskets that an item doesn't sit out are counted in the ordinary way.
+_MOST_SAT_OUT = 9
+
 
 def basket_members(sold_lines: DataFrame) -> DataFrame:
     """One row per basket and item, stored once for the several passes that follow."""
@@ -54,49 +57,64 @@ def affinity_groups(members: DataFrame, min_baskets: int = 5, one_in: int = 20)
 
 
 def frequent_sets(members: DataFrame, min_baskets: int = 10, one_in: int = 2_000) -> DataFrame:
-    """Every set of two or more items held by at least ``min_baskets`` and one in ``one_in`` baskets."""
-    spark = members.sparkSession
+    """Every set of two or more items held by at least ``min_baskets`` and one in ``one_in`` baskets.
+
+    Sets grow by one item per pass, and only by items that form a frequent pair with all they hold. The
+    number of frequent items, at most ``one_in`` times the mean basket size, bounds every array. MLlib's
+    FP-growth is no option: a single basket with a few thousand frequent items brings its executor down.
+    """
     total = _basket_total(members)
     needed = max(min_baskets, -(-total // one_in))
-
-    # No more than ``one_in`` times the mean basket size items can be frequent, which bounds each array.
     frequent_items = members.groupBy("item_id").count().where(F.col("count") >= needed)
-    trimmed = (
-        splittable_join(members, frequent_items, "item_id", "left_semi")
-        .groupBy("document_id")
-        .agg(F.collect_list("item_id").alias("items"))
-        .where(F.size("items") >= 2)
-        .select("items")
+    members = materialize(splittable_join(members, frequent_items, "item_id", "left_semi"), "frequent-members")
+    partners = pair_counts(members, needed).groupBy(F.col("item_a").alias("item_id"))
+    partners = materialize(partners.agg(F.collect_list("item_b").alias("partners")), "partners")
+
+    # A row says that so many ``baskets`` hold ``items``, which could grow there by any of ``options``.
+    whole_baskets = (
+        members.groupBy("document_id")
+        .agg(F.sort_array(F.collect_list("item_id")).alias("options"))
+        .where(F.size("options") > 1)
+        .select(F.array().cast("array<bigint>").alias("items"), "options", F.lit(1).alias("baskets"))
     )
-    trimmed = materialize(trimmed, "trimmed-baskets")
-    remaining = trimmed.count()
-    if remaining < needed:
-        found = trimmed.limit(0).withColumn("freq", F.lit(0).cast("bigint"))
-    else:
-        # FP-growth rounds its share up to a count; half a basket less lands exactly on ``needed``.
-        miner = FPGrowth(minSupport=(needed - 0.5) / remaining, numPartitions=spark.sparkContext.defaultParallelism)
-        found = miner.fit(trimmed).freqItemsets
-    return found.where(F.size("items") >= 2).select(
-        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("item_ids"),
+    growing, found = _grow(whole_baskets, partners), []
+    while not (found and growing.isEmpty()):
+        grown = materialize(_grow(growing, partners), "item-sets")
+        counts = grown.groupBy("items").agg(F.sum("baskets").alias("basket_count"))
+        found.append(counts.where(F.col("basket_count") >= needed))
+        growing = grown.where(F.size("options") > 0).join(found[-1], "items", "left_semi")
+    return stack(*found).select(
+        F.array_join(F.col("items").cast("array<string>"), ",").alias("item_ids"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("basket_count"),
-        ratio("freq", F.lit(total)).alias("support"),
+        "basket_count",
+        ratio("basket_count", F.lit(total)).alias("support"),
     )
 
 
+def _grow(sets: DataFrame, partners: DataFrame) -> DataFrame:
+    """Extend each set by each of its options, and merge the baskets that are then alike."""
+    extended = splittable_join(sets.withColumn("item_id", F.explode("options")), partners, "item_id", "left")
+    return extended.groupBy(
+        F.array_append("items", F.col("item_id")).alias("items"),
+        F.array_intersect("options", F.coalesce("partners", F.array())).alias("options"),
+    ).agg(F.sum("baskets").alias("baskets"))
+
+
 def pair_counts(members: DataFrame, min_baskets: int, small_basket: int = SMALL_BASKET) -> DataFrame:
     """The baskets holding both items, and holding each, for the pairs that reach ``min_baskets``.
 
-    A huge basket is not expanded into its pairs. Each item sits out its ``min_baskets - 1`` largest
-    baskets (the prefix filter of set-similarity joins). A pair that reaches the minimum still meets in
-    the smallest basket it shares, and the few it sat out are then looked up to complete its count.
+    A huge basket is not expanded into its pairs. Each item sits out its largest baskets, fewer than
+    ``min_baskets`` of them (the prefix filter of set-similarity joins). A pair that reaches the minimum
+    still meets in the smallest basket it shares, and the few it sat out are looked up to complete its count.
     """
     large = members.groupBy("document_id").agg(F.count("*").alias("size")).where(F.col("size") > small_basket)
     in_large = materialize(splittable_join(members, large, "document_id"), "large-baskets")
     in_small = splittable_join(members, in_large.select("document_id").distinct(), "document_id", "left_anti")
 
     largest_first = Window.partitionBy("item_id").orderBy(F.desc("size"), "document_id")
-    sat_out = in_large.withColumn("rank", F.row_number().over(largest_first)).where(F.col("rank") < min_baskets)
+    ranked = in_large.withColumn("rank", F.row_number().over(largest_first))
+    # Spark applies this filter in each task before the shuffle too, so a staple's window stays small.
+    sat_out = ranked.where(F.col("rank") <= min(min_baskets - 1, _MOST_SAT_OUT))
     taking_part = in_large.join(sat_out, ["document_id", "item_id"], "left_anti")
     meetings = _pairs_within_rows(in_small).unionByName(_pairs_across_blocks(taking_part, small_basket))
 

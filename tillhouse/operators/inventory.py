@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import month_start
 from tillhouse.functions.numbers import QUANTITY_TOTAL, money_total, or_zero, quantity_total, ratio
+from tillhouse.operators import stack
 from tillhouse.operators.skew import sorted_by
 from tillhouse.operators.staging import own_stock_rows
 from tillhouse.settings import DEFAULT_STOCK_POLICY, StockPolicy
@@ -95,15 +96,13 @@ def snapshots(
     Nights and sales days share one timeline per item, and a night's sales are the difference of two
     running sums. A backfill of any length is thus one pass, with no join of nights to days.
     """
-    nights = nightly_stock(raw_extracts).withColumnRenamed("night", "day")
-    days = daily_product.select("item_id", F.col("sale_date").alias("day"), "sold_qty").where("day is not null")
     timeline = Window.partitionBy("item_id").orderBy(F.unix_date("day"))
 
     def sold_through(offset: int) -> Column:
         return or_zero(F.sum("sold_qty").over(timeline.rangeBetween(Window.unboundedPreceding, offset)))
 
     return (
-        nights.unionByName(days, allowMissingColumns=True)
+        _stock_and_sales(raw_extracts, daily_product)
         .withColumn("recent_qty", sold_through(0) - sold_through(-SALES_WINDOW_DAYS))
         .where(F.col("stock_qty").isNotNull())
         .select(
@@ -136,6 +135,51 @@ def turnover(raw_extracts: DataFrame, sold_lines: DataFrame) -> DataFrame:
     )
 
 
+def movements(raw_extracts: DataFrame, daily_product: DataFrame) -> DataFrame:
+    """The changes in an item's stock, from one of its nights to the next, that its sales don't explain.
+
+    No table records deliveries or write-offs. A positive ``unexplained_qty`` is goods coming in; a
+    negative one is waste, theft or a booking error.
+    """
+    by_day = Window.partitionBy("item_id").orderBy("day")
+    sold = F.col("sold_so_far") - F.lag("sold_so_far").over(by_day)
+    change = F.col("stock_qty") - F.lag("stock_qty").over(by_day)
+    return (
+        _stock_and_sales(raw_extracts, daily_product)
+        .withColumn("sold_so_far", or_zero(F.sum("sold_qty").over(by_day)))
+        .where(F.col("stock_qty").isNotNull())
+        .select(
+            "item_id",
+            F.lag("day").over(by_day).alias("from_night"),
+            F.col("day").alias("to_night"),
+            change.alias("stock_change_qty"),
+            sold.alias("sold_qty"),
+            (change + sold).alias("unexplained_qty"),
+        )
+        .where(F.col("unexplained_qty") != 0)
+    )
+
+
+def valuation(stock: DataFrame, items: DataFrame) -> DataFrame:
+    """Per category, the stock on hand at cost and at sale price, and what its gap to the hand count cost.
+
+    A negative balance is a booking error and adds no value. Unknown items form a category of null.
+    """
+    on_hand = F.when(F.col("current_inventory_qty") > 0, F.col("current_inventory_qty"))
+    cost = F.col("cost_per_unit")
+    return (
+        stock.join(items, "item_id", "left")
+        .groupBy("item_type_id")
+        .agg(
+            F.count(on_hand).alias("items_on_hand"),
+            F.count(F.when(cost.isNull(), on_hand)).alias("uncosted_items"),
+            money_total(on_hand * cost).alias("cost_value"),
+            money_total(on_hand * F.col("sale_price")).alias("retail_value"),
+            money_total(F.col("inventory_gap_qty") * cost).alias("count_gap_cost"),
+        )
+    )
+
+
 def product_performance(
     items: DataFrame,
     daily_product: DataFrame,
@@ -191,6 +235,12 @@ def lookup_by_name(raw_inventory: DataFrame, raw_items: DataFrame, name: str) ->
     return raw_inventory.join(named, "item_id")
 
 
+def _stock_and_sales(raw_extracts: DataFrame, daily_product: DataFrame) -> DataFrame:
+    """Rows by item and ``day`` that hold either a night's ``stock_qty`` or a day's ``sold_qty``."""
+    days = daily_product.select("item_id", F.col("sale_date").alias("day"), "sold_qty").where("day is not null")
+    return stack(nightly_stock(raw_extracts).withColumnRenamed("night", "day"), days)
+
+
 def _sold_within(days: int, last_day: date) -> Column:
     return F.col("sale_date").between(window_start(last_day, days), last_day)
 

@@ -17,15 +17,7 @@ from tillhouse.functions.numbers import MONEY_TOTAL, QUANTITY_TOTAL, flag, ratio
 from tillhouse.operators import staging
 from tillhouse.operators.skew import splittable_join
 
-_TICKET_COLUMNS = (
-    "document_id",
-    "receipt_date",
-    "receipt_datetime",
-    "payment_type",
-    "is_credit",
-    "credit_card_type",
-    "is_return",
-)
+_HEADER_COLUMNS = ("receipt_date", "receipt_datetime", "payment_type", "is_credit", "credit_card_type", "is_return")
 
 
 def is_return() -> Column:
@@ -101,22 +93,23 @@ def receipt_span(rows: DataFrame) -> Column:
 
 def tickets(documents: DataFrame, document_lines: DataFrame, receipt_lines: DataFrame) -> DataFrame:
     """One row per sold receipt with the amount, units and number of its lines."""
-    sums = _line_sums()
-    per_receipt = document_lines.groupBy("document_id").agg(*(total.alias(name) for name, total in sums.items()))
-    return per_receipt.join(paid_receipts(documents, receipt_lines), "document_id").select(*_TICKET_COLUMNS, *sums)
+    headers = paid_receipts(documents, receipt_lines).select("document_id", *_HEADER_COLUMNS)
+    return headers.join(document_lines.groupBy("document_id").agg(*_line_sums()), "document_id")
 
 
 def tickets_of_lines(sold_lines: DataFrame) -> DataFrame:
     """The rows of ``tickets``, from sold lines that are already stored."""
-    return sold_lines.groupBy(*_TICKET_COLUMNS).agg(*(total.alias(name) for name, total in _line_sums().items()))
+    # Aggregates, unlike grouping columns, are pruned from the shuffle when a report doesn't use them.
+    header = [F.max(name).alias(name) for name in _HEADER_COLUMNS]
+    return sold_lines.groupBy("document_id").agg(*header, *_line_sums())
 
 
-def _line_sums() -> dict[str, Column]:
-    return {
-        "ticket_amount": F.sum("line_total_inc_vat").cast(MONEY_TOTAL),
-        "ticket_units": F.sum("quantity").cast(QUANTITY_TOTAL),
-        "line_count": F.count("*"),
-    }
+def _line_sums() -> list[Column]:
+    return [
+        F.sum("line_total_inc_vat").cast(MONEY_TOTAL).alias("ticket_amount"),
+        F.sum("quantity").cast(QUANTITY_TOTAL).alias("ticket_units"),
+        F.count("*").alias("line_count"),
+    ]
 
 
 def daily_product(sold_lines: DataFrame) -> DataFrame:

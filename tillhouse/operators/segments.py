@@ -1,15 +1,19 @@
 """Segments of shopping trips by spend, size and time of day. Receipts name no customer to segment."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import run_concurrently
 from tillhouse.sources.scratch import materialize
 
 # The fit sees trips gathered into grid cells this many standard deviations wide.
 _CELL_WIDTH = 0.1
 
+# k-means can settle in a poor optimum, so the best of several starts is kept.
+_ATTEMPTS = 3
+
 # A spread below this is rounding noise in a constant feature.
 _NO_SPREAD = 1e-9
 
@@ -48,9 +52,13 @@ def _fit_centres(trips: DataFrame, features: list[Column], segments: int, seed:
     cells = materialize(cells.repartition(1).sortWithinPartitions("cell"), "trip-grid")
     if cells.isEmpty():
         return [[0.0] * len(features)]
-    # The block solver fails when there are fewer distinct cells than segments.
-    model = KMeans(k=segments, weightCol="trips", seed=seed, maxIter=100, tol=2e-3, solver="row").fit(cells)
-    return sorted(centre.tolist() for centre in model.clusterCenters())
+
+    def fit(attempt: int) -> KMeansModel:
+        # The block solver fails when there are fewer distinct cells than segments.
+        return KMeans(k=segments, weightCol="trips", seed=seed + attempt, maxIter=60, tol=5e-3, solver="row").fit(cells)
+
+    best = min(run_concurrently(trips.sparkSession, fit, range(_ATTEMPTS)), key=lambda m: m.summary.trainingCost)
+    return sorted(centre.tolist() for centre in best.clusterCenters())
 
 
 def _squared_distance(features: list[Column], centre: list[float]) -> Column:

@@ -90,13 +90,19 @@ def own_stock_rows(
     return raw.where((F.col("card_id") == card) & (F.col("cardsgroup") == group) & F.col("item_id").isNotNull())
 
 
-def inventory(raw: DataFrame, staged_items: DataFrame, staged_item_types: DataFrame) -> DataFrame:
+def inventory(
+    raw: DataFrame,
+    staged_items: DataFrame,
+    staged_item_types: DataFrame,
+    card: int = settings.OWN_STOCK_CARD,
+    group: int = settings.OWN_STOCK_GROUP,
+) -> DataFrame:
     """Own stock rows with product, category and unit economics.
 
     A category that is listed twice doubles its rows, so stock is summed from ``own_stock_rows`` instead.
     """
     products = staged_items.join(staged_item_types, "item_type_id", "left")
-    return splittable_join(own_stock_rows(raw), products, "item_id", "left").select(
+    return splittable_join(own_stock_rows(raw, card, group), products, "item_id", "left").select(
         "item_id",
         F.col("openinginventory").alias("opening_inventory_qty"),
         F.col("inventorybalance").alias("inventory_balance_qty"),

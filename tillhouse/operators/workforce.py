@@ -18,7 +18,7 @@ from tillhouse.functions.clock import (
 )
 from tillhouse.functions.keys import surrogate_key
 from tillhouse.functions.numbers import HOURS_TOTAL, flag, ratio, whole_quotient
-from tillhouse.operators.skew import HOT_KEY_ROWS, with_neighbours
+from tillhouse.operators.skew import HOT_KEY_ROWS, splittable_join, with_neighbours
 
 # Time decides; the other columns settle ties, so that the input's order never matters.
 _PUNCH_ORDER = ("attendancedatetime", "sourcesequence", "movementtype", "employee_name")
@@ -130,6 +130,13 @@ def shifts(punches: DataFrame) -> DataFrame:
     )
 
 
+def shifts_from_clock(cleaned_events: DataFrame, employees: DataFrame) -> DataFrame:
+    """The shift table from cleaned clock events, with each employee's smallest listed name."""
+    names = employees.groupBy("employee_id").agg(F.min("employee_name").alias("employee_name"))
+    nameless = shifts(as_punches(cleaned_events))
+    return splittable_join(nameless.drop("employee_name"), names, "employee_id", "left").select(nameless.columns)
+
+
 def shift_fact(shift_table: DataFrame) -> DataFrame:
     """The shift fact, keyed by the employee and the two punches' sequences."""
     return shift_table.select(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.clock import month_start, wall_clock
 from tillhouse.operators import dimensions, inventory, sales, staging, workforce
 from tillhouse.plans.stock import SNAPSHOT_TABLE, store_snapshots
-from tillhouse.sources.folder import Folder
+from tillhouse.sources.folder import Folder, by_period, with_period
 
 STAGING = "staging"
 INTERMEDIATE = "intermediate"
@@ -28,6 +28,7 @@ class Model:
         audited: Rows carry their load time and the model's name.
         stamped: Rows carry the run's start time.
         month_of: The date column by whose month the table is partitioned.
+        keeps_months: Rows come straight from a table with those partitions, and need no shuffle.
     """
 
     name: str
@@ -38,6 +39,7 @@ class Model:
     audited: bool = False
     stamped: bool = False
     month_of: str | None = None
+    keeps_months: bool = False
 
     def store(self, warehouse: Folder, inputs: Sequence[DataFrame], run_date: date, started_at: datetime) -> DataFrame:
         """Build the table and return it as stored."""
@@ -46,7 +48,10 @@ class Model:
             rows = staging.with_audit(rows, self.name, started_at)
         if self.stamped:
             rows = rows.withColumn("run_started_at", wall_clock(started_at))
-        return warehouse.replace(self.name, rows, month_start(self.month_of) if self.month_of else None)
+        if self.month_of:
+            arrange = with_period if self.keeps_months else by_period
+            rows = arrange(rows, month_start(self.month_of))
+        return warehouse.replace(self.name, rows)
 
 
 class HistoryModel(Model):
@@ -93,7 +98,7 @@ CORE_MODELS = (
     ),
     Model("daily_product_sales", INTERMEDIATE, sales.daily_product, ("sales_line_items",), month_of="sale_date"),
     Model("daily_store_sales", INTERMEDIATE, _daily_store, ("sales_line_items",)),
-    Model("fct_sales", MARTS, sales.sales_fact, ("sales_line_items",), month_of="receipt_date"),
+    Model("fct_sales", MARTS, sales.sales_fact, ("sales_line_items",), month_of="receipt_date", keeps_months=True),
     Model("rpt_daily_sales", MARTS, sales.daily_report, ("daily_store_sales",)),
 )
 

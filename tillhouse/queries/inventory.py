@@ -9,7 +9,7 @@ from tillhouse.functions.clock import month_start
 from tillhouse.operators import inventory, sales, stock_history
 from tillhouse.queries import RUN_DATE
 from tillhouse.queries.sales import SALES_LINE_ITEMS_SQL, staged_receipts
-from tillhouse.queries.staging import STG_INVENTORY_SQL, stg_inventory
+from tillhouse.queries.staging import STG_INVENTORY_SQL, STG_ITEMS_SQL, stg_inventory, stg_items
 from tillhouse.sources.raw import read_raw
 
 CURRENT_STOCK_SQL = """
@@ -27,6 +27,23 @@ def current_stock(spark: SparkSession, sf_dir: str) -> DataFrame:
     return inventory.current_stock(read_raw(spark, sf_dir, "pos_inventory"))
 
 
+STOCK_VALUATION_SQL = f"""
+select item_type_id, count(*) filter (on_hand > 0) as items_on_hand,
+       count(*) filter (on_hand > 0 and cost_per_unit is null) as uncosted_items,
+       round(coalesce(sum(on_hand * cost_per_unit), 0), 2) as cost_value,
+       round(coalesce(sum(on_hand * sale_price), 0), 2) as retail_value,
+       round(coalesce(sum(inventory_gap_qty * cost_per_unit), 0), 2) as count_gap_cost
+from (select *, greatest(current_inventory_qty, 0) as on_hand from ({CURRENT_STOCK_SQL}))
+left join ({STG_ITEMS_SQL}) using (item_id)
+group by item_type_id
+"""
+
+
+def stock_valuation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The money tied up in stock per category, and the cost of its gap to the hand count."""
+    return inventory.valuation(current_stock(spark, sf_dir), stg_items(spark, sf_dir))
+
+
 PRODUCT_VELOCITY_SQL = f"""
 with recent as (
     select item_id, current_inventory_qty,
@@ -152,6 +169,34 @@ def inventory_turnover(spark: SparkSession, sf_dir: str) -> DataFrame:
     return inventory.turnover(extracts, sales.line_items_between(*staged_receipts(spark, sf_dir), first_day, last_day))
 
 
+STOCK_MOVEMENTS_SQL = f"""
+with {NIGHTLY_STOCK_TABLES},
+steps as (
+    select item_id, lag(night) over by_night as from_night, night as to_night,
+           stock_qty - lag(stock_qty) over by_night as stock_change_qty
+    from nightly_stock
+    window by_night as (partition by item_id order by night)
+)
+select *, stock_change_qty + sold_qty as unexplained_qty
+from (
+    select steps.*, coalesce(sum(quantity), 0) as sold_qty
+    from steps
+    left join ({SALES_LINE_ITEMS_SQL}) sold
+        on sold.item_id = steps.item_id and receipt_date > from_night and receipt_date <= to_night
+    group by all
+)
+where unexplained_qty <> 0
+"""
+
+
+def stock_movements(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Deliveries and losses: the changes in nightly stock that sales don't explain."""
+    extracts = read_raw(spark, sf_dir, "pos_inventory_nightly")
+    first_night, last_night = extracts.agg(F.min("extract_date"), F.max("extract_date")).first()
+    sold = sales.line_items_between(*staged_receipts(spark, sf_dir), first_night, last_night)
+    return inventory.movements(extracts, sales.daily_product(sold))
+
+
 STOCKOUT_SPELLS_SQL = f"""
 with {NIGHTLY_STOCK_TABLES},
 empty_nights as (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import staging, worked_time, workforce
 from tillhouse.queries.sales import DAILY_STORE_SALES_SQL, SALES_LINE_ITEMS_SQL, daily_store_sales, sales_tickets
-from tillhouse.queries.staging import STG_ATTENDANCE_EVENTS_SQL, stg_attendance_events
+from tillhouse.queries.staging import STG_ATTENDANCE_EVENTS_SQL, stg_attendance_events, stg_employees
 from tillhouse.sources.raw import read_raw
 
 ATTENDANCE_EVENT_FACT_SQL = f"""
@@ -64,22 +64,35 @@ _CLOCK_PAIRS_SQL = _PAIRS_SQL.format(
 )"""
 )
 
-WORKFORCE_SHIFTS_SQL = f"""
+_SHIFTS_SQL = """
 select employee_id, employee_name, start_time::date as shiftdate, strftime(start_time, '%H:%M') as shift_start_time,
        strftime(end_time, '%H:%M') as shift_end_time,
        printf('%02d', minutes // 60)[:2] || printf(':%02d', minutes % 60) as shiftduration_hhmm,
        hour(start_time)::int as shiftstarttour, hour(end_time)::int as shiftendtour, minutes as shiftdurationminutes,
        shiftdurationhours, startsequence, endsequence, if(start_time::date <> end_time::date, 1, 0) as iscrossmidnight,
        ismanualcorrection
-from (select *, (microseconds + 500000) // 60000000 as minutes from ({PUNCH_PAIRS_SQL}))
+from (select *, (microseconds + 500000) // 60000000 as minutes from ({pairs}))
 """
 
+WORKFORCE_SHIFTS_SQL = _SHIFTS_SQL.format(pairs=PUNCH_PAIRS_SQL)
+
 
 def workforce_shifts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each employee's in and out punches paired into shifts, with durations and flags."""
     return workforce.shifts(_punches(spark, sf_dir))
 
 
+CLOCK_SHIFTS_SQL = f"""
+select * replace ((select min(longname) from pos_employees where emplyeenumber = employee_id) as employee_name)
+from ({_SHIFTS_SQL.format(pairs=_CLOCK_PAIRS_SQL)})
+"""
+
+
+def clock_shifts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The shift table made from the clock's own cleaned punches, for shops without the attendance fact."""
+    return workforce.shifts_from_clock(attendance_events_clean(spark, sf_dir), stg_employees(spark, sf_dir))
+
+
 UNPAIRED_PUNCHES_SQL = f"""
 select employee_id, attendancedatetime, movementtype, sourcesequence,
        if(movementtype in (1, 91), 'missing_out', 'missing_in') as problem

@@ -15,24 +15,30 @@ R = TypeVar("R")
 
 CONCURRENT_ACTIONS = 8
 
-SESSION_DEFAULTS = {
+_STARTUP_SETTINGS = {
     # Recording the Python call site of every expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.ui.enabled": "false",
+}
+
+_TUNING = {
     # Receipt lines are narrow, so a partition of Spark's default 256 MB is already a straggler.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Hash instead of sorting both sides when every partition of one side was measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
 }
 
 
 def get_session(options: dict[str, str] | None = None) -> SparkSession:
-    """Return a session with the library's defaults; master and sizing are left to ``spark-submit``."""
-    settings = SESSION_DEFAULTS | (options or {})
-    return SparkSession.builder.appName("tillhouse").config(map=settings).getOrCreate()
+    """Return a session tuned for these jobs, wherever ``options`` and ``spark-submit`` say nothing else.
+
+    Results are the same in any other session.
+    """
+    spark = SparkSession.builder.appName("tillhouse").config(map=_STARTUP_SETTINGS | (options or {})).getOrCreate()
+    for key, value in _TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def run_concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:

@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
@@ -45,7 +45,7 @@ class DatedTable:
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store the rows as the whole table and return it as stored."""
         self._schema = rows.schema
-        return self.folder.replace(self.name, rows, self.period)
+        return self.folder.replace(self.name, by_period(rows, self.period))
 
     def replace_periods(self, rows: DataFrame, periods: Collection[Period]) -> None:
         """Make ``rows``, which are computed from other tables, the whole content of ``periods``."""
@@ -83,7 +83,9 @@ class DatedTable:
         Only periods in which the two really differ are rewritten, so a repeat touches no file.
         """
         self.recover()
-        former = self.read().join(scope, on, "left_semi")
+        # Only the matching columns are scanned in the whole table, and whole rows only where those match.
+        holding = distinct_periods(self.read().join(scope, on, "left_semi"), self.period)
+        former = self.read(holding).join(scope, on, "left_semi")
         signed = rows.withColumn("_sign", F.lit(1)).unionByName(former.withColumn("_sign", F.lit(-1)))
         changes = signed.groupBy(*rows.columns).agg(F.sum("_sign").alias("_net")).where("_net != 0")
         periods = distinct_periods(changes, self.period)
@@ -94,13 +96,14 @@ class DatedTable:
         return files.read_note(self.spark, self._revision_note)
 
     def _overwrite(self, rows: DataFrame, periods: Collection[Period]) -> None:
-        filled = Observation()
-        folder_name = F.coalesce(F.col(PERIOD).cast("string"), F.lit(NULL_PERIOD))
-        writer = rows.observe(filled, F.collect_set(folder_name).alias("names")).write.partitionBy(PERIOD)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self._path)
-        # A dynamic overwrite passes over the partitions that receive no row.
-        for name in {_folder_name(period) for period in periods} - set(filled.get["names"]):
-            rows.drop(PERIOD).limit(0).write.mode("overwrite").parquet(f"{self._path}/{PERIOD}={name}")
+        partitions = [f"{self._path}/{PERIOD}={_folder_name(period)}" for period in periods]
+        old_files = {partition: files.first_visible(self.spark, partition) for partition in partitions}
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(PERIOD).parquet(self._path)
+        # A dynamic overwrite passes over the partitions that receive no row, and leaves their old files.
+        for partition, old_file in old_files.items():
+            if old_file and files.exists(self.spark, old_file):
+                rows.drop(PERIOD).limit(0).write.mode("overwrite").parquet(partition)
 
     def _scan(self, path: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(StructType([*schema, StructField(PERIOD, DateType())])).parquet(path)

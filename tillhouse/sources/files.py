@@ -5,6 +5,9 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+# Spark passes over entries whose names begin like this.
+HIDDEN_PREFIXES = ("_", ".")
+
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Hadoop's ``FileSystem`` and ``Path`` for a path."""
@@ -26,11 +29,22 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
-    """Whether any entry of the folder matches a glob pattern."""
-    file_system, location = locate(spark, folder)
-    glob = _java_class(spark, "org.apache.hadoop.fs.GlobFilter")(pattern)
-    return file_system.exists(location) and len(file_system.listStatus(location, glob)) > 0
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder, rather than a file or nothing, is there."""
+    file_system, location = locate(spark, path)
+    return file_system.isDirectory(location)
+
+
+def first_visible(spark: SparkSession, path: str) -> str | None:
+    """The path of one entry that Spark would read, without listing the rest. A file is its own entry."""
+    file_system, location = locate(spark, path)
+    if file_system.exists(location):
+        entries = file_system.listStatusIterator(location)
+        while entries.hasNext():
+            entry = entries.next().getPath()
+            if not entry.getName().startswith(HIDDEN_PREFIXES):
+                return entry.toString()
+    return None
 
 
 def qualified(spark: SparkSession, path: str) -> str:

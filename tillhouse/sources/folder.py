@@ -11,7 +11,6 @@ SUFFIX = ".parquet"
 PERIOD = "tillhouse_period"
 NULL_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 
-_HIDDEN_PREFIXES = ("_", ".")
 _PATH_SYNTAX = frozenset("/\\:*?[]{}")
 
 
@@ -30,7 +29,7 @@ class Folder(Area):
 
     def path(self, name: str) -> str:
         """Where the table is written. Names that could point anywhere else are refused."""
-        if not name or name.startswith(_HIDDEN_PREFIXES) or _PATH_SYNTAX.intersection(name):
+        if not name or name.startswith(files.HIDDEN_PREFIXES) or _PATH_SYNTAX.intersection(name):
             raise ValueError(f"not a usable table name: {name!r}")
         return f"{self.root}/{name}{SUFFIX}"
 
@@ -43,12 +42,12 @@ class Folder(Area):
     def has(self, name: str) -> bool:
         """Whether the table is there in full. A stopped write leaves no data, or Spark's work folder."""
         path = self.find(name)
-        has_data = files.has_match(self.spark, path, "[!_.]*")
-        return has_data and not files.has_match(self.spark, path, "_temporary")
+        unfinished = files.is_folder(self.spark, path) and files.exists(self.spark, f"{path}/_temporary")
+        return not unfinished and files.first_visible(self.spark, path) is not None
 
     def relations(self) -> dict[str, str]:
         entries = files.child_names(self.spark, self.root)
-        visible = (entry for entry in entries if not entry.startswith(_HIDDEN_PREFIXES))
+        visible = (entry for entry in entries if not entry.startswith(files.HIDDEN_PREFIXES))
         return {entry.removesuffix(SUFFIX): BASE_TABLE for entry in visible}
 
     def read(self, name: str) -> DataFrame:
@@ -56,20 +55,25 @@ class Folder(Area):
             raise MissingTable(f"no complete table {name} in {self.root}")
         return self.spark.read.parquet(self.find(name)).drop(PERIOD)
 
-    def replace(self, name: str, rows: DataFrame, period: Column | None = None) -> DataFrame:
-        """Store the rows as the whole table, partitioned by the date ``period`` if one is given."""
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store the rows as the whole table; those from ``with_period`` or ``by_period`` are partitioned."""
         path = self.path(name)
-        if period is None:
-            rows.write.mode("overwrite").parquet(path)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        if PERIOD not in rows.columns:
+            writer.parquet(path)
         else:
-            writer = by_period(rows, period).write.partitionBy(PERIOD)
-            writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+            writer.partitionBy(PERIOD).parquet(path)
             if not self.has(name):
                 # Without rows Spark writes no partition, and so no file that records the columns.
-                rows.limit(0).write.parquet(f"{path}/{PERIOD}={NULL_PERIOD}")
+                rows.drop(PERIOD).limit(0).write.parquet(f"{path}/{PERIOD}={NULL_PERIOD}")
         return self.spark.read.schema(rows.schema).parquet(path).drop(PERIOD)
 
 
+def with_period(rows: DataFrame, period: Column) -> DataFrame:
+    """Mark rows that already lie together by the date ``period`` for a partitioned write."""
+    return rows.withColumn(PERIOD, period)
+
+
 def by_period(rows: DataFrame, period: Column) -> DataFrame:
-    """Arrange rows for a partitioned write: quiet periods share a task and busy ones get several."""
-    return rows.withColumn(PERIOD, period).hint("rebalance", PERIOD)
+    """Shuffle rows for a partitioned write: quiet periods share a task and busy ones get several."""
+    return with_period(rows, period).hint("rebalance", PERIOD)

@@ -1,6 +1,7 @@
 """A schema of a relational database, such as SQL Server or PostgreSQL, as a source or target."""
 
 from collections.abc import Mapping
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ class JdbcSchema(Area):
 
     ``options`` go to Spark's JDBC source unchanged; logins belong there. A table is read in
     ``connections`` ranges of the column that ``split_columns`` names for it, by default its first
-    integer or date column. Spark's JDBC writer creates tables only, so a target schema must exist.
+    integer or date column.
     """
 
     def __init__(
@@ -32,6 +33,7 @@ class JdbcSchema(Area):
         self.url = url
         self.schema = schema
         self.split_columns = dict(split_columns or {})
+        self._creating = Lock()
         self.options = {
             "url": url,
             "numPartitions": str(connections),
@@ -62,12 +64,20 @@ class JdbcSchema(Area):
         return self._load(table, partitionColumn=column, lowerBound=str(low), upperBound=str(high))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        self._create_schema()
         writer = rows.write.format("jdbc").options(**self.options, dbtable=self._identifier(name))
         writer.mode("overwrite").save()
         return self.read(name)
 
-    def _load(self, table: str, **ranges: str) -> DataFrame:
-        return self.spark.read.format("jdbc").options(**self.options, dbtable=table, **ranges).load()
+    def _create_schema(self) -> None:
+        # Spark's writer creates only tables, but its reader can run a statement as it connects.
+        with self._creating:
+            if self._load("INFORMATION_SCHEMA.SCHEMATA").where(F.col("schema_name") == self.schema).isEmpty():
+                statement = f"CREATE SCHEMA {_quoted(self.schema)}"
+                self._load("(SELECT 1 AS done) created", sessionInitStatement=statement, fetchsize="0").collect()
+
+    def _load(self, table: str, **options: str) -> DataFrame:
+        return self.spark.read.format("jdbc").options(**(self.options | options), dbtable=table).load()
 
     def _identifier(self, name: str) -> str:
         return f"{_quoted(self.schema)}.{_quoted(name)}"
