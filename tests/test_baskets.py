@@ -7,54 +7,81 @@ from itertools import combinations
 import pytest
 
 from tests.helpers import assert_same_rows, frame, texts
-from tillhouse.operators import baskets
+from tillhouse.operators import affinity, baskets
 from tillhouse.operators.components import connected_components
 
 
-def members(spark, contents):
+def lines_of(spark, contents):
     rows = [(basket, item) for basket, items in enumerate(contents) for item in items]
     return frame(spark, "document_id bigint, item_id bigint", rows)
 
 
+def all_paid(lines, small_basket=baskets.SMALL_BASKET):
+    return baskets.gather(lines.selectExpr("document_id", "0 as is_return").distinct(), lines, small_basket)
+
+
 def random_baskets(seed, count, items, largest):
     generator = random.Random(seed)
     return [sorted(generator.sample(range(-2, items), generator.randint(1, largest))) for _ in range(count)]
 
 
+def brute_force_pairs(contents, min_baskets):
+    holders = Counter(item for items in contents for item in items)
+    together = Counter(pair for items in contents for pair in combinations(items, 2))
+    return [(a, b, holders[a], holders[b], n) for (a, b), n in together.items() if n >= min_baskets]
+
+
+def test_only_paid_purchases_are_baskets_and_repeated_lines_count_once(spark):
+    lines = lines_of(spark, [(2, 1, 2), (1, 2), (1, 2), (3, 1, 3, 3), (1, 2, 3, 4), (1, 2, 3, 4)])
+    paid = frame(spark, "document_id bigint, is_return int", [(0, 0), (1, 1), (3, 0), (4, 1), (9, 0)])
+    gathered = baskets.gather(paid, lines, small_basket=3)
+    assert gathered.total == 2
+    assert gathered.small.collect() == [([1, 2],)]
+    assert texts(gathered.items_held_by(1)) == [(1, 2), (2, 1), (3, 1)]
+
+
 @pytest.mark.parametrize(("min_baskets", "small_basket"), [(5, 64), (5, 8), (3, 1), (1, 4)])
 def test_pair_counts_are_exact_wherever_large_baskets_begin(spark, min_baskets, small_basket):
     contents = random_baskets(4, count=45, items=40, largest=20)
-    holders = Counter(item for items in contents for item in items)
-    together = Counter(pair for items in contents for pair in combinations(items, 2))
-    expected = [(a, b, holders[a], holders[b], n) for (a, b), n in together.items() if n >= min_baskets]
+    expected = brute_force_pairs(contents, min_baskets)
     assert expected
-    assert_same_rows(baskets.pair_counts(members(spark, contents), min_baskets, small_basket).collect(), expected)
+    counts = baskets.pair_counts(all_paid(lines_of(spark, contents), small_basket), min_baskets)
+    assert_same_rows(counts.collect(), expected)
+
+
+def test_pair_counts_are_exact_with_too_many_items_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(baskets, "_BROADCAST_ITEMS", 3)
+    contents = random_baskets(9, count=70, items=25, largest=18)
+    counts = baskets.pair_counts(all_paid(lines_of(spark, contents), small_basket=4), min_baskets=12)
+    assert_same_rows(counts.collect(), brute_force_pairs(contents, 12))
 
 
 def test_huge_baskets_count_without_being_expanded(spark):
     # Expanding these four would make five billion pairs.
     huge = spark.range(200_000).selectExpr("100 + id % 4 as document_id", "id div 4 as item_id")
-    counts = baskets.pair_counts(huge.union(members(spark, [(1, 2), (3, 60_000)])), min_baskets=5)
+    counts = baskets.pair_counts(all_paid(huge.union(lines_of(spark, [(1, 2), (3, 60_000)]))), min_baskets=5)
     assert texts(counts, "item_a", "item_b", "basket_count") == [(1, 2, 5)]
 
 
-def test_frequent_sets_of_every_size(spark):
+@pytest.mark.parametrize("small_basket", [64, 4])
+def test_frequent_sets_of_every_size(spark, small_basket):
     contents = random_baskets(5, count=90, items=11, largest=7) + [list(range(5, 11))] * 9
     held = Counter(subset for items in contents for size in range(2, 8) for subset in combinations(items, size))
     expected = [(",".join(map(str, s)), len(s), n, n / 99) for s, n in held.items() if n >= 9]
     assert max(size for _, size, _, _ in expected) == 6
-    assert_same_rows(baskets.frequent_sets(members(spark, contents), min_baskets=3, one_in=12).collect(), expected)
+    found = affinity.frequent_sets(all_paid(lines_of(spark, contents), small_basket), min_baskets=3, one_in=12)
+    assert_same_rows(found.collect(), expected)
 
 
 def test_one_basket_may_hold_every_frequent_item(spark):
     couples = spark.range(19_000).selectExpr("id div 2 as document_id", "id % 1900 as item_id")
     everything = spark.range(1_900).selectExpr("-1L as document_id", "id as item_id")
-    found = baskets.frequent_sets(couples.union(everything))
+    found = affinity.frequent_sets(all_paid(couples.union(everything)))
     assert texts(found.groupBy("set_size", "basket_count").count()) == [(2, 11, 950)]
 
 
 def test_too_few_baskets_hold_no_frequent_set(spark):
-    assert baskets.frequent_sets(members(spark, [range(40)] * 9)).collect() == []
+    assert affinity.frequent_sets(all_paid(lines_of(spark, [range(40)] * 9))).collect() == []
 
 
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):

@@ -1,175 +1,140 @@
-"""What is bought together: pairs, frequent sets and groups of linked items.
+"""Baskets, and how many of them hold each pair of items.
 
 A *basket* is the set of items on one sold receipt that isn't a return. All counts are exact and all
 baskets count, whatever their size.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import ratio
-from tillhouse.operators import stack
-from tillhouse.operators.components import connected_components
 from tillhouse.operators.skew import splittable_join
 from tillhouse.sources.scratch import materialize
 
-# Baskets up to this size are paired inside one row; it also bounds a join row's partners in larger ones.
-SMALL_BASKET = 64
+# A receipt of up to this many lines becomes one row. It also bounds a join row's partners in longer ones.
+SMALL_BASKET = 512
+
+# Up to this many items are broadcast, to drop the pairs of all others before the shuffle.
+_BROADCAST_ITEMS = 500_000
 
 # Bounds the lookups per pair. The baskets that an item doesn't sit out are counted in the ordinary way.
 _MOST_SAT_OUT = 9
 
+_PAIR = ("item_a", "item_b")
 
-def basket_members(sold_lines: DataFrame) -> DataFrame:
-    """One row per basket and item, stored once for the several passes that follow."""
-    members = sold_lines.where(F.col("is_return") == 0).select("document_id", "item_id").distinct()
-    return materialize(members, "baskets")
 
+@dataclass(frozen=True)
+class Baskets:
+    """All baskets, stored once so that the passes over them need no further shuffle.
 
-def item_pairs(members: DataFrame, min_baskets: int = 5) -> DataFrame:
-    """The pairs that at least ``min_baskets`` baskets hold, with confidence both ways and lift."""
-    together = F.col("basket_count").cast("double")
-    by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
-    return pair_counts(members, min_baskets).select(
-        "item_a",
-        "item_b",
-        "basket_count",
-        ratio(together, "baskets_a").alias("confidence_a_to_b"),
-        ratio(together, "baskets_b").alias("confidence_b_to_a"),
-        ratio(together * _basket_total(members), by_chance).alias("lift"),
-    )
+    Attributes:
+        total: How many there are.
+        small: One row per basket with its sorted ``items``.
+        large: One row per ``document_id`` and ``item_id``, with the receipt's ``line_count``, for the
+            receipts of more than ``small_basket`` lines. None if there is no such receipt.
+    """
 
+    total: int
+    small: DataFrame
+    large: DataFrame | None
+    small_basket: int
 
-def affinity_groups(members: DataFrame, min_baskets: int = 5, one_in: int = 20) -> DataFrame:
-    """Group the items that chains of links connect; a group is named after its smallest item.
+    def items_held_by(self, min_baskets: int) -> DataFrame:
+        """The ``baskets`` holding each item that is in at least so many."""
+        members = self.small.select(F.explode("items").alias("item_id"))
+        if self.large is not None:
+            members = members.union(self.large.select("item_id"))
+        return members.groupBy("item_id").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
 
-    Two items are linked if the baskets with both are at least ``min_baskets``, and at least one in
-    ``one_in`` of the baskets with either.
-    """
-    with_either = F.col("baskets_a") + F.col("baskets_b") - F.col("basket_count")
-    strong = pair_counts(members, min_baskets).where(F.col("basket_count") * one_in >= with_either)
-    links = materialize(strong.select("item_a", "item_b"), "links")
-    groups = connected_components(links).toDF("item_id", "group_id")
-    sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    ends = links.select(F.explode(F.array("item_a", "item_b")).alias("item_id"))
-    degrees = ends.groupBy("item_id").agg(F.count("*").alias("link_count"))
-    return splittable_join(groups, sizes, "group_id").join(degrees, "item_id")
-
-
-def frequent_sets(members: DataFrame, min_baskets: int = 10, one_in: int = 2_000) -> DataFrame:
-    """Every set of two or more items held by at least ``min_baskets`` and one in ``one_in`` baskets.
-
-    Sets grow by one item per pass, and only by items that form a frequent pair with all they hold. The
-    number of frequent items, at most ``one_in`` times the mean basket size, bounds every array. MLlib's
-    FP-growth is no option: a single basket with a few thousand frequent items brings its executor down.
-    """
-    total = _basket_total(members)
-    needed = max(min_baskets, -(-total // one_in))
-    frequent_items = members.groupBy("item_id").count().where(F.col("count") >= needed)
-    members = materialize(splittable_join(members, frequent_items, "item_id", "left_semi"), "frequent-members")
-    partners = pair_counts(members, needed).groupBy(F.col("item_a").alias("item_id"))
-    partners = materialize(partners.agg(F.collect_list("item_b").alias("partners")), "partners")
-
-    # A row says that so many ``baskets`` hold ``items``, which could grow there by any of ``options``.
-    whole_baskets = (
-        members.groupBy("document_id")
-        .agg(F.sort_array(F.collect_list("item_id")).alias("options"))
-        .where(F.size("options") > 1)
-        .select(F.array().cast("array<bigint>").alias("items"), "options", F.lit(1).alias("baskets"))
-    )
-    growing, found = _grow(whole_baskets, partners), []
-    while not (found and growing.isEmpty()):
-        grown = materialize(_grow(growing, partners), "item-sets")
-        counts = grown.groupBy("items").agg(F.sum("baskets").alias("basket_count"))
-        found.append(counts.where(F.col("basket_count") >= needed))
-        growing = grown.where(F.size("options") > 0).join(found[-1], "items", "left_semi")
-    return stack(*found).select(
-        F.array_join(F.col("items").cast("array<string>"), ",").alias("item_ids"),
-        F.size("items").alias("set_size"),
-        "basket_count",
-        ratio("basket_count", F.lit(total)).alias("support"),
-    )
 
+def gather(paid_receipts: DataFrame, document_lines: DataFrame, small_basket: int = SMALL_BASKET) -> Baskets:
+    """Turn receipts and their staged lines into baskets. Lines are counted first, so no row grows unbounded."""
+    purchases = paid_receipts.where(F.col("is_return") == 0).select("document_id")
+    lines = document_lines.select("document_id", "item_id")
+    lengths = lines.groupBy("document_id").agg(F.count("*").alias("line_count"))
+    long_receipts = materialize(lengths.where(F.col("line_count") > small_basket), "long-receipts")
+
+    large, large_total = None, 0
+    if not long_receipts.isEmpty():
+        long_purchases = materialize(long_receipts.join(purchases, "document_id"), "long-purchases")
+        large = materialize(splittable_join(lines, long_purchases, "document_id").distinct(), "large-baskets")
+        large_total = long_purchases.count()
+        lines = splittable_join(lines, long_receipts, "document_id", "left_anti")
 
-def _grow(sets: DataFrame, partners: DataFrame) -> DataFrame:
-    """Extend each set by each of its options, and merge the baskets that are then alike."""
-    extended = splittable_join(sets.withColumn("item_id", F.explode("options")), partners, "item_id", "left")
-    return extended.groupBy(
-        F.array_append("items", F.col("item_id")).alias("items"),
-        F.array_intersect("options", F.coalesce("partners", F.array())).alias("options"),
-    ).agg(F.sum("baskets").alias("baskets"))
+    contents = lines.groupBy("document_id").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
+    small = materialize(contents.join(purchases, "document_id").select("items"), "baskets")
+    return Baskets(small.count() + large_total, small, large, small_basket)
 
 
-def pair_counts(members: DataFrame, min_baskets: int, small_basket: int = SMALL_BASKET) -> DataFrame:
-    """The baskets holding both items, and holding each, for the pairs that reach ``min_baskets``.
+def pair_counts(baskets: Baskets, min_baskets: int) -> DataFrame:
+    """The pairs ``item_a`` < ``item_b`` that reach ``min_baskets``, with the baskets holding both and each.
 
-    A huge basket is not expanded into its pairs. Each item sits out its largest baskets, fewer than
+    A large basket is not expanded into its pairs. Each item sits out its largest baskets, fewer than
     ``min_baskets`` of them (the prefix filter of set-similarity joins). A pair that reaches the minimum
     still meets in the smallest basket it shares, and the few it sat out are looked up to complete its count.
     """
-    large = members.groupBy("document_id").agg(F.count("*").alias("size")).where(F.col("size") > small_basket)
-    in_large = materialize(splittable_join(members, large, "document_id"), "large-baskets")
-    in_small = splittable_join(members, in_large.select("document_id").distinct(), "document_id", "left_anti")
-
-    largest_first = Window.partitionBy("item_id").orderBy(F.desc("size"), "document_id")
-    ranked = in_large.withColumn("rank", F.row_number().over(largest_first))
-    # Spark applies this filter in each task before the shuffle too, so a staple's window stays small.
-    sat_out = ranked.where(F.col("rank") <= min(min_baskets - 1, _MOST_SAT_OUT))
-    taking_part = in_large.join(sat_out, ["document_id", "item_id"], "left_anti")
-    meetings = _pairs_within_rows(in_small).unionByName(_pairs_across_blocks(taking_part, small_basket))
-
-    skipped = sat_out.groupBy("item_id").agg(F.collect_list("document_id").alias("skipped"))
-    items = (
-        members.groupBy("item_id")
-        .count()
-        .where(F.col("count") >= min_baskets)
-        .join(skipped, "item_id", "left")
-        .select("item_id", "count", F.coalesce("skipped", F.array()))
-    )
-    candidates = meetings.groupBy("item_a", "item_b").agg(F.count("*").alias("met"))
+    items = materialize(baskets.items_held_by(min_baskets), "basket-items")
+    meetings = _pairs_within_rows(baskets.small)
+    if baskets.large is None:
+        pairs = _count_meetings(meetings, items)
+    else:
+        sat_out = _largest_per_item(baskets.large, min(min_baskets - 1, _MOST_SAT_OUT))
+        taking_part = baskets.large.join(sat_out, ["document_id", "item_id"], "left_anti")
+        meetings = meetings.union(_pairs_across_blocks(materialize(taking_part, "members"), baskets.small_basket))
+        pairs = _add_sat_out(_count_meetings(meetings, items), sat_out, baskets.large, min_baskets)
+
+    pairs = pairs.where(F.col("basket_count") >= min_baskets)
     for side in "ab":
-        about = items.toDF(f"item_{side}", f"baskets_{side}", f"skipped_{side}")
-        candidates = splittable_join(candidates, about, f"item_{side}")
-    could_reach = F.col("met") + F.least(F.size("skipped_a"), F.size("skipped_b")) >= min_baskets
-    return _add_skipped(candidates.where(could_reach), in_large).where(F.col("basket_count") >= min_baskets)
+        pairs = splittable_join(pairs, items.toDF(f"item_{side}", f"baskets_{side}"), f"item_{side}")
+    return pairs.select(*_PAIR, "baskets_a", "baskets_b", "basket_count")
 
 
-def _pairs_within_rows(members: DataFrame) -> DataFrame:
+def _pairs_within_rows(small: DataFrame) -> DataFrame:
     later_items = F.slice("items", F.col("position") + 2, F.size("items"))
-    return (
-        members.groupBy("document_id")
-        .agg(F.sort_array(F.collect_list("item_id")).alias("items"))
-        .select("items", F.posexplode("items").alias("position", "item_a"))
-        .select("item_a", F.explode(later_items).alias("item_b"))
-    )
+    firsts = small.where(F.size("items") > 1).select("items", F.posexplode("items").alias("position", "item_a"))
+    return firsts.select("item_a", F.explode(later_items).alias("item_b"))
+
+
+def _count_meetings(meetings: DataFrame, items: DataFrame) -> DataFrame:
+    if items.count() <= _BROADCAST_ITEMS:
+        for side in _PAIR:
+            meetings = meetings.join(F.broadcast(items.select(F.col("item_id").alias(side))), side, "left_semi")
+    return meetings.groupBy(*_PAIR).agg(F.count("*").alias("basket_count"))
+
+
+def _largest_per_item(large: DataFrame, count: int) -> DataFrame:
+    largest_first = Window.partitionBy("item_id").orderBy(F.desc("line_count"), "document_id")
+    # Spark applies this filter in each task before the shuffle too, so a staple's window stays small.
+    return large.withColumn("rank", F.row_number().over(largest_first)).where(F.col("rank") <= count)
 
 
 def _pairs_across_blocks(members: DataFrame, block_size: int) -> DataFrame:
     """Pair what remains of the large baskets block by block, so that each spreads over many tasks."""
-    blocks = F.ceil(F.col("size") / block_size)
-    own_block = F.pmod(F.xxhash64("item_id"), blocks)
-    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+    blocks = members.groupBy("document_id").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    members = splittable_join(members, blocks, "document_id")
+    own_block = F.pmod(F.xxhash64("item_id"), "blocks")
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     left = members.select("document_id", own_block.alias("block"), F.col("item_id").alias("item_a"))
     right = members.select("document_id", every_block.alias("block"), F.col("item_id").alias("item_b"))
-    return left.join(right, ["document_id", "block"]).where("item_a < item_b").select("item_a", "item_b")
+    return left.join(right, ["document_id", "block"]).where("item_a < item_b").select(*_PAIR)
 
 
-def _add_skipped(candidates: DataFrame, in_large: DataFrame) -> DataFrame:
-    """Complete each pair's count with the baskets that one item sat out and the other is in."""
+def _add_sat_out(pairs: DataFrame, sat_out: DataFrame, large: DataFrame, min_baskets: int) -> DataFrame:
+    """Complete the counts that could reach the minimum with the baskets that one item sat out."""
+    skipped = materialize(sat_out.groupBy("item_id").agg(F.collect_list("document_id").alias("skipped")), "sat-out")
+    for side in "ab":
+        pairs = splittable_join(pairs, skipped.toDF(f"item_{side}", f"skipped_{side}"), f"item_{side}", "left")
+    by_a, by_b = (F.coalesce(f"skipped_{side}", F.array()) for side in "ab")
 
-    def lookups(baskets: Column, item: str) -> Column:
-        return F.transform(baskets, lambda basket: F.struct(basket.alias("document_id"), F.col(item).alias("item_id")))
+    def lookups(receipts: Column, item: str) -> Column:
+        return F.transform(receipts, lambda number: F.struct(number.alias("document_id"), F.col(item).alias("item_id")))
 
-    only_by_b = F.array_except("skipped_b", "skipped_a")
-    wanted = F.concat(lookups(F.col("skipped_a"), "item_b"), lookups(only_by_b, "item_a"))
-    pair = ["item_a", "item_b", "baskets_a", "baskets_b"]
+    wanted = F.concat(lookups(by_a, "item_b"), lookups(F.array_except(by_b, by_a), "item_a"))
     return (
-        candidates.select(*pair, "met", F.inline_outer(wanted))
-        .join(in_large, ["document_id", "item_id"], "left")
-        .groupBy(*pair)
-        .agg((F.max("met") + F.count("size")).alias("basket_count"))
+        pairs.where(F.col("basket_count") + F.least(F.size(by_a), F.size(by_b)) >= min_baskets)
+        .select(*_PAIR, "basket_count", F.inline_outer(wanted))
+        .join(large, ["document_id", "item_id"], "left")
+        .groupBy(*_PAIR)
+        .agg((F.max("basket_count") + F.count("line_count")).alias("basket_count"))
     )
-
-
-def _basket_total(members: DataFrame) -> int:
-    return members.select("document_id").distinct().count()

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators import baskets
-from tillhouse.queries.sales import SALES_LINE_ITEMS_SQL, sales_line_items
+from tillhouse.operators import affinity, baskets, sales
+from tillhouse.queries.sales import SALES_LINE_ITEMS_SQL, staged_receipts
 
 _BASKET_TABLES = f"""
 members as materialized (select distinct document_id, item_id from ({SALES_LINE_ITEMS_SQL}) where is_return = 0),
@@ -30,7 +30,7 @@ from pairs
 
 def basket_item_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The items that at least five baskets hold together, with confidence and lift."""
-    return baskets.item_pairs(_members(spark, sf_dir))
+    return affinity.item_pairs(_baskets(spark, sf_dir))
 
 
 FREQUENT_ITEM_SETS_SQL = f"""
@@ -53,7 +53,7 @@ group by items
 
 def frequent_item_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All sets of items, of any size, that are often bought together."""
-    return baskets.frequent_sets(_members(spark, sf_dir))
+    return affinity.frequent_sets(_baskets(spark, sf_dir))
 
 
 PRODUCT_AFFINITY_GROUPS_SQL = f"""
@@ -77,8 +77,9 @@ group by item_id
 
 def product_affinity_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The items that being bought together links, directly or through others, for shelving and ordering."""
-    return baskets.affinity_groups(_members(spark, sf_dir))
+    return affinity.linked_groups(_baskets(spark, sf_dir))
 
 
-def _members(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return baskets.basket_members(sales_line_items(spark, sf_dir))
+def _baskets(spark: SparkSession, sf_dir: str) -> baskets.Baskets:
+    documents, lines, payments = staged_receipts(spark, sf_dir)
+    return baskets.gather(sales.paid_receipts(documents, payments), lines)
