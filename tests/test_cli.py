@@ -1,13 +1,14 @@
 """The command line, from a whole night to the jobs that follow it."""
 
 import csv
+import shutil
 from pathlib import Path
 
 import pytest
 
 from tests.helpers import assert_matches_sql, texts
 from tillhouse.cli import main
-from tillhouse.queries import incremental
+from tillhouse.queries import find_queries, incremental
 from tillhouse.queries.sales import RPT_DAILY_SALES_SQL
 from tillhouse.sources.folder import Folder
 
@@ -35,20 +36,24 @@ def test_a_night_stores_its_report_and_files_that_other_tools_read(spark, home):
         assert len(rows) == records > 0
 
 
-@pytest.mark.parametrize(
-    ("command", "table", "sql"),
-    [
-        ("correct", "fct_sales", incremental.FCT_SALES_INCREMENTAL_SQL),
-        ("snapshot", "fct_inventory_snapshot", incremental.FCT_INVENTORY_SNAPSHOT_SQL),
-        ("stock-history", "stock_history", incremental.STOCK_HISTORY_MERGE_SQL),
-        ("stream-sales --inbox {raw}", "live_daily_sales", RPT_DAILY_SALES_SQL),
-    ],
-    ids=["correct", "snapshot", "stock-history", "stream-sales"],
-)
-def test_later_jobs_work_on_what_the_night_stored(spark, dirty_folder, home, command, table, sql):
-    raw, warehouse = str(home / "raw"), str(home / "warehouse")
-    assert main([*command.format(raw=raw).split(), "--raw", raw, "--warehouse", warehouse]) == 0
-    assert_matches_sql(Folder(spark, warehouse).read(table), sql, dirty_folder)
+LATER_JOBS = {
+    "correct": {
+        "fct_sales": incremental.FCT_SALES_INCREMENTAL_SQL,
+        "rpt_daily_sales": incremental.CORRECTED_DAILY_SALES_SQL,
+    },
+    "snapshot": {"fct_inventory_snapshot": incremental.FCT_INVENTORY_SNAPSHOT_SQL},
+    "stock-history": {"stock_history": incremental.STOCK_HISTORY_MERGE_SQL},
+    "stream-sales --inbox {raw}": {"live_daily_sales": RPT_DAILY_SALES_SQL},
+}
+
+
+@pytest.mark.parametrize("command", LATER_JOBS)
+def test_later_jobs_work_on_what_the_night_stored(spark, dirty_folder, home, folder, command):
+    shutil.copytree(home / "warehouse", folder.root)
+    raw = str(home / "raw")
+    assert main([*command.format(raw=raw).split(), "--raw", raw, "--warehouse", folder.root]) == 0
+    for table, sql in LATER_JOBS[command].items():
+        assert_matches_sql(folder.read(table), sql, dirty_folder)
 
 
 def test_a_failed_night_stores_its_errors_once_per_run_date(spark, tmp_path):
@@ -66,3 +71,15 @@ def test_a_query_runs_for_another_date_and_is_stored(spark, dirty_folder, folder
     assert main(["query", "dim_date", dirty_folder, "--as-of", "2024-02-29", "--store-in", folder.root]) == 0
     assert texts(folder.read("dim_date"), "date_actual")[-1] == ("2024-02-29",)
     assert "year_week" in capsys.readouterr().out
+
+
+def test_a_date_is_refused_for_a_query_that_has_none(spark, dirty_folder):
+    with pytest.raises(SystemExit, match="no --as-of"):
+        main(["query", "peak_hours", dirty_folder, "--as-of", "2024-02-29"])
+
+
+def test_models_and_queries_describe_themselves(spark, capsys):
+    assert main(["models", "--select", "+rpt_daily_sales"]) == main(["queries"]) == 0
+    shown = capsys.readouterr().out
+    assert "The shop's daily sales with the average ticket." in shown
+    assert all(query.__doc__ in shown for query in find_queries().values())

@@ -1,6 +1,9 @@
 """Parsing the header feed and applying it. The malformed payloads are made up for the tests."""
 
 from datetime import date
+from unittest import mock
+
+import pytest
 
 from tests.helpers import data_files, raw_frame, texts
 from tillhouse.operators import header_feed
@@ -73,6 +76,15 @@ def test_the_greatest_sequence_wins_and_then_the_later_record(spark, folder):
     assert texts(quarantine.feed_quarantine(folder).read(), "record_no") == [(15,)]
 
 
+def test_a_month_that_a_header_only_enters_is_not_rewritten(spark, folder):
+    corrections.seed_headers(folder, raw_frame(spark, "pos_documents", (1, "2025-01-15"), (2, "2025-06-15")))
+    january_files = {file for file in data_files(folder.root) if "2025-01-01" in file}
+    assert corrections.merge_feed(folder, night(spark, 1, (1, 2, 1, 9))) == {month(1), month(6)}
+    assert january_files and january_files < data_files(folder.root)
+    assert texts(corrections.header_table(folder).read([month(1)]), "document_id") == [(1,), (2,)]
+    assert corrections.header_table(folder).read().count() == 2
+
+
 def test_a_fact_refresh_moves_receipts_and_touches_only_their_months(spark, folder):
     documents = raw_frame(spark, "pos_documents", (1, "2025-01-15", 0, 1, 1, 1), (2, "2025-02-15", 0, 1, 1, 5))
     lines = raw_frame(spark, "pos_documentlines", (1, 7), (1, 7), (2, 7), (3, 7))
@@ -93,3 +105,23 @@ def test_a_fact_refresh_moves_receipts_and_touches_only_their_months(spark, fold
         (2, "2025-02-15"),
         (3, "2025-04-15"),
     ]
+
+
+def test_daily_tables_catch_up_with_every_revision_even_after_a_stop(spark, folder):
+    headers = [(1, "2025-01-15", 0, 1, 1, 1), (2, "2025-02-15", 0, 1, 1, 1), (3, None), (4, "2025-04-15")]
+    documents = raw_frame(spark, "pos_documents", *headers)
+    lines = raw_frame(spark, "pos_documentlines", *((number, 7, "", 1, number) for number in range(1, 6)))
+    payments = raw_frame(spark, "pos_receiptlines", *zip(range(1, 6)))
+    corrections.store_sales_fact(folder, documents, lines, payments)
+    assert corrections.refresh_daily_sales(folder) == {None, month(1), month(2), month(4)}
+
+    for moved_or_late in (night(spark, 1, (1, 1, 2, 2)), night(spark, 2, (2, 5, 3, 1))):
+        corrections.refresh_sales_fact(folder, moved_or_late, header_feed.extract_versions(documents), lines, payments)
+    with mock.patch.object(folder, "replace", side_effect=OSError("made-up failure")), pytest.raises(OSError):
+        corrections.refresh_daily_sales(folder)
+    assert corrections.refresh_daily_sales(folder) == {month(1), month(2), month(3)}
+    assert corrections.refresh_daily_sales(folder) == set()
+
+    days = [("2025-02-15", "3.00", 2), ("2025-03-15", "5.00", 1), ("2025-04-15", "4.00", 1), (None, "3.00", 1)]
+    assert texts(folder.read("rpt_daily_sales"), "sale_date", "total_sales_amount", "ticket_count") == days
+    assert texts(folder.read("daily_product_sales"), "sale_date", "net_sales_amount", "tickets_count") == days

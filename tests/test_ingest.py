@@ -58,3 +58,17 @@ def test_publishing_again_replaces_its_tables_and_no_others(source, folder, item
 def test_an_area_is_never_copied_onto_itself(spark, source):
     with pytest.raises(ValueError, match="same place"):
         ingest.publish(source, Folder(spark, f"file://{source.root}/"))
+
+
+def test_verifying_a_copy_ignores_order_and_wider_types_but_no_changed_row(spark, source, folder):
+    rows = [(1, None), (1, None), (2, 2)]
+    copies = {"same": rows[::-1], "shifted": [(None, 1), *rows[1:]], "other_twin": [*rows[1:], (2, 2)], "cut": rows[1:]}
+    for name, copied in copies.items():
+        source.replace(name, frame(spark, "a int, b int", rows))
+        folder.replace(name, frame(spark, "a bigint, b int", copied))
+    source.replace("lost", frame(spark, "a int, b int", rows))
+
+    report = ingest.verify_copy(source, folder)
+    assert texts(report.where("error is null")) == [("same", 3, 3, None)]
+    faulty = texts(report.where("error is not null"), "table_name", "copied_rows")
+    assert faulty == [("cut", 2), ("lost", None), ("other_twin", 3), ("shifted", 3)]

@@ -1,9 +1,9 @@
-"""Stock health, spells out of stock, and the two stored histories."""
+"""Stock health, spells out of stock, replenishment, and the two stored histories."""
 
 from datetime import date
 
 from tests.helpers import assert_same_frames, data_files, frame, raw_frame, texts
-from tillhouse.operators import inventory, stock_history
+from tillhouse.operators import inventory, replenishment, staging, stock_history
 from tillhouse.plans import stock
 from tillhouse.queries.inventory import inventory_fact
 from tillhouse.sources.raw import between_nights
@@ -44,6 +44,23 @@ def test_a_lost_night_breaks_no_spell_but_an_absence_does(spark):
     ]
 
 
+def test_an_order_is_due_when_the_lead_time_would_eat_into_the_best_day(spark):
+    # Each item sells 30 in 30 days and 20 on its best day, so it is due below 27 and filled up to 48.
+    on_hand = frame(spark, "item_id bigint, current_inventory_qty decimal(38,3)", enumerate(("27", "26.999", "-5", "0")))
+    sold = frame(spark, SALES_COLUMNS, [(item, june(day), day) for item in range(3) for day in (10, 20)])
+    items = staging.items(raw_frame(spark, "pos_items", (1, "Tea", 1, "0.5")))
+    orders = replenishment.order_list(on_hand, sold, items, june(30))
+    assert texts(orders, "item_id", "order_qty", "order_cost") == [(1, 22, "11.00"), (2, 48, None)]
+
+
+def test_lost_sales_compare_a_spell_with_the_28_days_before_it(spark):
+    spells = stock_history.stockout_spells(extracts(spark, {1: {1: 0, 2: 0, 3: 9}, 2: {1: 0}, 3: {3: -1}}))
+    days = [(1, "2025-05-03", 999), (1, "2025-05-04", 280), (1, june(2), 5), (1, june(3), 999), (2, june(1), 7)]
+    revenue = frame(spark, "item_id bigint, sale_date date, net_sales_amount decimal(38,2)", [*days, (1, None, 999)])
+    lost = replenishment.lost_sales(spells, revenue)
+    assert texts(lost, "item_id", "days_out", "lost_amount") == [(1, 2, 15.0), (2, 1, 0.0), (3, 1, 0.0)]
+
+
 def test_a_snapshot_rerun_replaces_its_night_and_no_other(spark, folder):
     sales = frame(spark, SALES_COLUMNS, [(1, "2025-05-03", 30)])
     stock.store_snapshots(folder, extracts(spark, {1: {1: 10, 2: 10}, 2: {2: 5}}), sales)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_frames, data_files, frame, texts
-from tillhouse.sources import scratch
+from tillhouse.sources import files, scratch
 from tillhouse.sources.areas import MissingTable, list_relations
 from tillhouse.sources.catalog import CatalogSchema
 from tillhouse.sources.csv_files import write_csv
@@ -80,6 +80,25 @@ def test_a_revision_that_stops_halfway_is_finished_without_loss(spark, folder):
     assert texts(reopened.read()) == [(10, "2025-01-01"), (20, "2025-01-01"), (30, "2025-01-02")]
 
 
+def test_rows_added_to_a_period_leave_its_files_alone_and_arrive_once_after_a_stop(spark, folder):
+    table = DatedTable(folder, "t", F.col("day"))
+    table.replace(dated_rows(spark, (1, FIRST), (2, SECOND)))
+    first_files = {file for file in data_files(folder.root) if str(FIRST) in file}
+    move_files = files.move_files
+
+    def stop_after_one_period(*arguments):
+        move_files(*arguments)
+        raise OSError("made-up failure")
+
+    with mock.patch.object(files, "move_files", stop_after_one_period), pytest.raises(OSError):
+        table.revise(dated_rows(spark, (2, FIRST), (3, SECOND), (4, None)), [SECOND])
+    table.recover()
+
+    assert texts(table.read()) == [(1, "2025-01-01"), (2, "2025-01-01"), (3, "2025-01-02"), (4, None)]
+    assert first_files and first_files < data_files(folder.root)
+    assert table.backlog() == table.periods() == {FIRST, SECOND, None}
+
+
 def test_any_text_survives_a_csv_export(spark, tmp_path):
     # Made-up names full of the characters that trouble CSV.
     generator, alphabet = random.Random(7), 'a ,"\\\n\r\t#\'\u05d0e\u0301\U0001f375\ufeff\u2028\x00'

@@ -70,6 +70,8 @@ def test_selection_puts_inputs_first_and_refuses_typos():
 
     assert names("fct_sales", "sales_line_*") == ["sales_line_items", "fct_sales"]
     assert names("+dim_employee") == ["stg_employees", "stg_attendance_events", "dim_employee"]
+    assert names("stock_health+") == ["stock_health", "rpt_inventory_risk"]
+    assert names("+stg_inventory+") == ["stg_items", "stg_item_types", "stg_inventory"]
     with pytest.raises(ValueError, match="no model matches"):
         names("fact_sales")
 

@@ -4,6 +4,7 @@ An AREA is a folder of Parquet tables, "catalog:<schema>", or "<JDBC URL>#<schem
 if some work could not be done. Data tests that merely find bad rows leave it at 0.
 """
 
+import inspect
 import json
 import logging
 from argparse import ArgumentParser, Namespace
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators import stack
 from tillhouse.operators.quality import run_suite
 from tillhouse.plans import corrections, exports, ingest, nightly, quarantine, stock, suites, warehouse
+from tillhouse.plans.models import select_models
 from tillhouse.queries import find_queries
 from tillhouse.session import get_session, report_frame
 from tillhouse.sources.areas import Area, list_relations
@@ -28,7 +30,7 @@ from tillhouse.sources.raw import between_nights, read_conformed
 from tillhouse.streaming import daily_sales, headers, line_items, shifts, stock_alerts, traffic
 from tillhouse.streaming.batches import Pace
 
-_SHOWN_ROWS = 100
+_SHOWN_ROWS = 200
 
 _SUITES = {"source": suites.SOURCE_SUITE, "models": suites.MODEL_SUITE, "extended": suites.EXTENDED_SUITE}
 
@@ -61,6 +63,17 @@ def _publish(args: Namespace) -> DataFrame:
     return ingest.publish(args.raw, args.target)
 
 
+def _verify(args: Namespace) -> DataFrame:
+    """Check that a second area holds exactly the rows of the raw tables."""
+    return ingest.verify_copy(args.raw, args.target)
+
+
+def _models(args: Namespace) -> DataFrame:
+    """Describe the warehouse's models, or the selected ones, in the order in which they are built."""
+    described = [(m.name, m.layer, m.description, ", ".join(m.inputs)) for m in select_models(args.select or ["*"])]
+    return report_frame(args.spark, described, "model_name string, layer string, description string, reads string")
+
+
 def _build(args: Namespace) -> DataFrame:
     """Rebuild the core models, or the selected ones."""
     return warehouse.refresh(args.raw, args.warehouse, args.run_date, args.select)
@@ -89,15 +102,16 @@ def _validate(args: Namespace) -> DataFrame:
 
 
 def _correct(args: Namespace) -> DataFrame:
-    """Apply the header feed to the header table and to the built sales fact."""
+    """Apply the header feed to the header table, the built sales fact and the daily tables."""
     read, table = partial(read_conformed, args.raw), corrections.header_table(args.warehouse)
     feed = between_nights(read("pos_document_feed"), args.night, args.through)
     if not table.exists():
         corrections.seed_headers(args.warehouse, read("pos_documents"))
     corrections.merge_feed(args.warehouse, feed)
     lines, payments = read("pos_documentlines"), read("pos_receiptlines")
-    months = corrections.refresh_sales_fact(args.warehouse, feed, table.read(), lines, payments)
-    return report_frame(args.spark, zip(months), "rewritten_month date").orderBy("rewritten_month")
+    corrections.refresh_sales_fact(args.warehouse, feed, table.read(), lines, payments)
+    months = corrections.refresh_daily_sales(args.warehouse)
+    return report_frame(args.spark, zip(months), "changed_month date").orderBy("changed_month")
 
 
 def _snapshot(args: Namespace) -> DataFrame:
@@ -125,10 +139,18 @@ def _stream_sales(args: Namespace) -> None:
     daily_sales.start(args.inbox, documents, payments, args.warehouse, pace).awaitTermination()
 
 
+def _queries(args: Namespace) -> DataFrame:
+    """List the ready-made queries and what each returns."""
+    described = [(name, inspect.getdoc(query)) for name, query in sorted(find_queries().items())]
+    return report_frame(args.spark, described, "query string, description string")
+
+
 def _query(args: Namespace) -> DataFrame:
     """Run a ready-made query on a folder of raw tables."""
-    options = {"run_date": args.as_of} if args.as_of else {}
-    result = find_queries()[args.name](args.spark, args.folder, **options)
+    query = find_queries()[args.name]
+    if args.as_of and "run_date" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{args.name} covers all dates and takes no --as-of")
+    result = query(args.spark, args.folder, **({"run_date": args.as_of} if args.as_of else {}))
     return Folder(args.spark, args.store_in).replace(args.name, result) if args.store_in else result
 
 
@@ -137,6 +159,8 @@ _COMMANDS = {
     "list": (_list, "--source"),
     "load": (_load, "--source --raw --skip"),
     "publish": (_publish, "--raw --target"),
+    "verify": (_verify, "--raw --target"),
+    "models": (_models, "--select"),
     "build": (_build, "--raw --warehouse --run-date --select"),
     "resume": (_resume, "--raw --warehouse"),
     "test": (_test, "suite --raw --warehouse"),
@@ -147,6 +171,7 @@ _COMMANDS = {
     "stock-history": (_stock_history, "--raw --warehouse --night --through"),
     "stream": (_stream, "job --inbox --warehouse --every --max-files"),
     "stream-sales": (_stream_sales, "--inbox --raw --warehouse --every --max-files"),
+    "queries": (_queries, ""),
     "query": (_query, "name folder --as-of --store-in"),
 }
 
@@ -166,13 +191,13 @@ _ARGUMENTS = {
     "--through": {**_DATE, "help": "the last night of a range"},
     "--as-of": {**_DATE, "help": "the run date, for queries that have one"},
     "--skip": {"nargs": "+", "default": (), "metavar": "TABLE", "help": "source tables to leave out"},
-    "--select": {"nargs": "+", "metavar": "MODEL", "help": "names or * patterns; a leading + adds their inputs"},
+    "--select": {"nargs": "+", "metavar": "MODEL", "help": "names or * patterns; +x adds inputs, x+ dependants"},
     "--every": {"metavar": "INTERVAL", "help": 'keep running, e.g. "1 minute" (default: catch up and stop)'},
     "--max-files": {"type": int, "help": "the most files of a table in one batch"},
     "--store-in": {"metavar": "FOLDER", "help": "store the result as a table in this folder"},
     "suite": {"choices": _SUITES},
     "job": {"choices": _STREAMS},
-    "name": {"choices": find_queries(), "metavar": "QUERY", "help": "one of: %(choices)s"},
+    "name": {"choices": find_queries(), "metavar": "QUERY", "help": "a name that the queries command lists"},
     "folder": {"metavar": "FOLDER", "help": "the raw tables"},
 }
 

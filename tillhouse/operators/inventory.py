@@ -21,6 +21,11 @@ def window_start(last_day: date, days: int = SALES_WINDOW_DAYS) -> date:
     return last_day - timedelta(days=days - 1)
 
 
+def sold_within(days: int, last_day: date) -> Column:
+    """A filter for the daily sales of the ``days`` days that end on ``last_day``."""
+    return F.col("sale_date").between(window_start(last_day, days), last_day)
+
+
 def current_stock(raw_inventory: DataFrame) -> DataFrame:
     """One stock figure per item, and its gap to the hand count where there is one."""
     return (
@@ -48,10 +53,10 @@ def velocity(
 ) -> DataFrame:
     """Each stocked item's sales in the 7 and 30 days through the run date, and how long its stock lasts."""
     recent = (
-        daily_product.where(_sold_within(SALES_WINDOW_DAYS, run_date))
+        daily_product.where(sold_within(SALES_WINDOW_DAYS, run_date))
         .groupBy("item_id")
         .agg(
-            F.sum(F.when(_sold_within(7, run_date), F.col("sold_qty"))).alias("sold_qty_7d"),
+            F.sum(F.when(sold_within(7, run_date), F.col("sold_qty"))).alias("sold_qty_7d"),
             F.sum("sold_qty").alias("sold_qty_30d"),
         )
     )
@@ -194,7 +199,7 @@ def product_performance(
         money_total("net_sales_amount").alias("net_sales_amount"),
         F.sum("tickets_count").alias("tickets_count"),
         F.max("sale_date").alias("last_sale_date"),
-        F.sum(F.when(_sold_within(SALES_WINDOW_DAYS, run_date), F.col("sold_qty"))).alias("recent_qty"),
+        F.sum(F.when(sold_within(SALES_WINDOW_DAYS, run_date), F.col("sold_qty"))).alias("recent_qty"),
     )
     band = F.when(F.col("current_inventory_qty").isNotNull(), _velocity_band(F.col("recent_qty"), policy))
     return (
@@ -241,10 +246,6 @@ def _stock_and_sales(raw_extracts: DataFrame, daily_product: DataFrame) -> DataF
     return stack(nightly_stock(raw_extracts).withColumnRenamed("night", "day"), days)
 
 
-def _sold_within(days: int, last_day: date) -> Column:
-    return F.col("sale_date").between(window_start(last_day, days), last_day)
-
-
 def _velocity_band(sold: Column, policy: StockPolicy) -> Column:
     return (
         F.when(sold >= policy.fast_from_qty, "fast")

@@ -26,6 +26,14 @@ def preview(rows: DataFrame, key: str, count: int = 5) -> DataFrame:
     return rows.orderBy(F.asc_nulls_last(key)).limit(count)
 
 
+def fingerprint(rows: DataFrame) -> DataFrame:
+    """The ``row_count`` and a ``checksum`` of all values that depends on neither order nor partitioning."""
+    values = [_column(name) for name in rows.columns]
+    # The hash passes over nulls, so where they stand is hashed too.
+    row_hash = F.xxhash64(*values, *(value.isNull() for value in values))
+    return rows.agg(F.count("*").alias("row_count"), F.sum(row_hash.cast("decimal(38,0)")).alias("checksum"))
+
+
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls and estimated distinct values of every column, from one scan of each table."""
     profiles = [
@@ -37,8 +45,12 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack(*profiles).select("table_name", F.inline("columns"))
 
 
+def _column(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _column_summary(name: str) -> Column:
-    value = F.col("`" + name.replace("`", "``") + "`")
+    value = _column(name)
     # Sketches take few types and pass over empty text; a hash of the value has neither problem.
     sketch = distinct_sketch(F.when(value.isNotNull(), F.xxhash64(value)))
     return F.struct(

@@ -130,6 +130,25 @@ def revenue_classes(sold_lines: DataFrame, a_percent: int = 80, b_percent: int =
     )
 
 
+def return_rates(sold_lines: DataFrame) -> DataFrame:
+    """For each item that was ever returned, the units that came back per unit bought.
+
+    Tills record the lines of a return with either sign, so here only their size counts.
+    """
+    is_returned = F.col("is_return") == 1
+    return (
+        sold_lines.groupBy("item_id")
+        .agg(
+            quantity_total(F.when(~is_returned, F.col("quantity"))).alias("bought_qty"),
+            quantity_total(F.when(is_returned, F.abs("quantity"))).alias("returned_qty"),
+            money_total(F.when(is_returned, F.abs("line_total_inc_vat"))).alias("refunded_amount"),
+            F.count_if(is_returned).alias("returned_lines"),
+        )
+        .where(F.col("returned_lines") > 0)
+        .withColumn("return_rate", F.when(F.col("bought_qty") > 0, ratio("returned_qty", "bought_qty")))
+    )
+
+
 def executive_summary(sold_lines: DataFrame, shift_table: DataFrame) -> DataFrame:
     """One line per month with sales, returns, credit use, the top item and labour."""
     # One pass over the lines yields both a row per ticket and a row per item, told apart by their nulls.

@@ -98,9 +98,9 @@ def tickets(documents: DataFrame, document_lines: DataFrame, receipt_lines: Data
 
 
 def tickets_of_lines(sold_lines: DataFrame) -> DataFrame:
-    """The rows of ``tickets``, from sold lines that are already stored."""
+    """The rows of ``tickets`` from sold lines that are already stored, with the header columns those have."""
     # Aggregates, unlike grouping columns, are pruned from the shuffle when a report doesn't use them.
-    header = [F.max(name).alias(name) for name in _HEADER_COLUMNS]
+    header = [F.max(name).alias(name) for name in _HEADER_COLUMNS if name in sold_lines.columns]
     return sold_lines.groupBy("document_id").agg(*header, *_line_sums())
 
 

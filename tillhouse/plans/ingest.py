@@ -6,6 +6,7 @@ from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 
+from tillhouse.operators.profiling import fingerprint
 from tillhouse.session import error_summary, report_frame, run_concurrently
 from tillhouse.sources.areas import Area
 
@@ -39,6 +40,25 @@ def publish(source: Area, target: Area, tables: Collection[str] | None = None) -
     return _copy_tables(source, target, source.table_names() if tables is None else tables, str)
 
 
+def verify_copy(source: Area, target: Area) -> DataFrame:
+    """Compare every source table with its copy by row count and checksum, in one scan of each.
+
+    ``error`` is null where they agree. A database's own number and date types don't count as a difference.
+    """
+
+    def compare(name: str) -> tuple:
+        try:
+            original = source.read(name)
+            ours, theirs = (fingerprint(rows).first() for rows in (original, target.read(name).to(original.schema)))
+        except Exception as error:
+            log.exception("could not compare %s", name)
+            return name, None, None, error_summary(error)
+        return name, ours.row_count, theirs.row_count, None if ours == theirs else "the rows differ"
+
+    results = run_concurrently(source.spark, compare, source.table_names())
+    return report_frame(source.spark, results, "table_name string, row_count bigint, copied_rows bigint, error string")
+
+
 def _copy_tables(source: Area, target: Area, names: Collection[str], rename: Callable[[str], str]) -> DataFrame:
     if source.location == target.location:
         raise ValueError(f"source and target are the same place: {source.location}")

@@ -1,10 +1,10 @@
 """The warehouse's models: what each reads, how it is built and how it is stored."""
 
+import inspect
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from fnmatch import fnmatchcase
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -41,6 +41,11 @@ class Model:
     month_of: str | None = None
     keeps_months: bool = False
 
+    @property
+    def description(self) -> str:
+        """What the table holds, as its ``build`` says."""
+        return inspect.getdoc(self.build).partition("\n")[0]
+
     def store(self, warehouse: Folder, inputs: Sequence[DataFrame], run_date: date, started_at: datetime) -> DataFrame:
         """Build the table and return it as stored."""
         rows = self.build(*inputs, run_date=run_date) if self.as_of_run_date else self.build(*inputs)
@@ -65,7 +70,13 @@ def _staged(name: str, build: Callable[..., DataFrame], *inputs: str) -> Model:
     return Model(name, STAGING, build, inputs, audited=True)
 
 
+def _calendar(raw_documents: DataFrame, run_date: date) -> DataFrame:
+    """Every day from the first receipt through the run date, with weeks that start on Sunday."""
+    return dimensions.calendar(raw_documents, "recordingdate", run_date)
+
+
 def _daily_store(sold_lines: DataFrame) -> DataFrame:
+    """Revenue, units and tickets of the whole shop per day."""
     return sales.daily_store(sales.tickets_of_lines(sold_lines))
 
 
@@ -80,14 +91,7 @@ CORE_MODELS = (
     _staged("stg_inventory", staging.inventory, "pos_inventory", "stg_items", "stg_item_types"),
     _staged("stg_attendance_events", staging.attendance_events, "pos_employeesattendance", "stg_employees"),
     Model("workforce_shifts", INTERMEDIATE, workforce.shifts, ("pos_fact_attendance_event",)),
-    Model(
-        "dim_date",
-        MARTS,
-        partial(dimensions.calendar, date_column="recordingdate"),
-        ("pos_documents",),
-        as_of_run_date=True,
-        stamped=True,
-    ),
+    Model("dim_date", MARTS, _calendar, ("pos_documents",), as_of_run_date=True, stamped=True),
     Model(
         "sales_line_items",
         INTERMEDIATE,
@@ -130,16 +134,30 @@ ALL_MODELS = CORE_MODELS + EXTENDED_MODELS
 def select_models(patterns: Iterable[str]) -> list[Model]:
     """The models that match any name or ``*`` pattern, inputs first.
 
-    A leading ``+`` also selects the models that those read, directly or not. A pattern must match something.
+    A leading ``+`` also selects the models that those read, directly or not, and a trailing one the
+    models that read them. A pattern must match something.
     """
     chosen: set[str] = set()
     for pattern in patterns:
-        matches = {model.name for model in ALL_MODELS if fnmatchcase(model.name, pattern.removeprefix("+"))}
+        matches = {model.name for model in ALL_MODELS if fnmatchcase(model.name, pattern.strip("+"))}
         if not matches:
             raise ValueError(f"no model matches {pattern!r}")
-        if pattern.startswith("+"):
-            for model in reversed(ALL_MODELS):
-                if model.name in matches:
-                    matches.update(model.inputs)
-        chosen |= matches
+        chosen |= _with_inputs(matches) if pattern.startswith("+") else matches
+        chosen |= _with_readers(matches) if pattern.endswith("+") else matches
     return [model for model in ALL_MODELS if model.name in chosen]
+
+
+def _with_inputs(names: set[str]) -> set[str]:
+    reached = set(names)
+    for model in reversed(ALL_MODELS):
+        if model.name in reached:
+            reached.update(model.inputs)
+    return reached
+
+
+def _with_readers(names: set[str]) -> set[str]:
+    reached = set(names)
+    for model in ALL_MODELS:
+        if reached.intersection(model.inputs):
+            reached.add(model.name)
+    return reached

@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators import header_feed, inventory, sales, stack
+from tillhouse.operators import header_feed, inventory, stack
 from tillhouse.plans import corrections, stock
 from tillhouse.plans.quarantine import ingest_feed
 from tillhouse.queries import RUN_DATE
 from tillhouse.queries.inventory import NIGHTLY_STOCK_TABLES, STOCK_STATUS_CASE
-from tillhouse.queries.sales import FCT_SALES_SQL, SALES_LINE_ITEMS_SQL, staged_receipts
+from tillhouse.queries.sales import FCT_SALES_SQL, RPT_DAILY_SALES_SQL, SALES_LINE_ITEMS_SQL, daily_sales_between
 from tillhouse.sources.dated_table import distinct_periods
 from tillhouse.sources.raw import read_raw
 from tillhouse.sources.scratch import scratch_folder
@@ -69,13 +69,26 @@ FCT_SALES_INCREMENTAL_SQL = f"with pos_documents as ({DOCUMENTS_UPSERT_SQL}) {FC
 def fct_sales_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stored sales fact after a refresh with the feed's late and corrected headers."""
     warehouse = scratch_folder(spark, "sales-fact")
-    names = ("pos_documents", "pos_documentlines", "pos_receiptlines", "pos_document_feed")
-    documents, lines, payments, feed = (read_raw(spark, sf_dir, name) for name in names)
+    documents, lines, payments, feed = _receipts_and_feed(spark, sf_dir)
     corrections.store_sales_fact(warehouse, documents, lines, payments)
     corrections.refresh_sales_fact(warehouse, feed, header_feed.extract_versions(documents), lines, payments)
     return corrections.sales_fact_table(warehouse).read()
 
 
+CORRECTED_DAILY_SALES_SQL = f"with pos_documents as ({DOCUMENTS_UPSERT_SQL}) {RPT_DAILY_SALES_SQL}"
+
+
+def corrected_daily_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stored daily report once the feed's late and corrected headers have been carried through to it."""
+    warehouse = scratch_folder(spark, "daily-sales")
+    documents, lines, payments, feed = _receipts_and_feed(spark, sf_dir)
+    corrections.store_sales_fact(warehouse, documents, lines, payments)
+    corrections.refresh_daily_sales(warehouse)
+    corrections.refresh_sales_fact(warehouse, feed, header_feed.extract_versions(documents), lines, payments)
+    corrections.refresh_daily_sales(warehouse)
+    return warehouse.read("rpt_daily_sales")
+
+
 FCT_INVENTORY_SNAPSHOT_SQL = f"""
 with {NIGHTLY_STOCK_TABLES},
 judged as (
@@ -93,8 +106,8 @@ def fct_inventory_snapshot(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The history of stock and stock health after a backfill of all nights and a rerun of the latest."""
     warehouse, extracts = scratch_folder(spark, "snapshots"), read_raw(spark, sf_dir, "pos_inventory_nightly")
     nights = _nights(extracts) or [RUN_DATE]
-    sold = sales.line_items_between(*staged_receipts(spark, sf_dir), inventory.window_start(nights[0]), nights[-1])
-    daily_product = warehouse.replace("daily_product_sales", sales.daily_product(sold))
+    sold = daily_sales_between(spark, sf_dir, inventory.window_start(nights[0]), nights[-1])
+    daily_product = warehouse.replace("daily_product_sales", sold.select("sale_date", "item_id", "sold_qty"))
     stock.store_snapshots(warehouse, extracts, daily_product)
     return stock.store_snapshots(warehouse, extracts, daily_product, nights[-1])
 
@@ -120,5 +133,10 @@ def stock_history_merge(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stock.merge_history(warehouse, extracts.where(is_latest))
 
 
+def _receipts_and_feed(spark: SparkSession, sf_dir: str) -> list[DataFrame]:
+    names = ("pos_documents", "pos_documentlines", "pos_receiptlines", "pos_document_feed")
+    return [read_raw(spark, sf_dir, name) for name in names]
+
+
 def _nights(deliveries: DataFrame) -> list[date]:
     return sorted(distinct_periods(deliveries, F.col("extract_date")))

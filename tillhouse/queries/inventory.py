@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import month_start
-from tillhouse.operators import inventory, sales, stock_history
+from tillhouse.operators import inventory, replenishment, sales, stock_history
 from tillhouse.queries import RUN_DATE
-from tillhouse.queries.sales import SALES_LINE_ITEMS_SQL, staged_receipts
+from tillhouse.queries.sales import DAILY_PRODUCT_SALES_SQL, SALES_LINE_ITEMS_SQL, daily_sales_between, staged_receipts
 from tillhouse.queries.staging import STG_INVENTORY_SQL, STG_ITEMS_SQL, stg_inventory, stg_items
 from tillhouse.sources.raw import read_raw
 
@@ -63,8 +63,8 @@ from recent
 
 def product_velocity(spark: SparkSession, sf_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """How fast each stocked item sells, and how many days its stock will last."""
-    recent = sales.line_items_between(*staged_receipts(spark, sf_dir), inventory.window_start(run_date), run_date)
-    return inventory.velocity(current_stock(spark, sf_dir), sales.daily_product(recent), run_date)
+    recent = daily_sales_between(spark, sf_dir, inventory.window_start(run_date), run_date)
+    return inventory.velocity(current_stock(spark, sf_dir), recent, run_date)
 
 
 STOCK_STATUS_CASE = """
@@ -102,6 +102,27 @@ def rpt_inventory_risk(spark: SparkSession, sf_dir: str, run_date: date = RUN_DA
     return inventory.risk_report(stock_health(spark, sf_dir, run_date))
 
 
+REORDER_SUGGESTIONS_SQL = f"""
+with recent as (
+    select item_id, sum(sold_qty) as sold_qty_30d, max(sold_qty) as safety_qty
+    from ({DAILY_PRODUCT_SALES_SQL})
+    where date '{RUN_DATE}' - sale_date between 0 and 29
+    group by all
+)
+select item_id, item_name, current_inventory_qty, sold_qty_30d, safety_qty,
+       ceil((28 * sold_qty_30d + 30 * (safety_qty - greatest(current_inventory_qty, 0))) / 30)::bigint as order_qty,
+       (order_qty * cost_per_unit)::decimal(38,2) as order_cost
+from ({CURRENT_STOCK_SQL}) join recent using (item_id) left join ({STG_ITEMS_SQL}) using (item_id)
+where sold_qty_30d > 0 and 30 * greatest(current_inventory_qty, 0) < 7 * sold_qty_30d + 30 * safety_qty
+"""
+
+
+def reorder_suggestions(spark: SparkSession, sf_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The items to order now so that they don't run out, with quantity and cost."""
+    recent = daily_sales_between(spark, sf_dir, inventory.window_start(run_date), run_date)
+    return replenishment.order_list(current_stock(spark, sf_dir), recent, stg_items(spark, sf_dir), run_date)
+
+
 INVENTORY_FACT_SQL = f"""
 select item_id, opening_inventory_qty as openinginventory, inventory_balance_qty as inventorybalance,
        counted_inventory_qty as countedinventory, product_category_name as category, item_name as itemdesc,
@@ -193,8 +214,7 @@ def stock_movements(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Deliveries and losses: the changes in nightly stock that sales don't explain."""
     extracts = read_raw(spark, sf_dir, "pos_inventory_nightly")
     first_night, last_night = extracts.agg(F.min("extract_date"), F.max("extract_date")).first()
-    sold = sales.line_items_between(*staged_receipts(spark, sf_dir), first_night, last_night)
-    return inventory.movements(extracts, sales.daily_product(sold))
+    return inventory.movements(extracts, daily_sales_between(spark, sf_dir, first_night, last_night))
 
 
 STOCKOUT_SPELLS_SQL = f"""
@@ -214,3 +234,25 @@ group by item_id, spell
 def stockout_spells(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each unbroken period during which an item was out of stock."""
     return stock_history.stockout_spells(read_raw(spark, sf_dir, "pos_inventory_nightly"))
+
+
+STOCKOUT_LOST_SALES_SQL = f"""
+with amounts as (
+    select item_id, first_night, last_night,
+           coalesce(sum(line_total_inc_vat) filter (first_night - receipt_date between 1 and 28), 0) as baseline_amount,
+           coalesce(sum(line_total_inc_vat) filter (receipt_date between first_night and last_night), 0) as spell_amount
+    from ({STOCKOUT_SPELLS_SQL}) left join ({SALES_LINE_ITEMS_SQL}) using (item_id)
+    group by all
+)
+select *, (last_night - first_night + 1)::int as days_out,
+       greatest(baseline_amount / 28 * days_out - spell_amount, 0) as lost_amount
+from amounts
+"""
+
+
+def stockout_lost_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The revenue that each spell out of stock is likely to have cost."""
+    nights = read_raw(spark, sf_dir, "pos_inventory_nightly").select(F.col("extract_date").alias("night"))
+    first_day, last_day = nights.agg(F.date_sub(F.min("night"), replenishment.BASELINE_DAYS), F.max("night")).first()
+    daily_sales = daily_sales_between(spark, sf_dir, first_day, last_day)
+    return replenishment.lost_sales(stockout_spells(spark, sf_dir), daily_sales)

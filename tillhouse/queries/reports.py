@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators import reports
+from tillhouse.operators import reports, seasonality
 from tillhouse.queries.sales import SALES_LINE_ITEMS_SQL, daily_store_sales, sales_line_items, sales_tickets
 from tillhouse.queries.staging import STG_ITEMS_SQL, stg_items
 from tillhouse.queries.workforce import WORKFORCE_SHIFTS_SQL, workforce_shifts
@@ -81,6 +81,56 @@ def daily_sales_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.daily_trend(daily_store_sales(spark, sf_dir))
 
 
+UNUSUAL_SALES_DAYS_SQL = f"""
+with {_SOLD},
+days as (select receipt_date as d, count(distinct document_id) as tickets, sum(amount) as total from sold group by all),
+compared as (
+    select this.d as sale_date, this.tickets as ticket_count, this.total as sales_amount,
+           median(past.tickets) as usual_tickets, median(past.total::double) as usual_amount, count(*) as weeks_compared
+    from days this join days past on this.d - past.d in (7, 14, 21, 28, 35, 42, 49, 56)
+    group by all
+)
+select *, case when ticket_count * 1.5 < usual_tickets then 'few_tickets'
+               when ticket_count > usual_tickets * 1.5 then 'many_tickets'
+               when sales_amount::double * 1.5 < usual_amount then 'low_revenue'
+               when sales_amount > usual_amount * 1.5 then 'high_revenue' end as finding
+from compared
+where weeks_compared >= 4 and finding is not null
+"""
+
+
+def unusual_sales_days(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The days whose tickets or revenue are far from their weekday's usual, as after a cut extract."""
+    return seasonality.unusual_days(daily_store_sales(spark, sf_dir))
+
+
+CATEGORY_SEASONALITY_SQL = f"""
+with {_SOLD},
+placed as (
+    select itemtype as item_type_id, receipt_date, amount, unnest(['weekday', 'month']) as cycle,
+           unnest([dayofweek(receipt_date), month(receipt_date)])::int as "position"
+    from sold left join pos_items using (item_id)
+    where receipt_date is not null
+),
+seasons as (select cycle, "position", count(distinct receipt_date) as trading_days from placed group by all),
+average_days as (
+    select item_type_id as category, sum(amount)::double / (select count(distinct receipt_date) from sold) as average
+    from placed
+    where cycle = 'month'
+    group by item_type_id
+)
+select item_type_id, cycle, "position", trading_days, sum(amount) as sales_amount,
+       if(average > 0, sum(amount)::double / trading_days / average, null) as seasonal_index
+from placed join seasons using (cycle, "position") join average_days on category is not distinct from item_type_id
+group by item_type_id, cycle, "position", trading_days, average
+"""
+
+
+def category_seasonality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How strongly each category sells on each weekday and in each month, against its average day."""
+    return seasonality.category_indexes(sales_line_items(spark, sf_dir), stg_items(spark, sf_dir))
+
+
 PEAK_HOURS_SQL = f"""
 with {_SOLD},
 hours as (
@@ -137,6 +187,22 @@ def product_revenue_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reports.revenue_classes(sales_line_items(spark, sf_dir))
 
 
+PRODUCT_RETURN_RATES_SQL = f"""
+with {_SOLD}
+select item_id, sum(units * (1 - is_return)) as bought_qty, sum(abs(units) * is_return) as returned_qty,
+       sum(abs(amount) * is_return) as refunded_amount, sum(is_return)::bigint as returned_lines,
+       if(bought_qty > 0, returned_qty::double / bought_qty, null) as return_rate
+from sold
+group by item_id
+having returned_lines > 0
+"""
+
+
+def product_return_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each returned item comes back, to find faulty goods."""
+    return reports.return_rates(sales_line_items(spark, sf_dir))
+
+
 MONTHLY_EXECUTIVE_SUMMARY_SQL = f"""
 with {_SOLD},
 trade as (

@@ -1,5 +1,7 @@
 """Sold lines and tickets, their daily totals and the sales fact."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import sales
@@ -143,3 +145,8 @@ def sales_by_payment_row(spark: SparkSession, sf_dir: str) -> DataFrame:
 def staged_receipts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The staged headers, lines and payments from which all sales are computed."""
     return stg_documents(spark, folder), stg_document_lines(spark, folder), stg_receipt_lines(spark, folder)
+
+
+def daily_sales_between(spark: SparkSession, folder: str, first_day: date, last_day: date) -> DataFrame:
+    """The rows of ``daily_product_sales`` for a range of days, without reading the lines of the others."""
+    return sales.daily_product(sales.line_items_between(*staged_receipts(spark, folder), first_day, last_day))

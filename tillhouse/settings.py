@@ -29,12 +29,14 @@ SHOP_TIME_ZONE = "Europe/Athens"
 
 @dataclass(frozen=True)
 class StockPolicy:
-    """Limits that turn stock and 30 days of sales into a status and a speed band."""
+    """Limits that turn stock and 30 days of sales into a status, a speed band and an order."""
 
     at_risk_below_days: int = 7
     overstock_above_days: int = 90
     fast_from_qty: int = 150
     medium_from_qty: int = 30
+    lead_time_days: int = 7
+    order_up_to_days: int = 28
 
 
 DEFAULT_STOCK_POLICY = StockPolicy()

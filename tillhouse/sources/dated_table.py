@@ -1,6 +1,6 @@
-"""A Parquet table partitioned by date, in which single periods can be replaced."""
+"""A Parquet table partitioned by date, in which single periods can be replaced or added to."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -29,18 +29,23 @@ class DatedTable:
         self._path = folder.path(name)
         self._revised_rows = f"{self._path}/_revision/rows"
         self._revision_note = f"{self._path}/_revision/unpublished.json"
+        self._backlog_note = f"{self._path}/_revision/backlog.json"
         self._schema: StructType | None = None
 
     def exists(self) -> bool:
         """Whether the table has been stored."""
         return self.folder.has(self.name) or bool(self._unpublished())
 
+    def periods(self) -> set[Period]:
+        """The periods that have a partition."""
+        return _parse_partitions(files.visible_names(self.spark, self._path))
+
     def read(self, periods: Collection[Period] | None = None) -> DataFrame:
         """The stored rows; with ``periods``, only those partitions are scanned."""
         if self._schema is None:
             self._schema = self.folder.read(self.name).schema
         rows = self._scan(self._path, self._schema)
-        return (rows if periods is None else rows.where(_within(F.col(PERIOD), periods))).drop(PERIOD)
+        return (rows if periods is None else rows.where(within(F.col(PERIOD), periods))).drop(PERIOD)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store the rows as the whole table and return it as stored."""
@@ -49,54 +54,77 @@ class DatedTable:
 
     def replace_periods(self, rows: DataFrame, periods: Collection[Period]) -> None:
         """Make ``rows``, which are computed from other tables, the whole content of ``periods``."""
-        rows = rows.where(_within(self.period, periods))
+        rows = rows.where(within(self.period, periods))
         if self.exists():
             self._overwrite(by_period(rows, self.period), periods)
         else:
             self.replace(rows)
 
-    def revise(self, rows: DataFrame, periods: Collection[Period]) -> None:
-        """Make ``rows``, which are computed from this table, the whole content of ``periods``.
+    def revise(self, rows: DataFrame, periods: Collection[Period]) -> set[Period]:
+        """Put ``rows``, which are computed from this table, in place of ``periods``; return all that changed.
 
-        Spark swaps partitions one by one, so a stop in between could lose rows that exist nowhere
-        else. The new content is therefore saved first, for ``recover`` to finish from.
+        A row of any other period is added to it, so one stray date doesn't cost a month's rewrite.
+        Spark swaps partitions one by one, and a stop in between could lose rows that exist nowhere
+        else. The rows are therefore saved first, for ``recover`` to finish from.
         """
         if self._unpublished():
             raise RuntimeError(f"recover {self.name} before reading it for a revision")
-        if periods:
-            revised = by_period(rows.where(_within(self.period, periods)), self.period)
-            revised.write.mode("overwrite").parquet(self._revised_rows)
-            note = {"periods": [_folder_name(period) for period in periods], "schema": rows.schema.jsonValue()}
+        writer = by_period(rows, self.period).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(PERIOD).parquet(self._revised_rows)
+        changed = _parse_partitions(files.visible_names(self.spark, self._revised_rows)).union(periods)
+        if changed:
+            note = {
+                "replaced": _partition_names(periods),
+                "added_to": _partition_names(changed.difference(periods)),
+                "backlog": _partition_names(changed | self.backlog()),
+                "schema": rows.schema.jsonValue(),
+            }
             files.write_note(self.spark, self._revision_note, note)
-            self.recover()
+            self._publish(note)
+        return changed
 
     def recover(self) -> None:
         """Put a saved revision in place, if one is waiting. A job that revises the table starts with this."""
         if note := self._unpublished():
-            periods = [None if name == NULL_PERIOD else date.fromisoformat(name) for name in note["periods"]]
-            self._overwrite(self._scan(self._revised_rows, StructType.fromJson(note["schema"])), periods)
-            files.write_note(self.spark, self._revision_note, None)
+            self._publish(note)
 
     def replace_matching(self, scope: DataFrame, on: str | Column, rows: DataFrame) -> set[Period]:
-        """Put ``rows`` in place of the stored rows that match ``scope``; return the periods rewritten.
+        """Put ``rows`` in place of the stored rows that match ``scope``; return the periods that changed.
 
-        Only periods in which the two really differ are rewritten, so a repeat touches no file.
+        Only periods in which the two really differ are written to, so a repeat touches no file.
         """
         self.recover()
         # Only the matching columns are scanned in the whole table, and whole rows only where those match.
         holding = distinct_periods(self.read().join(scope, on, "left_semi"), self.period)
         former = self.read(holding).join(scope, on, "left_semi")
         signed = rows.withColumn("_sign", F.lit(1)).unionByName(former.withColumn("_sign", F.lit(-1)))
-        changes = signed.groupBy(*rows.columns).agg(F.sum("_sign").alias("_net")).where("_net != 0")
-        periods = distinct_periods(changes, self.period)
-        self.revise(rows.unionByName(self.read(periods).join(scope, on, "left_anti")), periods)
-        return periods
+        differences = signed.groupBy(*rows.columns).agg(F.sum("_sign").alias("_net")).where("_net != 0")
+        changed = distinct_periods(differences, self.period)
+        others = self.read(changed & holding).join(scope, on, "left_anti")
+        return self.revise(rows.where(within(self.period, changed)).unionByName(others), changed & holding)
+
+    def backlog(self) -> set[Period]:
+        """The periods revised since the table was stored whole, or since ``clear_backlog``."""
+        return _parse_partitions(files.read_note(self.spark, self._backlog_note) or ())
+
+    def clear_backlog(self) -> None:
+        """Record that the tables derived from this one have caught up with its revisions."""
+        files.write_note(self.spark, self._backlog_note, [])
 
     def _unpublished(self) -> dict | None:
         return files.read_note(self.spark, self._revision_note)
 
+    def _publish(self, note: dict) -> None:
+        if replaced := _parse_partitions(note["replaced"]):
+            saved = self._scan(self._revised_rows, StructType.fromJson(note["schema"]))
+            self._overwrite(saved.where(within(F.col(PERIOD), replaced)), replaced)
+        for partition in note["added_to"]:
+            files.move_files(self.spark, f"{self._revised_rows}/{partition}", f"{self._path}/{partition}")
+        files.write_note(self.spark, self._backlog_note, note["backlog"])
+        files.write_note(self.spark, self._revision_note, None)
+
     def _overwrite(self, rows: DataFrame, periods: Collection[Period]) -> None:
-        partitions = [f"{self._path}/{PERIOD}={_folder_name(period)}" for period in periods]
+        partitions = [f"{self._path}/{name}" for name in _partition_names(periods)]
         old_files = {partition: files.first_visible(self.spark, partition) for partition in partitions}
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(PERIOD).parquet(self._path)
@@ -114,10 +142,16 @@ def distinct_periods(rows: DataFrame, period: Column) -> set[Period]:
     return {row[0] for row in rows.select(period).distinct().collect()}
 
 
-def _folder_name(period: Period) -> str:
-    return NULL_PERIOD if period is None else period.isoformat()
+def within(period: Column, periods: Collection[Period]) -> Column:
+    """A filter for the rows whose date expression is one of the periods."""
+    dated = period.isin(sorted(day for day in periods if day is not None))
+    return period.isNull() | dated if None in periods else period.isNotNull() & dated
 
 
-def _within(period: Column, periods: Collection[Period]) -> Column:
-    dated = period.isin(sorted(day for day in periods if day is not None))
-    return dated | period.isNull() if None in periods else dated
+def _partition_names(periods: Iterable[Period]) -> list[str]:
+    return sorted(f"{PERIOD}={period or NULL_PERIOD}" for period in periods)
+
+
+def _parse_partitions(names: Iterable[str]) -> set[Period]:
+    values = (name.removeprefix(f"{PERIOD}=") for name in names)
+    return {None if value == NULL_PERIOD else date.fromisoformat(value) for value in values}

@@ -1,4 +1,4 @@
-"""Listing of folders and small JSON notes, on any file system that the session can reach."""
+"""Folder listings, moves and small JSON notes, on any file system that the session can reach."""
 
 import json
 from typing import Any
@@ -8,10 +8,12 @@ from pyspark.sql import SparkSession
 # Spark passes over entries whose names begin like this.
 HIDDEN_PREFIXES = ("_", ".")
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """Hadoop's ``FileSystem`` and ``Path`` for a path."""
-    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    location = getattr(spark._jvm, _HADOOP_PATH)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -21,12 +23,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """Sorted names of a folder's entries. A file lists itself; a missing path lists nothing."""
+def visible_names(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of the entries that Spark would read. A file lists itself; a missing path lists nothing."""
     file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    return sorted(name for name in names if not name.startswith(HIDDEN_PREFIXES))
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
@@ -53,6 +56,15 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Add freshly written data files to those in ``target``. A repeat moves what a stopped call left."""
+    file_system, target_folder = locate(spark, target)
+    file_system.mkdirs(target_folder)
+    for name in visible_names(spark, source):
+        if not file_system.rename(locate(spark, f"{source}/{name}")[1], target_folder.suffix(f"/{name}")):
+            raise OSError(f"could not move {name} from {source} to {target}")
+
+
 def write_note(spark: SparkSession, path: str, note: Any) -> None:
     """Store a small JSON value, replacing the earlier one."""
     file_system, location = locate(spark, path)
@@ -75,7 +87,3 @@ def read_note(spark: SparkSession, path: str) -> Any:
         return None
     finally:
         stream.close()
-
-
-def _java_class(spark: SparkSession, name: str) -> Any:
-    return getattr(spark._jvm, name)

@@ -46,9 +46,7 @@ class Folder(Area):
         return not unfinished and files.first_visible(self.spark, path) is not None
 
     def relations(self) -> dict[str, str]:
-        entries = files.child_names(self.spark, self.root)
-        visible = (entry for entry in entries if not entry.startswith(files.HIDDEN_PREFIXES))
-        return {entry.removesuffix(SUFFIX): BASE_TABLE for entry in visible}
+        return {entry.removesuffix(SUFFIX): BASE_TABLE for entry in files.visible_names(self.spark, self.root)}
 
     def read(self, name: str) -> DataFrame:
         if not self.has(name):

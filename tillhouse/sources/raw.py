@@ -61,8 +61,11 @@ def read_conformed(area: Area, name: str) -> DataFrame:
     Jobs that store results read this way: a column that the source lost fails the job instead of
     turning into nulls, and a database's own number and date types are accepted.
     """
-    fields = StructType.fromDDL(RAW_SCHEMAS[name]).fields
-    return area.read(name).select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in fields))
+    rows = area.read(name)
+    declared = [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(RAW_SCHEMAS[name])]
+    if rows.dtypes == declared:
+        return rows
+    return rows.select(*(F.col(column).cast(kind).alias(column) for column, kind in declared))
 
 
 def between_nights(feed: DataFrame, first_night: date | None, last_night: date | None = None) -> DataFrame:
