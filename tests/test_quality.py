@@ -50,6 +50,16 @@ def test_rows_from_the_future_do_not_make_a_table_fresh(spark):
     assert texts(report) == [("t", "2025-06-28", 3, 1, 1, 29, "stale")]
 
 
+def test_a_receipt_known_only_from_a_row_that_is_no_payment_is_still_reconciled(spark):
+    result = reconciliation.receipts(
+        staging.documents(raw_frame(spark, "pos_documents", (1, None, 0, 1, "5.014"), (2, None, 0, 1, "5.015"))),
+        raw_frame(spark, "pos_documentlines", (1, None, "", 1, 5), (2, 7, "", 1, 5)),
+        staging.receipt_lines(raw_frame(spark, "pos_receiptlines", (1,), (2,), (3, 1, None, "2"))),
+    )
+    expected = [(1, 1, "ok"), (2, 1, "mismatch"), (3, 0, "no_header")]
+    assert texts(result, "document_id", "valid_payments", "status") == expected
+
+
 def test_validation_gives_the_first_reason_and_a_rerun_replaces_both_tables(spark, folder):
     headers = [(1, "2025-06-30", 0, 1, 5), (2, "2025-06-30", 0, 3, -5), (3, "2025-07-01"), (4, None)]
     lines = [(1, 7, "", 1, 5), (1, 7, "", 1, 0), (2, 7, "", 1, -5), (3, 7, "", 1, 0), (4, 7), (5, 7), (6, None)]

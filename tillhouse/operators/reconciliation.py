@@ -28,7 +28,7 @@ def receipts(documents: DataFrame, raw_lines: DataFrame, receipt_lines: DataFram
     sides = stack(
         documents.select("document_id", "total_amount_inc_vat", present.alias("header")),
         raw_lines.select("document_id", "totalperline_incvat", present.alias("line")),
-        sales.valid_payments(receipt_lines).select("document_id", present.alias("payment")),
+        receipt_lines.select("document_id", sales.is_payment().alias("is_payment")),
     )
     status = (
         F.when(F.col("headers") == 0, "no_header")
@@ -46,7 +46,7 @@ def receipts(documents: DataFrame, raw_lines: DataFrame, receipt_lines: DataFram
             F.max("total_amount_inc_vat").alias("header_total"),
             F.count("line").alias("line_count"),
             money_total("totalperline_incvat").alias("line_total"),
-            F.count("payment").alias("valid_payments"),
+            F.count_if("is_payment").alias("valid_payments"),
         )
         .withColumn("status", status)
         .drop("headers")

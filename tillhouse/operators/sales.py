@@ -25,9 +25,14 @@ def is_return() -> Column:
     return flag(F.col("total_amount_inc_vat") < 0)
 
 
+def is_payment() -> Column:
+    """Whether a staged payment row is valid, which it is unless its account marks it as no payment."""
+    return ~F.col("account_number_moreinfo").eqNullSafe(settings.NON_PAYMENT_ACCOUNT)
+
+
 def valid_payments(receipt_lines: DataFrame) -> DataFrame:
-    """Staged payment rows, except those whose account marks them as no payment."""
-    return receipt_lines.where(~F.col("account_number_moreinfo").eqNullSafe(settings.NON_PAYMENT_ACCOUNT))
+    """The staged payment rows that are valid."""
+    return receipt_lines.where(is_payment())
 
 
 def payment_context(receipt_lines: DataFrame) -> DataFrame:

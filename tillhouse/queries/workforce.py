@@ -6,6 +6,7 @@ from tillhouse.operators import staging, worked_time, workforce
 from tillhouse.queries.sales import DAILY_STORE_SALES_SQL, SALES_LINE_ITEMS_SQL, daily_store_sales, sales_tickets
 from tillhouse.queries.staging import STG_ATTENDANCE_EVENTS_SQL, stg_attendance_events, stg_employees
 from tillhouse.sources.raw import read_raw
+from tillhouse.sources.scratch import materialize
 
 ATTENDANCE_EVENT_FACT_SQL = f"""
 select attendance_date as attendancedate,
@@ -158,7 +159,8 @@ from ({DAILY_EMPLOYEE_HOURS_SQL}) left join ({DAILY_STORE_SALES_SQL}) on sale_da
 
 def rpt_employee_productivity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each employee's daily hours beside the shop's sales per worked hour on that day."""
-    return workforce.productivity(daily_employee_hours(spark, sf_dir), daily_store_sales(spark, sf_dir))
+    hours = materialize(daily_employee_hours(spark, sf_dir), "hours")
+    return workforce.productivity(hours, daily_store_sales(spark, sf_dir))
 
 
 # Athens is UTC+2. On its wall clock, summer time is in force from 04:00 on the last Sunday of March
