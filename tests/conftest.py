@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from tests.helpers import sample_folder
 from tests.made_up_tables import write_dirty_copy, write_empty_copy
+from tests.random_tables import write_random_tables
 from tillhouse.session import get_session
 from tillhouse.sources.folder import Folder
 
@@ -37,6 +38,11 @@ def dirty_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_dirty_copy(sample_folder("sf0.001"), tmp_path_factory.mktemp("dirty"))
 
 
+@pytest.fixture(scope="session")
+def random_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_random_tables(sample_folder("sf0.001"), tmp_path_factory.mktemp("random"), seed=1)
+
+
 @pytest.fixture(scope="session")
 def empty_folder(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_empty_copy(sample_folder("sf0.001"), tmp_path_factory.mktemp("empty"))

@@ -2,11 +2,14 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pytest
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -75,6 +78,21 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
         assert ours == theirs or all(map(_same_value, ours, theirs)), f"{ours} != {theirs}"
 
 
+def run_cases_together(request: pytest.FixtureRequest, check: Callable[[str, str], None]) -> dict[tuple, Future]:
+    """Call ``check`` with the query and folder of each of the module's selected tests, several at a time.
+
+    Tiny queries leave most cores idle. A test, with the parameters ``name`` and ``tables``, asks for its result.
+    """
+    spark = request.getfixturevalue("spark")
+    tests = [test for test in request.session.items if test.path == request.path and "tables" in test.fixturenames]
+    cases = [(test.callspec.params["name"], test.callspec.params["tables"]) for test in tests]
+    with ThreadPoolExecutor(os.cpu_count()) as pool:
+        return {
+            (name, tables): pool.submit(inheritable_thread_target(spark)(check), name, request.getfixturevalue(tables))
+            for name, tables in cases
+        }
+
+
 def data_files(path: str | Path) -> set[str]:
     """The visible Parquet files below a path. Every write names its files anew."""
     found = (file.relative_to(path) for file in Path(path).rglob("part-*.parquet"))

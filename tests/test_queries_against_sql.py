@@ -1,21 +1,25 @@
-"""Every query that has SQL beside it returns what that SQL returns, on tables with nulls, repeats and hot keys."""
+"""Every query that has SQL beside it returns what that SQL returns, on spoilt and on random tables."""
 
 import inspect
 
 import pytest
 
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, run_cases_together
 from tillhouse.queries import find_queries
 
+QUERIES = find_queries()
+SQL = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
 
-def _queries_with_sql() -> list:
-    return [
-        pytest.param(query, sql, id=name)
-        for name, query in find_queries().items()
-        if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
-    ]
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    def compare(name, folder):
+        assert_matches_sql(QUERIES[name](spark, folder), SQL[name], folder)
 
-@pytest.mark.parametrize(("query", "sql"), _queries_with_sql())
-def test_query_matches_its_sql(spark, dirty_folder, query, sql):
-    assert_matches_sql(query(spark, dirty_folder), sql, dirty_folder)
+    return run_cases_together(request, compare)
+
+
+@pytest.mark.parametrize("tables", ["dirty_folder", "random_folder"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if SQL[name]])
+def test_query_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

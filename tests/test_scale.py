@@ -7,11 +7,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_frames, final_plan, frame, raw_frame, settings
-from tillhouse.operators import sales, skew, staging, workforce
+from tests.helpers import assert_same_frames, final_plan, frame, raw_frame, sample_folder, settings
+from tillhouse.operators import sales, skew, workforce
 from tillhouse.queries.inventory import current_stock, product_velocity
-from tillhouse.queries.sales import rpt_daily_sales
-from tillhouse.sources.raw import read_raw
+from tillhouse.queries.sales import daily_product_sales, fct_sales, rpt_daily_sales, staged_receipts
+from tillhouse.queries.workforce import workforce_shifts
 
 # Make Spark treat the small test tables as it would treat huge ones.
 AS_IF_LARGE = {
@@ -35,17 +35,52 @@ def largest_task_share(rows):
     return max(sizes) / sum(sizes)
 
 
-def test_a_receipt_with_a_third_of_all_lines_is_split_in_the_join(spark, dirty_folder):
-    lines = spark.range(30_000, numPartitions=8).selectExpr(
+def keyed(spark, rows, key, column):
+    return spark.range(rows, numPartitions=12).selectExpr(f"{key} as key", f"id as {column}")
+
+
+def test_hot_keys_are_found_and_their_list_is_bounded(spark, monkeypatch):
+    rows = keyed(spark, 1_200_000, "case when id % 3 = 0 then 7 when id % 4 = 0 then null else id % 50 end", "n")
+    assert skew.hot_keys(rows, "key") == {7, None}
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
+    assert skew.hot_keys(rows, "key") == {7}
+
+
+def test_a_receipt_with_a_third_of_all_lines_is_spread_even_in_an_untuned_session(spark):
+    lines = spark.range(900_000, numPartitions=12).selectExpr(
         "100000 + if(id % 3 = 0, 10, id % 1500) as document_id",
-        "xxhash64(id) as item_id",
+        "1L as item_id",
         "'' as item_name",
         "1.000 as quantity",
         "1.00 as line_total_inc_vat",
     )
-    documents = staging.documents(read_raw(spark, dirty_folder, "pos_documents"))
-    payments = staging.receipt_lines(read_raw(spark, dirty_folder, "pos_receiptlines"))
-    assert "skew=true" in final_plan(sales.daily_product(sales.line_items(documents, lines, payments)))
+    documents, _, payments = staged_receipts(spark, sample_folder("sf0.001"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        sold = sales.line_items(documents, lines, payments)
+        assert sold.where("document_id = 100010").count() > 300_000
+        assert largest_task_share(sold) < 1 / 10
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_join_gives_the_rows_of_a_plain_one(spark, how):
+    rows = keyed(spark, 2_000, "case id % 5 when 0 then 7 when 1 then -1 when 2 then null else id % 90 end", "n")
+    lookup = keyed(spark, 50, "id", "found")
+    assert_same_frames(skew.lookup_join(rows, lookup, "key", how, hot_key_rows=100), rows.join(lookup, "key", how))
+
+
+def test_a_salted_join_spreads_keys_that_are_hot_in_either_table_or_in_both(spark):
+    lines = keyed(spark, 3_000, "case when id < 30 then 3 when id < 2000 then 1 else id % 500 end", "line")
+    payments = keyed(spark, 3_000, "case when id < 30 then 3 when id < 2000 then 2 else nullif(id % 400, 9) end", "pay")
+    headers = keyed(spark, 300, "id", "header")
+    joined = skew.salted_join([headers, payments, lines], "key", hot_key_rows=20)
+    assert_same_frames(joined, headers.join(payments, "key").join(lines, "key"))
+    assert largest_task_share(joined) < 1 / 4
+
+
+def test_adaptive_execution_splits_a_hot_key_between_two_aggregations(spark):
+    rows = keyed(spark, 30_000, "if(id % 3 = 0, 10, id % 1500)", "n").withColumn("n", F.xxhash64("n"))
+    joined = skew.splittable_join(rows, rows.groupBy("key").count(), "key")
+    assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max("n"), F.max("count")))
 
 
 @pytest.mark.parametrize("operator", [workforce.pair_punches, workforce.unpaired_punches])
@@ -82,13 +117,21 @@ def test_running_totals_carry_over_between_ranges(spark):
     assert ranked.orderBy("position").collect() == expected
 
 
-def test_the_main_report_shuffles_each_table_once_and_reads_no_text(spark, dirty_folder):
-    plan = final_plan(rpt_daily_sales(spark, dirty_folder))
+@pytest.mark.parametrize(("query", "shuffles"), [(fct_sales, 3), (rpt_daily_sales, 4), (daily_product_sales, 4)])
+def test_sales_shuffle_each_table_once_and_read_no_text(spark, dirty_folder, query, shuffles):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1g"}):
+        plan = final_plan(query(spark, dirty_folder))
     assert len(re.findall(r"Exchange hashpartitioning\(document_id", plan)) == 3
-    assert len(re.findall(r"\bExchange ", plan)) == 4
+    assert plan.count("Exchange ") == shuffles
     assert "details" not in plan
 
 
+def test_shifts_take_one_shuffle_and_no_join(spark, dirty_folder):
+    plan = final_plan(workforce_shifts(spark, dirty_folder))
+    assert plan.count("Exchange ") == 1
+    assert "Join" not in plan
+
+
 def test_filters_reach_the_scans(spark, dirty_folder):
     assert "EqualTo(card_id,11), EqualTo(cardsgroup,3)" in final_plan(current_stock(spark, dirty_folder))
     plan = final_plan(product_velocity(spark, dirty_folder))

@@ -1,5 +1,7 @@
 """Column expressions shared by the operators. All are built-in Spark functions; none calls Python."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +11,10 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """Accept a column or its name, as Spark's own functions do."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def one_of(value: ColumnOrName, choices: Collection) -> Column:
+    """Like ``isin``, except that None among the choices matches null and the answer is never unknown."""
+    column = as_column(value)
+    is_listed = column.isin(sorted(choice for choice in choices if choice is not None))
+    return column.isNull() | is_listed if None in choices else column.isNotNull() & is_listed

@@ -63,7 +63,7 @@ def gather(paid_receipts: DataFrame, document_lines: DataFrame, small_basket: in
         lines = splittable_join(lines, long_receipts, "document_id", "left_anti")
 
     contents = lines.groupBy("document_id").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
-    small = materialize(contents.join(purchases, "document_id").select("items"), "baskets")
+    small = materialize(contents.join(purchases.hint("merge"), "document_id").select("items"), "baskets")
     return Baskets(small.count() + large_total, small, large, small_basket)
 
 

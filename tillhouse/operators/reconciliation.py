@@ -14,7 +14,7 @@ from tillhouse import settings
 from tillhouse.functions.clock import whole_second
 from tillhouse.functions.numbers import money_total, or_zero
 from tillhouse.operators import sales, stack
-from tillhouse.operators.skew import splittable_join
+from tillhouse.operators.skew import lookup_join
 
 # Amounts that differ by no more than this agree.
 TOLERANCE = Decimal("0.01")
@@ -53,12 +53,10 @@ def receipts(documents: DataFrame, raw_lines: DataFrame, receipt_lines: DataFram
     )
 
 
-def line_verdicts(
-    raw_lines: DataFrame, documents: DataFrame, receipt_lines: DataFrame, run_date: date
-) -> DataFrame:
+def line_verdicts(raw_lines: DataFrame, documents: DataFrame, receipt_lines: DataFrame, run_date: date) -> DataFrame:
     """Every raw line, unchanged, with a ``verdict``: the first rule it breaks, or ``accepted``."""
     paid = sales.valid_payments(receipt_lines).select("document_id").distinct().withColumn("is_paid", F.lit(True))
-    headers = documents.join(paid, "document_id", "left").select(
+    headers = documents.join(paid.hint("merge"), "document_id", "left").select(
         "document_id", "is_paid", "receipt_date", sales.is_return().alias("is_return")
     )
     day, amount = F.col("receipt_date"), F.col("totalperline_incvat")
@@ -70,7 +68,7 @@ def line_verdicts(
         .when(amount.isNull() | ((amount <= 0) & (F.col("is_return") == 0)), "invalid_amount")
         .otherwise(ACCEPTED)
     )
-    judged = splittable_join(raw_lines, headers, "document_id", "left")
+    judged = lookup_join(raw_lines, headers, "document_id", "left")
     return judged.select(*raw_lines.columns, verdict.alias("verdict"))
 
 
@@ -111,7 +109,7 @@ def cash(
         .agg(F.bool_or(in_cash).alias("any_cash"), F.bool_and(in_cash).alias("only_cash"))
         .where("any_cash")
     )
-    takings = documents.join(tenders, "document_id").select(
+    takings = documents.join(tenders.hint("merge"), "document_id").select(
         F.col("receipt_date").alias("business_date"), "only_cash", "total_amount_inc_vat"
     )
     total, only_cash = F.col("total_amount_inc_vat"), F.col("only_cash")

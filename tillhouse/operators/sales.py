@@ -3,6 +3,9 @@
 A line is *sold* if it has an item, a header and a valid payment. A *ticket* is a receipt with a sold
 line. Work that needs no items starts from tickets: their lines are summed before any join, so a huge
 receipt shrinks to one row inside the scan tasks and counting tickets needs no distinct.
+
+Headers, lines and payments all grow with sales, so they are always merged by ``document_id`` after one
+shuffle each. Left to itself, Spark judges them by their compressed size and broadcasts millions of rows.
 """
 
 from datetime import date
@@ -15,7 +18,7 @@ from tillhouse.functions.clock import day_of, minutes_text
 from tillhouse.functions.keys import surrogate_key
 from tillhouse.functions.numbers import MONEY_TOTAL, QUANTITY_TOTAL, flag, ratio, whole_quotient
 from tillhouse.operators import staging
-from tillhouse.operators.skew import splittable_join
+from tillhouse.operators.skew import lookup_join, salted_join
 
 _HEADER_COLUMNS = ("receipt_date", "receipt_datetime", "payment_type", "is_credit", "credit_card_type", "is_return")
 
@@ -53,12 +56,13 @@ def payment_context(receipt_lines: DataFrame) -> DataFrame:
 
 def paid_receipts(documents: DataFrame, receipt_lines: DataFrame) -> DataFrame:
     """Staged headers that have a valid payment, with their payment context and return flag."""
-    return documents.join(payment_context(receipt_lines), "document_id").withColumn("is_return", is_return())
+    payments = payment_context(receipt_lines)
+    return documents.join(payments.hint("merge"), "document_id").withColumn("is_return", is_return())
 
 
 def line_items(documents: DataFrame, document_lines: DataFrame, receipt_lines: DataFrame) -> DataFrame:
     """Every sold line with its receipt's date, total, payment context and return flag."""
-    return splittable_join(document_lines, paid_receipts(documents, receipt_lines), "document_id").select(
+    return lookup_join(document_lines, paid_receipts(documents, receipt_lines), "document_id").select(
         "document_id",
         "receipt_datetime",
         "receipt_date",
@@ -99,7 +103,7 @@ def receipt_span(rows: DataFrame) -> Column:
 def tickets(documents: DataFrame, document_lines: DataFrame, receipt_lines: DataFrame) -> DataFrame:
     """One row per sold receipt with the amount, units and number of its lines."""
     headers = paid_receipts(documents, receipt_lines).select("document_id", *_HEADER_COLUMNS)
-    return headers.join(document_lines.groupBy("document_id").agg(*_line_sums()), "document_id")
+    return headers.join(document_lines.groupBy("document_id").agg(*_line_sums()).hint("merge"), "document_id")
 
 
 def tickets_of_lines(sold_lines: DataFrame) -> DataFrame:
@@ -190,9 +194,8 @@ def lines_by_payment_row(
     date_and_time = F.concat_ws("", day_of("recordingdate").cast("string"), F.lit(" "), sale_time)
     payments = staging.receipt_lines(raw_payments)
     payments = payments.where(F.col("account_number_moreinfo") != settings.NON_PAYMENT_ACCOUNT)
-    payments = payments.join(raw_cards, F.col("credit_card_type") == F.col("creditcardtype"), "left")
-    paid = splittable_join(payments, raw_documents, "document_id")
-    return raw_lines.join(paid, "document_id").select(
+    paid_lines = salted_join([raw_documents, payments, raw_lines], "document_id")
+    return paid_lines.join(raw_cards, F.col("credit_card_type") == F.col("creditcardtype"), "left").select(
         "document_id",
         date_and_time.alias("receiptdatetime"),
         day_of("recordingdate").alias("receiptdate"),

@@ -1,20 +1,82 @@
-"""Joins and ordered passes that stay parallel when one key holds a large share of the rows."""
+"""Joins and ordered passes that stay parallel when one key holds a large share of the rows.
+
+Where the rows come straight from a table, a sample of their keys finds the hot ones cheaply, and only
+those leave the plain route. Rows that are costly to compute twice take ``splittable_join`` instead.
+"""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions import one_of
 from tillhouse.functions.numbers import or_zero
+from tillhouse.session import run_concurrently
 from tillhouse.sources.scratch import materialize
 
-# A key with more rows than this is spread over many tasks.
+# A key with about this many rows or more is spread over many tasks.
 HOT_KEY_ROWS = 100_000
 
-# Bounds the broadcast list of hot keys. A key beyond it holds under 1/10,000 of the rows, and takes
-# the ordinary route with the same result.
+# Bounds the list of hot keys and what is broadcast for them. A key beyond it holds under 1/10,000 of
+# the rows, and takes the plain route with the same result.
 MAX_HOT_KEYS = 10_000
 
+# Rows that a key on the limit is expected to have in the sample; one of twice the size is never missed.
+_SAMPLED_ROWS = 100
+
+
+def hot_keys(rows: DataFrame, key: str, hot_key_rows: int = HOT_KEY_ROWS) -> set:
+    """The values of ``key``, null included, that hold too many rows for one task. Runs a Spark job.
+
+    The sample only chooses a route for each key. Every row takes one, so no result depends on it.
+    """
+    expected = min(_SAMPLED_ROWS, hot_key_rows)
+    sizes = rows.select(key).sample(expected / hot_key_rows, seed=0).groupBy(key).count()
+    return {row[0] for row in sizes.where(F.col("count") >= expected).orderBy(F.desc("count")).take(MAX_HOT_KEYS)}
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """Join two large tables, of which ``lookup`` has at most one row per key.
+
+    Both are merged in order of the key, which reuses a shuffle that either has had by it. The rows of
+    hot keys are not shuffled at all: their few lookup rows are broadcast to them.
+    """
+    hot = hot_keys(rows, key, hot_key_rows)
+    if not hot:
+        return rows.join(lookup.hint("merge"), key, how)
+    is_hot = one_of(key, hot)
+    ordinary = rows.where(~is_hot).join(lookup.hint("merge"), key, how)
+    return ordinary.unionByName(rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how))
+
+
+def salted_join(tables: Sequence[DataFrame], key: str, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """The inner join of large tables, any of which may repeat the key.
+
+    A hot key's rows are dealt out over many tasks in the first table in which it is hot, and its rows
+    of the other tables are copied to each of them.
+    """
+    spark = tables[0].sparkSession
+    tables = [rows.where(F.col(key).isNotNull()) for rows in tables]
+    hot = run_concurrently(spark, lambda rows: hot_keys(rows, key, hot_key_rows), tables)
+    shares = 4 * spark.sparkContext.defaultParallelism
+
+    def salted(position: int, rows: DataFrame) -> DataFrame:
+        own_share = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(shares))
+        salts = (
+            F.when(one_of(key, hot[position].difference(*hot[:position])), F.array(own_share))
+            .when(one_of(key, set().union(*hot)), F.sequence(F.lit(0), F.lit(shares - 1)))
+            .otherwise(F.array(F.lit(0)))
+        )
+        return rows.withColumn("_salt", F.explode(salts))
+
+    on = [key]
+    if any(hot):
+        tables, on = [salted(*numbered) for numbered in enumerate(tables)], [key, "_salt"]
+    return reduce(lambda left, right: left.join(right.hint("merge"), on), tables).drop("_salt")
+
 
 def splittable_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join on an integer key in a way that lets adaptive execution split a hot value of it.
@@ -33,25 +95,20 @@ def sorted_by(rows: DataFrame, key: str) -> DataFrame:
     return rows.orderBy(key, F.xxhash64(*rows.columns), F.spark_partition_id())
 
 
-def with_neighbours(
-    rows: DataFrame, key: str, order: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS
-) -> DataFrame:
+def with_neighbours(rows: DataFrame, key: str, order: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Add the structs ``previous`` and ``next``: the adjacent rows of the same non-null key.
 
     Rows are ordered ascending by ``order``, nulls last. Ordinary keys take one window. Hot keys are
     cut into ranges that are handled in parallel, even when all their rows are copies of one.
     """
     rows = rows.where(F.col(key).isNotNull())
-    sizes = rows.groupBy(key).count().where(F.col("count") > hot_key_rows)
-    hot_keys = F.broadcast(sizes.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS).select(key))
-
-    row = F.struct(*rows.columns)
+    hot = hot_keys(rows, key, hot_key_rows)
+    is_hot, row = one_of(key, hot), F.struct(*rows.columns)
     ascending = [F.asc_nulls_last(column) for column in order]
     whole_key = Window.partitionBy(key).orderBy(*ascending)
-    ordinary = rows.join(hot_keys, key, "left_anti").withColumns(
-        {"previous": F.lag(row).over(whole_key), "next": F.lead(row).over(whole_key)}
-    )
-    return ordinary.unionByName(_neighbours_by_range(rows.join(hot_keys, key, "left_semi"), key, ascending, row))
+    neighbours = {"previous": F.lag(row).over(whole_key), "next": F.lead(row).over(whole_key)}
+    ordinary = rows.where(~is_hot).withColumns(neighbours)
+    return ordinary.unionByName(_neighbours_by_range(rows.where(is_hot), key, ascending, row)) if hot else ordinary
 
 
 def _neighbours_by_range(rows: DataFrame, key: str, ascending: Sequence[Column], row: Column) -> DataFrame:

@@ -3,7 +3,6 @@
 from datetime import date
 from typing import NamedTuple
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,20 +22,16 @@ class Sorted(NamedTuple):
 def validate_sales(
     warehouse: Folder, raw_documents: DataFrame, raw_lines: DataFrame, raw_payments: DataFrame, run_date: date
 ) -> Sorted:
-    """Replace ``accepted_lines`` and ``quarantined_lines``; every raw line ends up in exactly one."""
+    """Store every raw line with its verdict, either among the accepted lines or in the quarantine.
+
+    The two tables are the folders ``outcome=accepted`` and ``outcome=quarantined`` of ``validated_lines``.
+    One pass writes both, so they always stem from the same run and a rerun replaces them together.
+    """
     documents, payments = staging.documents(raw_documents), staging.receipt_lines(raw_payments)
-    is_accepted = F.col("verdict") == reconciliation.ACCEPTED
-    # Kept on the executors' disks so that both writes share one shuffle; what is lost there is recomputed.
-    judged = reconciliation.line_verdicts(raw_lines, documents, payments, run_date).persist(StorageLevel.DISK_ONLY)
-    try:
-        stored = run_together(
-            warehouse.spark,
-            lambda: warehouse.replace("accepted_lines", judged.where(is_accepted)),
-            lambda: warehouse.replace("quarantined_lines", judged.where(~is_accepted)),
-        )
-    finally:
-        judged.unpersist()
-    return Sorted(*stored)
+    outcome = F.when(F.col("verdict") == reconciliation.ACCEPTED, "accepted").otherwise("quarantined")
+    judged = reconciliation.line_verdicts(raw_lines, documents, payments, run_date).withColumn("outcome", outcome)
+    stored = warehouse.replace_partitioned("validated_lines", judged, "outcome")
+    return Sorted(*(stored.where(F.col("outcome") == table).drop("outcome") for table in Sorted._fields))
 
 
 def ingest_feed(warehouse: Folder, feed: DataFrame) -> Sorted:

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from tillhouse.functions import one_of
 from tillhouse.sources import files
-from tillhouse.sources.folder import NULL_PERIOD, PERIOD, Folder, by_period
+from tillhouse.sources.folder import NULL_PARTITION, PERIOD, Folder, by_period, with_period
 
 # The date that names a partition; None stands for the undated rows.
 Period = date | None
@@ -45,7 +46,7 @@ class DatedTable:
         if self._schema is None:
             self._schema = self.folder.read(self.name).schema
         rows = self._scan(self._path, self._schema)
-        return (rows if periods is None else rows.where(within(F.col(PERIOD), periods))).drop(PERIOD)
+        return (rows if periods is None else rows.where(one_of(F.col(PERIOD), periods))).drop(PERIOD)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store the rows as the whole table and return it as stored."""
@@ -54,7 +55,7 @@ class DatedTable:
 
     def replace_periods(self, rows: DataFrame, periods: Collection[Period]) -> None:
         """Make ``rows``, which are computed from other tables, the whole content of ``periods``."""
-        rows = rows.where(within(self.period, periods))
+        rows = rows.where(one_of(self.period, periods))
         if self.exists():
             self._overwrite(by_period(rows, self.period), periods)
         else:
@@ -67,21 +68,11 @@ class DatedTable:
         Spark swaps partitions one by one, and a stop in between could lose rows that exist nowhere
         else. The rows are therefore saved first, for ``recover`` to finish from.
         """
-        if self._unpublished():
-            raise RuntimeError(f"recover {self.name} before reading it for a revision")
-        writer = by_period(rows, self.period).write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(PERIOD).parquet(self._revised_rows)
-        changed = _parse_partitions(files.visible_names(self.spark, self._revised_rows)).union(periods)
-        if changed:
-            note = {
-                "replaced": _partition_names(periods),
-                "added_to": _partition_names(changed.difference(periods)),
-                "backlog": _partition_names(changed | self.backlog()),
-                "schema": rows.schema.jsonValue(),
-            }
-            files.write_note(self.spark, self._revision_note, note)
-            self._publish(note)
-        return changed
+        return self._revise(by_period(rows, self.period), periods)
+
+    def upsert(self, rows: DataFrame, key: str, periods: Collection[Period]) -> set[Period]:
+        """Revise the table so that ``rows`` replace those with their keys, all of which lie in ``periods``."""
+        return self._swap(rows, key, rows, periods)
 
     def recover(self) -> None:
         """Put a saved revision in place, if one is waiting. A job that revises the table starts with this."""
@@ -100,8 +91,7 @@ class DatedTable:
         signed = rows.withColumn("_sign", F.lit(1)).unionByName(former.withColumn("_sign", F.lit(-1)))
         differences = signed.groupBy(*rows.columns).agg(F.sum("_sign").alias("_net")).where("_net != 0")
         changed = distinct_periods(differences, self.period)
-        others = self.read(changed & holding).join(scope, on, "left_anti")
-        return self.revise(rows.where(within(self.period, changed)).unionByName(others), changed & holding)
+        return self._swap(scope, on, rows.where(one_of(self.period, changed)), changed & holding)
 
     def backlog(self) -> set[Period]:
         """The periods revised since the table was stored whole, or since ``clear_backlog``."""
@@ -114,10 +104,32 @@ class DatedTable:
     def _unpublished(self) -> dict | None:
         return files.read_note(self.spark, self._revision_note)
 
+    def _swap(self, scope: DataFrame, on: str | Column, rows: DataFrame, periods: Collection[Period]) -> set[Period]:
+        # The rows that stay are the bulk. They span few periods and need no shuffle by period.
+        staying = with_period(self.read(periods).join(scope, on, "left_anti"), self.period)
+        return self._revise(by_period(rows, self.period).unionByName(staying), periods)
+
+    def _revise(self, rows: DataFrame, periods: Collection[Period]) -> set[Period]:
+        if self._unpublished():
+            raise RuntimeError(f"recover {self.name} before reading it for a revision")
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(PERIOD).parquet(self._revised_rows)
+        changed = _parse_partitions(files.visible_names(self.spark, self._revised_rows)).union(periods)
+        if changed:
+            note = {
+                "replaced": _partition_names(periods),
+                "added_to": _partition_names(changed.difference(periods)),
+                "backlog": _partition_names(changed | self.backlog()),
+                "schema": rows.drop(PERIOD).schema.jsonValue(),
+            }
+            files.write_note(self.spark, self._revision_note, note)
+            self._publish(note)
+        return changed
+
     def _publish(self, note: dict) -> None:
         if replaced := _parse_partitions(note["replaced"]):
             saved = self._scan(self._revised_rows, StructType.fromJson(note["schema"]))
-            self._overwrite(saved.where(within(F.col(PERIOD), replaced)), replaced)
+            self._overwrite(saved.where(one_of(F.col(PERIOD), replaced)), replaced)
         for partition in note["added_to"]:
             files.move_files(self.spark, f"{self._revised_rows}/{partition}", f"{self._path}/{partition}")
         files.write_note(self.spark, self._backlog_note, note["backlog"])
@@ -142,16 +154,10 @@ def distinct_periods(rows: DataFrame, period: Column) -> set[Period]:
     return {row[0] for row in rows.select(period).distinct().collect()}
 
 
-def within(period: Column, periods: Collection[Period]) -> Column:
-    """A filter for the rows whose date expression is one of the periods."""
-    dated = period.isin(sorted(day for day in periods if day is not None))
-    return period.isNull() | dated if None in periods else period.isNotNull() & dated
-
-
 def _partition_names(periods: Iterable[Period]) -> list[str]:
-    return sorted(f"{PERIOD}={period or NULL_PERIOD}" for period in periods)
+    return sorted(f"{PERIOD}={period or NULL_PARTITION}" for period in periods)
 
 
 def _parse_partitions(names: Iterable[str]) -> set[Period]:
     values = (name.removeprefix(f"{PERIOD}=") for name in names)
-    return {None if value == NULL_PERIOD else date.fromisoformat(value) for value in values}
+    return {None if value == NULL_PARTITION else date.fromisoformat(value) for value in values}

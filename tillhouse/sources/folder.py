@@ -7,9 +7,9 @@ from tillhouse.sources.areas import BASE_TABLE, Area, MissingTable
 
 SUFFIX = ".parquet"
 
-# Partition column of dated tables, and the folder name that Spark gives to its null value.
+# The partition column of dated tables, and the folder name that Spark gives to a null value.
 PERIOD = "tillhouse_period"
-NULL_PERIOD = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 _PATH_SYNTAX = frozenset("/\\:*?[]{}")
 
@@ -55,16 +55,19 @@ class Folder(Area):
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Store the rows as the whole table; those from ``with_period`` or ``by_period`` are partitioned."""
+        if PERIOD in rows.columns:
+            return self.replace_partitioned(name, rows, PERIOD).drop(PERIOD)
+        rows.write.mode("overwrite").parquet(self.path(name))
+        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+
+    def replace_partitioned(self, name: str, rows: DataFrame, column: str) -> DataFrame:
+        """Store the rows as the whole table, in a subfolder for each value of ``column``."""
         path = self.path(name)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if PERIOD not in rows.columns:
-            writer.parquet(path)
-        else:
-            writer.partitionBy(PERIOD).parquet(path)
-            if not self.has(name):
-                # Without rows Spark writes no partition, and so no file that records the columns.
-                rows.drop(PERIOD).limit(0).write.parquet(f"{path}/{PERIOD}={NULL_PERIOD}")
-        return self.spark.read.schema(rows.schema).parquet(path).drop(PERIOD)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(column).parquet(path)
+        if not self.has(name):
+            # Without rows Spark writes no partition, and so no file that records the columns.
+            rows.drop(column).limit(0).write.parquet(f"{path}/{column}={NULL_PARTITION}")
+        return self.spark.read.schema(rows.schema).parquet(path)
 
 
 def with_period(rows: DataFrame, period: Column) -> DataFrame:

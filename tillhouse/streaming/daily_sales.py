@@ -27,7 +27,8 @@ def start(
         in_span = sales.receipt_span(lines)
         parts = sales.tickets(documents.where(in_span), lines, payments.where(in_span))
         parts = ticket_log.add(batch_id, parts.select("document_id", "receipt_date", "ticket_amount", "ticket_units"))
-        counted_before = parts.join(ticket_log.before(batch_id, parts).where(in_span), "document_id", "left_semi")
+        earlier_parts = ticket_log.before(batch_id, parts).where(in_span)
+        counted_before = parts.join(earlier_parts.hint("merge"), "document_id", "left_semi")
 
         added = sales.daily_store(parts)
         recounted = counted_before.select(F.col("receipt_date").alias("sale_date"), F.lit(-1).alias("ticket_count"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators import sales, stack, staging
-from tillhouse.operators.skew import splittable_join
+from tillhouse.operators.skew import lookup_join
 from tillhouse.session import run_together
 from tillhouse.sources.folder import Folder
 from tillhouse.sources.raw import stream_raw
@@ -45,7 +45,7 @@ def start(inbox: str, target: Folder, pace: Pace = CATCH_UP) -> StreamingQuery:
 
         new_lines = batch.where(is_line).select("document_id", *_LINE_FIELDS)
         lines = stack(new_lines, waiting.received(batch_id, new_lines))
-        with materialized(splittable_join(lines, complete, "document_id", "left"), "matched-lines") as matched:
+        with materialized(lookup_join(lines, complete, "document_id", "left"), "matched-lines") as matched:
             ready = matched.where("is_paid").select("document_id", *_HEADER_FIELDS[:2], *_LINE_FIELDS, "is_return")
             run_together(
                 target.spark,

@@ -37,12 +37,13 @@ def start(inbox: str, target: Folder, pace: Pace = CATCH_UP) -> StreamingQuery:
             table.replace(_shifts(arrived))
             return
         earlier = punch_log.before(batch_id, arrived)
-        with materialized(_tails(arrived, earlier), "tails") as tails:
-            in_tail = splittable_join(earlier, tails, "employee_id").where(_from_tail_start(_TIME))
-            with materialized(_shifts(stack(arrived, in_tail)), "shifts") as shifts:
-                scope = tails.withColumnRenamed("employee_id", "tail_owner")
-                is_replaced = (F.col("employee_id") == F.col("tail_owner")) & _from_tail_start("start_time")
-                table.replace_matching(scope, is_replaced, shifts)
+        with (
+            materialized(_tails(arrived, earlier), "tails") as tails,
+            materialized(_in_tails(earlier, tails), "tail-punches") as revisited,
+            materialized(_shifts(stack(arrived, revisited)), "shifts") as shifts,
+        ):
+            is_replaced = (F.col("employee_id") == F.col("tail_owner")) & _from_tail_start("start_time")
+            table.replace_matching(tails.withColumnRenamed("employee_id", "tail_owner"), is_replaced, shifts)
 
     punches = stream_raw(target.spark, inbox, "pos_fact_attendance_event", pace.max_files_per_batch)
     return start_batches(workforce.pairable(punches), apply, target, SHIFT_TABLE, pace)
@@ -64,6 +65,10 @@ def _tails(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     )
 
 
+def _in_tails(punches: DataFrame, tails: DataFrame) -> DataFrame:
+    return splittable_join(punches, tails, "employee_id").where(_from_tail_start(_TIME)).drop("tail_start")
+
+
 def _from_tail_start(time: str) -> Column:
     return F.col(time).isNull() | (F.col(time) >= F.col("tail_start"))
 
