@@ -1,7 +1,10 @@
 """Every streaming job equals its batch form, although each is stopped after every batch and crashes once."""
 
+import os
 import random
+import time
 from datetime import date
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -89,6 +92,17 @@ def test_a_late_receipt_counts_even_after_one_from_the_future(spark, inbox, fold
     assert [period[1:] for period in periods[5:]] == [(1, "0.00", 0)] * 4
 
 
+def test_a_file_that_was_held_up_for_a_month_is_still_read(spark, inbox, folder):
+    table = Path(inbox.path("pos_documents"))
+    for number, days_old in enumerate((0, 30)):
+        known_files = set(table.glob("*.parquet"))
+        deliver(inbox, {"pos_documents": raw_frame(spark, "pos_documents", (number, "2025-03-01", 0))})
+        for file in set(table.glob("*.parquet")) - known_files:
+            os.utime(file, (time.time(), time.time() - days_old * 86_400))
+        traffic.start(inbox.root, folder).awaitTermination()
+    assert texts(traffic.traffic_table(folder).read(), "receipt_count") == [(2,)] * 4
+
+
 def test_late_punches_revise_the_shifts(spark, inbox, folder):
     # Few distinct values give ties, copies and employees none of whose punches has a time.
     generator = random.Random(8)

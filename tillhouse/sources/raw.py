@@ -77,7 +77,8 @@ def between_nights(feed: DataFrame, first_night: date | None, last_night: date |
 
 def stream_raw(spark: SparkSession, inbox: str, name: str, max_files: int | None = None) -> DataFrame:
     """Follow the Parquet files that arrive for a raw table, at most ``max_files`` in a batch."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[name]).option("recursiveFileLookup", True)
+    # By default Spark passes over a file that is dated more than a week before the newest.
+    reader = spark.readStream.schema(RAW_SCHEMAS[name]).options(recursiveFileLookup=True, maxFileAge="36500d")
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(Folder(spark, inbox).find(name))

@@ -33,7 +33,8 @@ def sliding_traffic(documents: DataFrame, length: str = "60 minutes", every: str
 def start(inbox: str, target: Folder, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Follow the headers and keep ``live_receipt_traffic`` up to date, however late a receipt comes.
 
-    The aggregation's state is one row per quarter of an hour, which the calendar bounds.
+    The aggregation's state is one row per quarter of an hour, which the calendar bounds. Every shuffle
+    partition commits a state store in each batch, so start the job in a session that has few.
     """
     table = traffic_table(target)
 
