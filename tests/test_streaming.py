@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tests.helpers import assert_matches_sql, assert_same_frames, raw_frame, texts
+from tests.helpers import assert_matches_sql, assert_same_frames, raw_frame, settings, texts
 from tillhouse.operators import workforce
 from tillhouse.plans import corrections
 from tillhouse.queries.incremental import DOCUMENT_FEED_INGEST_SQL, DOCUMENTS_UPSERT_SQL
@@ -92,6 +92,15 @@ def test_a_late_receipt_counts_even_after_one_from_the_future(spark, inbox, fold
     assert [period[1:] for period in periods[5:]] == [(1, "0.00", 0)] * 4
 
 
+def test_traffic_keeps_few_state_stores_and_leaves_the_callers_session_alone(spark, inbox, folder):
+    deliver(inbox, {"pos_documents": raw_frame(spark, "pos_documents", (1, "2025-03-01", 0))})
+    with settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        query = traffic.start(inbox.root, folder)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 4
+
+
 def test_a_file_that_was_held_up_for_a_month_is_still_read(spark, inbox, folder):
     table = Path(inbox.path("pos_documents"))
     for number, days_old in enumerate((0, 30)):

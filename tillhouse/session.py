@@ -41,6 +41,15 @@ def get_session(options: dict[str, str] | None = None) -> SparkSession:
     return spark
 
 
+def session_like(spark: SparkSession, options: dict[str, str]) -> SparkSession:
+    """A separate session that differs from ``spark`` only in ``options``, for a job with needs of its own."""
+    session = spark.newSession()
+    set_since_start = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for key, value in (set_since_start | options).items():
+        session.conf.set(key, value)
+    return session
+
+
 def run_concurrently(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run one Spark action per item side by side, so that small tables don't leave the cluster idle.
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.clock import month_start
 from tillhouse.functions.numbers import money_total
 from tillhouse.operators import sales, staging
+from tillhouse.session import session_like
 from tillhouse.sources.dated_table import DatedTable, distinct_periods
 from tillhouse.sources.folder import Folder
 from tillhouse.sources.raw import stream_raw
@@ -15,6 +16,9 @@ from tillhouse.streaming.batches import CATCH_UP, Pace, start_batches
 
 TRAFFIC_TABLE = "live_receipt_traffic"
 
+# Every shuffle partition has a state store to commit in each batch, and a year's state is only 35,000 rows.
+_FEW_STATE_STORES = {"spark.sql.shuffle.partitions": "4"}
+
 
 def traffic_table(target: Folder) -> DatedTable:
     """The periods seen so far."""
@@ -33,8 +37,8 @@ def sliding_traffic(documents: DataFrame, length: str = "60 minutes", every: str
 def start(inbox: str, target: Folder, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Follow the headers and keep ``live_receipt_traffic`` up to date, however late a receipt comes.
 
-    The aggregation's state is one row per quarter of an hour, which the calendar bounds. Every shuffle
-    partition commits a state store in each batch, so start the job in a session that has few.
+    The aggregation's state is one row per quarter of an hour, which the calendar bounds. The query
+    runs in a session of its own, so watch and stop it through the handle that is returned.
     """
     table = traffic_table(target)
 
@@ -47,5 +51,6 @@ def start(inbox: str, target: Folder, pace: Pace = CATCH_UP) -> StreamingQuery:
             months = distinct_periods(updates, table.period)
             table.revise(table.read(months).join(updates, "period_start", "left_anti").unionByName(updates), months)
 
-    documents = staging.documents(stream_raw(target.spark, inbox, "pos_documents", pace.max_files_per_batch))
+    session = session_like(target.spark, _FEW_STATE_STORES)
+    documents = staging.documents(stream_raw(session, inbox, "pos_documents", pace.max_files_per_batch))
     return start_batches(sliding_traffic(documents), apply, target, TRAFFIC_TABLE, pace, output_mode="update")
