@@ -67,6 +67,14 @@ def test_a_failed_night_stores_its_errors_once_per_run_date(spark, tmp_path):
     assert errors == [("2025-06-29", "error", 26), ("2025-06-30", "error", 26)]
 
 
+def test_a_night_whose_source_cannot_be_reached_still_stores_its_report(spark, tmp_path):
+    # A made-up address for which no connector exists.
+    assert night("jdbc:nothing://shop.invalid#dbo", tmp_path) == 1
+    report = Folder(spark, str(tmp_path / "warehouse")).read("nightly_report")
+    assert texts(report.where("stage_name = 'load'"), "subject", "status") == [("*", "error")]
+    assert report.select("stage_name").distinct().count() == 5
+
+
 def test_a_query_runs_for_another_date_and_is_stored(spark, dirty_folder, folder, capsys):
     assert main(["query", "dim_date", dirty_folder, "--as-of", "2024-02-29", "--store-in", folder.root]) == 0
     assert texts(folder.read("dim_date"), "date_actual")[-1] == ("2024-02-29",)

@@ -6,7 +6,7 @@ from tests.helpers import frame, raw_frame, texts
 from tillhouse.operators import profiling, reconciliation, staging
 from tillhouse.operators.quality import AcceptedValues, NotNull, Relationship, Unique, run_suite
 from tillhouse.plans import suites
-from tillhouse.plans.quarantine import validate_sales
+from tillhouse.plans.quarantine import store_failing_rows, validate_sales
 
 
 def reader(spark):
@@ -39,6 +39,14 @@ def test_failing_rows_come_with_all_their_columns(spark):
     assert texts(Relationship("child", "id", "parent", "id").failing_rows(read)) == [(2, "b"), (2, "c"), (2, "d")]
 
 
+def test_stored_failures_vanish_once_the_rows_are_repaired(spark, folder):
+    checks, read = [NotNull("child", "id"), Unique("child", "id")], reader(spark)
+    assert texts(store_failing_rows(checks, read, folder)) == [("child__id__not_null", 2), ("child__id__unique", 3)]
+    store_failing_rows(checks, lambda name: read(name).dropna(), folder)
+    assert texts(folder.read("child__id__not_null")) == []
+    assert texts(folder.read("child__id__unique")) == [(2, "b"), (2, "c"), (2, "d")]
+
+
 def test_the_declared_suites_are_complete():
     sizes = [len(set(suite)) for suite in (suites.SOURCE_SUITE, suites.MODEL_SUITE, suites.EXTENDED_SUITE)]
     assert sizes == [16, 30, 19]

@@ -89,6 +89,12 @@ def _test(args: Namespace) -> DataFrame:
     return run_suite(args.spark, _SUITES[args.suite], warehouse.stored_tables(args.raw, args.warehouse))
 
 
+def _failures(args: Namespace) -> DataFrame:
+    """Store the rows that fail each test of a suite, for repair."""
+    read = warehouse.stored_tables(args.raw, args.warehouse)
+    return quarantine.store_failing_rows(_SUITES[args.suite], read, args.target)
+
+
 def _export(args: Namespace) -> DataFrame:
     """Write the CSV deliverables from the warehouse."""
     read = warehouse.stored_tables(args.raw, args.warehouse)
@@ -164,6 +170,7 @@ _COMMANDS = {
     "build": (_build, "--raw --warehouse --run-date --select"),
     "resume": (_resume, "--raw --warehouse"),
     "test": (_test, "suite --raw --warehouse"),
+    "failures": (_failures, "suite --raw --warehouse --target"),
     "export": (_export, "--raw --warehouse --exports --run-date"),
     "validate": (_validate, "--raw --warehouse --run-date"),
     "correct": (_correct, "--raw --warehouse --night --through"),
@@ -182,7 +189,7 @@ _DATE = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
 _ARGUMENTS = {
     "--source": {**_AREA, "help": "the source system's tables"},
     "--raw": {**_AREA, "help": "the raw tables"},
-    "--target": {**_AREA, "help": "where the copies go"},
+    "--target": {**_AREA, "help": "the area that receives the tables"},
     "--warehouse": {**_FOLDER, "help": "the stored models and histories"},
     "--exports": {**_FOLDER, "help": "where the CSV deliverables go"},
     "--inbox": {**_FOLDER, "help": "where raw files arrive, in a subfolder per table"},

@@ -14,6 +14,7 @@ from tillhouse.functions.numbers import or_zero
 from tillhouse.operators import stack
 from tillhouse.session import error_summary, report_frame, run_concurrently
 from tillhouse.sources.areas import TableReader
+from tillhouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +24,7 @@ REPORT_COLUMNS = (
 
 
 @dataclass(frozen=True)
-class Check:
+class Check(ABC):
     """A declared test of one column."""
 
     table: str
@@ -34,6 +35,10 @@ class Check:
         """The columns that say where a failure was found."""
         return [F.lit(self.table).alias("table_name"), F.lit(self.column).alias("column_name")]
 
+    @abstractmethod
+    def failing_rows(self, read: TableReader) -> DataFrame:
+        """The failing rows with all their columns."""
+
 
 @dataclass(frozen=True)
 class NotNull(Check):
@@ -42,12 +47,11 @@ class NotNull(Check):
     name = "not_null"
 
     def failing_rows(self, read: TableReader) -> DataFrame:
-        """The failing rows with all their columns."""
         return read(self.table).where(F.col(self.column).isNull())
 
 
 @dataclass(frozen=True)
-class ValueCheck(Check, ABC):
+class ValueCheck(Check):
     """A test of the column's distinct non-null values. They are counted first, which removes any skew."""
 
     def failing_values(self, read: TableReader) -> DataFrame:
@@ -56,8 +60,8 @@ class ValueCheck(Check, ABC):
         return self._keep_failing(values.groupBy("value").agg(F.count("*").alias("row_count")), read)
 
     def failing_rows(self, read: TableReader) -> DataFrame:
-        """The rows that hold a failing value, with all their columns."""
-        failing = self.failing_values(read).select(F.col("value").alias(self.column))
+        # Stored first, so that Spark broadcasts them if they are few and can split a hot one if not.
+        failing = materialize(self.failing_values(read).select(F.col("value").alias(self.column)), "failing-values")
         return read(self.table).join(failing, self.column, "left_semi")
 
     def failure_count(self) -> Column:

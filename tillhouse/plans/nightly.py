@@ -1,21 +1,27 @@
 """The whole night: load, validate, rebuild, test, export and report."""
 
-from collections.abc import Collection
+import logging
+from collections.abc import Callable, Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import stack
 from tillhouse.operators.quality import run_suite
 from tillhouse.plans import exports, ingest, suites
 from tillhouse.plans.warehouse import refresh, stored_tables
+from tillhouse.session import error_summary, report_frame
 from tillhouse.sources.areas import Area
 from tillhouse.sources.dated_table import DatedTable
 from tillhouse.sources.folder import Folder
 
+log = logging.getLogger(__name__)
+
 REPORT_TABLE = "nightly_report"
 
+_LINE_COLUMNS = "subject string, quantity bigint, has_failures boolean, error string"
+
 
 def run_night(
     source: Area,
@@ -34,29 +40,39 @@ def run_night(
     ``skip`` and ``only`` choose the source tables as in ``ingest.extract_load``.
     """
     spark, read = warehouse.spark, stored_tables(raw, warehouse)
-    report = stack(
-        _row_counts("load", ingest.extract_load(source, raw, skip, only), "table_name"),
-        _test_totals("source_tests", run_suite(spark, suites.SOURCE_SUITE, read)),
-        _row_counts("models", refresh(raw, warehouse, run_date), "model_name"),
-        _test_totals("model_tests", run_suite(spark, suites.MODEL_SUITE, read)),
-        _row_counts("exports", exports.export_all(spark, read, export_folder, run_date), "deliverable"),
-    )
+    stages = {
+        "load": lambda: _row_counts(ingest.extract_load(source, raw, skip, only), "table_name"),
+        "source_tests": lambda: _test_totals(run_suite(spark, suites.SOURCE_SUITE, read)),
+        "models": lambda: _row_counts(refresh(raw, warehouse, run_date), "model_name"),
+        "model_tests": lambda: _test_totals(run_suite(spark, suites.MODEL_SUITE, read)),
+        "exports": lambda: _row_counts(exports.export_all(spark, read, export_folder, run_date), "deliverable"),
+    }
+    report = stack(*(_run_stage(spark, name, stage) for name, stage in stages.items()))
     history = DatedTable(warehouse, REPORT_TABLE, F.col("run_date"))
     history.replace_periods(report.withColumn("run_date", F.lit(run_date)), [run_date])
     return history.read([run_date])
 
 
-def _row_counts(stage: str, report: DataFrame, subject: str) -> DataFrame:
-    return _stage_lines(stage, report.withColumnsRenamed({subject: "subject", "row_count": "quantity"}), F.lit("ok"))
+def _run_stage(spark: SparkSession, name: str, stage: Callable[[], DataFrame]) -> DataFrame:
+    """The stage's lines of the report, or one line if it can't even start, as when the source is down."""
+    log.info("starting %s", name)
+    try:
+        lines = stage()
+    except Exception as error:
+        log.exception("could not run %s", name)
+        lines = report_frame(spark, [("*", None, None, error_summary(error))], _LINE_COLUMNS)
+    status = F.when(F.col("error").isNotNull(), "error").when(F.col("has_failures"), "fail").otherwise("ok")
+    return lines.select(F.lit(name).alias("stage_name"), "subject", "quantity", status.alias("status"), "error")
 
 
-def _test_totals(stage: str, results: DataFrame) -> DataFrame:
-    totals = results.groupBy(F.col("test_name").alias("subject")).agg(
-        F.sum("failures").alias("quantity"), F.min("error").alias("error")
-    )
-    return _stage_lines(stage, totals, F.when(F.col("quantity") > 0, "fail").otherwise("ok"))
+def _row_counts(report: DataFrame, subject: str) -> DataFrame:
+    lines = report.withColumnsRenamed({subject: "subject", "row_count": "quantity"})
+    return lines.withColumn("has_failures", F.lit(False))
 
 
-def _stage_lines(stage: str, lines: DataFrame, verdict: Column) -> DataFrame:
-    status = F.when(F.col("error").isNotNull(), "error").otherwise(verdict)
-    return lines.select(F.lit(stage).alias("stage_name"), "subject", "quantity", status.alias("status"), "error")
+def _test_totals(results: DataFrame) -> DataFrame:
+    return results.groupBy(F.col("test_name").alias("subject")).agg(
+        F.sum("failures").alias("quantity"),
+        (F.sum("failures") > 0).alias("has_failures"),
+        F.min("error").alias("error"),
+    )

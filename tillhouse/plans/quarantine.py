@@ -1,5 +1,6 @@
-"""Validation jobs that store the good rows in one table and the others, with a reason, in a quarantine."""
+"""Jobs that set bad rows aside for repair, whole and with the reason, while the good ones go on."""
 
+from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -7,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import header_feed, reconciliation, staging
-from tillhouse.session import run_together
+from tillhouse.operators.quality import Check
+from tillhouse.session import report_frame, run_concurrently, run_together
+from tillhouse.sources.areas import Area, TableReader
 from tillhouse.sources.dated_table import DatedTable, distinct_periods
 from tillhouse.sources.folder import Folder
 
@@ -53,3 +56,14 @@ def ingest_feed(warehouse: Folder, feed: DataFrame) -> Sorted:
 def feed_quarantine(warehouse: Folder) -> DatedTable:
     """The feed records that could not be parsed, by night of delivery."""
     return DatedTable(warehouse, "feed_quarantine", F.col("extract_date"))
+
+
+def store_failing_rows(checks: Sequence[Check], read: TableReader, target: Area) -> DataFrame:
+    """Replace a table per data test with the rows that fail it, and report how many each holds."""
+
+    def store(check: Check) -> tuple[str, int]:
+        name = f"{check.table}__{check.column}__{check.name}"
+        return name, target.replace(name, check.failing_rows(read)).count()
+
+    stored = run_concurrently(target.spark, store, checks)
+    return report_frame(target.spark, stored, "table_name string, row_count bigint")

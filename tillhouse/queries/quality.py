@@ -1,7 +1,7 @@
 """Data tests on the raw tables, the rows and values that fail them, and reconciliations."""
 
 from datetime import date
-from functools import partial
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from tillhouse.queries.sales import (
     sales_line_items,
 )
 from tillhouse.queries.staging import STG_RECEIPT_LINES_SQL, stg_documents, stg_receipt_lines
+from tillhouse.sources.areas import TableReader
 from tillhouse.sources.raw import read_raw
 from tillhouse.sources.scratch import scratch_folder
 
@@ -47,7 +48,7 @@ SOURCE_QUALITY_SUITE_SQL = suite_sql(suites.SOURCE_SUITE)
 
 def source_quality_suite(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The result of every test declared on the raw tables."""
-    return quality.run_suite(spark, suites.SOURCE_SUITE, partial(_read, spark, sf_dir)).drop("error")
+    return quality.run_suite(spark, suites.SOURCE_SUITE, _tables(spark, sf_dir)).drop("error")
 
 
 # The column by which someone repairing a table finds a row.
@@ -65,11 +66,11 @@ DQ_NULL_ROWS_SQL = " union all ".join(
 
 
 def dq_null_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """One line per raw row and not-null test that it fails; ``NotNull.failing_rows`` gives the whole rows."""
+    """One line per raw row and not-null test that it fails; the failures command stores the whole rows."""
 
     def located(check: quality.NotNull) -> DataFrame:
         locator = F.col(_ROW_LOCATORS[check.table]) if check.table in _ROW_LOCATORS else F.lit(None)
-        rows = check.failing_rows(partial(_read, spark, sf_dir))
+        rows = check.failing_rows(_tables(spark, sf_dir))
         return rows.select(*check.labels(), locator.cast("bigint").alias("row_ref"))
 
     return stack(*map(located, suites.SOURCE_NOT_NULL))
@@ -86,7 +87,7 @@ DQ_DUPLICATE_KEYS_SQL = f"with fct_sales as ({FCT_SALES_SQL}) " + " union all ".
 
 def dq_duplicate_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The key values that occur more than once, and so multiply rows or collide."""
-    repeated = quality.failing_values(_KEYS, partial(_read, spark, sf_dir), "string")
+    repeated = quality.failing_values(_KEYS, _tables(spark, sf_dir), "string")
     return repeated.withColumnsRenamed({"value": "key_value", "row_count": "occurrences"})
 
 
@@ -101,7 +102,7 @@ DQ_ORPHAN_KEYS_SQL = " union all ".join(
 
 def dq_orphan_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ids that point to no receipt or item."""
-    orphans = quality.failing_values(suites.SOURCE_RELATIONSHIPS, partial(_read, spark, sf_dir), "bigint")
+    orphans = quality.failing_values(suites.SOURCE_RELATIONSHIPS, _tables(spark, sf_dir), "bigint")
     return orphans.withColumnRenamed("value", "key_value")
 
 
@@ -118,7 +119,7 @@ DQ_UNACCEPTED_VALUES_SQL = (
 
 def dq_unaccepted_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The codes and flags that fall outside their accepted values."""
-    unaccepted = quality.failing_values(_CODES, partial(_read, spark, sf_dir), "int")
+    unaccepted = quality.failing_values(_CODES, _tables(spark, sf_dir), "int")
     return unaccepted.withColumnRenamed("value", "bad_value")
 
 
@@ -199,7 +200,7 @@ def punch_source_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reconciliation.punch_sources(clock, read_raw(spark, sf_dir, "pos_fact_attendance_event"))
 
 
-def _read(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
-    """A raw table, or one of the tested models computed on the spot."""
+def _tables(spark: SparkSession, folder: str) -> TableReader:
+    """Read the raw tables, and compute the tested models on the spot."""
     models = {"stg_receipt_lines": stg_receipt_lines, "sales_line_items": sales_line_items, "fct_sales": fct_sales}
-    return models[name](spark, sf_dir) if name in models else read_raw(spark, sf_dir, name)
+    return cache(lambda name: models[name](spark, folder) if name in models else read_raw(spark, folder, name))
