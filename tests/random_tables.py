@@ -11,6 +11,8 @@ import pyarrow.parquet as pq
 
 _RECEIPTS = [-(2**63), *range(-2, 150), 2**63 - 1]
 _ITEMS = [-1, 0, *range(8, 22), 2**63 - 1]
+_RECEIPTS_WITH_LINES = _RECEIPTS[:-20] + _RECEIPTS[-5:]
+_ITEMS_SOLD = _ITEMS + [8, 9, 10] * 3
 _PEOPLE = [-1, *range(12)]
 _CODES = [0, 1, 2, 3, 4]
 _MOVEMENTS = [1, 1, 2, 2, 91, 92, 7]
@@ -22,8 +24,8 @@ _PRICES = ["0", "-0.004", "-0.005", "0.005", "1.25", "5", "5.015", "12.3", "-7"]
 _SECONDS = [-86_401, -61, -1, 0, 18, 3_599, 3_600, 10_800, 12_600, 14_400, 43_200, 86_399, 86_400, 90_061, 360_000]
 
 # The turn of a year, a leap day, both clock changes of the shop's zone, and the edges of the sales windows.
-_DAYS = ["2023-12-31", "2024-01-01", "2024-02-29", "2024-06-30", "2024-10-27", "2025-03-30", "2025-05-02"]
-_DAYS += ["2025-05-31", "2025-06-01", "2025-06-02", "2025-06-23", "2025-06-24", "2025-06-30", "2025-07-01", "2025-07-02"]
+_DAYS = ["2023-12-31", "2024-01-01", "2024-02-29", "2024-06-30", "2024-10-27", "2025-03-30", "2025-05-02", "2025-05-31"]
+_DAYS += ["2025-06-01", "2025-06-02", "2025-06-23", "2025-06-24", "2025-06-30", "2025-07-01", "2025-07-02"]
 _NIGHTS = ["2025-05-30", "2025-05-31", "2025-06-01", "2025-06-03", "2025-06-29", "2025-06-30"]
 _CLOCK_TIMES = ["00:00:00", "02:59:59.5", "03:00:00", "03:30:00", "04:00:00", "04:00:18", "23:59:59.499999"]
 
@@ -42,7 +44,7 @@ _STOCK = (_ITEMS, _QUANTITIES, _QUANTITIES, _QUANTITIES, [11, 11, 11, 12], [3, 3
 _TABLES = {
     "pos_creditcardstypes": (6, (_CODES, _NAMES)),
     "pos_document_feed": (200, (range(-5, 900), ["2025-07-01", "2025-07-02"], _RECEIPTS, _PAYLOADS)),
-    "pos_documentlines": (600, (_RECEIPTS[:-20] + _RECEIPTS[-5:], _ITEMS + [8, 9, 10] * 3, _NAMES, _QUANTITIES, _AMOUNTS)),
+    "pos_documentlines": (600, (_RECEIPTS_WITH_LINES, _ITEMS_SOLD, _NAMES, _QUANTITIES, _AMOUNTS)),
     "pos_documents": (130, (_RECEIPTS, _BUSINESS_DAYS, _SECONDS, _CODES, _PRICES, _SEQUENCES)),
     "pos_employees": (12, (_PEOPLE, _NAMES)),
     "pos_employeesattendance": (500, (_PEOPLE, _BUSINESS_DAYS, _SECONDS, _MOVEMENTS, *[_CODES] * 4, _SEQUENCES)),

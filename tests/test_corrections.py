@@ -8,6 +8,7 @@ import pytest
 from tests.helpers import data_files, raw_frame, texts
 from tillhouse.operators import header_feed
 from tillhouse.plans import corrections, quarantine
+from tillhouse.sources.folder import Folder
 
 PAYLOADS = {
     "2024-02-29 23:59:59,-1,007,-0.0040,5": "ok",
@@ -125,3 +126,17 @@ def test_daily_tables_catch_up_with_every_revision_even_after_a_stop(spark, fold
     days = [("2025-02-15", "3.00", 2), ("2025-03-15", "5.00", 1), ("2025-04-15", "4.00", 1), (None, "3.00", 1)]
     assert texts(folder.read("rpt_daily_sales"), "sale_date", "total_sales_amount", "ticket_count") == days
     assert texts(folder.read("daily_product_sales"), "sale_date", "net_sales_amount", "tickets_count") == days
+
+
+def test_a_newer_extract_beats_a_correction_that_an_earlier_run_applied(spark, folder, tmp_path):
+    feed = night(spark, 1, (1, 1, 2, 5))
+    corrections.seed_headers(folder, raw_frame(spark, "pos_documents", (1, "2025-01-15", 0, 1, 1, 1)))
+    corrections.merge_feed(folder, feed)
+
+    raw = Folder(spark, str(tmp_path / "raw"))
+    raw.replace("pos_document_feed", feed)
+    extract = {"pos_documents": (1, "2025-03-15", 0, 1, 1, 9), "pos_documentlines": (1, 7), "pos_receiptlines": (1,)}
+    tables = [raw.replace(name, raw_frame(spark, name, row)) for name, row in extract.items()]
+    corrections.store_sales_fact(folder, *tables)
+    corrections.apply_feed(raw, folder)
+    assert texts(folder.read("rpt_daily_sales"), "sale_date") == [("2025-03-15",)]

@@ -8,6 +8,7 @@ from tillhouse.plans import stock
 from tillhouse.queries.inventory import inventory_fact
 from tillhouse.sources.raw import between_nights
 
+STOCK_COLUMNS = "item_id bigint, current_inventory_qty decimal(38,3)"
 SALES_COLUMNS = "item_id bigint, sale_date date, sold_qty decimal(38,3)"
 
 
@@ -23,7 +24,7 @@ def extracts(spark, balances):
 
 def test_a_cover_exactly_on_a_limit_is_healthy(spark):
     on_hand = enumerate(("0", "0.699", "0.7", "9", "9.001", "1"))
-    current = frame(spark, "item_id bigint, current_inventory_qty decimal(38,3)", on_hand)
+    current = frame(spark, STOCK_COLUMNS, on_hand)
     sold = [(item, june(1), 3) for item in range(5)] + [(5, "2025-05-31", 3), (5, "2025-07-01", 3)]
     health = inventory.health(inventory.velocity(current, frame(spark, SALES_COLUMNS, sold), june(30)))
     statuses = ["stockout", "at_risk", "healthy", "healthy", "overstock", "dead_stock"]
@@ -46,7 +47,7 @@ def test_a_lost_night_breaks_no_spell_but_an_absence_does(spark):
 
 def test_an_order_is_due_when_the_lead_time_would_eat_into_the_best_day(spark):
     # Each item sells 30 in 30 days and 20 on its best day, so it is due below 27 and filled up to 48.
-    on_hand = frame(spark, "item_id bigint, current_inventory_qty decimal(38,3)", enumerate(("27", "26.999", "-5", "0")))
+    on_hand = frame(spark, STOCK_COLUMNS, enumerate(("27", "26.999", "-5", "0")))
     sold = frame(spark, SALES_COLUMNS, [(item, june(day), day) for item in range(3) for day in (10, 20)])
     items = staging.items(raw_frame(spark, "pos_items", (1, "Tea", 1, "0.5")))
     orders = replenishment.order_list(on_hand, sold, items, june(30))

@@ -10,7 +10,6 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -109,14 +108,7 @@ def _validate(args: Namespace) -> DataFrame:
 
 def _correct(args: Namespace) -> DataFrame:
     """Apply the header feed to the header table, the built sales fact and the daily tables."""
-    read, table = partial(read_conformed, args.raw), corrections.header_table(args.warehouse)
-    feed = between_nights(read("pos_document_feed"), args.night, args.through)
-    if not table.exists():
-        corrections.seed_headers(args.warehouse, read("pos_documents"))
-    corrections.merge_feed(args.warehouse, feed)
-    lines, payments = read("pos_documentlines"), read("pos_receiptlines")
-    corrections.refresh_sales_fact(args.warehouse, feed, table.read(), lines, payments)
-    months = corrections.refresh_daily_sales(args.warehouse)
+    months = corrections.apply_feed(args.raw, args.warehouse, args.night, args.through)
     return report_frame(args.spark, zip(months), "changed_month date").orderBy("changed_month")
 
 

@@ -5,7 +5,7 @@ line. Work that needs no items starts from tickets: their lines are summed befor
 receipt shrinks to one row inside the scan tasks and counting tickets needs no distinct.
 
 Headers, lines and payments all grow with sales, so they are always merged by ``document_id`` after one
-shuffle each. Left to itself, Spark judges them by their compressed size and broadcasts millions of rows.
+shuffle each. Left to itself, Spark goes by their compressed size and broadcasts millions of rows.
 """
 
 from datetime import date

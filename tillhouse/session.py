@@ -32,7 +32,7 @@ _TUNING = {
 def get_session(options: dict[str, str] | None = None) -> SparkSession:
     """Return a session tuned for these jobs, wherever ``options`` and ``spark-submit`` say nothing else.
 
-    Results are the same in any other session.
+    Spark's web page stays off unless ``options`` turn it on. Results are the same in any other session.
     """
     spark = SparkSession.builder.appName("tillhouse").config(map=_STARTUP_SETTINGS | (options or {})).getOrCreate()
     for key, value in _TUNING.items():
