@@ -1,7 +1,7 @@
 """Sketches, forecasts and segments: exact columns match SQL, and estimates stay within their bounds."""
 
 import math
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -26,13 +26,20 @@ def sample():
     return sample_folder("sf0.01")
 
 
+@pytest.fixture(scope="module")
+def large_sample():
+    return sample_folder("sf0.1")
+
+
 def is_close(estimate, exact):
     return abs(estimate - exact) <= max(2, 0.05 * exact)
 
 
-def test_column_profile(spark, sample):
-    profile = source_column_profile(spark, sample).collect()
-    with duck(sample) as connection:
+@pytest.mark.parametrize("tables", ["sample", "random_folder"])
+def test_column_profile(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    profile = source_column_profile(spark, folder).collect()
+    with duck(folder) as connection:
         assert len(profile) == sum(len(connection.table(table).columns) for table in EXTRACT_TABLES)
         for table, column, rows, nulls, estimate in profile:
             counts = f"select count(*), count({column}), count(distinct {column}) from {table}"
@@ -46,7 +53,9 @@ def test_column_profile_tells_empty_text_from_null(spark):
     assert texts(profiling.column_profile({"t": rows})) == [("t", "nothing", 5, 5, 0), ("t", "text", 5, 1, 4)]
 
 
-def test_distinct_counts_at_every_grain(spark, sample):
+@pytest.mark.parametrize("tables", ["sample", "random_folder"])
+def test_distinct_counts_at_every_grain(spark, request, tables):
+    folder = request.getfixturevalue(tables)
     sql = f"""
         select ['category_month', 'category', 'month', 'total'][grouping(itemtype, month) + 1], itemtype, month,
                count(*), count(distinct document_id), count(distinct item_id)
@@ -55,15 +64,16 @@ def test_distinct_counts_at_every_grain(spark, sample):
         where month is not null
         group by cube (itemtype, month)
     """
-    with duck(sample) as connection:
+    with duck(folder) as connection:
         exact = {row[:4]: row[4:] for row in connection.sql(sql).fetchall()}
-    estimated = {row[:4]: row[4:] for row in estimates.approx_ticket_counts(spark, sample).collect()}
+    estimated = {row[:4]: row[4:] for row in estimates.approx_ticket_counts(spark, folder).collect()}
     assert estimated.keys() == exact.keys()
     assert all(all(map(is_close, estimated[group], exact[group])) for group in exact)
 
 
-def test_quantiles_are_real_amounts_of_nearly_the_right_rank(spark):
-    folder = sample_folder("sf0.1")
+@pytest.mark.parametrize("tables", ["large_sample", "random_folder"])
+def test_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, request, tables):
+    folder = request.getfixturevalue(tables)
     sql = f"""
         select date_trunc('month', receipt_date)::date, list(coalesce(ticket_amount, 0))
         from ({SALES_TICKETS_SQL}) where is_return = 0 and receipt_date is not null group by all
@@ -121,6 +131,24 @@ def test_a_forecast_does_not_see_the_held_back_weeks(spark, dirty_folder):
     assert_same_rows(with_future, without)
 
 
+def test_a_steady_demand_is_learned_despite_a_freak_week_and_odd_lines(spark):
+    weeks = [CUT_OFF + timedelta(weeks=number) for number in range(-40, 4)]
+    lines = [(item, week, quantity, 0) for week in weeks for item, quantity in ((1, 30), (2, 10))]
+    lines += [(1, weeks[37], 3_000, 0), (2, weeks[37], 1_000, 0)]
+    lines += [(1, None, 99, 0), (1, weeks[39], None, 0), (1, weeks[39], -99, 0), (2, weeks[39], 99, 1)]
+    lines += [(3, weeks[41], 5, 0)]
+    sold = frame(spark, "item_id bigint, receipt_date date, quantity decimal(18,3), is_return int", lines)
+    result = texts(forecasts.item_demand(sold, CUT_OFF), "item_id", "actual_qty", "baseline_qty", "forecast_qty")
+    assert result == [(1, "30.000", 405, pytest.approx(30))] * 4 + [(2, "10.000", 135, pytest.approx(10))] * 4
+
+
+def test_a_weekly_rush_hour_is_learned_and_all_other_hours_stay_empty(spark):
+    times = [f"{CUT_OFF + timedelta(weeks=week)} 09:{minute}" for week in range(-20, 4) for minute in ("00", "59")]
+    tickets = frame(spark, TICKET_COLUMNS, [(n, n % 2, time, None, 1) for n, time in enumerate([*times, None])])
+    busy = forecasts.hourly_traffic(tickets, CUT_OFF).where("forecast_tickets > 0 or actual_tickets > 0")
+    assert texts(busy, "actual_tickets", "forecast_tickets") == [(2, pytest.approx(2))] * 4
+
+
 def test_a_shop_without_history_is_forecast_as_empty(spark):
     result = forecasts.hourly_traffic(frame(spark, TICKET_COLUMNS, [(1, 0, None, 1, 1)]), CUT_OFF)
     assert texts(result.groupBy("actual_tickets", "baseline_tickets", "forecast_tickets").count()) == [(0, 0, 0, 672)]

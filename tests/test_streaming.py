@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tests.helpers import assert_matches_sql, assert_same_frames, raw_frame, settings, texts
+from tests.helpers import assert_matches_sql, assert_same_frames, data_files, raw_frame, settings, texts
 from tillhouse.operators import workforce
 from tillhouse.plans import corrections
 from tillhouse.queries.incremental import DOCUMENT_FEED_INGEST_SQL, DOCUMENTS_UPSERT_SQL
@@ -125,6 +125,25 @@ def test_late_punches_revise_the_shifts(spark, inbox, folder):
     assert_same_frames(stored, workforce.pair_punches(raw_frame(spark, table, *rows)).select(stored.columns))
 
 
+def test_shifts_across_months_are_revised_without_rewriting_the_months_around(spark, inbox, folder):
+    generator, table = random.Random(9), "pos_fact_attendance_event"
+
+    def punches_in(month):
+        times = [f"2025-0{month}-{day} 08:00" if month else None for day in (10, 20)]
+        choices = (range(100), (None, "A"), (1, 2, 91, 92), times, (None, 1, 2))
+        return [tuple(map(generator.choice, choices)) for _ in range(180)]
+
+    nothing_usable = [(1, "A", 7, None, None)]
+    *earlier, late = nothing_usable, punches_in(1) + punches_in(3) + punches_in(None), punches_in(4), punches_in(2)
+    run(lambda: shifts.start(inbox.root, folder), inbox, [{table: raw_frame(spark, table, *rows)} for rows in earlier])
+    settled_files = {file for file in data_files(folder.path(shifts.SHIFT_TABLE)) if "=2025-" in file}
+    run(lambda: shifts.start(inbox.root, folder), inbox, [{table: raw_frame(spark, table, *late)}])
+
+    assert settled_files and settled_files < data_files(folder.path(shifts.SHIFT_TABLE))
+    stored = shifts.shift_table(folder).read()
+    assert_same_frames(stored, workforce.pair_punches(inbox.read(table)).select(stored.columns))
+
+
 def test_headers_are_merged_and_bad_records_quarantined_once(spark, dirty_folder, inbox, folder):
     corrections.seed_headers(folder, read_raw(spark, dirty_folder, "pos_documents"))
     run(lambda: headers.start(inbox.root, folder), inbox, halves(spark, dirty_folder, "pos_document_feed"))

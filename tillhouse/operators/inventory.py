@@ -76,9 +76,7 @@ def velocity(
 def health(item_velocity: DataFrame, policy: StockPolicy = DEFAULT_STOCK_POLICY) -> DataFrame:
     """Each stocked item as ``stockout``, ``dead_stock``, ``at_risk``, ``overstock`` or ``healthy``."""
     status = _stock_status(F.col("current_inventory_qty"), F.col("sold_qty_30d"), policy)
-    return item_velocity.select(
-        "item_id", status.alias("stock_status"), "current_inventory_qty", "days_of_cover_30d"
-    )
+    return item_velocity.select("item_id", status.alias("stock_status"), "current_inventory_qty", "days_of_cover_30d")
 
 
 def velocity_report(item_velocity: DataFrame) -> DataFrame:

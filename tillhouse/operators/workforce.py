@@ -109,6 +109,14 @@ def unpaired_punches(punches: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> Da
     )
 
 
+def first_and_last(punches: DataFrame, period: str) -> DataFrame:
+    """Each employee's first and last punch in every value of the column ``period``; a lone punch comes once."""
+    punch = F.struct(*_PUNCH_ORDER)
+    nulls_last = F.struct(*(part for name in _PUNCH_ORDER for part in (F.isnull(name), F.col(name))))
+    ends = F.slice(F.array(F.min_by(punch, nulls_last), F.max_by(punch, nulls_last)), 1, flag(F.count("*") > 1) + 1)
+    return punches.groupBy("employee_id", period).agg(ends.alias("ends")).select("*", F.inline("ends")).drop("ends")
+
+
 def shifts(punches: DataFrame) -> DataFrame:
     """The shift table: paired punches with their day, clock times, durations and flags."""
     minutes = whole_quotient(F.round(seconds_between("start_time", "end_time")).cast("long"), 60)

@@ -46,7 +46,9 @@ def session_like(spark: SparkSession, options: dict[str, str]) -> SparkSession:
     session = spark.newSession()
     set_since_start = dict(spark.conf.getAll.items() - session.conf.getAll.items())
     for key, value in (set_since_start | options).items():
-        session.conf.set(key, value)
+        # A second ``getOrCreate`` leaves application-wide settings on a session, and those can't be set again.
+        if spark.conf.isModifiable(key) or not key.startswith("spark."):
+            session.conf.set(key, value)
     return session
 
 

@@ -72,26 +72,26 @@ class DatedTable:
 
     def upsert(self, rows: DataFrame, key: str, periods: Collection[Period]) -> set[Period]:
         """Revise the table so that ``rows`` replace those with their keys, all of which lie in ``periods``."""
-        return self._swap(rows, key, rows, periods)
+        return self._swap(rows.select(key), rows, periods)
 
-    def recover(self) -> None:
-        """Put a saved revision in place, if one is waiting. A job that revises the table starts with this."""
-        if note := self._unpublished():
-            self._publish(note)
-
-    def replace_matching(self, scope: DataFrame, on: str | Column, rows: DataFrame) -> set[Period]:
-        """Put ``rows`` in place of the stored rows that match ``scope``; return the periods that changed.
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> set[Period]:
+        """Revise the table so that ``rows`` replace all that have one of ``keys``, wherever they lie.
 
         Only periods in which the two really differ are written to, so a repeat touches no file.
         """
         self.recover()
-        # Only the matching columns are scanned in the whole table, and whole rows only where those match.
-        holding = distinct_periods(self.read().join(scope, on, "left_semi"), self.period)
-        former = self.read(holding).join(scope, on, "left_semi")
+        # Only the keys are scanned in the whole table, and whole rows only where those match.
+        holding = distinct_periods(self.read().join(keys, keys.columns, "left_semi"), self.period)
+        former = self.read(holding).join(keys, keys.columns, "left_semi")
         signed = rows.withColumn("_sign", F.lit(1)).unionByName(former.withColumn("_sign", F.lit(-1)))
         differences = signed.groupBy(*rows.columns).agg(F.sum("_sign").alias("_net")).where("_net != 0")
         changed = distinct_periods(differences, self.period)
-        return self._swap(scope, on, rows.where(one_of(self.period, changed)), changed & holding)
+        return self._swap(keys, rows.where(one_of(self.period, changed)), changed & holding)
+
+    def recover(self) -> None:
+        """Put a saved revision in place, if one is waiting. A job that revises the table starts with this."""
+        if note := self._unpublished():
+            self._publish(note)
 
     def backlog(self) -> set[Period]:
         """The periods revised since the table was stored whole, or since ``clear_backlog``."""
@@ -104,9 +104,9 @@ class DatedTable:
     def _unpublished(self) -> dict | None:
         return files.read_note(self.spark, self._revision_note)
 
-    def _swap(self, scope: DataFrame, on: str | Column, rows: DataFrame, periods: Collection[Period]) -> set[Period]:
+    def _swap(self, keys: DataFrame, rows: DataFrame, periods: Collection[Period]) -> set[Period]:
         # The rows that stay are the bulk. They span few periods and need no shuffle by period.
-        staying = with_period(self.read(periods).join(scope, on, "left_anti"), self.period)
+        staying = with_period(self.read(periods).join(keys, keys.columns, "left_anti"), self.period)
         return self._revise(by_period(rows, self.period).unionByName(staying), periods)
 
     def _revise(self, rows: DataFrame, periods: Collection[Period]) -> set[Period]:

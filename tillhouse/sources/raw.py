@@ -36,13 +36,9 @@ RAW_SCHEMAS = {
     ),
     "pos_inventory": _STOCK_COLUMNS,
     "pos_inventory_nightly": f"extract_date date, {_STOCK_COLUMNS}",
-    "pos_items": (
-        "item_id bigint, itemdesc string, itemtype bigint, costperunit decimal(18,4), price1 decimal(18,4)"
-    ),
+    "pos_items": "item_id bigint, itemdesc string, itemtype bigint, costperunit decimal(18,4), price1 decimal(18,4)",
     "pos_itemtypes": "type_id bigint, typedesc string",
-    "pos_receiptlines": (
-        "receipt_id bigint, paymenttype int, creditcardtype bigint, accountnumber_moreinfo string"
-    ),
+    "pos_receiptlines": "receipt_id bigint, paymenttype int, creditcardtype bigint, accountnumber_moreinfo string",
 }
 
 # The feeds accumulate night by night; all other tables are extracted whole each night.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.sources.folder import Folder
+from tillhouse.sources.folder import PERIOD, Folder
 
 BATCH = "batch_id"
 
@@ -45,16 +45,18 @@ class BatchLog:
         self._path = folder.path(name)
 
     def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store a batch's rows and return them as stored."""
+        """Store a batch's rows and return them as stored; those from ``by_period`` are partitioned further."""
         path = f"{self._path}/{BATCH}={batch_id}"
-        rows.write.mode("overwrite").parquet(path)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(path, partitionBy=PERIOD if PERIOD in rows.columns else None)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def before(self, batch_id: int, like: DataFrame) -> DataFrame:
         """The rows of all earlier batches, which have the columns of ``like``."""
         if batch_id == 0:
             return like.limit(0)
-        return self.spark.read.schema(like.schema).parquet(self._path).where(F.col(BATCH) < batch_id).drop(BATCH)
+        rows = self.spark.read.schema(f"{like.schema.toDDL()}, {BATCH} bigint").parquet(self._path)
+        return rows.where(F.col(BATCH) < batch_id).drop(BATCH)
 
     def read(self) -> DataFrame:
         """All rows."""

@@ -1,77 +1,48 @@
-"""Keep the shift table current while punches arrive, revising it when a late punch comes in."""
+"""Keep the shift table current while punches arrive, revising it when a late punch comes in.
 
-from pyspark.sql import Column, DataFrame
+A punch can change only the shifts inside its own month and those that span months. So a batch pairs its
+months again and leaves the others unread: an employee's first and last punch stand in for each of those.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.functions import one_of
 from tillhouse.functions.clock import month_start
 from tillhouse.operators import stack, workforce
-from tillhouse.operators.skew import splittable_join
-from tillhouse.sources.dated_table import DatedTable
-from tillhouse.sources.folder import Folder
+from tillhouse.session import run_together
+from tillhouse.sources.dated_table import DatedTable, distinct_periods
+from tillhouse.sources.folder import PERIOD, Folder, by_period
 from tillhouse.sources.raw import stream_raw
-from tillhouse.sources.scratch import materialized
-from tillhouse.streaming.batches import CATCH_UP, BatchLog, Pace, start_batches
+from tillhouse.streaming.batches import CATCH_UP, BatchLog, CarriedRows, Pace, start_batches
 
 SHIFT_TABLE = "live_shifts"
 
-_TIME = "attendancedatetime"
-
 
 def shift_table(target: Folder) -> DatedTable:
-    """The shifts that the punches so far make."""
-    return DatedTable(target, SHIFT_TABLE, month_start("start_time"))
+    """The shifts that the punches so far make. Those that lie in no single month count as undated."""
+    month = month_start("start_time")
+    return DatedTable(target, SHIFT_TABLE, F.when(month == month_start("end_time"), month))
 
 
 def start(inbox: str, target: Folder, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Follow the attendance fact and maintain ``live_shifts``.
-
-    A new punch can only change the pairs from its predecessor on. So for each employee in a batch just
-    that tail is paired again, and it replaces the stored shifts that start in it.
-    """
-    punch_log, table = BatchLog(target, "live_punches"), shift_table(target)
+    """Follow the attendance fact and maintain ``live_shifts``."""
+    punch_log, month_edges = BatchLog(target, "live_punches"), CarriedRows(target, "month_edges")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        arrived = punch_log.add(batch_id, batch)
-        if batch_id == 0:
-            table.replace(_shifts(arrived))
-            return
-        earlier = punch_log.before(batch_id, arrived)
-        with (
-            materialized(_tails(arrived, earlier), "tails") as tails,
-            materialized(_in_tails(earlier, tails), "tail-punches") as revisited,
-            materialized(_shifts(stack(arrived, revisited)), "shifts") as shifts,
-        ):
-            is_replaced = (F.col("employee_id") == F.col("tail_owner")) & _from_tail_start("start_time")
-            table.replace_matching(tails.withColumnRenamed("employee_id", "tail_owner"), is_replaced, shifts)
-
-    punches = stream_raw(target.spark, inbox, "pos_fact_attendance_event", pace.max_files_per_batch)
-    return start_batches(workforce.pairable(punches), apply, target, SHIFT_TABLE, pace)
-
-
-def _tails(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Per employee in the batch, the ``tail_start``: the time of the last punch before all the new ones.
-
-    Without such a punch it is the first new time. It is null only if none of their punches has a time.
-    """
-    first_new = arrived.groupBy("employee_id").agg(F.min(_TIME).alias("first_new"))
-    # Punches without a time sort last, so every timed punch precedes them.
-    precedes = F.col("first_new").isNull() | (F.col(_TIME) < F.col("first_new"))
-    before = splittable_join(earlier, first_new, "employee_id").where(precedes)
-    return (
-        stack(first_new, before)
-        .groupBy("employee_id")
-        .agg(F.coalesce(F.max(_TIME), F.max("first_new")).alias("tail_start"))
-    )
-
-
-def _in_tails(punches: DataFrame, tails: DataFrame) -> DataFrame:
-    return splittable_join(punches, tails, "employee_id").where(_from_tail_start(_TIME)).drop("tail_start")
-
-
-def _from_tail_start(time: str) -> Column:
-    return F.col(time).isNull() | (F.col(time) >= F.col("tail_start"))
-
-
-def _shifts(punches: DataFrame) -> DataFrame:
-    return workforce.pair_punches(punches).drop("employee_name", "ismanualcorrection")
+        arrived = punch_log.add(batch_id, by_period(batch, month_start("attendancedatetime")))
+        months = distinct_periods(arrived, F.col(PERIOD)) | {None}
+        is_touched = one_of(PERIOD, months)
+        punches = stack(arrived, punch_log.before(batch_id, arrived).where(is_touched))
+        other_edges = month_edges.received(batch_id, arrived).where(~is_touched)
+        # Two edges of one month may seem to pair, but such a shift lies outside the periods replaced.
+        shifts = workforce.pair_punches(stack(punches, other_edges)).drop("employee_name", "ismanualcorrection")
+        run_together(
+            target.spark,
+            lambda: shift_table(target).replace_periods(shifts, months),
+            lambda: month_edges.hand_on(batch_id, stack(workforce.first_and_last(punches, PERIOD), other_edges)),
+        )
+
+    stream = stream_raw(target.spark, inbox, "pos_fact_attendance_event", pace.max_files_per_batch)
+    return start_batches(workforce.pairable(stream), apply, target, SHIFT_TABLE, pace)
