@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from tests.helpers import sample_folder
 from tests.made_up_tables import write_dirty_copy, write_empty_copy
 from tests.random_tables import write_random_tables
+from tillhouse.operators.skew import HOT_KEY_SETTING
 from tillhouse.session import get_session
 from tillhouse.sources.folder import Folder
 
@@ -22,6 +23,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # A zone with daylight saving exposes any expression that depends on the session's.
             "spark.sql.session.timeZone": "America/New_York",
+            # Low enough that the spoilt tables take every route for hot keys, and the random ones none.
+            HOT_KEY_SETTING: "100",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
             # Tests run many tiny plans once each, so the optimising compiler never pays off.

@@ -21,6 +21,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.maxMetadataStringLength": "1000",
+    skew.HOT_KEY_SETTING: str(skew.HOT_KEY_ROWS),
 }
 
 
@@ -30,6 +31,10 @@ def as_if_large(spark):
         yield
 
 
+def hot_from(spark, rows):
+    return settings(spark, {skew.HOT_KEY_SETTING: str(rows)})
+
+
 def largest_task_share(rows):
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -64,15 +69,17 @@ def test_a_receipt_with_a_third_of_all_lines_is_spread_even_in_an_untuned_sessio
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_lookup_join_gives_the_rows_of_a_plain_one(spark, how):
     rows = keyed(spark, 2_000, "case id % 5 when 0 then 7 when 1 then -1 when 2 then null else id % 90 end", "n")
-    lookup = keyed(spark, 50, "id", "found")
-    assert_same_frames(skew.lookup_join(rows, lookup, "key", how, hot_key_rows=100), rows.join(lookup, "key", how))
+    lookup = keyed(spark, 50, "id", "n")
+    with hot_from(spark, 100):
+        assert_same_frames(skew.lookup_join(rows, lookup, "key", how), rows.join(lookup, "key", how))
 
 
 def test_a_salted_join_spreads_keys_that_are_hot_in_either_table_or_in_both(spark):
     lines = keyed(spark, 3_000, "case when id < 30 then 3 when id < 2000 then 1 else id % 500 end", "line")
     payments = keyed(spark, 3_000, "case when id < 30 then 3 when id < 2000 then 2 else nullif(id % 400, 9) end", "pay")
     headers = keyed(spark, 300, "id", "header")
-    joined = skew.salted_join([headers, payments, lines], "key", hot_key_rows=20)
+    with hot_from(spark, 20):
+        joined = skew.salted_join([headers, payments, lines], "key")
     assert_same_frames(joined, headers.join(payments, "key").join(lines, "key"))
     assert largest_task_share(joined) < 1 / 4
 
@@ -91,13 +98,16 @@ def test_the_route_for_hot_badges_gives_the_same_rows(spark, operator):
     rows = [tuple(map(generator.choice, choices)) for _ in range(600)] + [(1, "A", 1, times[5], 1)] * 300
     generator.shuffle(rows)
     punches = raw_frame(spark, "pos_fact_attendance_event", *rows)
-    assert_same_frames(operator(punches, hot_key_rows=150), operator(punches))
+    with hot_from(spark, 150):
+        by_range = operator(punches)
+    assert_same_frames(by_range, operator(punches))
 
 
 @pytest.mark.parametrize("position", ["id", "0"], ids=["distinct rows", "copies of one row"])
 def test_a_hot_key_is_ordered_in_many_tasks(spark, position):
     rows = spark.range(20_000, numPartitions=32).selectExpr("id * 0 as key", f"id * 0 + {position} as position")
-    linked = skew.with_neighbours(rows, "key", ["position"], hot_key_rows=100)
+    with hot_from(spark, 100):
+        linked = skew.with_neighbours(rows, "key", ["position"])
     assert largest_task_share(linked.where("next is not null")) < 1 / 3
     assert linked.where("next is null or previous is null").count() == 2
 

@@ -10,6 +10,7 @@ from tests.helpers import assert_matches_sql, data_files, texts
 from tillhouse.plans.models import ALL_MODELS, select_models
 from tillhouse.plans.warehouse import refresh, resume
 from tillhouse.queries import RUN_DATE, find_queries
+from tillhouse.queries.warehouse import warehouse_full_refresh
 from tillhouse.sources.folder import Folder
 from tillhouse.sources.raw import RAW_SCHEMAS
 
@@ -108,3 +109,8 @@ def test_an_earlier_runs_success_does_not_count_after_a_crash(raw, folder):
 def test_there_is_nothing_to_resume_in_a_new_warehouse(raw, folder):
     with pytest.raises(LookupError, match="no run"):
         resume(raw, folder)
+
+
+def test_the_query_that_reports_only_row_counts_raises_a_failure(spark, tmp_path):
+    with pytest.raises(RuntimeError, match="could not build stg_documents"):
+        warehouse_full_refresh(spark, str(tmp_path))

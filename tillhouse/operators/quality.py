@@ -106,7 +106,8 @@ class Relationship(ValueCheck):
 
     def _keep_failing(self, counts: DataFrame, read: TableReader) -> DataFrame:
         parents = read(self.parent_table).select(F.col(self.parent_column).alias("value"))
-        return counts.join(parents, "value", "left_anti")
+        # Ids compress so well that Spark would take millions of them for a table to broadcast.
+        return counts.join(parents.hint("merge"), "value", "left_anti")
 
 
 def failing_values(checks: Sequence[ValueCheck], read: TableReader, value_type: str) -> DataFrame:

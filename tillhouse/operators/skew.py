@@ -15,44 +15,44 @@ from tillhouse.functions.numbers import or_zero
 from tillhouse.session import run_concurrently
 from tillhouse.sources.scratch import materialize
 
-# A key with about this many rows or more is spread over many tasks.
+# A key with about this many rows or more is spread over many tasks, unless the session sets another limit.
 HOT_KEY_ROWS = 100_000
+HOT_KEY_SETTING = "spark.tillhouse.hotKeyRows"
 
 # Bounds the list of hot keys and what is broadcast for them. A key beyond it holds under 1/10,000 of
 # the rows, and takes the plain route with the same result.
 MAX_HOT_KEYS = 10_000
 
-# Rows that a key on the limit is expected to have in the sample; one of twice the size is never missed.
+# Rows that a key on the limit is expected to have in the sample, enough to tell it within a tenth.
 _SAMPLED_ROWS = 100
 
 
-def hot_keys(rows: DataFrame, key: str, hot_key_rows: int = HOT_KEY_ROWS) -> set:
+def hot_keys(rows: DataFrame, key: str) -> set:
     """The values of ``key``, null included, that hold too many rows for one task. Runs a Spark job.
 
     The sample only chooses a route for each key. Every row takes one, so no result depends on it.
     """
-    expected = min(_SAMPLED_ROWS, hot_key_rows)
-    sizes = rows.select(key).sample(expected / hot_key_rows, seed=0).groupBy(key).count()
+    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+    expected = min(_SAMPLED_ROWS, limit)
+    sizes = rows.select(key).sample(expected / limit, seed=0).groupBy(key).count()
     return {row[0] for row in sizes.where(F.col("count") >= expected).orderBy(F.desc("count")).take(MAX_HOT_KEYS)}
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot_key_rows: int = HOT_KEY_ROWS
-) -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join two large tables, of which ``lookup`` has at most one row per key.
 
     Both are merged in order of the key, which reuses a shuffle that either has had by it. The rows of
     hot keys are not shuffled at all: their few lookup rows are broadcast to them.
     """
-    hot = hot_keys(rows, key, hot_key_rows)
+    hot = hot_keys(rows, key)
     if not hot:
         return rows.join(lookup.hint("merge"), key, how)
     is_hot = one_of(key, hot)
     ordinary = rows.where(~is_hot).join(lookup.hint("merge"), key, how)
-    return ordinary.unionByName(rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how))
+    return ordinary.union(rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how))
 
 
-def salted_join(tables: Sequence[DataFrame], key: str, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def salted_join(tables: Sequence[DataFrame], key: str) -> DataFrame:
     """The inner join of large tables, any of which may repeat the key.
 
     A hot key's rows are dealt out over many tasks in the first table in which it is hot, and its rows
@@ -60,7 +60,7 @@ def salted_join(tables: Sequence[DataFrame], key: str, hot_key_rows: int = HOT_K
     """
     spark = tables[0].sparkSession
     tables = [rows.where(F.col(key).isNotNull()) for rows in tables]
-    hot = run_concurrently(spark, lambda rows: hot_keys(rows, key, hot_key_rows), tables)
+    hot = run_concurrently(spark, lambda rows: hot_keys(rows, key), tables)
     shares = 4 * spark.sparkContext.defaultParallelism
 
     def salted(position: int, rows: DataFrame) -> DataFrame:
@@ -95,14 +95,14 @@ def sorted_by(rows: DataFrame, key: str) -> DataFrame:
     return rows.orderBy(key, F.xxhash64(*rows.columns), F.spark_partition_id())
 
 
-def with_neighbours(rows: DataFrame, key: str, order: Sequence[str], hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def with_neighbours(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Add the structs ``previous`` and ``next``: the adjacent rows of the same non-null key.
 
     Rows are ordered ascending by ``order``, nulls last. Ordinary keys take one window. Hot keys are
     cut into ranges that are handled in parallel, even when all their rows are copies of one.
     """
     rows = rows.where(F.col(key).isNotNull())
-    hot = hot_keys(rows, key, hot_key_rows)
+    hot = hot_keys(rows, key)
     is_hot, row = one_of(key, hot), F.struct(*rows.columns)
     ascending = [F.asc_nulls_last(column) for column in order]
     whole_key = Window.partitionBy(key).orderBy(*ascending)

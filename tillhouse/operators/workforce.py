@@ -18,7 +18,7 @@ from tillhouse.functions.clock import (
 )
 from tillhouse.functions.keys import surrogate_key
 from tillhouse.functions.numbers import HOURS_TOTAL, flag, ratio, whole_quotient
-from tillhouse.operators.skew import HOT_KEY_ROWS, splittable_join, with_neighbours
+from tillhouse.operators.skew import splittable_join, with_neighbours
 
 # Time decides; the other columns settle ties, so that the input's order never matters.
 _PUNCH_ORDER = ("attendancedatetime", "sourcesequence", "movementtype", "employee_name")
@@ -74,7 +74,7 @@ def pairable(punches: DataFrame) -> DataFrame:
     return punches.where(known).select("employee_id", *_PUNCH_ORDER)
 
 
-def pair_punches(punches: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def pair_punches(punches: DataFrame) -> DataFrame:
     """One row, with exact times, per in punch that an out punch follows directly, however much later.
 
     A badge shared by many people is paired in parallel ranges rather than in one task.
@@ -82,7 +82,7 @@ def pair_punches(punches: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFr
     manual = F.col("movementtype").isin(*settings.MANUAL_CODES)
     manual_end = F.col("next.movementtype").isin(*settings.MANUAL_CODES)
     return (
-        with_neighbours(pairable(punches), "employee_id", _PUNCH_ORDER, hot_key_rows)
+        with_neighbours(pairable(punches), "employee_id", _PUNCH_ORDER)
         .where(_is_in("movementtype") & _is_out("next.movementtype"))
         .select(
             "employee_id",
@@ -97,13 +97,13 @@ def pair_punches(punches: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFr
     )
 
 
-def unpaired_punches(punches: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def unpaired_punches(punches: DataFrame) -> DataFrame:
     """The punches that belong to no shift, with the ``problem``: ``missing_out`` or ``missing_in``."""
     is_in = _is_in("movementtype")
     has_partner = F.when(is_in, _is_out("next.movementtype")).otherwise(_is_in("previous.movementtype"))
     problem = F.when(is_in, "missing_out").otherwise("missing_in")
     return (
-        with_neighbours(pairable(punches), "employee_id", _PUNCH_ORDER, hot_key_rows)
+        with_neighbours(pairable(punches), "employee_id", _PUNCH_ORDER)
         .where(flag(has_partner) == 0)
         .select("employee_id", "attendancedatetime", "movementtype", "sourcesequence", problem.alias("problem"))
     )

@@ -71,7 +71,7 @@ WAREHOUSE_FULL_REFRESH_SQL = _WITH_CORE_MODELS + " union all ".join(map(_MODEL_S
 
 def warehouse_full_refresh(spark: SparkSession, sf_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Rebuild and store the 15 core models, and report the rows of each."""
-    report = refresh(Folder(spark, sf_dir), scratch_folder(spark, "warehouse"), run_date)
+    report = _build_all(Folder(spark, sf_dir), scratch_folder(spark, "warehouse"), run_date)
     return report.select("model_name", "layer", "row_count")
 
 
@@ -103,7 +103,7 @@ MODEL_QUALITY_SUITE_SQL = _WITH_CORE_MODELS + suite_sql(suites.MODEL_SUITE)
 def model_quality_suite(spark: SparkSession, sf_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Build the core models and report every test declared on them."""
     warehouse = scratch_folder(spark, "warehouse")
-    refresh(Folder(spark, sf_dir), warehouse, run_date)
+    _build_all(Folder(spark, sf_dir), warehouse, run_date)
     return run_suite(spark, suites.MODEL_SUITE, warehouse.read).drop("error")
 
 
@@ -119,7 +119,7 @@ group by all
 def extended_models_refresh(spark: SparkSession, sf_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Build the 13 extended models on the core models they read, and report their rows and null failures."""
     warehouse = scratch_folder(spark, "warehouse")
-    built = refresh(Folder(spark, sf_dir), warehouse, run_date, [f"+{model.name}" for model in EXTENDED_MODELS])
+    built = _build_all(Folder(spark, sf_dir), warehouse, run_date, [f"+{model.name}" for model in EXTENDED_MODELS])
     failures = (
         run_suite(spark, suites.EXTENDED_SUITE, warehouse.read)
         .groupBy(F.col("table_name").alias("model_name"))
@@ -151,3 +151,11 @@ def nightly_run(spark: SparkSession, sf_dir: str, run_date: date = RUN_DATE) ->
         Folder(spark, sf_dir), raw, warehouse, scratch_path(spark, "exports"), run_date, only=EXTRACT_TABLES
     )
     return report.select("stage_name", "subject", "quantity", "status")
+
+
+def _build_all(raw: Folder, warehouse: Folder, run_date: date, select: list[str] | None = None) -> DataFrame:
+    """Refresh for a query whose result has no place for an error, and which must therefore raise it."""
+    report = refresh(raw, warehouse, run_date, select)
+    if failure := report.where("error is not null").first():
+        raise RuntimeError(f"could not build {failure.model_name}: {failure.error}")
+    return report
