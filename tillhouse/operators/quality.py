@@ -54,10 +54,9 @@ class NotNull(Check):
 class ValueCheck(Check):
     """A test of the column's distinct non-null values. They are counted first, which removes any skew."""
 
+    @abstractmethod
     def failing_values(self, read: TableReader) -> DataFrame:
         """Each failing ``value`` with the ``row_count`` that holds it."""
-        values = read(self.table).select(F.col(self.column).alias("value")).where("value is not null")
-        return self._keep_failing(values.groupBy("value").agg(F.count("*").alias("row_count")), read)
 
     def failing_rows(self, read: TableReader) -> DataFrame:
         # Stored first, so that Spark broadcasts them if they are few and can split a hot one if not.
@@ -68,8 +67,11 @@ class ValueCheck(Check):
         """The aggregate of ``failing_values`` that the suite reports."""
         return F.count("*")
 
-    @abstractmethod
-    def _keep_failing(self, counts: DataFrame, read: TableReader) -> DataFrame: ...
+    def _values(self, read: TableReader) -> DataFrame:
+        return read(self.table).select(F.col(self.column).alias("value")).where("value is not null")
+
+    def _value_counts(self, read: TableReader) -> DataFrame:
+        return self._values(read).groupBy("value").agg(F.count("*").alias("row_count"))
 
 
 @dataclass(frozen=True)
@@ -78,8 +80,8 @@ class Unique(ValueCheck):
 
     name = "unique"
 
-    def _keep_failing(self, counts: DataFrame, read: TableReader) -> DataFrame:
-        return counts.where(F.col("row_count") > 1)
+    def failing_values(self, read: TableReader) -> DataFrame:
+        return self._value_counts(read).where(F.col("row_count") > 1)
 
 
 @dataclass(frozen=True)
@@ -89,8 +91,8 @@ class AcceptedValues(ValueCheck):
     accepted: tuple
     name = "accepted_values"
 
-    def _keep_failing(self, counts: DataFrame, read: TableReader) -> DataFrame:
-        return counts.where(~F.col("value").isin(*self.accepted))
+    def failing_values(self, read: TableReader) -> DataFrame:
+        return self._value_counts(read).where(~F.col("value").isin(*self.accepted))
 
 
 @dataclass(frozen=True)
@@ -101,14 +103,21 @@ class Relationship(ValueCheck):
     parent_column: str
     name = "relationships"
 
+    def failing_values(self, read: TableReader) -> DataFrame:
+        # Grouped together rather than joined: Spark would move a join ahead of the counting, and ids
+        # compress so well that it would take millions of them for a table to broadcast.
+        parents = read(self.parent_table).select(F.col(self.parent_column).alias("value"), F.lit(1).alias("parent"))
+        return (
+            stack(self._values(read), parents)
+            .groupBy("value")
+            .agg(F.count("*").alias("row_count"), F.count("parent").alias("parents"))
+            .where("parents = 0")
+            .drop("parents")
+        )
+
     def failure_count(self) -> Column:
         return or_zero(F.sum("row_count"))
 
-    def _keep_failing(self, counts: DataFrame, read: TableReader) -> DataFrame:
-        parents = read(self.parent_table).select(F.col(self.parent_column).alias("value"))
-        # Ids compress so well that Spark would take millions of them for a table to broadcast.
-        return counts.join(parents.hint("merge"), "value", "left_anti")
-
 
 def failing_values(checks: Sequence[ValueCheck], read: TableReader, value_type: str) -> DataFrame:
     """The failing values of several tests in one table, cast to a common type."""
