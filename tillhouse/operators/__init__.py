@@ -1,4 +1,7 @@
-"""The business transforms, as functions from DataFrames to a DataFrame."""
+"""The business transforms, as functions from DataFrames to a DataFrame.
+
+Most only build a plan. Those that look for hot keys, iterate or fit a model run Spark jobs when called.
+"""
 
 from functools import reduce
 

@@ -23,7 +23,7 @@ HOT_KEY_SETTING = "spark.tillhouse.hotKeyRows"
 # the rows, and takes the plain route with the same result.
 MAX_HOT_KEYS = 10_000
 
-# Rows that a key on the limit is expected to have in the sample, enough to tell it within a tenth.
+# A key on the limit has about this many rows in the sample, which gives its size to within some 10%.
 _SAMPLED_ROWS = 100
 
 
@@ -41,8 +41,8 @@ def hot_keys(rows: DataFrame, key: str) -> set:
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join two large tables, of which ``lookup`` has at most one row per key.
 
-    Both are merged in order of the key, which reuses a shuffle that either has had by it. The rows of
-    hot keys are not shuffled at all: their few lookup rows are broadcast to them.
+    A side that was already shuffled by the key is not shuffled again. The rows of hot keys are not
+    shuffled at all: their few lookup rows are broadcast to them. ``how`` is ``inner`` or ``left``.
     """
     hot = hot_keys(rows, key)
     if not hot:
