@@ -65,16 +65,21 @@ def move_files(spark: SparkSession, source: str, target: str) -> None:
             raise OSError(f"could not move {name} from {source} to {target}")
 
 
-def write_note(spark: SparkSession, path: str, note: Any) -> None:
-    """Store a small JSON value, replacing the earlier one."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Store a small file, replacing the earlier one."""
     file_system, location = locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(note).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_note(spark: SparkSession, path: str, note: Any) -> None:
+    """Store a small JSON value, replacing the earlier one."""
+    write_bytes(spark, path, json.dumps(note).encode())
+
+
 def read_note(spark: SparkSession, path: str) -> Any:
     """A value stored by ``write_note``, or None if it is missing or its write was cut short."""
     file_system, location = locate(spark, path)

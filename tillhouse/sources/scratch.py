@@ -5,7 +5,9 @@ join, and adaptive execution, which leaves the last stage of a cached plan alone
 """
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -16,6 +18,13 @@ from tillhouse.sources.folder import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleanup_users: Counter[SparkSession] = Counter()
+_cleanup_lock = threading.Lock()
+
+# Small row groups, measured from the first row on, keep readers and writers lean when one row holds megabytes.
+_STEP_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """Create a new folder for one piece of work; it lasts until the application ends."""
@@ -47,8 +56,51 @@ def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         file_system.delete(own_folder, True)
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+class Workspace:
+    """The intermediate tables of a job of many steps, which holds on to as little disk as it can.
+
+    A step's shuffle files go as soon as its table is stored. Used as a context manager, the tables go
+    at the end of the block; otherwise they last until the application ends.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._root = scratch_path(spark, purpose)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once and read them from their table."""
+        with releasing_shuffles(rows.sparkSession):
+            return _written(rows, f"{self._root}/{uuid.uuid4().hex}", **_STEP_OPTIONS)
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        file_system, own_folder = files.locate(self._spark, self._root)
+        file_system.delete(own_folder, True)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of the block's actions when they end, not at some later garbage collection."""
+    with _cleanup_lock:
+        ours = spark in _cleanup_users or spark.conf.get(_CLEANUP_SETTING) != "true"
+        if ours:
+            _cleanup_users[spark] += 1
+            spark.conf.set(_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        with _cleanup_lock:
+            if ours:
+                _cleanup_users[spark] -= 1
+                if not _cleanup_users[spark]:
+                    del _cleanup_users[spark]
+                    spark.conf.set(_CLEANUP_SETTING, "false")
+
+
+def _written(rows: DataFrame, path: str, **options: str | int) -> DataFrame:
+    rows.write.options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
