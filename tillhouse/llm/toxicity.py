@@ -46,7 +46,7 @@ class Training:
     max_examples: int = 50_000
     max_terms: int = 8192
     max_occurrences: int = 5_000_000
-    l1: float = 0.4
+    l1: float = 0.3
     steps: int = 300
 
 
@@ -162,14 +162,14 @@ def _fit_noisy_or(terms: np.ndarray, bags: pa.Table, training: Training) -> Toxi
     # Sentences without any of the terms all score the bias, so only their number matters.
     plain = bags["sentences"].to_numpy() - np.bincount(owner, minlength=len(labels))
 
-    def gradient(parameters: np.ndarray) -> np.ndarray:
+    def gradient(parameters: np.ndarray, l1: float) -> np.ndarray:
         weights, bias, leak = parameters[:-2], parameters[-2], parameters[-1]
         logits = bias + np.bincount(sentence, weights[term], len(owner))
         hazard = _hazard(leak) + plain * _hazard(bias) + np.bincount(owner, _hazard(logits), len(labels))
         labelled_toxic = -np.expm1(-hazard) * (1 - _MISSED)
         by_hazard = np.exp(-hazard) * (1 - _MISSED) / (1 - labels - labelled_toxic)
         by_logit = by_hazard[owner] * sigmoid(logits)
-        by_weight = np.bincount(term, by_logit[sentence], len(terms)) + training.l1
+        by_weight = np.bincount(term, by_logit[sentence], len(terms)) + l1
         by_bias = by_logit.sum() + by_hazard @ plain * sigmoid(bias)
         return np.append(by_weight, [by_bias, by_hazard.sum() * sigmoid(leak)])
 
@@ -177,7 +177,8 @@ def _fit_noisy_or(terms: np.ndarray, bags: pa.Table, training: Training) -> Toxi
     floor = np.append(np.zeros(len(terms)), [-20.0, -20.0])
     mean, spread = np.zeros(len(parameters)), np.zeros(len(parameters))
     for step in range(1, training.steps + 1):
-        slope = gradient(parameters)
+        # While all sentences score near 0 their slopes are tiny, so the penalty sets in gradually.
+        slope = gradient(parameters, training.l1 * min(1.0, 3 * step / training.steps) ** 3)
         mean += (1 - _DECAYS[0]) * (slope - mean)
         spread += (1 - _DECAYS[1]) * (slope**2 - spread)
         move = mean / (1 - _DECAYS[0] ** step) / (np.sqrt(spread / (1 - _DECAYS[1] ** step)) + _GUARD)
