@@ -2,7 +2,8 @@
 
 A sentence is toxic with a probability that is logistic in its terms, which are its words and their stems.
 A document is toxic if any of its sentences is (a noisy-or), or through a small leak that absorbs labels no
-sentence explains. One insult therefore counts as much in a long text as in a short one.
+sentence explains. A sentence without a weighted term is harmless, so one insult counts as much in a long
+text as in a short one, and length alone makes no text toxic.
 
 Sentences end at line feeds and at ``.``, ``!`` or ``?`` before white space. A null or empty text has none, and
 scores the leak. Every row is scored alone, so ids may be null or repeat. An empty table gives no rows, and
@@ -28,6 +29,8 @@ from tillhouse.sources.scratch import Workspace, releasing_shuffles
 STEM_BYTES = 6
 
 _COUNTING_CHUNK_BYTES = 4 << 20
+# The log-odds that a sentence's terms have to overcome.
+_BIAS = -10.0
 # The share of toxic documents assumed to be labelled clean, so that one such label can't unlearn a term.
 _MISSED = 0.01
 # Step size, the decay of the two moments, and the guard against division by zero, of the Adam optimiser.
@@ -52,11 +55,10 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ascending hashes of the ``terms`` and their ``weights``; the ``bias`` and ``leak`` are log-odds."""
+    """The ascending hashes of the ``terms`` and their ``weights``, and the log-odds of the ``leak``."""
 
     terms: np.ndarray
     weights: np.ndarray
-    bias: float
     leak: float
 
 
@@ -71,7 +73,7 @@ def fit_toxicity_model(documents: DataFrame, labels: DataFrame, training: Traini
     with Workspace(spark, "toxicity") as workspace, releasing_shuffles(spark):
         sample = workspace.store(sample.groupBy("text", "label").agg(F.min("draw").alias("draw")))
         terms = _leaning_terms(sample, training.max_terms)
-        columns = "draw double, label int, sentences long, sentence array<int>, term array<int>"
+        columns = "draw double, label int, sentence array<int>, term array<int>"
         bags = workspace.store(map_chunks(sample, partial(_bags, HashSet(terms)), columns))
         sizes = bags.groupBy("draw").agg(F.sum(F.size("term") + 1).alias("size")).toArrow().sort_by("draw")
         affordable = sizes["draw"].to_numpy()[np.cumsum(sizes["size"]) <= training.max_occurrences]
@@ -137,7 +139,7 @@ def _count_terms(chunk: pa.RecordBatch) -> Iterator[dict]:
 
 
 def _bags(terms: HashSet, chunk: pa.RecordBatch) -> Iterator[dict]:
-    """Each document as its number of sentences, and the sentence and number of each occurrence of a term."""
+    """Each document as the sentence and number of each occurrence of a term."""
     sentences = _Sentences(chunk["text"])
     found, term = terms.find(sentences.terms)
     order = np.argsort(sentences.sentence[found], kind="stable")
@@ -147,7 +149,6 @@ def _bags(terms: HashSet, chunk: pa.RecordBatch) -> Iterator[dict]:
     yield {
         "draw": chunk["draw"],
         "label": chunk["label"],
-        "sentences": sentences.spans.counts,
         "sentence": lists(sentence - sentences.spans.offsets[owner], sizes),
         "term": lists(term[order], sizes),
     }
@@ -159,22 +160,17 @@ def _fit_noisy_or(terms: np.ndarray, bags: pa.Table, training: Training) -> Toxi
     document = owners(pc.list_value_length(bags["term"]).to_numpy())
     marked, sentence = np.unique(document << 32 | pc.list_flatten(bags["sentence"]).to_numpy(), return_inverse=True)
     owner = marked >> 32
-    # Sentences without any of the terms all score the bias, so only their number matters.
-    plain = bags["sentences"].to_numpy() - np.bincount(owner, minlength=len(labels))
 
     def gradient(parameters: np.ndarray, l1: float) -> np.ndarray:
-        weights, bias, leak = parameters[:-2], parameters[-2], parameters[-1]
-        logits = bias + np.bincount(sentence, weights[term], len(owner))
-        hazard = _hazard(leak) + plain * _hazard(bias) + np.bincount(owner, _hazard(logits), len(labels))
+        weights, leak = parameters[:-1], parameters[-1]
+        evidence = np.bincount(sentence, weights[term], len(owner))
+        hazard = np.logaddexp(0, leak) + np.bincount(owner, _hazard(evidence), len(labels))
         labelled_toxic = -np.expm1(-hazard) * (1 - _MISSED)
         by_hazard = np.exp(-hazard) * (1 - _MISSED) / (1 - labels - labelled_toxic)
-        by_logit = by_hazard[owner] * sigmoid(logits)
-        by_weight = np.bincount(term, by_logit[sentence], len(terms)) + l1
-        by_bias = by_logit.sum() + by_hazard @ plain * sigmoid(bias)
-        return np.append(by_weight, [by_bias, by_hazard.sum() * sigmoid(leak)])
+        by_evidence = by_hazard[owner] * sigmoid(_BIAS + evidence)
+        return np.append(np.bincount(term, by_evidence[sentence], len(terms)) + l1, by_hazard.sum() * sigmoid(leak))
 
-    parameters = np.append(np.zeros(len(terms)), [-8.0, -4.0])
-    floor = np.append(np.zeros(len(terms)), [-20.0, -20.0])
+    parameters, floor = (np.append(np.zeros(len(terms)), leak) for leak in (-4.0, -20.0))
     mean, spread = np.zeros(len(parameters)), np.zeros(len(parameters))
     for step in range(1, training.steps + 1):
         # While all sentences score near 0 their slopes are tiny, so the penalty sets in gradually.
@@ -183,24 +179,24 @@ def _fit_noisy_or(terms: np.ndarray, bags: pa.Table, training: Training) -> Toxi
         spread += (1 - _DECAYS[1]) * (slope**2 - spread)
         move = mean / (1 - _DECAYS[0] ** step) / (np.sqrt(spread / (1 - _DECAYS[1] ** step)) + _GUARD)
         parameters = np.maximum(parameters - _RATE * (1 - (step - 1) / training.steps) * move, floor)
-    used = np.flatnonzero(parameters[:-2])
-    return ToxicityModel(terms[used], parameters[used], float(parameters[-2]), float(parameters[-1]))
+    used = np.flatnonzero(parameters[:-1])
+    return ToxicityModel(terms[used], parameters[used], float(parameters[-1]))
 
 
-def _hazard(logits: np.ndarray | float) -> np.ndarray:
-    """Minus the log of the chance to be harmless. A noisy-or adds these up."""
-    return np.logaddexp(0, logits)
+def _hazard(evidence: np.ndarray) -> np.ndarray:
+    """Minus the log of a sentence's chance to be harmless, 0 without evidence. A noisy-or adds these up."""
+    return np.logaddexp(0, _BIAS + evidence) - np.logaddexp(0, _BIAS)
 
 
 def _score(model: ToxicityModel, terms: HashSet, min_sentence_score: float, chunk: pa.RecordBatch) -> Iterator[dict]:
     sentences = _Sentences(chunk["text"])
     spans = sentences.spans
     found, term = terms.find(sentences.terms)
-    logits = model.bias + np.bincount(sentences.sentence[found], model.weights[term], len(spans.starts))
-    hazard = _hazard(model.leak) + np.bincount(spans.owners, _hazard(logits), len(chunk))
+    hazards = _hazard(np.bincount(sentences.sentence[found], model.weights[term], len(spans.starts)))
+    hazard = np.logaddexp(0, model.leak) + np.bincount(spans.owners, hazards, len(chunk))
 
     offending: list[list[tuple]] = [[] for _ in range(len(chunk))]
-    scores, original = sigmoid(logits), Texts(chunk["text"])
+    scores, original = -np.expm1(-hazards), Texts(chunk["text"])
     for at in np.flatnonzero(scores >= min_sentence_score):
         start, end, offset = spans.starts[at], spans.ends[at], original.offsets[spans.owners[at]]
         wording = original.content[start:end].decode(errors="replace")
