@@ -66,10 +66,10 @@ def fit_forest(features: np.ndarray, labels: np.ndarray, settings: Boosting = Bo
 
 
 def _bin_edges(column: np.ndarray, bins: int) -> np.ndarray:
-    """Cuts near the quantiles, each halfway between two values that occur."""
+    """Cuts halfway between two values that occur: most near the quantiles, and some in the widest gaps."""
     values, counts = np.unique(column, return_counts=True)
-    below = np.unique(np.searchsorted(np.cumsum(counts), np.arange(1, bins) * len(column) / bins))
-    below = below[below + 1 < len(values)]
+    quantiles = np.searchsorted(np.cumsum(counts), np.linspace(0, len(column), bins - bins // 4 + 1)[1:-1])
+    below = np.union1d(quantiles[quantiles + 1 < len(values)], np.argsort(-np.diff(values), kind="stable")[: bins // 4])
     return (values[below] + values[below + 1]) / 2
 
 
