@@ -32,8 +32,8 @@ from tillhouse.llm.tasks import map_batches, map_chunks
 from tillhouse.operators.skew import splittable_join
 from tillhouse.sources.scratch import Workspace
 
-# The stretches of an anchor are cut again if more than this many differ. It bounds a suffix array, not the result.
-MAX_VARIANTS = 64
+# An anchor with more stretches, not all alike, has them cut again. This bounds a suffix array, not the result.
+MAX_STRETCHES = 128
 
 # Windows are hashed in runs of 2 ** _PLACE_BITS bytes at most; the low bits of a hash make room for its place.
 _PLACE_BITS = 18
@@ -53,6 +53,7 @@ class _Stretch(NamedTuple):
 
 # The digest of a stretch, the start and end of a repeat in it, and the repeat's own digest where one is needed.
 _Finding = tuple[bytes, int, int, bytes | None]
+_FINDING_COLUMNS = "digest binary, start int, end int, repeat binary"
 _Report = Callable[[list[_Stretch], EnhancedSuffixArray, int], Iterator[_Finding]]
 
 
@@ -133,25 +134,23 @@ def _search(
     source_type = texts.schema["source"].dataType.simpleString()
     columns = f"source {source_type}, offset int, size int, anchor long, lead int, digest binary, copies long"
     stretches = workspace.store(map_chunks(texts, partial(_cut_texts, min_length, anchor_sizes[0]), columns))
-    repeated = stretches.groupBy("anchor").agg(F.sum("copies").alias("total")).where("total > 1").select("anchor")
-    shared = workspace.store(splittable_join(stretches, repeated, "anchor"))
-
-    variants = shared.groupBy("anchor", "digest", "lead", "size").agg(
-        F.sum("copies").alias("copies"), F.min(F.struct("source", "offset")).alias("example")
+    differ = F.min(F.xxhash64("digest")) != F.max(F.xxhash64("digest"))
+    is_crowded = (F.count("*") > MAX_STRETCHES) & differ & F.lit(len(anchor_sizes) > 1)
+    anchors = stretches.groupBy("anchor").agg(F.sum("copies").alias("total"), is_crowded.alias("crowded"))
+    variants = (
+        splittable_join(stretches, anchors.where("total > 1"), "anchor")
+        .groupBy("anchor", "digest", "lead", "size", "crowded")
+        .agg(F.sum("copies").alias("copies"), F.min(F.struct("source", "offset")).alias("example"))
     )
-    variants = workspace.store(variants.select("*", "example.*").drop("example"))
-    crowds = variants.groupBy("anchor").count().where(F.col("count") > MAX_VARIANTS)
-    crowds = workspace.store(crowds.select("anchor", F.lit(len(anchor_sizes) > 1).alias("crowded")))
-    variants = workspace.store(_with_text(variants.join(crowds, "anchor", "left").fillna(False), texts))
+    variants = workspace.store(_with_text(variants.select("*", "example.*"), texts))
 
     ordinary = variants.where("not crowded").select(*_Stretch._fields).repartition("anchor")
     scan = partial(_scan_anchors, min_length, report)
-    found = map_batches(ordinary.sortWithinPartitions("anchor"), scan, "digest binary, start int, end int, repeat binary")
-    found = workspace.store(found)
-    if not crowds.where("crowded").isEmpty():
-        crowded = variants.where("crowded").select(F.col("digest").alias("source"), "text", "copies")
-        found = workspace.store(_search(crowded, min_length, anchor_sizes[1:], report, workspace)).union(found)
-    placed = shared.select("digest", "source", "offset").join(found.toDF("digest", "start", "end", "repeat"), "digest")
+    found = map_batches(ordinary.sortWithinPartitions("anchor"), scan, _FINDING_COLUMNS)
+    crowded = variants.where("crowded").select(F.col("digest").alias("source"), "text", "copies")
+    if not crowded.isEmpty():
+        found = found.union(_search(crowded, min_length, anchor_sizes[1:], report, workspace))
+    placed = stretches.select("digest", "source", "offset").join(found, "digest")
     return placed.selectExpr("source", "offset + start as start", "offset + end as end", "repeat")
 
 
