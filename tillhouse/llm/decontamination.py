@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.documents import keeping_columns, row_key
+from tillhouse.llm.documents import join_findings, keeping_columns, row_key
 from tillhouse.llm.spans import SPANS_TYPE, merge_spans, without_spans
 from tillhouse.llm.tasks import arrow_schema, text_function
 from tillhouse.llm.words import NOT_ALPHANUMERIC, HashSet, Texts, Words, places
@@ -109,7 +109,7 @@ def _with_findings(documents: DataFrame, benchmark: DataFrame, window_words: int
         return documents.withColumn("found", scan(part, nothing)[0])
     gathered = [F.flatten(F.collect_list(f"found.{name}")).alias(name) for name in ("items", "spans")]
     earlier = reduce(DataFrame.union, stored).groupBy("row").agg(F.struct(*gathered).alias("earlier"))
-    documents = documents.withColumn("row", row_key()).join(earlier, "row", "left")
+    documents = join_findings(documents.withColumn("row", row_key()), earlier, "row")
     return documents.withColumn("found", scan(part, F.col("earlier"))[0])
 
 

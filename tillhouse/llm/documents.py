@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ROW_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
+
 
 def text_or_empty() -> Column:
     """The ``text``, with null read as empty."""
@@ -13,10 +15,13 @@ def text_or_empty() -> Column:
 
 def row_key() -> Column:
     """Joins findings back to their rows, even where ids are null or shared by different texts."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash"))
+    # Without the cast it differs in nullability from a stored key, and Spark shuffles again before comparing the two.
+    return F.struct("doc_id", F.xxhash64(text_or_empty())).cast(ROW_KEY_TYPE)
 
 
-ROW_KEY_TYPE = "struct<doc_id: long, text_hash: long>"
+def join_findings(documents: DataFrame, findings: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join a table that grows with the corpus. It is never broadcast, however small its compressed files look."""
+    return documents.join(findings.hint("merge"), key, how)
 
 
 def in_fold(folds: int, fold: int) -> Column:

@@ -11,7 +11,6 @@ square of the number of distinct vectors.
 """
 
 import math
-from collections.abc import Iterator
 from functools import partial
 from itertools import chain
 

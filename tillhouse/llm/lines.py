@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.documents import ROW_KEY_TYPE, keeping_columns, row_key, text_or_empty
+from tillhouse.llm.documents import ROW_KEY_TYPE, join_findings, keeping_columns, row_key, text_or_empty
 from tillhouse.llm.tasks import map_chunks
 from tillhouse.llm.words import owners, places
 from tillhouse.sources.scratch import Workspace
@@ -38,7 +38,7 @@ def drop_common_lines(documents: DataFrame, min_chars: int = 20, min_documents:
 
 def _with_kept_lines(documents: DataFrame, min_chars: int, min_documents: int) -> DataFrame:
     keyed = documents.withColumn("row", row_key())
-    marked = keyed.join(_lines_to_drop(keyed, min_chars, min_documents), "row", "left")
+    marked = join_findings(keyed, _lines_to_drop(keyed, min_chars, min_documents), "row")
     marked = marked.withColumn("lines", F.split(text_or_empty(), "\n"))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("dropped"))
     reassembled = F.array_join(F.transform(staying, lambda position: F.get("lines", position)), "\n")

@@ -51,7 +51,8 @@ def pack_documents(
     placed in the order of their ids. An empty table gives no rows, and other columns are ignored.
     """
     pieces = cut_pieces(documents, vocabulary, max_tokens, with_ids)
-    stored = Workspace(documents.sparkSession, "pieces").store(pieces.withColumn("row", F.monotonically_increasing_id()))
+    numbered = pieces.withColumn("row", F.monotonically_increasing_id())
+    stored = Workspace(documents.sparkSession, "pieces").store(numbered)
     pooled, pools = _deal(stored, max_tokens, evolution.pool_pieces)
     by_size = Window.partitionBy("pool").orderBy("length", "doc_id", "piece", "ids_crc32")
     ranked = pooled.withColumn("rank", F.row_number().over(by_size) - 1)
