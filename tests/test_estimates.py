@@ -89,7 +89,9 @@ def test_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, request, tab
             assert sum(amount <= value for amount in amounts[month]) >= (fraction - 0.005) * count - 1
 
 
-def test_item_forecast_holds_up_against_the_baseline(spark, sample):
+@pytest.mark.parametrize("tables", ["sample", "dirty_folder", "random_folder"])
+def test_item_forecast_holds_up_against_the_baseline(spark, request, tables):
+    sample = request.getfixturevalue(tables)
     result = estimates.item_demand_forecast(spark, sample)
     sql = f"""
         select item_id, week_start,
@@ -122,6 +124,22 @@ def test_hourly_forecast_beats_the_baseline(spark, sample):
     assert math.dist(forecast, actual) < math.dist(baseline, actual)
 
 
+@pytest.mark.parametrize("tables", ["dirty_folder", "random_folder"])
+def test_hourly_forecast_holds_up_on_spoilt_tables(spark, request, tables):
+    result = estimates.hourly_traffic_forecast(spark, request.getfixturevalue(tables))
+    actual, baseline, forecast = np.array([row[1:] for row in result.collect()], dtype=float).T
+    assert math.dist(forecast, actual) <= 1.2 * math.dist(baseline, actual)
+
+
+def test_the_oldest_of_three_years_reaches_the_fit_and_the_forecast(spark):
+    weeks = [(1, week, 50 + 20 * (-1) ** (week // 4)) for week in range(-156, 0)]
+    weeks += [(2, week, 100 - value) for _, week, value in weeks] + [(3, -156, 1)]
+    weekly = frame(spark, "series bigint, week int, value bigint", weeks)
+    model = forecasts.fit(weekly, flat_weeks=4, error_power=2)
+    assert min(model.totals) == -156
+    assert weekly.where("series = 3").agg(model.forecast()).first()[0] > 0
+
+
 def test_a_forecast_does_not_see_the_held_back_weeks(spark, dirty_folder):
     lines = sales_line_items(spark, dirty_folder)
     with_future, without = (

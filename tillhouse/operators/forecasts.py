@@ -3,15 +3,17 @@
 Both use one top-down model over weekly series. The shop's level is the median of its latest weekly
 totals, and a series gets its exponentially smoothed share of that. Season thus comes from the total,
 where there is little noise, and a freak week weighs no more than any other. How far back each part
-looks is fitted by replaying earlier four-week forecasts, all of them before the cut-off.
+looks is fitted by replaying earlier four-week forecasts, all of them before the cut-off. So is how far
+the model is shrunk towards each series' flat recent mean, which it must match or beat in every replay.
 
 Weeks are numbered from the cut-off: 0 is the first week forecast and -1 the last week learned from.
 """
 
 import statistics
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,41 +23,54 @@ from tillhouse.functions.numbers import or_zero, quantity_total, ratio
 from tillhouse.sources.scratch import materialize
 
 HORIZON_WEEKS = 4
-HISTORY_WEEKS = 104
 HOURS_PER_WEEK = 168
 
 _TRIAL_ORIGINS = (-4, -8, -12)
 _HALF_LIVES = (8, 4, 16, 2, 32)
 _LEVEL_WEEKS = (5, 3, 9)
+_SHRINKAGES = (0.0, 0.5, 1.0)
+
+# Errors that agree to this share are equal, whatever the order in which they were summed.
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
 class ShareModel:
-    """The shop's weekly ``totals``, and how many weeks its level and the series' shares remember."""
+    """The shop's weekly ``totals``, and how many weeks its level and the series' shares remember.
+
+    ``shrinkage`` is the weight of a series' own mean over its last ``flat_weeks``.
+    """
 
     totals: Mapping[int, float]
     level_weeks: int
     half_life: int
+    flat_weeks: int
+    shrinkage: float = 0.0
+
+    def weights(self, origin: int = 0) -> dict[int, float]:
+        """What each earlier week, however old, adds to a series' forecast per unit that it sold."""
+        decay = {week: 0.5 ** ((origin - week) / self.half_life) for week in self.totals if week < origin}
+        scale = (1 - self.shrinkage) * _level(self.totals, self.level_weeks, origin) / (sum(decay.values()) or 1)
+        weights = {week: scale * decay[week] / self.totals[week] for week in decay}
+        for week in range(origin - self.flat_weeks, origin):
+            weights[week] = weights.get(week, 0.0) + self.shrinkage / self.flat_weeks
+        return weights
 
     def forecast(self, origin: int = 0) -> Column:
         """The aggregate over a series' rows that forecasts each week from ``origin`` on."""
-        decay = {week: 0.5 ** ((origin - week) / self.half_life) for week in self.totals if week < origin}
-        level, scale = _level(self.totals, self.level_weeks, origin), sum(decay.values())
-        weights = [
-            level * decay[week] / scale / self.totals[week] if week in decay else 0.0
-            for week in range(-HISTORY_WEEKS, 0)
-        ]
-        by_week = F.from_json(F.lit(str(weights)), "array<double>")
-        return or_zero(F.sum(F.col("value") * F.get(by_week, F.col("week") + HISTORY_WEEKS)))
+        weights = self.weights(origin)
+        first = min(weights)
+        by_week = F.from_json(F.lit(str([weights.get(week, 0.0) for week in range(first, origin)])), "array<double>")
+        return or_zero(F.sum(F.col("value") * F.get(by_week, F.col("week") - first)))
 
 
-def fit(weekly: DataFrame, error_power: int) -> ShareModel:
-    """Fit the model to rows of ``series``, ``week`` and ``value``; weeks from 0 on are never read.
+def fit(weekly: DataFrame, flat_weeks: int, error_power: int) -> ShareModel:
+    """Fit the model to all rows of ``series``, ``week`` and ``value`` before week 0.
 
     ``error_power`` is 1 to minimise absolute and 2 to minimise squared errors. With too little history
     for a trial, the first choice of each setting stands.
     """
-    history = weekly.where(F.col("week").between(-HISTORY_WEEKS, -1))
+    history = weekly.where(F.col("week") < 0)
     per_week = history.groupBy("week").agg(F.sum("value").cast("double").alias("total"))
     totals = dict(sorted(per_week.where("total > 0").collect()))
     trials = [(origin, origin + ahead) for origin in _TRIAL_ORIGINS for ahead in range(HORIZON_WEEKS)]
@@ -64,26 +79,42 @@ def fit(weekly: DataFrame, error_power: int) -> ShareModel:
         return sum(abs(_level(totals, weeks, origin) - totals.get(week, 0)) for origin, week in trials)
 
     level_weeks = min(_LEVEL_WEEKS, key=level_error)
-    models = [ShareModel(totals, level_weeks, half_life) for half_life in _HALF_LIVES]
+    models = [ShareModel(totals, level_weeks, half_life, flat_weeks) for half_life in _HALF_LIVES]
+    errors = _replay_errors(history, models, error_power)
+    flat = errors[0, 1.0]
+    slack = _ROUNDING * (sum(flat) + 1)
+    sound = {choice: sum(own) for choice, own in errors.items() if all(a <= b + slack for a, b in zip(own, flat))}
+    model, shrinkage = next(choice for choice, error in sound.items() if error <= min(sound.values()) + slack)
+    return replace(models[model], shrinkage=shrinkage)
+
+
+def _replay_errors(history: DataFrame, models: list[ShareModel], error_power: int) -> dict[tuple, list[float]]:
+    """The error in each trial, by number of the model and shrinkage."""
+    flat = replace(models[0], totals={}, shrinkage=1.0)
     replays = [
         F.struct(
+            F.lit(trial).alias("trial"),
             F.array(*(model.forecast(origin) for model in models)).alias("forecasts"),
+            flat.forecast(origin).alias("flat"),
             _actuals(origin).cast("array<double>").alias("actuals"),
         )
-        for origin in _TRIAL_ORIGINS
+        for trial, origin in enumerate(_TRIAL_ORIGINS)
     ]
-    best = (
+    miss = F.expr("actual - (1 - shrinkage) * forecast - shrinkage * flat")
+    measured = (
         history.groupBy("series")
         .agg(F.array(*replays).alias("replays"))
         .select(F.inline("replays"))
-        .select("actuals", F.posexplode("forecasts").alias("model", "forecast"))
+        .select("trial", "flat", "actuals", F.posexplode("forecasts").alias("model", "forecast"))
+        .withColumn("shrinkage", F.explode(F.lit(list(_SHRINKAGES))))
         .withColumn("actual", F.explode("actuals"))
-        .groupBy("model")
-        .agg(F.sum(F.pow(F.abs(F.col("actual") - F.col("forecast")), error_power)).cast("float").alias("error"))
-        .orderBy("error", "model")
-        .first()
+        .groupBy("model", "shrinkage", "trial")
+        .agg(F.sum(F.pow(F.abs(miss), error_power)))
     )
-    return models[best.model if best else 0]
+    errors = {choice: [0.0] * len(_TRIAL_ORIGINS) for choice in product(range(len(models)), _SHRINKAGES)}
+    for model, shrinkage, trial, error in measured.collect():
+        errors[model, shrinkage][trial] = error
+    return errors
 
 
 def item_demand(sold_lines: DataFrame, cut_off: date) -> DataFrame:
@@ -125,7 +156,7 @@ def _held_back_weeks(weekly: DataFrame, baseline_weeks: int, error_power: int) -
         .agg(
             F.min("week").alias("first_week"),
             ratio(_sum_of_weeks(-baseline_weeks, -1), F.lit(baseline_weeks)).alias("baseline"),
-            fit(weekly, error_power).forecast().alias("forecast"),
+            fit(weekly, baseline_weeks, error_power).forecast().alias("forecast"),
             _actuals(0).alias("actuals"),
         )
         .where(F.col("first_week") < 0)
