@@ -1,5 +1,7 @@
 """Estimates from small mergeable summaries: distinct counts and quantiles."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tillhouse.functions import ColumnOrName
 from tillhouse.functions.clock import month_start
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.reports import category_month_grain
+from tillhouse.operators.skew import spread_join
 
 # 2^14 registers take at most 16 KB and give a standard error of 0.8%.
 _LOG2_REGISTERS = 14
@@ -22,11 +25,14 @@ def distinct_sketch(value: ColumnOrName) -> Column:
     return F.hll_sketch_agg(value, _LOG2_REGISTERS)
 
 
-def daily_category_summaries(sold_lines: DataFrame, items: DataFrame) -> DataFrame:
-    """Per day and category, the number of lines and sketches of their tickets and items."""
+def daily_category_summaries(sold_lines: DataFrame, items: DataFrame, staples: Collection = ()) -> DataFrame:
+    """Per day and category, the number of lines and sketches of their tickets and items.
+
+    ``staples`` are the items with too many lines for one task, as ``skew.hot_keys`` finds them.
+    """
+    dated = sold_lines.where(F.col("receipt_date").isNotNull())
     return (
-        sold_lines.where(F.col("receipt_date").isNotNull())
-        .join(items.select("item_id", "item_type_id"), "item_id", "left")
+        spread_join(dated, items.select("item_id", "item_type_id"), "item_id", staples, "document_id")
         .groupBy(F.col("receipt_date").alias("sale_date"), "item_type_id")
         .agg(
             F.count("*").alias("line_count"),

@@ -4,7 +4,7 @@ Where the rows come straight from a table, a sample of their keys finds the hot
 those leave the plain route. Rows that are costly to compute twice take ``splittable_join`` instead.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -78,16 +78,31 @@ def salted_join(tables: Sequence[DataFrame], key: str) -> DataFrame:
     return reduce(lambda left, right: left.join(right.hint("merge"), on), tables).drop("_salt")
 
 
+def spread_join(rows: DataFrame, dimension: DataFrame, key: str, hot: Collection, spread_by: str) -> DataFrame:
+    """Left-join a dimension of any size to rows that are computed once, given their ``hot`` keys.
+
+    Spark broadcasts the dimension if it is small. If not, the rows of a hot key are dealt out over many
+    tasks by their ``spread_by`` column, and its rows of the dimension are copied to each of them.
+    """
+    if not hot:
+        return rows.join(dimension, key, "left")
+    shares, is_hot = 4 * rows.sparkSession.sparkContext.defaultParallelism, one_of(key, hot)
+    dealt = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(shares))).otherwise(0))
+    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, shares - 1).otherwise(0))))
+    return dealt.join(copied, [key, "_salt"], "left").drop("_salt")
+
+
 def splittable_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join on an integer key in a way that lets adaptive execution split a hot value of it.
+    """Join on one key in a way that lets adaptive execution split a hot value of it.
 
     Spark splits an oversized join partition only if both inputs come straight from a shuffle and no
     later step counts on the join's partitioning. Neither holds when the lookup was just grouped by
-    the key, or the result is about to be. Matching the keys' bitwise complements gives the same rows
-    under a partitioning of the join's own, and so secures both.
+    the key, or the result is about to be. Matching the keys' bitwise complements, or for binary keys their
+    hexadecimal text, gives the same rows under a partitioning of the join's own, and so secures both.
     """
     lookup = lookup.withColumnRenamed(key, "_lookup_key")
-    return rows.join(lookup, F.bitwise_not(key) == F.bitwise_not("_lookup_key"), how).drop("_lookup_key")
+    recode = F.hex if dict(rows.dtypes)[key] == "binary" else F.bitwise_not
+    return rows.join(lookup, recode(key) == recode("_lookup_key"), how).drop("_lookup_key")
 
 
 def sorted_by(rows: DataFrame, key: str) -> DataFrame:

@@ -5,15 +5,17 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import forecasts, segments, sketches
+from tillhouse.operators.skew import hot_keys
 from tillhouse.queries import RUN_DATE
 from tillhouse.queries.sales import sales_line_items, sales_tickets
-from tillhouse.queries.staging import stg_items
+from tillhouse.queries.staging import stg_document_lines, stg_items
 from tillhouse.sources.scratch import scratch_folder
 
 
 def approx_ticket_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Distinct tickets and items by month and category, estimated from stored daily summaries alone."""
-    summaries = sketches.daily_category_summaries(sales_line_items(spark, sf_dir), stg_items(spark, sf_dir))
+    staples = hot_keys(stg_document_lines(spark, sf_dir), "item_id")
+    summaries = sketches.daily_category_summaries(sales_line_items(spark, sf_dir), stg_items(spark, sf_dir), staples)
     stored = scratch_folder(spark, "summaries").replace("daily_category_summaries", summaries)
     return sketches.distinct_counts(stored)
 
