@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from tests.helpers import assert_same_rows, frame, texts
+from tests.helpers import assert_same_rows, frame, settings, texts
 from tillhouse.operators import affinity, baskets
 from tillhouse.operators.components import connected_components
 
@@ -36,7 +36,7 @@ def test_only_paid_purchases_are_baskets_and_repeated_lines_count_once(spark):
     paid = frame(spark, "document_id bigint, is_return int", [(0, 0), (1, 1), (3, 0), (4, 1), (9, 0)])
     gathered = baskets.gather(paid, lines, small_basket=3)
     assert gathered.total == 2
-    assert gathered.small.collect() == [([1, 2],)]
+    assert gathered.small.collect() == [(0, [1, 2])]
     assert texts(gathered.items_held_by(1)) == [(1, 2), (2, 1), (3, 1)]
 
 
@@ -45,21 +45,33 @@ def test_pair_counts_are_exact_wherever_large_baskets_begin(spark, min_baskets,
     contents = random_baskets(4, count=45, items=40, largest=20)
     expected = brute_force_pairs(contents, min_baskets)
     assert expected
-    counts = baskets.pair_counts(all_paid(lines_of(spark, contents), small_basket), min_baskets)
+    counts = baskets.pair_counts(baskets.prune(all_paid(lines_of(spark, contents), small_basket), min_baskets))
     assert_same_rows(counts.collect(), expected)
 
 
-def test_pair_counts_are_exact_with_too_many_items_to_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(baskets, "_BROADCAST_ITEMS", 3)
+def test_pair_counts_are_exact_with_repeated_baskets_and_too_many_items_to_broadcast(spark):
     contents = random_baskets(9, count=70, items=25, largest=18)
-    counts = baskets.pair_counts(all_paid(lines_of(spark, contents), small_basket=4), min_baskets=12)
-    assert_same_rows(counts.collect(), brute_force_pairs(contents, 12))
+    contents += contents[:20] + contents[:6] * 3 + [[*contents[0], 99], [*contents[0], 98]]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        counts = baskets.pair_counts(baskets.prune(all_paid(lines_of(spark, contents), small_basket=4), 12))
+        assert_same_rows(counts.collect(), brute_force_pairs(contents, 12))
+
+
+@pytest.mark.parametrize("small_basket", [512, 64])
+def test_hundreds_of_long_receipts_are_pruned_before_they_are_expanded(spark, small_basket):
+    # 300 receipts of 200 lines are six million pairs: three standing orders of 50 items, and 150 rare items each.
+    item = "if(id % 200 < 50, id div 200 % 3 * 50 + id % 200, 1000 + id)"
+    long = spark.range(60_000).selectExpr("id div 200 as document_id", f"{item} as item_id")
+    staple = spark.range(3_000).selectExpr("id as document_id", "-1L as item_id")
+    pruned = baskets.prune(all_paid(long.union(staple), small_basket), min_baskets=5)
+    assert texts(baskets.meetings(pruned).groupBy("weight").count()) == [(100, 3 * 51 * 50 // 2)]
+    assert baskets.meetings(pruned, max_ratio=20).count() == 3 * 50 * 49 // 2
 
 
 def test_huge_baskets_count_without_being_expanded(spark):
     # Expanding these four would make five billion pairs.
     huge = spark.range(200_000).selectExpr("100 + id % 4 as document_id", "id div 4 as item_id")
-    counts = baskets.pair_counts(all_paid(huge.union(lines_of(spark, [(1, 2), (3, 60_000)]))), min_baskets=5)
+    counts = baskets.pair_counts(baskets.prune(all_paid(huge.union(lines_of(spark, [(1, 2), (3, 60_000)]))), 5))
     assert texts(counts, "item_a", "item_b", "basket_count") == [(1, 2, 5)]
 
 

@@ -5,17 +5,17 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import ratio
 from tillhouse.operators import stack
-from tillhouse.operators.baskets import Baskets, pair_counts
+from tillhouse.operators.baskets import Baskets, Pruned, pair_counts, prune
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.skew import splittable_join
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import Workspace, materialize
 
 
 def item_pairs(baskets: Baskets, min_baskets: int = 5) -> DataFrame:
     """The pairs that at least ``min_baskets`` baskets hold, with confidence both ways and lift."""
     together = F.col("basket_count").cast("double")
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
-    return pair_counts(baskets, min_baskets).select(
+    return pair_counts(prune(baskets, min_baskets)).select(
         "item_a",
         "item_b",
         "basket_count",
@@ -29,10 +29,11 @@ def linked_groups(baskets: Baskets, min_baskets: int = 5, one_in: int = 20) -> D
     """Group the items that chains of links connect; a group is named after its smallest item.
 
     Two items are linked if the baskets with both are at least ``min_baskets``, and at least one in
-    ``one_in`` of the baskets with either.
+    ``one_in`` of the baskets with either. Items whose popularity differs more than that are never paired.
     """
     with_either = F.col("baskets_a") + F.col("baskets_b") - F.col("basket_count")
-    strong = pair_counts(baskets, min_baskets).where(F.col("basket_count") * one_in >= with_either)
+    pairs = pair_counts(prune(baskets, min_baskets), max_ratio=one_in)
+    strong = pairs.where(F.col("basket_count") * one_in >= with_either)
     links = materialize(strong.select("item_a", "item_b"), "links")
     groups = connected_components(links).toDF("item_id", "group_id")
     sizes = groups.groupBy("group_id").agg(F.count("*").alias("group_size"))
@@ -49,18 +50,27 @@ def frequent_sets(baskets: Baskets, min_baskets: int = 10, one_in: int = 2_000)
     thousand frequent items brings its executor down.
     """
     needed = max(min_baskets, -(-baskets.total // one_in))
-    pairs = materialize(pair_counts(baskets, needed), "frequent-pairs")
+    pruned = prune(baskets, needed)
+    pairs = materialize(pair_counts(pruned), "frequent-pairs")
     partners = materialize(_commoner_partners(pairs), "partners")
 
     found = [pairs.select(F.array("item_a", "item_b").alias("items"), "basket_count")]
-    growing = _grow(_grow(_empty_sets(baskets, pairs), partners), partners)
+    # Pairs are counted already, so only what can still reach three items is carried that far.
+    growing = _empty_sets(pruned, pairs)
+    for items_lacking in (3, 2):
+        growing = _grow(growing.where(F.size("options") >= items_lacking), partners)
+    level = Workspace(pairs.sparkSession, "item-sets")
     while True:
-        grown = materialize(_grow(growing, partners), "item-sets")
+        level_below, level = level, Workspace(pairs.sparkSession, "item-sets")
+        grown = level.store(_grow(growing, partners))
+        level_below.close()
         counts = grown.groupBy("items").agg(F.sum("baskets").alias("basket_count"))
-        found.append(counts.where(F.col("basket_count") >= needed))
+        # With both sides stored, Spark can broadcast the counts or split the rows of a very common set.
+        found.append(materialize(counts.where(F.col("basket_count") >= needed), "frequent-sets"))
         growing = grown.where(F.size("options") > 0).join(found[-1], "items", "left_semi")
         if growing.isEmpty():
             break
+    level.close()
     return stack(*found).select(
         F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("item_ids"),
         F.size("items").alias("set_size"),
@@ -81,21 +91,26 @@ def _commoner_partners(pairs: DataFrame) -> DataFrame:
     return pairs.groupBy(rarer.alias("item_id")).agg(F.collect_list(commoner).alias("partners"))
 
 
-def _empty_sets(baskets: Baskets, pairs: DataFrame) -> DataFrame:
-    """Rows that say that so many ``baskets`` hold ``items``, which could grow there by any of ``options``."""
-    options = baskets.small.toDF("options")
-    if baskets.large is not None:
-        in_a_pair = splittable_join(baskets.large, _ends(pairs).distinct(), "item_id")
-        reduced = in_a_pair.groupBy("document_id").agg(F.sort_array(F.collect_list("item_id")))
-        options = options.union(reduced.drop("document_id"))
-    no_items = F.array().cast("array<bigint>")
-    return options.where(F.size("options") > 2).select(no_items.alias("items"), "options", F.lit(1).alias("baskets"))
+def _empty_sets(pruned: Pruned, pairs: DataFrame) -> DataFrame:
+    """Rows that say that so many ``baskets`` hold ``items``, which could grow there by ``options``, rarest first."""
+    contents = pruned.small
+    if pruned.large is not None:
+        in_a_pair = splittable_join(pruned.large, _ends(pairs).distinct(), "item_id")
+        rarest_first = F.sort_array(F.collect_list(F.struct("baskets", "item_id"))).alias("items")
+        reduced = in_a_pair.groupBy("document_id", "weight").agg(rarest_first)
+        contents = contents.unionByName(reduced.drop("document_id"))
+    return contents.selectExpr("cast(array() as array<bigint>) items", "items.item_id options", "weight baskets")
 
 
 def _grow(sets: DataFrame, partners: DataFrame) -> DataFrame:
-    """Extend each set by each of its options, and merge the baskets that are then alike."""
-    extended = splittable_join(sets.withColumn("item_id", F.explode("options")), partners, "item_id", "left")
-    return extended.groupBy(
-        F.array_append("items", F.col("item_id")).alias("items"),
-        F.array_intersect("options", F.coalesce("partners", F.array())).alias("options"),
-    ).agg(F.sum("baskets").alias("baskets"))
+    """Extend each set by each of its options, leaving it the later ones, and merge the baskets that are then alike."""
+    chosen = sets.select("*", F.posexplode("options").alias("position", "item_id"))
+    chosen = chosen.withColumn("options", F.slice("options", F.col("position") + 2, F.size("options")))
+    return (
+        splittable_join(chosen, partners, "item_id", "left")
+        .groupBy(
+            F.array_append("items", F.col("item_id")).alias("items"),
+            F.array_intersect("options", F.coalesce("partners", F.array())).alias("options"),
+        )
+        .agg(F.sum("baskets").alias("baskets"))
+    )

@@ -9,15 +9,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.skew import splittable_join
 from tillhouse.sources.scratch import materialize
 
 # A receipt of up to this many lines becomes one row. It also bounds a join row's partners in longer ones.
 SMALL_BASKET = 512
 
-# Up to this many items are broadcast, to drop the pairs of all others before the shuffle.
-_BROADCAST_ITEMS = 500_000
-
 # Bounds the lookups per pair. The baskets that an item doesn't sit out are counted in the ordinary way.
 _MOST_SAT_OUT = 9
 
@@ -30,9 +28,9 @@ class Baskets:
 
     Attributes:
         total: How many there are.
-        small: One row per basket with its sorted ``items``.
-        large: One row per ``document_id`` and ``item_id``, with the receipt's ``line_count``, for the
-            receipts of more than ``small_basket`` lines. None if there is no such receipt.
+        small: One row per ``document_id`` with its sorted ``items``.
+        large: One row per ``document_id`` and ``item_id``, for the receipts of more than
+            ``small_basket`` lines. None if there is no such receipt.
     """
 
     total: int
@@ -48,6 +46,23 @@ class Baskets:
         return members.groupBy("item_id").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
 
 
+@dataclass(frozen=True)
+class Pruned:
+    """The baskets without the items that fewer than ``min_baskets`` hold; those then alike are one with a ``weight``.
+
+    Attributes:
+        items: The ``baskets`` that hold each remaining ``item_id``.
+        small: A row per distinct basket of two or more ``items``, which are rows of the above, rarest first.
+        large: A row per item of each distinct large basket, with one ``document_id`` of it and its ``size``.
+    """
+
+    min_baskets: int
+    items: DataFrame
+    small: DataFrame
+    large: DataFrame | None
+    small_basket: int
+
+
 def gather(paid_receipts: DataFrame, document_lines: DataFrame, small_basket: int = SMALL_BASKET) -> Baskets:
     """Turn receipts and their staged lines into baskets. Lines are counted first, so no row grows unbounded."""
     purchases = paid_receipts.where(F.col("is_return") == 0).select("document_id")
@@ -57,74 +72,107 @@ def gather(paid_receipts: DataFrame, document_lines: DataFrame, small_basket: in
 
     large, large_total = None, 0
     if not long_receipts.isEmpty():
-        long_purchases = materialize(long_receipts.join(purchases, "document_id"), "long-purchases")
+        long_purchases = materialize(purchases.join(long_receipts, "document_id", "left_semi"), "long-purchases")
         large = materialize(splittable_join(lines, long_purchases, "document_id").distinct(), "large-baskets")
         large_total = long_purchases.count()
         lines = splittable_join(lines, long_receipts, "document_id", "left_anti")
 
     contents = lines.groupBy("document_id").agg(F.sort_array(F.collect_set("item_id")).alias("items"))
-    small = materialize(contents.join(purchases.hint("merge"), "document_id").select("items"), "baskets")
+    small = materialize(contents.join(purchases.hint("merge"), "document_id"), "baskets")
     return Baskets(small.count() + large_total, small, large, small_basket)
 
 
-def pair_counts(baskets: Baskets, min_baskets: int) -> DataFrame:
-    """The pairs ``item_a`` < ``item_b`` that reach ``min_baskets``, with the baskets holding both and each.
-
-    A large basket is not expanded into its pairs. Each item sits out its largest baskets, fewer than
-    ``min_baskets`` of them (the prefix filter of set-similarity joins). A pair that reaches the minimum
-    still meets in the smallest basket it shares, and the few it sat out are looked up to complete its count.
-    """
+def prune(baskets: Baskets, min_baskets: int) -> Pruned:
+    """Shrink the baskets, before any is expanded, to what can matter for sets that ``min_baskets`` of them hold."""
     items = materialize(baskets.items_held_by(min_baskets), "basket-items")
-    meetings = _pairs_within_rows(baskets.small)
-    if baskets.large is None:
-        pairs = _count_meetings(meetings, items)
-    else:
-        sat_out = _largest_per_item(baskets.large, min(min_baskets - 1, _MOST_SAT_OUT))
-        taking_part = baskets.large.join(sat_out, ["document_id", "item_id"], "left_anti")
-        meetings = meetings.union(_pairs_across_blocks(materialize(taking_part, "members"), baskets.small_basket))
-        pairs = _add_sat_out(_count_meetings(meetings, items), sat_out, baskets.large, min_baskets)
-
-    pairs = pairs.where(F.col("basket_count") >= min_baskets)
-    for side in "ab":
-        pairs = splittable_join(pairs, items.toDF(f"item_{side}", f"baskets_{side}"), f"item_{side}")
-    return pairs.select(*_PAIR, "baskets_a", "baskets_b", "basket_count")
+    members = baskets.small.where(F.size("items") > 1).select("document_id", F.explode("items").alias("item_id"))
+    small = (
+        splittable_join(members, items, "item_id")
+        .groupBy("document_id")
+        .agg(F.sort_array(F.collect_list(F.struct("baskets", "item_id"))).alias("items"))
+        .where(F.size("items") > 1)
+        .groupBy("items")
+        .agg(F.count("*").alias("weight"))
+    )
+    large = None if baskets.large is None else _distinct_large(splittable_join(baskets.large, items, "item_id"))
+    return Pruned(min_baskets, items, materialize(small, "pruned-baskets"), large, baskets.small_basket)
 
 
-def _pairs_within_rows(small: DataFrame) -> DataFrame:
-    later_items = F.slice("items", F.col("position") + 2, F.size("items"))
-    firsts = small.where(F.size("items") > 1).select("items", F.posexplode("items").alias("position", "item_a"))
-    return firsts.select("item_a", F.explode(later_items).alias("item_b"))
+def pair_counts(pruned: Pruned, max_ratio: int | None = None) -> DataFrame:
+    """The pairs ``item_a`` < ``item_b`` that reach the minimum, with the baskets holding both and each.
 
+    With ``max_ratio``, only the pairs whose commoner item is in at most so many times the baskets of the other.
+    """
+    pairs = meetings(pruned, max_ratio).groupBy(*_PAIR).agg(F.sum("weight").alias("basket_count"))
+    if pruned.large is not None:
+        pairs = _add_sat_out(pairs, pruned)
+    pairs = pairs.where(F.col("basket_count") >= pruned.min_baskets)
+    for side in "ab":
+        pairs = splittable_join(pairs, pruned.items.toDF(f"item_{side}", f"baskets_{side}"), f"item_{side}")
+    return pairs.select(*_PAIR, "baskets_a", "baskets_b", "basket_count")
 
-def _count_meetings(meetings: DataFrame, items: DataFrame) -> DataFrame:
-    if items.count() <= _BROADCAST_ITEMS:
-        for side in _PAIR:
-            meetings = meetings.join(F.broadcast(items.select(F.col("item_id").alias(side))), side, "left_semi")
-    return meetings.groupBy(*_PAIR).agg(F.count("*").alias("basket_count"))
 
+def meetings(pruned: Pruned, max_ratio: int | None = None) -> DataFrame:
+    """The weighted pairs that the distinct baskets are expanded into.
 
-def _largest_per_item(large: DataFrame, count: int) -> DataFrame:
-    largest_first = Window.partitionBy("item_id").orderBy(F.desc("line_count"), "document_id")
-    # Spark applies this filter in each task before the shuffle too, so a staple's window stays small.
-    return large.withColumn("rank", F.row_number().over(largest_first)).where(F.col("rank") <= count)
+    Each item sits out its largest baskets, fewer than the minimum of them (the prefix filter of
+    set-similarity joins). A pair that reaches the minimum still meets in the smallest basket it shares,
+    and the few it sat out are looked up afterwards. That spares a few huge baskets, but many different
+    long ones of frequent items remain quadratic in their length, as the result then is.
+    """
+    firsts = pruned.small.select("*", F.posexplode("items").alias("position", "first"))
+    later = F.slice("items", F.col("position") + 2, F.size("items"))
+    if max_ratio:
+        later = F.filter(later, lambda other: other["baskets"] <= F.col("first.baskets") * max_ratio)
+    met = firsts.select("first", F.explode(later).alias("second"), "weight")
+    if pruned.large is not None:
+        taking_part = pruned.large.join(_sat_out(pruned), ["document_id", "item_id"], "left_anti")
+        met = met.union(_pairs_across_blocks(materialize(taking_part, "members"), pruned.small_basket, max_ratio))
+    ends = "first.item_id", "second.item_id"
+    return met.select(F.least(*ends).alias("item_a"), F.greatest(*ends).alias("item_b"), "weight")
+
+
+def _distinct_large(members: DataFrame) -> DataFrame:
+    """Large baskets are never gathered into a row, so they are compared by their size and a 128-bit fingerprint."""
+    members = materialize(members, "frequent-members")
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "item_id")).alias(half) for half in ("high", "low")]
+    described = members.groupBy("document_id").agg(F.count("*").alias("size"), *halves).where("size > 1")
+    alike = described.groupBy("size", "high", "low")
+    distinct = alike.agg(F.min("document_id").alias("document_id"), F.count("*").alias("weight")).drop("high", "low")
+    return materialize(splittable_join(members, distinct, "document_id"), "pruned-large-baskets")
+
+
+def _sat_out(pruned: Pruned) -> DataFrame:
+    largest_first = Window.partitionBy("item_id").orderBy(F.desc("size"), "document_id")
+    # Spark applies the first filter in each task before the shuffle too, so a staple's window stays small.
+    return (
+        pruned.large.withColumn("rank", F.row_number().over(largest_first))
+        .where(F.col("rank") <= _MOST_SAT_OUT)
+        .withColumn("missed", F.sum("weight").over(largest_first))
+        .where(F.col("missed") < pruned.min_baskets)
+    )
 
 
-def _pairs_across_blocks(members: DataFrame, block_size: int) -> DataFrame:
+def _pairs_across_blocks(members: DataFrame, block_size: int, max_ratio: int | None) -> DataFrame:
     """Pair what remains of the large baskets block by block, so that each spreads over many tasks."""
     blocks = members.groupBy("document_id").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     members = splittable_join(members, blocks, "document_id")
-    own_block = F.pmod(F.xxhash64("item_id"), "blocks")
+    item, own_block = F.struct("baskets", "item_id"), F.pmod(F.xxhash64("item_id"), "blocks")
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    left = members.select("document_id", own_block.alias("block"), F.col("item_id").alias("item_a"))
-    right = members.select("document_id", every_block.alias("block"), F.col("item_id").alias("item_b"))
-    return left.join(right, ["document_id", "block"]).where("item_a < item_b").select(*_PAIR)
+    left = members.select("document_id", own_block.alias("block"), item.alias("first"), "weight")
+    right = members.select("document_id", every_block.alias("block"), item.alias("second"))
+    met = left.join(right, ["document_id", "block"]).where("first < second").select("first", "second", "weight")
+    return met.where(F.col("second.baskets") <= F.col("first.baskets") * max_ratio) if max_ratio else met
 
 
-def _add_sat_out(pairs: DataFrame, sat_out: DataFrame, large: DataFrame, min_baskets: int) -> DataFrame:
+def _add_sat_out(pairs: DataFrame, pruned: Pruned) -> DataFrame:
     """Complete the counts that could reach the minimum with the baskets that one item sat out."""
-    skipped = materialize(sat_out.groupBy("item_id").agg(F.collect_list("document_id").alias("skipped")), "sat-out")
+    skipped = _sat_out(pruned).groupBy("item_id").agg(F.collect_list("document_id").alias("skipped"))
+    most = pruned.large.groupBy("item_id").agg(F.least(F.sum("weight"), F.lit(pruned.min_baskets - 1)).alias("most"))
+    skipped = materialize(most.join(skipped, "item_id", "left"), "sat-out")
     for side in "ab":
-        pairs = splittable_join(pairs, skipped.toDF(f"item_{side}", f"skipped_{side}"), f"item_{side}", "left")
+        own = skipped.toDF(f"item_{side}", f"most_{side}", f"skipped_{side}")
+        pairs = splittable_join(pairs, own, f"item_{side}", "left")
     by_a, by_b = (F.coalesce(f"skipped_{side}", F.array()) for side in "ab")
 
     def lookups(receipts: Column, item: str) -> Column:
@@ -132,9 +180,9 @@ def _add_sat_out(pairs: DataFrame, sat_out: DataFrame, large: DataFrame, min_bas
 
     wanted = F.concat(lookups(by_a, "item_b"), lookups(F.array_except(by_b, by_a), "item_a"))
     return (
-        pairs.where(F.col("basket_count") + F.least(F.size(by_a), F.size(by_b)) >= min_baskets)
+        pairs.where(F.col("basket_count") + F.least(or_zero("most_a"), or_zero("most_b")) >= pruned.min_baskets)
         .select(*_PAIR, "basket_count", F.inline_outer(wanted))
-        .join(large, ["document_id", "item_id"], "left")
+        .join(pruned.large, ["document_id", "item_id"], "left")
         .groupBy(*_PAIR)
-        .agg((F.max("basket_count") + F.count("line_count")).alias("basket_count"))
+        .agg((F.max("basket_count") + or_zero(F.sum("weight"))).alias("basket_count"))
     )

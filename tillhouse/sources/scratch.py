@@ -59,8 +59,8 @@ def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
 class Workspace:
     """The intermediate tables of a job of many steps, which holds on to as little disk as it can.
 
-    A step's shuffle files go as soon as its table is stored. Used as a context manager, the tables go
-    at the end of the block; otherwise they last until the application ends.
+    A step's shuffle files go as soon as its table is stored. The tables go when the workspace is
+    closed, as at the end of a ``with`` block, or else when the application ends.
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
@@ -72,12 +72,16 @@ class Workspace:
         with releasing_shuffles(rows.sparkSession):
             return _written(rows, f"{self._root}/{uuid.uuid4().hex}", **_STEP_OPTIONS)
 
+    def close(self) -> None:
+        """Remove the folder that this workspace created, with all its tables."""
+        file_system, own_folder = files.locate(self._spark, self._root)
+        file_system.delete(own_folder, True)
+
     def __enter__(self) -> "Workspace":
         return self
 
     def __exit__(self, *error: object) -> None:
-        file_system, own_folder = files.locate(self._spark, self._root)
-        file_system.delete(own_folder, True)
+        self.close()
 
 
 @contextmanager
