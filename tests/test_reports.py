@@ -1,4 +1,4 @@
-"""Reports over periods that have gaps, and the seasonal comparisons."""
+"""The management reports on cases worked by hand, with gaps, ties and nulls."""
 
 from datetime import date, timedelta
 
@@ -25,6 +25,8 @@ def test_a_week_or_month_is_compared_only_with_the_one_directly_before(spark):
     ]
     months = texts(reports.monthly_sales(given), "month_start", "month_growth", "year_to_date_amount")
     assert months == [("2025-01-01", None, "25.00"), ("2025-02-01", 1.0, "75.00"), ("2025-04-01", None, "80.00")]
+    years = reports.monthly_sales(days(spark, {"2024-01-27": 100, "2024-12-01": 5, "2025-01-05": 25}))
+    assert texts(years.dropna(), "year_growth", "year_to_date_amount") == [(-0.75, "25.00")]
 
 
 def test_the_trend_counts_closed_days_as_zero(spark):
@@ -37,8 +39,76 @@ def test_the_trend_counts_closed_days_as_zero(spark):
 
 
 def test_an_item_that_starts_exactly_on_a_class_limit_is_in_the_next_class(spark):
-    lines = frame(spark, LINE_COLUMNS, [(item, None, 1, amount, 0) for item, amount in enumerate((80, 15, 5, 0, -9))])
-    assert texts(reports.revenue_classes(lines), "item_id", "revenue_class") == [(0, "A"), (1, "B"), (2, "C")]
+    amounts = {1: 80, 2: 15, 4: "2.50", 3: "2.50", 5: 0, 6: -9}
+    lines = frame(spark, LINE_COLUMNS, [(item, None, 1, amount, 0) for item, amount in amounts.items()])
+    assert texts(reports.revenue_classes(lines), "revenue_rank", "item_id", "cumulative_share", "revenue_class") == [
+        (1, 1, 0.8, "A"),
+        (2, 2, 0.95, "B"),
+        (3, 3, 0.975, "C"),
+        (4, 4, 1.0, "C"),
+    ]
+
+
+def test_best_sellers_net_their_returns_and_tie_to_the_smaller_id(spark):
+    lines = [(3, None, 5, 10, 0), (2, None, 7, 14, 0), (2, None, -2, -4, 1)]
+    lines += [(9, None, 6, None, 0), (1, None, None, 99, 0)]
+    items = staging.items(raw_frame(spark, "pos_items", (2, "Tea"), (3, "Jam")))
+    assert texts(reports.best_sellers(frame(spark, LINE_COLUMNS, lines), items, top=3)) == [
+        (1, 9, None, "6.000", "0.00"),
+        (2, 2, "Tea", "5.000", "10.00"),
+        (3, 3, "Jam", "5.000", "10.00"),
+    ]
+
+
+def test_peak_hours_tie_to_the_earlier_hour_and_skip_tickets_without_a_time(spark):
+    sundays = [("2025-01-05 17:00", 1), ("2025-01-12 17:59", None), ("2025-01-05 12:00", 9), ("2025-01-05 09:30", 3)]
+    rows = [*sundays, ("2025-01-06 00:00", None), (None, 99)]
+    tickets = frame(spark, "receipt_datetime timestamp_ntz, ticket_amount decimal(38,2)", rows)
+    assert texts(reports.peak_hours(tickets)) == [
+        (0, 9, 1, "3.00", 2),
+        (0, 12, 1, "9.00", 3),
+        (0, 17, 2, "1.00", 1),
+        (1, 0, 1, "0.00", 1),
+    ]
+
+
+def test_profit_covers_only_lines_with_a_cost_and_an_amount(spark):
+    # Item 1 costs 1.18 with VAT, item 2 has no cost, and item 9 is unknown.
+    items = staging.items(raw_frame(spark, "pos_items", (1, "", 7, 1), (2, "", 7, None)))
+    lines = [(1, "2025-01-05", 10, 20, 0), (1, "2025-01-06", 5, None, 0)]
+    lines += [(2, "2025-01-07", 1, 4, 0), (9, None, 1, 3, 0)]
+    assert texts(reports.category_margin(frame(spark, LINE_COLUMNS, lines), items)) == [
+        ("category", 7, None, "24.00", "11.80", "8.20", 2),
+        ("category", None, None, "3.00", "0.00", "0.00", 1),
+        ("category_month", 7, "2025-01-01", "24.00", "11.80", "8.20", 2),
+        ("category_month", None, None, "3.00", "0.00", "0.00", 1),
+        ("total", None, None, "27.00", "11.80", "8.20", 3),
+    ]
+
+
+def test_the_payment_mix_names_a_card_once_and_keeps_unknown_means(spark):
+    columns = "receipt_date date, payment_type int, credit_card_type bigint, is_credit int, ticket_amount decimal(38,2)"
+    rows = [("2025-01-05", 3, 4, 1, 10), ("2025-01-31", 3, 4, 1, None), ("2025-01-05", 1, 8, 1, 2)]
+    tickets = frame(spark, columns, [*rows, ("2025-01-05", None, None, 0, None), (None, 1, None, 0, 99)])
+    cards = raw_frame(spark, "pos_creditcardstypes", (4, "Gold"), (4, "GOLD"), (None, "Blank"))
+    assert texts(reports.payment_mix(tickets, cards).drop("month_start")) == [
+        (1, 8, None, 1, 1, "2.00", 0.25),
+        (3, 4, "GOLD", 2, 2, "10.00", 0.5),
+        (None, None, None, 1, 0, "0.00", 0.25),
+    ]
+
+
+def test_the_summary_has_months_with_only_sales_or_only_labour_and_ties_to_the_smaller_item(spark):
+    sold = [(5, "2025-01-05", 1, 30, 0, 1, 1), (4, "2025-01-05", 1, 20, 0, 1, 1), (5, "2025-01-09", -1, -10, 1, 2, 0)]
+    sold += [(5, "2025-02-01", 1, None, 0, 3, 0), (5, None, 1, 99, 0, 4, 0)]
+    lines = frame(spark, f"{LINE_COLUMNS}, document_id bigint, is_credit int", sold)
+    worked = [(1, "2025-01-05", 5), (1, "2025-01-06", 3), (2, "2025-01-06", None), (1, "2025-03-01", 2), (3, None, 9)]
+    shifts = frame(spark, "employee_id bigint, shiftdate date, shiftdurationhours decimal(18,2)", worked)
+    assert texts(reports.executive_summary(lines, shifts)) == [
+        ("2025-01-01", "40.00", "-10.00", 2, 1, 2, "8.00", 2, 4, 5.0),
+        ("2025-02-01", "0.00", "0.00", 1, 0, 1, "0.00", 0, 5, None),
+        ("2025-03-01", "0.00", "0.00", 0, 0, 0, "2.00", 1, None, 0.0),
+    ]
 
 
 def test_returned_lines_count_with_either_sign(spark):
@@ -48,20 +118,30 @@ def test_returned_lines_count_with_either_sign(spark):
 
 
 def test_a_seasonal_index_averages_over_the_days_on_which_the_shop_traded(spark):
-    # Two Sundays and a Monday. The category sells on one of the Sundays only.
-    lines = [(1, "2025-01-05", 1, 40, 0), (2, "2025-01-12", 1, 0, 0), (1, "2025-01-13", 1, 80, 0)]
+    # Two Sundays and a Monday. The category sells on one of the Sundays only, and not at all in February.
+    lines = [(1, "2025-01-05", 1, 40, 0), (2, "2025-02-02", 1, 0, 0), (1, "2025-01-13", 1, 80, 0)]
     items = staging.items(raw_frame(spark, "pos_items", (1, "Tea", 7)))
-    indexes = seasonality.category_indexes(frame(spark, LINE_COLUMNS, lines), items).where("cycle = 'weekday'")
-    assert texts(indexes, "item_type_id", "position", "seasonal_index") == [(7, 0, 0.5), (7, 1, 2.0), (None, 0, None)]
+    assert texts(seasonality.category_indexes(frame(spark, LINE_COLUMNS, lines), items)) == [
+        (7, "month", 1, 2, "120.00", 1.5),
+        (7, "month", 2, 1, "0.00", 0.0),
+        (7, "weekday", 0, 2, "40.00", 0.5),
+        (7, "weekday", 1, 1, "80.00", 2.0),
+        (None, "month", 1, 2, "0.00", None),
+        (None, "month", 2, 1, "0.00", None),
+        (None, "weekday", 0, 2, "0.00", None),
+        (None, "weekday", 1, 1, "0.00", None),
+    ]
 
 
 def test_a_day_is_judged_against_its_own_weekday_and_one_outlier_spoils_no_other(spark):
     first = date(2025, 1, 6)
     figures = {offset: (100, 10) if offset % 7 else (900, 90) for offset in range(70)}
     figures |= {8: (1, 1), 35: (300, 30), 43: (5_000, 10), 44: (200, 20)}
+    del figures[52]
     rows = [(first + timedelta(offset), amount, 1, tickets) for offset, (amount, tickets) in figures.items()]
     assert texts(seasonality.unusual_days(frame(spark, DAY_COLUMNS, rows)), "sale_date", "finding") == [
         ("2025-02-10", "few_tickets"),
         ("2025-02-18", "high_revenue"),
         ("2025-02-19", "many_tickets"),
+        ("2025-02-27", "no_sales"),
     ]

@@ -1,11 +1,11 @@
-"""Which lines count as sold, and the reports built on them."""
+"""Which lines count as sold, and the tables built on them."""
 
 import hashlib
 
 import pytest
 
-from tests.helpers import assert_same_frames, frame, raw_frame, texts
-from tillhouse.operators import reports, sales, staging
+from tests.helpers import assert_same_frames, raw_frame, texts
+from tillhouse.operators import sales, staging
 
 
 @pytest.fixture(scope="module")
@@ -77,32 +77,3 @@ def test_the_wide_extract_repeats_lines_per_payment_and_card_name(spark, raw):
     cards = raw_frame(spark, "pos_creditcardstypes", (4, "Gold"), (4, "GOLD"))
     extract = sales.lines_by_payment_row(*raw, cards).groupBy("document_id", "receiptdatetime", "carddesc").count()
     assert texts(extract) == [(1, "2025-01-10 25:01", card, 3) for card in ("GOLD", "Gold", None)]
-
-
-def test_changes_compare_only_with_the_period_directly_before(spark):
-    daily = frame(
-        spark,
-        "sale_date date, total_sales_amount decimal(38,2), total_units_sold decimal(38,3), ticket_count bigint",
-        [("2024-01-27", 100, 1, 1), ("2024-02-01", 150, 1, 1), ("2024-04-01", 50, 1, 1), ("2025-01-05", 25, 1, 1)],
-    )
-    assert texts(reports.monthly_sales(daily), "month_start", "month_growth", "year_growth", "year_to_date_amount") == [
-        ("2024-01-01", None, None, "100.00"),
-        ("2024-02-01", 0.5, None, "250.00"),
-        ("2024-04-01", None, None, "300.00"),
-        ("2025-01-01", None, -0.75, "25.00"),
-    ]
-    assert texts(reports.weekly_sales(daily).dropna(), "week_start_date", "sales_change") == [("2024-01-28", "50.00")]
-
-
-def test_an_item_that_starts_exactly_on_a_class_limit_falls_in_the_next_class(spark):
-    lines = frame(
-        spark,
-        "item_id bigint, quantity decimal(18,3), line_total_inc_vat decimal(18,2)",
-        [(1, 1, 80), (2, 1, 15), (4, 1, "2.50"), (3, 1, "2.50"), (5, 1, 0), (6, 1, -9)],
-    )
-    assert texts(reports.revenue_classes(lines), "revenue_rank", "item_id", "cumulative_share", "revenue_class") == [
-        (1, 1, 0.8, "A"),
-        (2, 2, 0.95, "B"),
-        (3, 3, 0.975, "C"),
-        (4, 4, 1.0, "C"),
-    ]

@@ -96,3 +96,22 @@ def test_a_shift_staffs_only_the_hours_it_overlaps(spark):
         ("2025-01-10 09:00:00", 1, 1.0, 0, "0.00", 0.0),
         ("2025-01-10 10:00:00", 0, 0.0, 1, "4.00", None),
     ]
+
+
+def test_the_timesheet_accounts_for_every_shift_even_without_a_time(spark):
+    rows = [(1, 1, "2025-01-05 08:00"), (1, 92, "2025-01-06 04:00"), (1, 1, "2025-01-07 08:00"), (1, 2, None)]
+    shifts = workforce.shifts(punches(spark, *rows, (2, 1, None), (2, 2, None)))
+    assert shifts.count() == 3
+    assert texts(workforce.weekly_timesheet(shifts)) == [
+        (1, "2025-01-05", "20.00", 2, 2, 1, 1, 1, "20.00", 1),
+        (2, None, "0.00", 0, 1, 0, 0, 0, "0.00", 1),
+    ]
+
+
+def test_sales_per_hour_are_the_shops_and_need_both_sales_and_hours(spark):
+    worked = [(1, "2025-01-01", 6), (2, "2025-01-01", 2), (3, "2025-01-01", None), (1, "2025-01-02", 0)]
+    worked += [(1, "2025-01-03", 5), (1, None, 5)]
+    hours = frame(spark, "employee_id bigint, shift_date date, total_shift_hours decimal(38,2)", worked)
+    takings = [("2025-01-01", 100), ("2025-01-02", 50), (None, 70)]
+    result = workforce.productivity(hours, frame(spark, "sale_date date, total_sales_amount decimal(38,2)", takings))
+    assert [row[-1] for row in texts(result)] == [12.5, None, None, None, 12.5, 12.5]

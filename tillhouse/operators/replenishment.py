@@ -57,23 +57,25 @@ def order_list(
 def lost_sales(stockout_spells: DataFrame, daily_product: DataFrame) -> DataFrame:
     """For each spell out of stock, how far the item's revenue fell short of its rate in the 28 days before.
 
-    A spell marks three days on its item's timeline and reads the running revenue there, so spells are
+    A night shows closing stock, so the spell's first night ends the day on which the item sold out. That day
+    is neither a day out nor a usual one: the loss starts on the day after it, and the 28 days end before it.
+    A spell marks four days on its item's timeline and reads the running revenue there, so spells are
     never joined to days.
     """
     spell = ("item_id", "first_night", "last_night")
-    marked_days = F.array(F.date_sub("first_night", BASELINE_DAYS + 1), F.date_sub("first_night", 1), "last_night")
+    marked_days = F.array(*(F.date_sub("first_night", days) for days in (BASELINE_DAYS + 1, 1, 0)), "last_night")
     marks = stockout_spells.select(*spell, F.posexplode(marked_days).alias("mark", "sale_date"))
     revenue = daily_product.where(F.col("sale_date").isNotNull()).select("item_id", "sale_date", "net_sales_amount")
     so_far = or_zero(F.sum("net_sales_amount").over(Window.partitionBy("item_id").orderBy("sale_date")))
-    at_mark = [F.max(F.when(F.col("mark") == mark, F.col("so_far"))) for mark in range(3)]
+    at_mark = [F.max(F.when(F.col("mark") == mark, F.col("so_far"))) for mark in range(4)]
 
-    days_out = F.datediff("last_night", "first_night") + 1
+    days_out = F.datediff("last_night", "first_night")
     missed = F.col("baseline_amount") * days_out - F.col("spell_amount") * BASELINE_DAYS
     return (
         stack(marks, revenue)
         .withColumn("so_far", so_far)
         .where(F.col("mark").isNotNull())
         .groupBy(*spell)
-        .agg((at_mark[1] - at_mark[0]).alias("baseline_amount"), (at_mark[2] - at_mark[1]).alias("spell_amount"))
+        .agg((at_mark[1] - at_mark[0]).alias("baseline_amount"), (at_mark[3] - at_mark[2]).alias("spell_amount"))
         .withColumns({"days_out": days_out, "lost_amount": ratio(F.greatest(missed, F.lit(0)), F.lit(BASELINE_DAYS))})
     )

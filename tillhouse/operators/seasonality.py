@@ -1,10 +1,14 @@
 """The rhythm of the week and the year, and the days that break it."""
 
+import json
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillhouse.functions.clock import weekday_number
 from tillhouse.functions.numbers import money_total, or_zero, ratio
+from tillhouse.operators import stack
 from tillhouse.sources.scratch import materialize
 
 
@@ -12,40 +16,57 @@ def category_indexes(sold_lines: DataFrame, items: DataFrame) -> DataFrame:
     """How each category sells on each weekday and in each month of the year, where 1 is its average day.
 
     ``cycle`` is ``weekday`` (``position`` 0 is Sunday) or ``month``. Averages run over the days on which
-    the shop sold anything. The index is null for a category whose revenue isn't positive.
+    the shop sold anything, and a category has a row, with 0 if need be, for every position that has such a
+    day. The index is null for a category whose revenue isn't positive.
     """
+    # Lines are summed per item first, so a staple meets its category once a day.
     per_day = (
         sold_lines.where(F.col("receipt_date").isNotNull())
+        .groupBy("item_id", "receipt_date")
+        .agg(F.sum("line_total_inc_vat").alias("amount"))
         .join(items.select("item_id", "item_type_id"), "item_id", "left")
         .groupBy("item_type_id", "receipt_date")
-        .agg(F.sum("line_total_inc_vat").alias("amount"))
+        .agg(F.sum("amount").alias("amount"))
     )
     positions = F.create_map(F.lit("weekday"), weekday_number("receipt_date"), F.lit("month"), F.month("receipt_date"))
     placed = materialize(per_day, "category-days").select("*", F.explode(positions).alias("cycle", "position"))
 
-    # Seven weekdays and twelve months bound both windows and the broadcast.
-    trading_days = (
-        placed.groupBy("cycle", "position")
-        .agg(F.countDistinct("receipt_date").alias("trading_days"))
-        .withColumn("share_of_days", ratio("trading_days", F.sum("trading_days").over(Window.partitionBy("cycle"))))
-    )
-    category_amount = F.sum("sales_amount").over(Window.partitionBy("item_type_id", "cycle"))
-    index = F.when(category_amount > 0, ratio("sales_amount", category_amount) / F.col("share_of_days"))
+    # Seven weekdays and twelve months bound this list and the window.
+    seasons = placed.groupBy("cycle", "position").agg(F.countDistinct("receipt_date").alias("trading_days"))
+    listed = json.dumps([season.asDict() for season in seasons.collect()])
+    every_season = F.inline(F.from_json(F.lit(listed), ArrayType(seasons.schema)))
+    grid = placed.select("item_type_id").distinct().select("*", every_season)
+
+    whole_cycle = Window.partitionBy("item_type_id", "cycle")
+    average_day = ratio(F.sum("sales_amount").over(whole_cycle), F.sum("trading_days").over(whole_cycle))
     return (
-        placed.groupBy("item_type_id", "cycle", "position")
-        .agg(money_total("amount").alias("sales_amount"))
-        .join(F.broadcast(trading_days), ["cycle", "position"])
-        .select("item_type_id", "cycle", "position", "trading_days", "sales_amount", index.alias("seasonal_index"))
+        stack(grid, placed)
+        .groupBy("item_type_id", "cycle", "position")
+        .agg(F.max("trading_days").alias("trading_days"), money_total("amount").alias("sales_amount"))
+        .withColumn("seasonal_index", F.when(average_day > 0, ratio("sales_amount", "trading_days") / average_day))
     )
 
 
 def unusual_days(daily_sales: DataFrame, weeks: int = 8, factor: float = 1.5) -> DataFrame:
-    """The trading days whose tickets or revenue lie beyond ``factor`` of what is usual, either way.
+    """The days whose tickets or revenue lie beyond ``factor`` of what is usual, either way.
 
     Usual is the median of the same weekday in the ``weeks`` before, at least half of which must have
-    traded. A cut or doubled extract shows in the tickets, a mistyped amount in the revenue alone.
+    traded. A cut or doubled extract shows in the tickets, a mistyped amount in the revenue alone. A day
+    without any sale between two trading days, whether closed or lost whole, is found as ``no_sales``.
     """
-    # One row per day, so the calendar bounds the window.
+    # One row per day, so the calendar bounds the windows.
+    day_before_next = F.coalesce(F.date_sub(F.lead("sale_date").over(Window.orderBy("sale_date")), 1), "sale_date")
+    traded = F.col("day") == F.col("sale_date")
+    every_day = (
+        daily_sales.where(F.col("sale_date").isNotNull())
+        .withColumn("until", day_before_next)
+        .withColumn("day", F.explode(F.sequence("sale_date", "until")))
+        .select(
+            F.col("day").alias("sale_date"),
+            F.when(traded, F.col("ticket_count")).alias("tickets"),
+            F.when(traded, or_zero("total_sales_amount")).alias("amount"),
+        )
+    )
     same_weekday = Window.partitionBy(weekday_number("sale_date")).orderBy(F.unix_date("sale_date"))
     weeks_before = same_weekday.rangeBetween(-7 * weeks, -7)
 
@@ -53,18 +74,18 @@ def unusual_days(daily_sales: DataFrame, weeks: int = 8, factor: float = 1.5) ->
         return F.when(F.col(measure) * factor < F.col(usual), low).when(F.col(measure) > F.col(usual) * factor, high)
 
     finding = F.coalesce(
+        F.when(F.col("ticket_count") == 0, "no_sales"),
         deviation("ticket_count", "usual_tickets", "few_tickets", "many_tickets"),
         deviation("sales_amount", "usual_amount", "low_revenue", "high_revenue"),
     )
     return (
-        daily_sales.where(F.col("sale_date").isNotNull())
-        .select("sale_date", "ticket_count", or_zero("total_sales_amount").alias("sales_amount"))
-        .withColumns(
-            {
-                "usual_tickets": F.percentile("ticket_count", 0.5).over(weeks_before),
-                "usual_amount": F.percentile("sales_amount", 0.5).over(weeks_before),
-                "weeks_compared": F.count("*").over(weeks_before),
-            }
+        every_day.select(
+            "sale_date",
+            or_zero("tickets").alias("ticket_count"),
+            or_zero("amount").alias("sales_amount"),
+            F.percentile("tickets", 0.5).over(weeks_before).alias("usual_tickets"),
+            F.percentile("amount", 0.5).over(weeks_before).alias("usual_amount"),
+            F.count("tickets").over(weeks_before).alias("weeks_compared"),
         )
         .withColumn("finding", finding)
         .where(F.col("finding").isNotNull() & (F.col("weeks_compared") * 2 >= weeks))

@@ -17,7 +17,7 @@ from tillhouse.functions.clock import (
     sunday_on_or_before,
 )
 from tillhouse.functions.keys import surrogate_key
-from tillhouse.functions.numbers import HOURS_TOTAL, flag, ratio, whole_quotient
+from tillhouse.functions.numbers import HOURS_TOTAL, flag, or_zero, ratio, whole_quotient
 from tillhouse.operators.skew import splittable_join, with_neighbours
 
 # Time decides; the other columns settle ties, so that the input's order never matters.
@@ -180,20 +180,21 @@ def weekly_timesheet(shift_table: DataFrame, overlong_hours: int = 16) -> DataFr
     """Hours per employee and Sunday week, with the shifts that payroll should look at before paying.
 
     A shift above ``overlong_hours`` usually spans a forgotten punch. Its hours are also shown apart.
+    One whose punches lack a time adds no hours and is counted as untimed; without a start, its week is null.
     """
     hours = F.col("shiftdurationhours")
     is_overlong = hours > overlong_hours
     return (
-        shift_table.where(hours.isNotNull())
-        .groupBy("employee_id", sunday_on_or_before("shiftdate").alias("week_start_date"))
+        shift_table.groupBy("employee_id", sunday_on_or_before("shiftdate").alias("week_start_date"))
         .agg(
-            F.sum(hours).cast(HOURS_TOTAL).alias("hours_worked"),
+            or_zero(F.sum(hours)).cast(HOURS_TOTAL).alias("hours_worked"),
             F.countDistinct("shiftdate").cast("int").alias("days_worked"),
             F.count("*").alias("shift_count"),
             F.sum("iscrossmidnight").alias("overnight_shifts"),
             F.sum("ismanualcorrection").alias("corrected_shifts"),
             F.count_if(is_overlong).alias("overlong_shifts"),
             F.sum(F.when(is_overlong, hours).otherwise(0)).cast(HOURS_TOTAL).alias("overlong_hours"),
+            F.count_if(hours.isNull()).alias("untimed_shifts"),
         )
     )
 

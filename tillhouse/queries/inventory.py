@@ -240,11 +240,12 @@ STOCKOUT_LOST_SALES_SQL = f"""
 with amounts as (
     select item_id, first_night, last_night,
            coalesce(sum(line_total_inc_vat) filter (first_night - receipt_date between 1 and 28), 0) as baseline_amount,
-           coalesce(sum(line_total_inc_vat) filter (receipt_date between first_night and last_night), 0) as spell_amount
+           coalesce(sum(line_total_inc_vat) filter (receipt_date between first_night + 1 and last_night), 0)
+               as spell_amount
     from ({STOCKOUT_SPELLS_SQL}) left join ({SALES_LINE_ITEMS_SQL}) using (item_id)
     group by all
 )
-select *, (last_night - first_night + 1)::int as days_out,
+select *, (last_night - first_night)::int as days_out,
        greatest(baseline_amount / 28 * days_out - spell_amount, 0) as lost_amount
 from amounts
 """

@@ -71,7 +71,7 @@ select this.d as sale_date, this.amount as sales_amount,
        (sum(past.amount) filter (this.d - past.d < 28))::double / 28 as avg_28d,
        sum(past.amount) filter (this.d - past.d < day(this.d)) as month_to_date_amount,
        sum(past.amount) filter (this.d - past.d = 364) as last_year_amount
-from days this join days past on past.d between this.d - 364 and this.d
+from every_day this join days past on past.d between this.d - 364 and this.d
 group by all
 """
 
@@ -84,13 +84,18 @@ def daily_sales_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
 UNUSUAL_SALES_DAYS_SQL = f"""
 with {_SOLD},
 days as (select receipt_date as d, count(distinct document_id) as tickets, sum(amount) as total from sold group by all),
+calendar as (select unnest(generate_series(min(d), max(d), interval 1 day))::date as d from days),
+every_day as (
+    select d, coalesce(tickets, 0) as tickets, coalesce(total, 0) as total from calendar left join days using (d)
+),
 compared as (
     select this.d as sale_date, this.tickets as ticket_count, this.total as sales_amount,
            median(past.tickets) as usual_tickets, median(past.total::double) as usual_amount, count(*) as weeks_compared
     from days this join days past on this.d - past.d in (7, 14, 21, 28, 35, 42, 49, 56)
     group by all
 )
-select *, case when ticket_count * 1.5 < usual_tickets then 'few_tickets'
+select *, case when ticket_count = 0 then 'no_sales'
+               when ticket_count * 1.5 < usual_tickets then 'few_tickets'
                when ticket_count > usual_tickets * 1.5 then 'many_tickets'
                when sales_amount::double * 1.5 < usual_amount then 'low_revenue'
                when sales_amount > usual_amount * 1.5 then 'high_revenue' end as finding
@@ -100,7 +105,7 @@ where weeks_compared >= 4 and finding is not null
 
 
 def unusual_sales_days(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The days whose tickets or revenue are far from their weekday's usual, as after a cut extract."""
+    """The days whose tickets or revenue are far from their weekday's usual, as after a cut or lost extract."""
     return seasonality.unusual_days(daily_store_sales(spark, sf_dir))
 
 
@@ -119,10 +124,13 @@ average_days as (
     where cycle = 'month'
     group by item_type_id
 )
-select item_type_id, cycle, "position", trading_days, sum(amount) as sales_amount,
-       if(average > 0, sum(amount)::double / trading_days / average, null) as seasonal_index
-from placed join seasons using (cycle, "position") join average_days on category is not distinct from item_type_id
-group by item_type_id, cycle, "position", trading_days, average
+select category as item_type_id, season.cycle, season."position", season.trading_days,
+       coalesce(sum(amount), 0) as sales_amount,
+       if(average > 0, sales_amount::double / season.trading_days / average, null) as seasonal_index
+from (select *, unnest((select list(seasons) from seasons)) as season from average_days)
+left join placed on item_type_id is not distinct from category
+    and placed.cycle = season.cycle and placed."position" = season."position"
+group by category, season, average
 """
 
 

@@ -6,6 +6,7 @@ from tillhouse.operators import staging, worked_time, workforce
 from tillhouse.queries.sales import DAILY_STORE_SALES_SQL, SALES_LINE_ITEMS_SQL, daily_store_sales, sales_tickets
 from tillhouse.queries.staging import STG_ATTENDANCE_EVENTS_SQL, stg_attendance_events, stg_employees
 from tillhouse.sources.raw import read_raw
+from tillhouse.sources.scratch import materialize
 
 ATTENDANCE_EVENT_FACT_SQL = f"""
 select attendance_date as attendancedate,
@@ -132,20 +133,21 @@ def daily_employee_hours(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 WEEKLY_TIMESHEET_SQL = f"""
-select employee_id, shiftdate - dayofweek(shiftdate)::int as week_start_date, sum(shiftdurationhours) as hours_worked,
+select employee_id, shiftdate - dayofweek(shiftdate)::int as week_start_date,
+       coalesce(sum(shiftdurationhours), 0) as hours_worked,
        count(distinct shiftdate)::int as days_worked, count(*) as shift_count,
        count(*) filter (iscrossmidnight = 1) as overnight_shifts,
        count(*) filter (ismanualcorrection = 1) as corrected_shifts,
        count(*) filter (shiftdurationhours > 16) as overlong_shifts,
-       coalesce(sum(shiftdurationhours) filter (shiftdurationhours > 16), 0) as overlong_hours
+       coalesce(sum(shiftdurationhours) filter (shiftdurationhours > 16), 0) as overlong_hours,
+       count(*) - count(shiftdurationhours) as untimed_shifts
 from ({WORKFORCE_SHIFTS_SQL})
-where shiftdurationhours is not null
 group by all
 """
 
 
 def weekly_timesheet(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Hours per employee and week, with the corrected and overlong shifts that payroll should check."""
+    """Hours per employee and week, with the corrected, overlong and untimed shifts that payroll should check."""
     return workforce.weekly_timesheet(workforce_shifts(spark, sf_dir))
 
 
@@ -158,7 +160,8 @@ from ({DAILY_EMPLOYEE_HOURS_SQL}) left join ({DAILY_STORE_SALES_SQL}) on sale_da
 
 def rpt_employee_productivity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each employee's daily hours beside the shop's sales per worked hour on that day."""
-    return workforce.productivity(daily_employee_hours(spark, sf_dir), daily_store_sales(spark, sf_dir))
+    employee_hours = materialize(daily_employee_hours(spark, sf_dir), "employee-hours")
+    return workforce.productivity(employee_hours, daily_store_sales(spark, sf_dir))
 
 
 # Athens is UTC+2. On its wall clock, summer time is in force from 04:00 on the last Sunday of March
