@@ -38,6 +38,20 @@ def test_a_load_lowers_names_and_goes_on_past_a_broken_table(source, folder, ite
     assert_same_frames(folder.read("broken"), items)
 
 
+@pytest.mark.parametrize("copy", [ingest.extract_load, ingest.publish])
+def test_one_unreadable_file_leaves_the_last_good_copy_until_the_next_good_run(spark, source, folder, copy):
+    source.replace("items", spark.range(100))
+    copy(source, folder)
+    source.replace("items", spark.range(200))
+    # Deliberately corrupted for the test.
+    Path(source.path("items"), "part-z.parquet").write_text("not Parquet")
+    assert texts(copy(source, folder), "status") == [("failed",)]
+    assert_same_frames(folder.read("items"), spark.range(100))
+
+    source.replace("items", spark.range(300))
+    assert texts(copy(source, folder), "status", "row_count") == [("loaded", 300)]
+
+
 def test_missing_and_clashing_tables_are_reported(source, folder, items):
     for name in ("ITEMS", "Items", "unwanted"):
         source.replace(name, items)

@@ -44,6 +44,20 @@ def test_a_table_is_read_in_ranges_of_its_first_integer_column(spark, session):
     assert expected.items() <= options.call_args.kwargs.items()
 
 
+@pytest.mark.parametrize(
+    ("kind", "bounds", "expected"),
+    [
+        ("decimal(38,2)", ("-5.50", "1e30"), ("key", "-5", str(2**62 - 1))),
+        ("timestamp_ntz", ("2024-01-01 08:00", "2025-06-30"), ("tillhouse_split_day", "2024-01-01", "2025-06-30")),
+    ],
+)
+def test_a_decimal_or_timestamp_key_is_split_too(spark, session, kind, bounds, expected):
+    table = frame(spark, f"name string, key {kind}", [])
+    options = answer(session, table, frame(spark, f"low {kind}, high {kind}", [bounds]), table)
+    open_area(session, f"{URL}#dbo").read("receipts")
+    assert tuple(map(options.call_args.kwargs.get, ("partitionColumn", "lowerBound", "upperBound"))) == expected
+
+
 def test_an_empty_table_is_read_without_ranges(spark, session):
     table = frame(spark, "id int", [])
     answer(session, table, frame(spark, "low int, high int", [(None, None)]))

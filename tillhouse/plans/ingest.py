@@ -1,14 +1,19 @@
-"""Copy whole tables between areas: from the source into the raw area, and on to a hosted copy."""
+"""Copy whole tables between areas: from the source into the raw area, and on to a hosted copy.
+
+A table is replaced only once its source has been read in full, so a bad night leaves the last good copy.
+"""
 
 import logging
 from collections import Counter
 from collections.abc import Callable, Collection
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.profiling import fingerprint
 from tillhouse.session import error_summary, report_frame, run_concurrently
 from tillhouse.sources.areas import Area
+from tillhouse.sources.scratch import materialized
 
 log = logging.getLogger(__name__)
 
@@ -70,7 +75,9 @@ def _copy_tables(source: Area, target: Area, names: Collection[str], rename: Cal
         try:
             if claims[new_name] > 1:
                 raise ValueError(f"several source tables would be stored as {new_name}")
-            stored = target.replace(new_name, _with_renamed_columns(source.read(name), rename))
+            rows = _with_renamed_columns(source.read(name), rename)
+            with materialized(rows, "incoming") if new_name in held_before else nullcontext(rows) as complete:
+                stored = target.replace(new_name, complete)
             row_count = stored.count()
         except Exception as error:
             log.exception("could not copy %s", name)

@@ -1,21 +1,26 @@
 """A schema of a relational database, such as SQL Server or PostgreSQL, as a source or target."""
 
 from collections.abc import Mapping
+from datetime import date, datetime
+from decimal import Decimal
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType, TimestampType
+from pyspark.sql.types import DateType, DecimalType, IntegralType, TimestampNTZType, TimestampType
 
 from tillhouse.sources.areas import Area
 
+_SPLIT_DAY = "tillhouse_split_day"
+_LARGEST_BOUND = 2**62 - 1
+
 
 class JdbcSchema(Area):
     """The tables and views of one database schema, read and written over parallel connections.
 
     ``options`` go to Spark's JDBC source unchanged; logins belong there. A table is read in
     ``connections`` ranges of the column that ``split_columns`` names for it, by default its first
-    integer or date column.
+    integer, decimal, date or timestamp column.
     """
 
     def __init__(
@@ -61,7 +66,14 @@ class JdbcSchema(Area):
         low, high = self._load(f"({bounds}) bounds").first()
         if low is None:
             return whole
-        return self._load(table, partitionColumn=column, lowerBound=str(low), upperBound=str(high))
+        if isinstance(low, datetime):
+            # Spark can't cut wall-clock times into ranges, but it can cut their days.
+            day = f"CAST({_quoted(column)} AS DATE) AS {_quoted(_SPLIT_DAY)}"
+            dated = f"(SELECT whole.*, {day} FROM {table} whole) dated"
+            return self._load_ranges(dated, _SPLIT_DAY, low.date(), high.date()).drop(_SPLIT_DAY)
+        if isinstance(low, Decimal):
+            low, high = (min(max(int(bound), -_LARGEST_BOUND), _LARGEST_BOUND) for bound in (low, high))
+        return self._load_ranges(table, column, low, high)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         self._create_schema()
@@ -76,6 +88,10 @@ class JdbcSchema(Area):
                 statement = f"CREATE SCHEMA {_quoted(self.schema)}"
                 self._load("(SELECT 1 AS done) created", sessionInitStatement=statement, fetchsize="0").collect()
 
+    def _load_ranges(self, table: str, column: str, low: int | date, high: int | date) -> DataFrame:
+        """The bounds only place the cuts; the outer ranges also take what lies beyond them, and nulls."""
+        return self._load(table, partitionColumn=column, lowerBound=str(low), upperBound=str(high))
+
     def _load(self, table: str, **options: str) -> DataFrame:
         return self.spark.read.format("jdbc").options(**(self.options | options), dbtable=table).load()
 
@@ -84,7 +100,7 @@ class JdbcSchema(Area):
 
 
 def _first_splittable_column(table: DataFrame) -> str | None:
-    splittable = (IntegralType, DateType, TimestampType)
+    splittable = (IntegralType, DecimalType, DateType, TimestampType, TimestampNTZType)
     return next((field.name for field in table.schema if isinstance(field.dataType, splittable)), None)
 
 
