@@ -5,10 +5,12 @@ from unittest import mock
 
 import pytest
 
-from tests.helpers import data_files, raw_frame, texts
+from tests.helpers import data_files, raw_frame, sample_folder, texts
 from tillhouse.operators import header_feed
+from tillhouse.operators.key_ranges import key_ranges
 from tillhouse.plans import corrections, quarantine
 from tillhouse.sources.folder import Folder
+from tillhouse.sources.raw import read_raw
 
 PAYLOADS = {
     "2024-02-29 23:59:59,-1,007,-0.0040,5": "ok",
@@ -140,3 +142,24 @@ def test_a_newer_extract_beats_a_correction_that_an_earlier_run_applied(spark, f
     corrections.store_sales_fact(folder, *tables)
     corrections.apply_feed(raw, folder)
     assert texts(folder.read("rpt_daily_sales"), "sale_date") == [("2025-03-15",)]
+
+
+def test_one_very_old_and_one_new_receipt_let_few_rows_past_the_scans(spark, folder):
+    names = ("pos_documents", "pos_documentlines", "pos_receiptlines")
+    documents, lines, payments = (read_raw(spark, sample_folder("sf0.001"), name) for name in names)
+    oldest, newest = documents.selectExpr("min(document_id)", "max(document_id)").first()
+    feed = night(spark, 1, (1, oldest, 6, 10**12), (2, newest, 6, 10**12))
+    corrections.store_sales_fact(folder, documents, lines, payments)
+    corrections.seed_headers(folder, documents)
+    filters = []
+
+    def recorded(*arguments):
+        filters.append(key_ranges(*arguments))
+        return filters[-1]
+
+    with mock.patch.object(corrections, "key_ranges", recorded):
+        corrections.merge_feed(folder, feed)
+        assert corrections.refresh_sales_fact(folder, feed, corrections.header_table(folder).read(), lines, payments)
+    assert len(filters) == 2
+    for nearby, table in zip(filters, (documents, lines)):
+        assert 0 < table.where(nearby).count() < table.count() / 10

@@ -1,5 +1,6 @@
 """Stock health, spells out of stock, replenishment, and the two stored histories."""
 
+import random
 from datetime import date
 
 from tests.helpers import assert_same_frames, data_files, frame, raw_frame, texts
@@ -54,12 +55,45 @@ def test_an_order_is_due_when_the_lead_time_would_eat_into_the_best_day(spark):
     assert texts(orders, "item_id", "order_qty", "order_cost") == [(1, 22, "11.00"), (2, 48, None)]
 
 
-def test_lost_sales_compare_a_spell_with_the_28_days_before_it(spark):
-    spells = stock_history.stockout_spells(extracts(spark, {1: {1: 0, 2: 0, 3: 9}, 2: {1: 0}, 3: {3: -1}}))
-    days = [(1, "2025-05-03", 999), (1, "2025-05-04", 280), (1, june(2), 5), (1, june(3), 999), (2, june(1), 7)]
-    revenue = frame(spark, "item_id bigint, sale_date date, net_sales_amount decimal(38,2)", [*days, (1, None, 999)])
-    lost = replenishment.lost_sales(spells, revenue)
-    assert texts(lost, "item_id", "days_out", "lost_amount") == [(1, 2, 15.0), (2, 1, 0.0), (3, 1, 0.0)]
+def test_lost_sales_start_on_the_day_after_the_item_sold_out(spark):
+    spells = stock_history.stockout_spells(extracts(spark, {1: {1: 0, 2: 0, 3: 0, 4: 9}, 2: {1: 0}, 3: {4: -1}}))
+    # Item 1 usually brings 10 a day, sells out with 500 on June 1, and brings 5 in the two days after that.
+    days = [(1, "2025-05-03", 999), (1, "2025-05-04", 280), (1, june(1), 500), (1, june(2), 5), (1, june(4), 999)]
+    days += [(2, "2025-05-04", 280), (2, june(1), 7), (1, None, 999)]
+    revenue = frame(spark, "item_id bigint, sale_date date, net_sales_amount decimal(38,2)", days)
+    lost = texts(replenishment.lost_sales(spells, revenue), "item_id", "days_out", "spell_amount", "lost_amount")
+    assert lost == [(1, 2, "5.00", 15.0), (2, 0, "0.00", 0.0), (3, 0, "0.00", 0.0)]
+
+
+def test_turnover_averages_the_nights_present_and_needs_positive_stock(spark):
+    sold = [(1, june(9), 30), (1, june(9), None), (1, "2025-05-31", 99), (1, None, 99)]
+    sold += [(2, june(1), 4), (4, june(1), 1)]
+    lines = frame(spark, "item_id bigint, receipt_date date, quantity decimal(18,3)", sold)
+    turnover = inventory.turnover(extracts(spark, {1: {1: 10, 2: None, 4: 20}, 2: {1: -1, 2: 1}, 3: {4: 8}}), lines)
+    assert texts(turnover.drop("month_start")) == [
+        (1, 3, 10.0, "30.000", 3.0),
+        (2, 2, 0.0, "4.000", None),
+        (3, 1, 8.0, "0.000", 0.0),
+    ]
+
+
+def test_movements_are_what_the_sales_between_two_nights_leave_unexplained(spark):
+    sold = [(1, june(1), 99), (1, june(2), 3), (1, june(3), 2), (1, june(4), 1), (1, june(5), None), (1, None, 99)]
+    moved = inventory.movements(extracts(spark, {1: {1: 10, 2: 7, 4: 24, 5: 23}}), frame(spark, SALES_COLUMNS, sold))
+    assert texts(moved) == [
+        (1, "2025-06-02", "2025-06-04", "17.000", "3.000", "20.000"),
+        (1, "2025-06-04", "2025-06-05", "-1.000", "0.000", "-1.000"),
+    ]
+
+
+def test_only_stock_on_hand_has_a_value_and_unknown_items_are_counted_as_uncosted(spark):
+    balances = [(1, 10, 2), (2, -5, -1), (3, 4, None), (9, 1, 1)]
+    current = frame(spark, f"{STOCK_COLUMNS}, inventory_gap_qty decimal(38,3)", balances)
+    items = staging.items(raw_frame(spark, "pos_items", (1, "", 7, "1.50", 4), (2, "", 7, 2, 9), (3, "", 7, None, 1)))
+    assert texts(inventory.valuation(current, items)) == [
+        (7, 2, 1, "15.00", "44.00", "1.00"),
+        (None, 1, 1, "0.00", "0.00", "0.00"),
+    ]
 
 
 def test_a_snapshot_rerun_replaces_its_night_and_no_other(spark, folder):
@@ -83,3 +117,33 @@ def test_a_corrected_night_undoes_what_its_first_delivery_changed(spark, folder)
     stock.merge_history(folder, extracts(spark, {1: {1: 5, 2: 6}, 2: {2: 1}}))
     history = stock.merge_history(folder, extracts(spark, {1: {2: 5}}))
     assert texts(history) == [(1, "2025-06-01", None, "5.000", True)]
+
+
+def test_a_late_night_is_merged_together_with_a_new_one(spark, folder):
+    stock.merge_history(folder, extracts(spark, {1: {1: 5, 3: 6}}))
+    history = stock.merge_history(folder, extracts(spark, {1: {2: 9, 4: 0}}))
+    assert texts(history, "valid_from", "valid_to", "stock_qty") == [
+        ("2025-06-01", "2025-06-02", "5.000"),
+        ("2025-06-02", "2025-06-03", "9.000"),
+        ("2025-06-03", "2025-06-04", "6.000"),
+        ("2025-06-04", None, "0.000"),
+    ]
+
+
+def test_a_late_night_splits_the_version_that_it_falls_into(spark, folder):
+    stock.merge_history(folder, extracts(spark, {1: {1: 5, 3: 5}}))
+    history = stock.merge_history(folder, extracts(spark, {1: {2: 9}}))
+    assert texts(history, "valid_from", "stock_qty", "is_current") == [
+        ("2025-06-01", "5.000", False),
+        ("2025-06-02", "9.000", False),
+        ("2025-06-03", "5.000", True),
+    ]
+
+
+def test_nights_in_any_order_and_with_repeats_equal_folding_them_at_once(spark, folder):
+    generator = random.Random(4)
+    balances = {item: {day: generator.randint(0, 1) for day in generator.sample(range(1, 8), 6)} for item in range(60)}
+    given = extracts(spark, balances)
+    for days in ([6], [2, 4], [7, 1], [4, 5], [3, 6]):
+        history = stock.merge_history(folder, given.where(given.extract_date.isin(*map(june, days))))
+    assert_same_frames(history, stock_history.fold_versions(stock_history.single_night_versions(given)))

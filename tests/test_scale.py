@@ -3,12 +3,13 @@
 import itertools
 import random
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_frames, final_plan, frame, raw_frame, sample_folder, settings
-from tillhouse.operators import sales, skew, workforce
+from tillhouse.operators import key_ranges, sales, seasonality, sketches, skew, staging, workforce
 from tillhouse.queries.inventory import current_stock, product_velocity
 from tillhouse.queries.sales import daily_product_sales, fct_sales, rpt_daily_sales, staged_receipts
 from tillhouse.queries.workforce import workforce_shifts
@@ -90,6 +91,50 @@ def test_adaptive_execution_splits_a_hot_key_between_two_aggregations(spark):
     assert "skew=true" in final_plan(joined.groupBy("key").agg(F.max("n"), F.max("count")))
 
 
+def lines_with_a_staple(spark):
+    return spark.range(30_000, numPartitions=12).selectExpr(
+        "id as document_id",
+        "if(id % 3 = 0, 10, id % 1500) as item_id",
+        "date '2025-01-01' + int(id % 2) as receipt_date",
+        "1.00 as line_total_inc_vat",
+    )
+
+
+def test_a_staple_is_spread_when_its_lines_meet_a_large_item_table(spark):
+    lines, items = lines_with_a_staple(spark), spark.range(1_400).selectExpr("id as item_id", "id % 7 as item_type_id")
+    with hot_from(spark, 1_000), settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        staples = skew.hot_keys(lines, "item_id")
+        joined = skew.spread_join(lines, items, "item_id", staples, "document_id")
+        assert largest_task_share(joined) < 1 / 6
+        assert "_salt" in final_plan(sketches.daily_category_summaries(lines, items, staples))
+    assert_same_frames(joined, lines.join(items, "item_id", "left"))
+
+
+def test_seasonality_sums_a_staples_lines_before_any_shuffle(spark):
+    items = spark.range(1_400).selectExpr("id as item_id", "id % 7 as item_type_id")
+    with mock.patch.object(seasonality, "materialize", wraps=seasonality.materialize) as stored:
+        seasonality.category_indexes(lines_with_a_staple(spark), items)
+    assert re.search(r"Join.*keys=\[item_id#\w+, receipt_date.*partial_sum", final_plan(stored.call_args.args[0]), re.S)
+
+
+def test_a_shared_badge_is_split_when_its_punches_meet_a_large_staff_list(spark):
+    punch = raw_frame(spark, "pos_employeesattendance", (1, "2025-01-01", 0)).first().asDict()
+    constant = {name: F.lit(value or 0) for name, value in punch.items()}
+    varied = {"emplyee_id": F.expr("if(id % 3 = 0, 10, id % 1500)"), "s__sequence": F.xxhash64("id")}
+    punches = spark.range(30_000, numPartitions=12).withColumns(constant | varied)
+    named = staging.attendance_events(punches, spark.range(1_500).selectExpr("id employee_id", "'A' employee_name"))
+    assert largest_task_share(named.where("coalesce(employee_name, '') != string(source_sequence)")) < 1 / 6
+
+
+def test_key_ranges_lose_no_key_however_many_and_extreme(spark, monkeypatch):
+    monkeypatch.setattr(key_ranges, "_MAX_CELLS", 50)
+    wanted = [-(2**63), 2**63 - 1, *range(0, 9_000, 30), *range(10**6, 10**6 + 99)]
+    rows = frame(spark, "key bigint", zip([*wanted, None]))
+    nearby = key_ranges.key_ranges(rows, "key")
+    assert rows.where(nearby).count() == len(wanted)
+    assert spark.range(10_000, 10**6).toDF("key").where(nearby).isEmpty()
+
+
 @pytest.mark.parametrize("operator", [workforce.pair_punches, workforce.unpaired_punches])
 def test_the_route_for_hot_badges_gives_the_same_rows(spark, operator):
     generator = random.Random(2)

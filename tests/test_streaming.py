@@ -19,7 +19,7 @@ from tillhouse.queries.incremental import DOCUMENT_FEED_INGEST_SQL, DOCUMENTS_UP
 from tillhouse.queries.sales import RPT_DAILY_SALES_SQL, SALES_LINE_ITEMS_SQL
 from tillhouse.sources.folder import Folder
 from tillhouse.sources.raw import read_raw
-from tillhouse.streaming import daily_sales, headers, line_items, shifts, stock_alerts, traffic
+from tillhouse.streaming import batches, daily_sales, headers, line_items, shifts, stock_alerts, traffic
 from tillhouse.streaming.batches import Pace
 
 
@@ -77,6 +77,35 @@ def test_lines_wait_for_their_header_and_first_payment(spark, dirty_folder, inbo
     assert_matches_sql(lines, f"select {', '.join(lines.columns)} from ({SALES_LINE_ITEMS_SQL})", dirty_folder)
 
 
+def test_a_log_keeps_few_folders_and_a_replayed_merge_doubles_nothing(spark, folder, monkeypatch):
+    monkeypatch.setattr(batches, "MERGED_AT_ONCE", 3)
+    log = batches.BatchLog(folder, "log", order=["id"])
+    for batch_id in (0, 1, 2, 3, 3, 4, 5, 6, 7, 8, 9, 9, 10):
+        added = log.add(batch_id, spark.range(batch_id, batch_id + 1))
+    assert texts(log.before(10, added)) == list(zip(range(10)))
+    assert texts(log.read()) == list(zip(range(11)))
+    assert len({Path(file).parent for file in data_files(folder.path("log"))}) == 6
+
+
+def test_a_small_late_batch_releases_old_lines_and_leaves_the_merged_state_alone(spark, inbox, folder, monkeypatch):
+    monkeypatch.setattr(batches, "MERGED_AT_ONCE", 2)
+
+    def arriving(headers=(), lines=(), payments=()):
+        rows = dict(pos_documents=zip(headers), pos_documentlines=zip(lines, lines), pos_receiptlines=zip(payments))
+        return {name: raw_frame(spark, name, *own) for name, own in rows.items()}
+
+    def merged_files():
+        return {file for file in data_files(folder.root) if "period=3" in file}
+
+    early = [arriving(headers=[1, 2], lines=[1, 1, 2, 3]), arriving(payments=[2]), arriving(lines=[2], payments=[2])]
+    run(lambda: line_items.start(inbox.root, folder), inbox, early)
+    assert texts(batches.BatchLog(folder, "live_waiting_lines").read(), "document_id") == [(1,), (1,), (3,)]
+    settled = merged_files()
+    run(lambda: line_items.start(inbox.root, folder), inbox, [arriving(payments=[1])])
+    assert settled and settled == merged_files()
+    assert texts(line_items.sold_lines(folder).read(), "document_id") == [(1,), (1,), (2,), (2,)]
+
+
 def test_a_late_receipt_counts_even_after_one_from_the_future(spark, inbox, folder):
     first = raw_frame(spark, "pos_documents", (1, "2025-03-01", 0, 1, "10.005"), (2, "2030-01-01", 0), (3, None, 0))
     late = raw_frame(spark, "pos_documents", (4, "2025-03-01", -1, 3, "-4"))
@@ -112,7 +141,8 @@ def test_a_file_that_was_held_up_for_a_month_is_still_read(spark, inbox, folder)
     assert texts(traffic.traffic_table(folder).read(), "receipt_count") == [(2,)] * 4
 
 
-def test_late_punches_revise_the_shifts(spark, inbox, folder):
+def test_late_punches_revise_the_shifts(spark, inbox, folder, monkeypatch):
+    monkeypatch.setattr(batches, "MERGED_AT_ONCE", 2)
     # Few distinct values give ties, copies and employees none of whose punches has a time.
     generator = random.Random(8)
     times = [None, None, *(f"2025-0{month}-10 08:00" for month in range(1, 6))]

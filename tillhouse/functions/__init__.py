@@ -13,6 +13,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named_column(name: str) -> Column:
+    """The column with exactly this name, whatever dots or backticks it holds."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def one_of(value: ColumnOrName, choices: Collection) -> Column:
     """Like ``isin``, except that None among the choices matches null and the answer is never unknown."""
     column = as_column(value)

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions import named_column
 from tillhouse.functions.clock import day_of
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators import stack
@@ -28,7 +29,7 @@ def preview(rows: DataFrame, key: str, count: int = 5) -> DataFrame:
 
 def fingerprint(rows: DataFrame) -> DataFrame:
     """The ``row_count`` and a ``checksum`` of all values that depends on neither order nor partitioning."""
-    values = [_column(name) for name in rows.columns]
+    values = [named_column(name) for name in rows.columns]
     # The hash passes over nulls, so where they stand is hashed too.
     row_hash = F.xxhash64(*values, *(value.isNull() for value in values))
     return rows.agg(F.count("*").alias("row_count"), F.sum(row_hash.cast("decimal(38,0)")).alias("checksum"))
@@ -45,12 +46,8 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack(*profiles).select("table_name", F.inline("columns"))
 
 
-def _column(name: str) -> Column:
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def _column_summary(name: str) -> Column:
-    value = _column(name)
+    value = named_column(name)
     # Sketches take few types and pass over empty text; a hash of the value has neither problem.
     sketch = distinct_sketch(F.when(value.isNotNull(), F.xxhash64(value)))
     return F.struct(

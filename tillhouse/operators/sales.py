@@ -18,6 +18,7 @@ from tillhouse.functions.clock import day_of, minutes_text
 from tillhouse.functions.keys import surrogate_key
 from tillhouse.functions.numbers import MONEY_TOTAL, QUANTITY_TOTAL, flag, ratio, whole_quotient
 from tillhouse.operators import staging
+from tillhouse.operators.key_ranges import key_ranges
 from tillhouse.operators.skew import lookup_join, salted_join
 
 _HEADER_COLUMNS = ("receipt_date", "receipt_datetime", "payment_type", "is_credit", "credit_card_type", "is_return")
@@ -86,18 +87,9 @@ def line_items_between(
 ) -> DataFrame:
     """The sold lines of a range of days, without reading the lines and payments of all the others."""
     wanted = documents.where(F.col("receipt_date").between(first_day, last_day))
-    in_span = receipt_span(wanted)
-    return line_items(wanted, document_lines.where(in_span), receipt_lines.where(in_span))
-
-
-def receipt_span(rows: DataFrame) -> Column:
-    """A filter for the range of ``document_id`` that the rows cover; finding it runs a Spark job.
-
-    Lines and payments carry no date, but receipts are numbered as they are printed. The filter loses
-    nothing whatever the ids, and for recent receipts Parquet statistics then pass over most of history.
-    """
-    lowest, highest = rows.agg(F.min("document_id"), F.max("document_id")).first()
-    return F.lit(False) if lowest is None else F.col("document_id").between(lowest, highest)
+    # Lines and payments carry no date, but receipts are numbered as they are printed.
+    nearby = key_ranges(wanted, "document_id")
+    return line_items(wanted, document_lines.where(nearby), receipt_lines.where(nearby))
 
 
 def tickets(documents: DataFrame, document_lines: DataFrame, receipt_lines: DataFrame) -> DataFrame:

@@ -4,6 +4,11 @@ Nights succeed each other in the order in which they were delivered. A night tha
 items breaks no run; a night on which only one item is absent ends that item's run.
 """
 
+import json
+from collections.abc import Collection, Iterable, Sequence
+from datetime import date
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
@@ -47,6 +52,29 @@ def fold_versions(versions: DataFrame) -> DataFrame:
     )
 
 
+def insert_nights(
+    versions: DataFrame, raw_extracts: DataFrame, delivered: Collection[date], nights: Sequence[date]
+) -> DataFrame:
+    """The versions after the ``delivered`` nights of the extracts took their places among all the sorted ``nights``."""
+    following = dict(zip(nights, [*nights[1:], None]))
+    # The stored versions still hold for each stretch of nights that weren't delivered, and are cut to those.
+    runs = [list(run) for is_delivered, run in groupby(nights, delivered.__contains__) if not is_delivered]
+    stretches = _periods((run[0], following[run[-1]]) for run in runs)
+    still_valid = (
+        versions.select("*", F.inline(stretches))
+        .selectExpr("item_id", "greatest(valid_from, start) valid_from", "least(valid_to, end) valid_to", "stock_qty")
+        .where("valid_to is null or valid_from < valid_to")
+    )
+    next_night = F.map_from_entries(_periods((night, following[night]) for night in delivered))[F.col("night")]
+    new = nightly_stock(raw_extracts).select("item_id", "night", next_night, "stock_qty")
+    return fold_versions(still_valid.union(new))
+
+
+def _periods(bounds: Iterable[tuple[date, date | None]]) -> Column:
+    listed = json.dumps([{"start": start, "end": end} for start, end in bounds], default=str)
+    return F.from_json(F.lit(listed), "array<struct<start: date, end: date>>")
+
+
 def _runs(versions: DataFrame, unchanged: Column) -> GroupedData:
     """Group versions by item and ``run_start``; a gap or a change in ``unchanged`` starts a run."""
     in_order = Window.partitionBy("item_id").orderBy("valid_from")

@@ -17,6 +17,9 @@ STAGING = "staging"
 INTERMEDIATE = "intermediate"
 MARTS = "marts"
 
+# These say when and by what a row was stored, not what it holds.
+RUN_COLUMNS = ("loaded_at", "source_relation", "run_started_at")
+
 
 @dataclass(frozen=True)
 class Model:

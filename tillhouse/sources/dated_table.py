@@ -1,36 +1,45 @@
 """A Parquet table partitioned by date, in which single periods can be replaced or added to."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from tillhouse.functions import one_of
+from tillhouse.operators.differences import row_balance
+from tillhouse.session import run_concurrently
 from tillhouse.sources import files
 from tillhouse.sources.folder import NULL_PARTITION, PERIOD, Folder, by_period, with_period
 
-# The date that names a partition; None stands for the undated rows.
-Period = date | None
+# The date or number that names a partition; None stands for the undated rows.
+Period = date | int | None
 
 
 class DatedTable:
     """A table of ``folder`` with one partition per value of the date expression ``period``.
 
     It is ordinary partitioned Parquet that any tool can read. One job writes it at a time. Sets of
-    periods are the only thing collected, and the calendar bounds them.
+    periods are the only thing collected, and the calendar bounds them. Files are sorted by the columns
+    in ``order``, so that a filter on those skips most of each.
     """
 
-    def __init__(self, folder: Folder, name: str, period: Column):
+    _PERIOD_TYPE = DateType()
+    _parse_period = staticmethod(date.fromisoformat)
+
+    def __init__(self, folder: Folder, name: str, period: Column, order: Sequence[str] = ()):
         self.spark = folder.spark
         self.folder = folder
         self.name = name
         self.period = period
+        self._order = order
         self._path = folder.path(name)
         self._revised_rows = f"{self._path}/_revision/rows"
         self._revision_note = f"{self._path}/_revision/unpublished.json"
         self._backlog_note = f"{self._path}/_revision/backlog.json"
+        self._remark_note = f"{self._path}/_revision/remark.json"
         self._schema: StructType | None = None
 
     def exists(self) -> bool:
@@ -39,19 +48,20 @@ class DatedTable:
 
     def periods(self) -> set[Period]:
         """The periods that have a partition."""
-        return _parse_partitions(files.visible_names(self.spark, self._path))
+        return self._parse_partitions(files.visible_names(self.spark, self._path))
 
     def read(self, periods: Collection[Period] | None = None) -> DataFrame:
         """The stored rows; with ``periods``, only those partitions are scanned."""
         if self._schema is None:
             self._schema = self.folder.read(self.name).schema
-        rows = self._scan(self._path, self._schema)
+        columns = StructType([*self._schema, StructField(PERIOD, self._PERIOD_TYPE)])
+        rows = self.spark.read.schema(columns).parquet(self._path)
         return (rows if periods is None else rows.where(one_of(F.col(PERIOD), periods))).drop(PERIOD)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Store the rows as the whole table and return it as stored."""
         self._schema = rows.schema
-        return self.folder.replace(self.name, by_period(rows, self.period))
+        return self.folder.replace(self.name, self._sorted(by_period(rows, self.period)))
 
     def replace_periods(self, rows: DataFrame, periods: Collection[Period]) -> None:
         """Make ``rows``, which are computed from other tables, the whole content of ``periods``."""
@@ -61,32 +71,44 @@ class DatedTable:
         else:
             self.replace(rows)
 
-    def revise(self, rows: DataFrame, periods: Collection[Period]) -> set[Period]:
+    def revise(self, rows: DataFrame, periods: Collection[Period], remark: Any = None) -> set[Period]:
         """Put ``rows``, which are computed from this table, in place of ``periods``; return all that changed.
 
-        A row of any other period is added to it, so one stray date doesn't cost a month's rewrite.
-        Spark swaps partitions one by one, and a stop in between could lose rows that exist nowhere
-        else. The rows are therefore saved first, for ``recover`` to finish from.
+        A row of any other period is added to it, so one stray date doesn't cost a month's rewrite. The
+        rows are written once, beside the table, and their files then move in. ``recover`` finishes that
+        after a stop, so the rows and the ``remark``, a small JSON value, take effect together.
         """
-        return self._revise(by_period(rows, self.period), periods)
+        return self._revise(by_period(rows, self.period), periods, remark)
 
     def upsert(self, rows: DataFrame, key: str, periods: Collection[Period]) -> set[Period]:
         """Revise the table so that ``rows`` replace those with their keys, all of which lie in ``periods``."""
         return self._swap(rows.select(key), rows, periods)
 
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> set[Period]:
-        """Revise the table so that ``rows`` replace all that have one of ``keys``, wherever they lie.
-
-        Only periods in which the two really differ are written to, so a repeat touches no file.
+    def replace_keys(
+        self,
+        keys: DataFrame,
+        rows: DataFrame,
+        near_keys: Column,
+        periods: Collection[Period] | None = None,
+        ignore: Collection[str] = (),
+    ) -> set[Period]:
+        """Revise the table so that ``rows`` replace all that have one of ``keys``, in ``periods`` or anywhere.
+
+        ``near_keys`` is a filter that those pass, and limits the search for them. Only periods in which the
+        two differ, beyond the columns to ``ignore``, are written to, so a repeat touches no file.
         """
         self.recover()
-        # Only the keys are scanned in the whole table, and whole rows only where those match.
-        holding = distinct_periods(self.read().join(keys, keys.columns, "left_semi"), self.period)
-        former = self.read(holding).join(keys, keys.columns, "left_semi")
-        signed = rows.withColumn("_sign", F.lit(1)).unionByName(former.withColumn("_sign", F.lit(-1)))
-        differences = signed.groupBy(*rows.columns).agg(F.sum("_sign").alias("_net")).where("_net != 0")
-        changed = distinct_periods(differences, self.period)
-        return self._swap(keys, rows.where(one_of(self.period, changed)), changed & holding)
+        former = self.read(periods).where(near_keys).join(keys, keys.columns, "left_semi")
+        balance = row_balance(former, rows, ignore).groupBy(self.period)
+        verdicts = balance.agg(F.expr("any(times_before != times_after)"), F.expr("any(times_before > 0)"))
+        changed = {period: held_some for period, differs, held_some in verdicts.collect() if differs}
+        if not changed:
+            return set()
+        return self._swap(keys, rows.where(one_of(self.period, changed)), list(filter(changed.get, changed)))
+
+    def remark(self) -> Any:
+        """What the latest revision that had a remark said, or None."""
+        return files.read_note(self.spark, self._remark_note)
 
     def recover(self) -> None:
         """Put a saved revision in place, if one is waiting. A job that revises the table starts with this."""
@@ -95,7 +117,7 @@ class DatedTable:
 
     def backlog(self) -> set[Period]:
         """The periods revised since the table was stored whole, or since ``clear_backlog``."""
-        return _parse_partitions(files.read_note(self.spark, self._backlog_note) or ())
+        return self._parse_partitions(files.read_note(self.spark, self._backlog_note) or ())
 
     def clear_backlog(self) -> None:
         """Record that the tables derived from this one have caught up with its revisions."""
@@ -109,44 +131,64 @@ class DatedTable:
         staying = with_period(self.read(periods).join(keys, keys.columns, "left_anti"), self.period)
         return self._revise(by_period(rows, self.period).unionByName(staying), periods)
 
-    def _revise(self, rows: DataFrame, periods: Collection[Period]) -> set[Period]:
+    def _revise(self, rows: DataFrame, periods: Collection[Period], remark: Any = None) -> set[Period]:
         if self._unpublished():
             raise RuntimeError(f"recover {self.name} before reading it for a revision")
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = self._sorted(rows).write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(PERIOD).parquet(self._revised_rows)
-        changed = _parse_partitions(files.visible_names(self.spark, self._revised_rows)).union(periods)
+        saved = files.visible_names(self.spark, self._revised_rows)
+        changed = self._parse_partitions(saved).union(periods)
         if changed:
             note = {
-                "replaced": _partition_names(periods),
-                "added_to": _partition_names(changed.difference(periods)),
+                "to_empty": _partition_names(periods),
+                "saved": saved,
                 "backlog": _partition_names(changed | self.backlog()),
-                "schema": rows.drop(PERIOD).schema.jsonValue(),
+                "schema": rows.schema.jsonValue(),
+                "remark": remark,
             }
             files.write_note(self.spark, self._revision_note, note)
             self._publish(note)
         return changed
 
     def _publish(self, note: dict) -> None:
-        if replaced := _parse_partitions(note["replaced"]):
-            saved = self._scan(self._revised_rows, StructType.fromJson(note["schema"]))
-            self._overwrite(saved.where(one_of(F.col(PERIOD), replaced)), replaced)
-        for partition in note["added_to"]:
+        # Once files have begun to move in, a repeat must not empty their partitions again.
+        moving = f"{self._revised_rows}/_moving.json"
+        if not files.exists(self.spark, moving):
+            self._empty(StructType.fromJson(note["schema"]), note["to_empty"])
+            files.write_note(self.spark, moving, True)
+        for partition in note["saved"]:
             files.move_files(self.spark, f"{self._revised_rows}/{partition}", f"{self._path}/{partition}")
+        if note["remark"] is not None:
+            files.write_note(self.spark, self._remark_note, note["remark"])
         files.write_note(self.spark, self._backlog_note, note["backlog"])
         files.write_note(self.spark, self._revision_note, None)
 
     def _overwrite(self, rows: DataFrame, periods: Collection[Period]) -> None:
-        partitions = [f"{self._path}/{name}" for name in _partition_names(periods)]
-        old_files = {partition: files.first_visible(self.spark, partition) for partition in partitions}
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        old = {name: files.first_visible(self.spark, f"{self._path}/{name}") for name in _partition_names(periods)}
+        writer = self._sorted(rows).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(PERIOD).parquet(self._path)
         # A dynamic overwrite passes over the partitions that receive no row, and leaves their old files.
-        for partition, old_file in old_files.items():
-            if old_file and files.exists(self.spark, old_file):
-                rows.drop(PERIOD).limit(0).write.mode("overwrite").parquet(partition)
+        self._empty(rows.schema, [name for name, file in old.items() if file and files.exists(self.spark, file)])
+
+    def _empty(self, schema: StructType, partitions: Iterable[str]) -> None:
+        columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema if field.name != PERIOD]
+        nothing = self.spark.range(0, numPartitions=1).select(columns)
+        paths = [f"{self._path}/{name}" for name in partitions]
+        run_concurrently(self.spark, lambda path: nothing.write.mode("overwrite").parquet(path), paths)
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(PERIOD, *self._order) if self._order else rows
+
+    def _parse_partitions(self, names: Iterable[str]) -> set[Period]:
+        values = (name.removeprefix(f"{PERIOD}=") for name in names)
+        return {None if value == NULL_PARTITION else self._parse_period(value) for value in values}
 
-    def _scan(self, path: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(StructType([*schema, StructField(PERIOD, DateType())])).parquet(path)
+
+class NumberedTable(DatedTable):
+    """The same kind of table, with whole numbers for periods."""
+
+    _PERIOD_TYPE = IntegerType()
+    _parse_period = int
 
 
 def distinct_periods(rows: DataFrame, period: Column) -> set[Period]:
@@ -155,9 +197,4 @@ def distinct_periods(rows: DataFrame, period: Column) -> set[Period]:
 
 
 def _partition_names(periods: Iterable[Period]) -> list[str]:
-    return sorted(f"{PERIOD}={period or NULL_PARTITION}" for period in periods)
-
-
-def _parse_partitions(names: Iterable[str]) -> set[Period]:
-    values = (name.removeprefix(f"{PERIOD}=") for name in names)
-    return {None if value == NULL_PARTITION else date.fromisoformat(value) for value in values}
+    return sorted(f"{PERIOD}={NULL_PARTITION if period is None else period}" for period in periods)

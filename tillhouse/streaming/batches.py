@@ -1,16 +1,20 @@
 """What the streaming jobs share: how they start, and tables that a replayed batch cannot corrupt."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillhouse.sources.dated_table import NumberedTable
 from tillhouse.sources.folder import PERIOD, Folder
 
 BATCH = "batch_id"
 
+# A log merges this many partitions of one level into one of the next.
+MERGED_AT_ONCE = 16
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -38,29 +42,55 @@ def start_batches(
 
 
 class BatchLog:
-    """An append-only table with a partition per batch. A replayed batch replaces its own partition."""
+    """An append-only table to which every batch adds its rows. A replayed batch replaces its own.
 
-    def __init__(self, folder: Folder, name: str):
-        self.spark = folder.spark
-        self._path = folder.path(name)
+    Partitions work like the digits of a counter. A batch writes one of the lowest level, and a full level is
+    merged into one of the next and then used again. So a million batches need 80 folders, and rewrite a row
+    four times. Files are sorted by the columns in ``order``, and ``condense`` may shrink the rows of a merge.
+    """
 
-    def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store a batch's rows and return them as stored; those from ``by_period`` are partitioned further."""
-        path = f"{self._path}/{BATCH}={batch_id}"
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(path, partitionBy=PERIOD if PERIOD in rows.columns else None)
+    def __init__(self, folder: Folder, name: str, order: Sequence[str] = ()):
+        self.spark = folder.spark
+        self._folder = folder
+        self._name = name
+        self._order = order
+
+    def add(
+        self, batch_id: int, rows: DataFrame, condense: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """Store a batch's rows and return them as stored. Call it before reading the log in that batch."""
+        self._make_room(batch_id, condense)
+        path = f"{self._folder.path(self._name)}/{PERIOD}={batch_id % MERGED_AT_ONCE}"
+        ordered = rows.sortWithinPartitions(*self._order) if self._order else rows
+        ordered.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def before(self, batch_id: int, like: DataFrame) -> DataFrame:
         """The rows of all earlier batches, which have the columns of ``like``."""
         if batch_id == 0:
             return like.limit(0)
-        rows = self.spark.read.schema(f"{like.schema.toDDL()}, {BATCH} bigint").parquet(self._path)
-        return rows.where(F.col(BATCH) < batch_id).drop(BATCH)
+        rows = self.spark.read.schema(f"{like.schema.toDDL()}, {BATCH} bigint").parquet(self._folder.path(self._name))
+        return rows.where(F.col(BATCH) < batch_id).drop(BATCH, PERIOD)
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self.spark.read.parquet(self._path).drop(BATCH)
+        return self._folder.read(self._name).drop(BATCH)
+
+    def _make_room(self, batch_id: int, condense: Callable[[DataFrame], DataFrame] | None) -> None:
+        """Merge the levels that this batch finds full. Doing so again, on a replay, changes no row."""
+        level, count = 0, batch_id
+        while count and count % MERGED_AT_ONCE == 0:
+            level, count = level + 1, count // MERGED_AT_ONCE
+        if level == 0:
+            return
+        merged_into = level * MERGED_AT_ONCE + count % MERGED_AT_ONCE
+        table = NumberedTable(self._folder, self._name, F.lit(merged_into), self._order)
+        table.recover()
+        if table.remark() != batch_id:
+            full = {partition for partition in table.periods() if partition < level * MERGED_AT_ONCE}
+            rows = table.read(full).drop(BATCH)
+            rows = condense(rows) if condense else rows
+            table.revise(rows.withColumn(BATCH, F.lit(batch_id - 1).cast("long")), full, remark=batch_id)
 
 
 class CarriedRows:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators import sales, stack, staging
+from tillhouse.operators.key_ranges import key_ranges
 from tillhouse.sources.folder import Folder
 from tillhouse.sources.raw import stream_raw
 from tillhouse.streaming.batches import CATCH_UP, BatchLog, CarriedRows, Pace, start_batches
@@ -18,16 +19,17 @@ def start(
     """Follow the receipt lines and maintain ``live_daily_sales``; headers and payments are complete tables.
 
     A batch adds its sums to the running totals. A log of the tickets seen keeps the count exact when a
-    receipt's lines come in different batches.
+    receipt's lines come in different batches. Headers, payments and log are read only near the batch's receipts.
     """
     documents, payments = staging.documents(raw_documents), staging.receipt_lines(raw_payments)
-    ticket_log, running_totals = BatchLog(target, "live_ticket_parts"), CarriedRows(target, "daily_totals")
+    ticket_log = BatchLog(target, "live_ticket_parts", order=["document_id"])
+    running_totals = CarriedRows(target, "daily_totals")
 
     def apply(lines: DataFrame, batch_id: int) -> None:
-        in_span = sales.receipt_span(lines)
-        parts = sales.tickets(documents.where(in_span), lines, payments.where(in_span))
+        nearby = key_ranges(lines, "document_id")
+        parts = sales.tickets(documents.where(nearby), lines, payments.where(nearby))
         parts = ticket_log.add(batch_id, parts.select("document_id", "receipt_date", "ticket_amount", "ticket_units"))
-        earlier_parts = ticket_log.before(batch_id, parts).where(in_span)
+        earlier_parts = ticket_log.before(batch_id, parts).where(nearby)
         counted_before = parts.join(earlier_parts.hint("merge"), "document_id", "left_semi")
 
         added = sales.daily_store(parts)

@@ -1,8 +1,9 @@
 """Assemble sold lines from separate streams of headers, lines and payments, whichever comes first.
 
 A stream-to-stream join without a watermark would hold every line on the executors for ever, and a huge
-receipt in one state partition. Here only the lines that still wait are kept, beside a narrow log of
-what has arrived for each receipt.
+receipt in one state partition. Here two logs, sorted by receipt, hold the lines that had to wait and what
+has arrived for each receipt. A batch appends to both and reads them only near its own receipts. A receipt
+becomes complete in exactly one batch, which delivers its waiting lines; they leave the log when it merges.
 """
 
 from pyspark.sql import DataFrame
@@ -10,17 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators import sales, stack, staging
-from tillhouse.operators.skew import lookup_join
+from tillhouse.operators.key_ranges import key_ranges
+from tillhouse.operators.skew import lookup_join, splittable_join
 from tillhouse.session import run_together
 from tillhouse.sources.folder import Folder
 from tillhouse.sources.raw import stream_raw
 from tillhouse.sources.scratch import materialized
-from tillhouse.streaming.batches import CATCH_UP, BatchLog, CarriedRows, Pace, start_batches
+from tillhouse.streaming.batches import CATCH_UP, BatchLog, Pace, start_batches
 
 LINES_TABLE = "live_sales_lines"
 
 _HEADER_FIELDS = ("receipt_date", "receipt_datetime", "is_return")
 _LINE_FIELDS = ("item_id", "quantity", "line_total_inc_vat")
+_SOLD_COLUMNS = ("document_id", "receipt_date", "receipt_datetime", *_LINE_FIELDS, "is_return")
 
 
 def sold_lines(target: Folder) -> BatchLog:
@@ -30,28 +33,30 @@ def sold_lines(target: Folder) -> BatchLog:
 
 def start(inbox: str, target: Folder, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Add each line to ``live_sales_lines`` once its header and a first valid payment have arrived."""
-    arrival_log, waiting = BatchLog(target, "live_receipt_arrivals"), CarriedRows(target, "waiting_lines")
+    arrival_log = BatchLog(target, "live_receipt_arrivals", order=["document_id"])
+    waiting_log = BatchLog(target, "live_waiting_lines", order=["document_id"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         is_line = F.col("item_id").isNotNull()
         # Only a receipt that this batch mentions can have lines to deliver.
-        in_span, arrivals = run_together(
+        nearby, arrivals = run_together(
             target.spark,
-            lambda: sales.receipt_span(batch),
-            lambda: arrival_log.add(batch_id, _per_receipt(batch.where(~is_line))),
+            lambda: key_ranges(batch, "document_id"),
+            lambda: arrival_log.add(batch_id, _per_receipt(batch.where(~is_line)), condense=_per_receipt),
         )
-        known = _per_receipt(stack(arrivals, arrival_log.before(batch_id, arrivals).where(in_span)))
-        complete = known.where(F.col("is_paid") & F.col("is_return").isNotNull())
+        earlier = arrival_log.before(batch_id, arrivals)
+        complete = _complete(stack(arrivals, earlier.where(nearby)))
+        just_completed = complete.join(_complete(earlier.where(nearby)), "document_id", "left_anti")
+
+        def still_waiting(lines: DataFrame) -> DataFrame:
+            delivered = _complete(earlier.where(key_ranges(lines, "document_id")))
+            return splittable_join(lines, delivered.select("document_id"), "document_id", "left_anti")
 
         new_lines = batch.where(is_line).select("document_id", *_LINE_FIELDS)
-        lines = stack(new_lines, waiting.received(batch_id, new_lines))
-        with materialized(lookup_join(lines, complete, "document_id", "left"), "matched-lines") as matched:
-            ready = matched.where("is_paid").select("document_id", *_HEADER_FIELDS[:2], *_LINE_FIELDS, "is_return")
-            run_together(
-                target.spark,
-                lambda: sold_lines(target).add(batch_id, ready),
-                lambda: waiting.hand_on(batch_id, matched.where("is_paid is null").select(new_lines.columns)),
-            )
+        with materialized(lookup_join(new_lines, complete, "document_id", "left"), "matched-lines") as matched:
+            early = waiting_log.add(batch_id, matched.where("is_paid is null").select(new_lines.columns), still_waiting)
+            released = splittable_join(waiting_log.before(batch_id, early).where(nearby), just_completed, "document_id")
+            sold_lines(target).add(batch_id, stack(matched.where("is_paid"), released).select(*_SOLD_COLUMNS))
 
     def follow(table: str) -> DataFrame:
         return stream_raw(target.spark, inbox, table, pace.max_files_per_batch)
@@ -69,3 +74,7 @@ def start(inbox: str, target: Folder, pace: Pace = CATCH_UP) -> StreamingQuery:
 def _per_receipt(arrivals: DataFrame) -> DataFrame:
     """Fold a receipt's one header and any number of payments into a row; what is missing stays null."""
     return arrivals.groupBy("document_id").agg(*(F.max(name).alias(name) for name in (*_HEADER_FIELDS, "is_paid")))
+
+
+def _complete(arrivals: DataFrame) -> DataFrame:
+    return _per_receipt(arrivals).where(F.col("is_paid") & F.col("is_return").isNotNull())

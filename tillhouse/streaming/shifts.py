@@ -1,7 +1,8 @@
 """Keep the shift table current while punches arrive, revising it when a late punch comes in.
 
-A punch can change only the shifts inside its own month and those that span months. So a batch pairs its
-months again and leaves the others unread: an employee's first and last punch stand in for each of those.
+A punch can change only its own employee's shifts, inside its own month or across months. So a batch pairs
+its employees' punches of its months again, and their first and last punch stand in for each other month.
+Punches and these edges are kept in sorted logs, to which a batch only appends.
 """
 
 from pyspark.sql import DataFrame
@@ -11,11 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions import one_of
 from tillhouse.functions.clock import month_start
 from tillhouse.operators import stack, workforce
+from tillhouse.operators.key_ranges import key_ranges
+from tillhouse.operators.skew import splittable_join
 from tillhouse.session import run_together
 from tillhouse.sources.dated_table import DatedTable, distinct_periods
-from tillhouse.sources.folder import PERIOD, Folder, by_period
+from tillhouse.sources.folder import Folder
 from tillhouse.sources.raw import stream_raw
-from tillhouse.streaming.batches import CATCH_UP, BatchLog, CarriedRows, Pace, start_batches
+from tillhouse.sources.scratch import materialized
+from tillhouse.streaming.batches import CATCH_UP, BatchLog, Pace, start_batches
 
 SHIFT_TABLE = "live_shifts"
 
@@ -23,26 +27,38 @@ SHIFT_TABLE = "live_shifts"
 def shift_table(target: Folder) -> DatedTable:
     """The shifts that the punches so far make. Those that lie in no single month count as undated."""
     month = month_start("start_time")
-    return DatedTable(target, SHIFT_TABLE, F.when(month == month_start("end_time"), month))
+    return DatedTable(target, SHIFT_TABLE, F.when(month == month_start("end_time"), month), order=["employee_id"])
 
 
 def start(inbox: str, target: Folder, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Follow the attendance fact and maintain ``live_shifts``."""
-    punch_log, month_edges = BatchLog(target, "live_punches"), CarriedRows(target, "month_edges")
+    punch_log = BatchLog(target, "live_punches", order=["month", "employee_id"])
+    edge_log = BatchLog(target, "live_month_edges", order=["employee_id"])
+    table = shift_table(target)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        arrived = punch_log.add(batch_id, by_period(batch, month_start("attendancedatetime")))
-        months = distinct_periods(arrived, F.col(PERIOD)) | {None}
-        is_touched = one_of(PERIOD, months)
-        punches = stack(arrived, punch_log.before(batch_id, arrived).where(is_touched))
-        other_edges = month_edges.received(batch_id, arrived).where(~is_touched)
-        # Two edges of one month may seem to pair, but such a shift lies outside the periods replaced.
-        shifts = workforce.pair_punches(stack(punches, other_edges)).drop("employee_name", "ismanualcorrection")
-        run_together(
+        arrived = punch_log.add(batch_id, batch.withColumn("month", month_start("attendancedatetime")))
+        months, nearby, edges = run_together(
             target.spark,
-            lambda: shift_table(target).replace_periods(shifts, months),
-            lambda: month_edges.hand_on(batch_id, stack(workforce.first_and_last(punches, PERIOD), other_edges)),
+            lambda: distinct_periods(arrived, F.col("month")) | {None},
+            lambda: key_ranges(arrived, "employee_id"),
+            lambda: edge_log.add(batch_id, _edges(arrived), condense=_edges),
         )
+        is_touched, employees = one_of("month", months), arrived.select("employee_id").distinct()
+        other_months = _edges(edge_log.before(batch_id, edges).where(nearby & ~is_touched))
+        earlier = stack(punch_log.before(batch_id, arrived).where(nearby & is_touched), other_months)
+        with materialized(splittable_join(earlier, employees, "employee_id", "left_semi"), "punches") as known:
+            shifts = workforce.pair_punches(stack(arrived, known)).drop("employee_name", "ismanualcorrection")
+            # Two edges of one month may seem to pair, but such a shift lies outside the periods replaced.
+            with materialized(shifts.where(one_of(table.period, months)), "shifts") as revised:
+                if batch_id == 0:
+                    table.replace(revised)
+                else:
+                    table.replace_keys(employees, revised, nearby, months)
 
     stream = stream_raw(target.spark, inbox, "pos_fact_attendance_event", pace.max_files_per_batch)
     return start_batches(workforce.pairable(stream), apply, target, SHIFT_TABLE, pace)
+
+
+def _edges(punches: DataFrame) -> DataFrame:
+    return workforce.first_and_last(punches, "month")
