@@ -6,7 +6,12 @@ from tests.helpers import duck
 from tillhouse.sources.raw import RAW_SCHEMAS
 
 # What the source guarantees; everything else is fair game.
-_UNIQUE_KEYS = {"pos_documents": "document_id", "pos_items": "item_id", "pos_document_feed": "record_no"}
+_UNIQUE_KEYS = {
+    "pos_documents": "document_id",
+    "pos_items": "item_id",
+    "pos_document_feed": "record_no",
+    "pos_dailypossum": "closing_no",
+}
 _NEVER_NULL = "extract_date"
 
 # For each of these columns, a third of the rows get the one value.
@@ -14,6 +19,8 @@ _HOT_VALUES = {
     "pos_documents": {"recordingdate": "timestamp '2025-06-12'"},
     "pos_documentlines": {"document_id": "100010", "item_id": "(select min(item_id) from pos_items)"},
     "pos_receiptlines": {"receipt_id": "100020"},
+    "pos_split_payments": {"receipt_id": "100020"},
+    "pos_cash_receipts": {"business_date": "date '2025-06-12'"},
     "pos_document_feed": {"document_id": "100010"},
     "pos_inventory": {"item_id": "(select min(item_id) from pos_items)"},
     "pos_inventory_nightly": {"item_id": "(select min(item_id) from pos_items)"},

@@ -54,10 +54,13 @@ _TABLES = {
     "pos_items": (14, (_ITEMS, _NAMES, _CODES, _PRICES, _PRICES)),
     "pos_itemtypes": (6, (_CODES, _NAMES)),
     "pos_receiptlines": (350, (_RECEIPTS, _CODES, _CODES, ["2", "2", " 2", "02", ""])),
+    "pos_split_payments": (300, (_RECEIPTS, [1, 1, 3], _AMOUNTS)),
+    "pos_cash_receipts": (40, (_RECEIPTS, [1, 2], _DAYS, _AMOUNTS)),
+    "pos_dailypossum": (60, (range(-5, 90), [1, 2], _DAYS, _AMOUNTS)),
 }
 
 # What the source guarantees: these tables' first column is unique, and neither it nor a night is null.
-_KEYED_TABLES = ("pos_document_feed", "pos_documents", "pos_items")
+_KEYED_TABLES = ("pos_document_feed", "pos_documents", "pos_items", "pos_dailypossum")
 _NEVER_NULL = "extract_date"
 
 

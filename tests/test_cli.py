@@ -1,6 +1,7 @@
 """The command line, from a whole night to the jobs that follow it."""
 
 import csv
+import re
 import shutil
 from pathlib import Path
 
@@ -9,7 +10,7 @@ import pytest
 from tests.helpers import assert_matches_sql, texts
 from tillhouse.cli import main
 from tillhouse.queries import find_queries, incremental
-from tillhouse.queries.sales import RPT_DAILY_SALES_SQL
+from tillhouse.queries.sales import RPT_DAILY_SALES_SQL, SALES_RETURNS_SQL
 from tillhouse.sources.folder import Folder
 
 
@@ -56,6 +57,38 @@ def test_later_jobs_work_on_what_the_night_stored(spark, dirty_folder, home, fol
         assert_matches_sql(folder.read(table), sql, dirty_folder)
 
 
+def test_a_model_rebuilt_after_corrections_keeps_them_and_the_diff_shows_them(spark, dirty_folder, home, tmp_path):
+    corrected, changes = (Folder(spark, str(tmp_path / name)) for name in ("corrected", "changes"))
+    shutil.copytree(home / "warehouse", corrected.root)
+    places = ["--raw", str(home / "raw"), "--warehouse", corrected.root]
+    build = ["build", *places, "--run-date", "2025-06-30", "--select"]
+    assert main([*build, "sales_returns"]) == main(["correct", *places]) == main([*build, "fct_sales"]) == 0
+    assert_matches_sql(corrected.read("fct_sales"), incremental.FCT_SALES_INCREMENTAL_SQL, dirty_folder)
+    corrected_returns = f"with pos_documents as ({incremental.DOCUMENTS_UPSERT_SQL}) {SALES_RETURNS_SQL}"
+    assert_matches_sql(corrected.read("sales_returns"), corrected_returns, dirty_folder)
+
+    compared = ["--before", str(home / "warehouse"), "--after", corrected.root, "--select", "fct_sales", "stg_items"]
+    assert main(["diff", *compared, "--store-in", changes.root]) == 0
+    assert changes.table_names() == ["fct_sales_changes"]
+
+
+def test_a_night_with_an_unreadable_file_builds_its_models_on_the_last_good_copy(spark, home, tmp_path):
+    shutil.copytree(home / "raw", tmp_path / "raw")
+    broken = shutil.copytree(home / "raw" / "pos_documents.parquet", tmp_path / "source" / "pos_documents.parquet")
+    # Deliberately corrupted for the test.
+    Path(broken, "part-z.parquet").write_text("not Parquet")
+    assert night(tmp_path / "source", tmp_path) == 1
+    good, bad = (Folder(spark, str(place / "warehouse")).read("nightly_report") for place in (home, tmp_path))
+    assert texts(bad.where("status = 'error'"), "stage_name", "subject") == [("load", "pos_documents")]
+    assert texts(bad.where("stage_name = 'models'")) == texts(good.where("stage_name = 'models'"))
+
+
+def test_a_profile_sees_an_undeclared_table(spark, folder, capsys):
+    folder.replace("loyalty_cards", spark.range(3))
+    assert main(["profile", "--source", folder.root]) == 0
+    assert re.search("loyalty_cards.*new_table", capsys.readouterr().out)
+
+
 def test_a_failed_night_stores_its_errors_once_per_run_date(spark, tmp_path):
     (tmp_path / "source").mkdir()
     # Deliberately corrupted for the test.

@@ -132,7 +132,7 @@ def test_hourly_forecast_holds_up_on_spoilt_tables(spark, request, tables):
 
 
 def test_the_oldest_of_three_years_reaches_the_fit_and_the_forecast(spark):
-    weeks = [(1, week, 50 + 20 * (-1) ** (week // 4)) for week in range(-156, 0)]
+    weeks = [(1, week, 30 + 40 * (week // 4 % 2)) for week in range(-156, 0)]
     weeks += [(2, week, 100 - value) for _, week, value in weeks] + [(3, -156, 1)]
     weekly = frame(spark, "series bigint, week int, value bigint", weeks)
     model = forecasts.fit(weekly, flat_weeks=4, error_power=2)

@@ -88,18 +88,35 @@ def test_validation_gives_the_first_reason_and_a_rerun_replaces_both_tables(spar
     ]
 
 
-def test_cash_must_lie_between_the_cash_only_and_the_split_receipts(spark):
-    days = [f"2025-01-0{day}" for day in range(1, 6)]
-    # Each day has a cash receipt of 10, a split one of 6 and a card receipt of 99.
-    receipts = [(day, total, types) for day in days for total, types in ((10, [1]), (6, [1, 3]), (99, [3]))]
-    headers = [(n, day, 0, 1, total) for n, (day, total, _) in enumerate(receipts)]
-    payments = [(n, kind) for n, (_, _, types) in enumerate(receipts) for kind in types]
-    register = "business_date date, cash_amount decimal(18,2)"
-    result = reconciliation.cash(
+def test_a_split_receipt_brings_its_cash_shares_or_else_anything_up_to_its_total(spark):
+    paid_with = {1: [1], 2: [1, 3], 3: [1, 3], 4: [1, 1, 3], 5: [3], 6: [1, 3]}
+    headers = [(number, "2025-01-01", 0, 1, -10 if number == 6 else 10) for number in paid_with]
+    payments = [(number, kind) for number, kinds in paid_with.items() for kind in kinds] + [(1, 3, None, "2")]
+    takings = reconciliation.cash_takings(
         staging.documents(raw_frame(spark, "pos_documents", *headers)),
         staging.receipt_lines(raw_frame(spark, "pos_receiptlines", *payments)),
-        frame(spark, register, zip(days, (12, 9, 20, 12))),
-        frame(spark, register, zip(days, (12, 9, 20, 11, 12))),
+        raw_frame(spark, "pos_split_payments", (2, 1, 4), (2, 3, 6), (3, 1, None), (4, 1, 2), (5, 1, 9)),
+    )
+    assert texts(takings, "document_id", "least", "most") == [
+        (1, "10.00", "10.00"),
+        (2, "4.00", "4.00"),
+        (3, "0.00", "10.00"),
+        (4, "0.00", "10.00"),
+        (6, "-10.00", "0.00"),
+    ]
+
+
+def test_the_last_closings_must_lie_within_the_takings_and_agree_with_the_slips(spark):
+    days = [f"2025-01-0{day}" for day in range(1, 7)]
+    columns = "business_date date, is_split boolean, is_uncertain boolean, least decimal(18,2), most decimal(18,2)"
+    receipts = [(False, False, 10, 10), (True, True, 0, 6)]
+    takings = frame(spark, columns, [(day, *receipt) for day in days for receipt in receipts])
+    closings = [(10 + at, 1, day, amount) for at, (day, amount) in enumerate(zip(days, (12, 9, 20, 12, None, 12)))]
+    slips = [(None, 1, day, amount) for day, amount in zip(days, (12, 9, 20, 11, 12, 12))]
+    result = reconciliation.cash(
+        takings,
+        raw_frame(spark, "pos_dailypossum", *closings, (1, 1, days[0], 99), (2, 1, days[4], 12)),
+        raw_frame(spark, "pos_cash_receipts", *slips, (None, 2, days[5], 1)),
     )
     assert texts(result.select("expected_min", "expected_max").distinct()) == [("10.00", "16.00")]
     assert [row[1:] for row in texts(result, "business_date", "variance", "status")] == [
@@ -108,4 +125,5 @@ def test_cash_must_lie_between_the_cash_only_and_the_split_receipts(spark):
         ("4.00", "over"),
         ("0.00", "receipts_differ"),
         (None, "no_summary"),
+        ("0.00", "unclosed_register"),
     ]

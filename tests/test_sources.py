@@ -14,7 +14,7 @@ from tillhouse.sources.areas import MissingTable, list_relations
 from tillhouse.sources.catalog import CatalogSchema
 from tillhouse.sources.csv_files import write_csv
 from tillhouse.sources.dated_table import DatedTable
-from tillhouse.sources.raw import read_conformed
+from tillhouse.sources.raw import read_conformed, read_raw
 
 FIRST, SECOND = date(2025, 1, 1), date(2025, 1, 2)
 
@@ -50,6 +50,14 @@ def test_raw_tables_are_cast_to_their_schema_and_a_lost_column_is_an_error(spark
     folder.replace("pos_itemtypes", frame(spark, "type_id bigint", [(1,)]))
     with pytest.raises(Exception, match="typedesc"):
         read_conformed(folder, "pos_itemtypes")
+    with pytest.raises(ValueError, match="lacks typedesc"):
+        read_raw(spark, folder.root, "pos_itemtypes")
+
+
+def test_a_raw_table_may_keep_a_column_in_its_folder_names(spark, folder):
+    rows = frame(spark, "type_id bigint, typedesc string", [(1, "Tea")])
+    folder.replace_partitioned("pos_itemtypes", rows, "type_id")
+    assert texts(read_raw(spark, folder.root, "pos_itemtypes"), "type_id", "typedesc") == [(1, "Tea")]
 
 
 def test_replacing_periods_can_empty_them_and_leaves_the_others(spark, folder):
@@ -64,13 +72,13 @@ def test_replacing_periods_can_empty_them_and_leaves_the_others(spark, folder):
 def test_a_revision_that_stops_halfway_is_finished_without_loss(spark, folder):
     table = DatedTable(folder, "t", F.col("day"))
     table.replace(dated_rows(spark, (1, FIRST), (2, FIRST), (3, SECOND)))
-    overwrite = table._overwrite
+    empty = table._empty
 
-    def stop_after_clearing(rows, periods):
-        overwrite(rows.limit(0), [FIRST])
+    def stop_after_clearing(schema, partitions):
+        empty(schema, partitions[:1])
         raise OSError("made-up failure")
 
-    with mock.patch.object(table, "_overwrite", stop_after_clearing), pytest.raises(OSError):
+    with mock.patch.object(table, "_empty", stop_after_clearing), pytest.raises(OSError):
         table.revise(table.read().withColumn("id", F.col("id") * 10), [FIRST, SECOND])
 
     reopened = DatedTable(folder, "t", F.col("day"))
@@ -99,6 +107,24 @@ def test_rows_added_to_a_period_leave_its_files_alone_and_arrive_once_after_a_st
     assert table.backlog() == table.periods() == {FIRST, SECOND, None}
 
 
+def test_revised_files_are_written_once_and_a_stop_while_they_move_loses_none(spark, folder):
+    table = DatedTable(folder, "t", F.col("day"))
+    table.replace(dated_rows(spark, (1, FIRST), (2, SECOND)))
+    saved, move_files = set(), files.move_files
+
+    def stop_after_one_period(*arguments):
+        saved.update(data_files(f"{folder.path('t')}/_revision/rows"))
+        move_files(*arguments)
+        raise OSError("made-up failure")
+
+    with mock.patch.object(files, "move_files", stop_after_one_period), pytest.raises(OSError):
+        table.revise(table.read().withColumn("id", F.col("id") * 10), [FIRST, SECOND], remark="tenfold")
+    table.recover()
+    assert (texts(table.read(), "id"), table.remark()) == ([(10,), (20,)], "tenfold")
+    assert len(saved) == 2 and saved <= data_files(folder.path("t"))
+    assert data_files(f"{folder.path('t')}/_revision/rows") == set()
+
+
 def test_any_text_survives_a_csv_export(spark, tmp_path):
     # Made-up names full of the characters that trouble CSV.
     generator, alphabet = random.Random(7), 'a ,"\\\n\r\t#\'\u05d0e\u0301\U0001f375\ufeff\u2028\x00'
@@ -131,6 +157,14 @@ def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_removed(spark
     assert set(shared.iterdir()) == before
 
 
+def test_a_workspace_removes_its_own_tables_and_leaves_the_session_as_it_was(spark):
+    shared, before = Path(spark.conf.get(scratch.CHECKPOINT_SETTING)), spark.conf.get(scratch._CLEANUP_SETTING)
+    others = set(shared.iterdir())
+    with scratch.Workspace(spark, "test") as workspace:
+        assert workspace.store(spark.range(9).repartition(3)).count() == 9
+    assert (set(shared.iterdir()), spark.conf.get(scratch._CLEANUP_SETTING)) == (others, before)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     session = mock.Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None

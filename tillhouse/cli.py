@@ -18,14 +18,16 @@ from pyspark.sql import functions as F
 from tillhouse.operators import stack
 from tillhouse.operators.quality import run_suite
 from tillhouse.plans import corrections, exports, ingest, nightly, quarantine, stock, suites, warehouse
-from tillhouse.plans.models import select_models
+from tillhouse.plans.comparison import changed_rows, compare_warehouses
+from tillhouse.plans.discovery import discover
+from tillhouse.plans.models import RUN_COLUMNS, select_models
 from tillhouse.queries import find_queries
 from tillhouse.session import get_session, report_frame
 from tillhouse.sources.areas import Area, list_relations
 from tillhouse.sources.catalog import CatalogSchema
 from tillhouse.sources.folder import Folder
 from tillhouse.sources.jdbc import JdbcSchema
-from tillhouse.sources.raw import between_nights, read_conformed
+from tillhouse.sources.raw import RAW_SCHEMAS, between_nights, read_conformed
 from tillhouse.streaming import daily_sales, headers, line_items, shifts, stock_alerts, traffic
 from tillhouse.streaming.batches import Pace
 
@@ -52,6 +54,15 @@ def _list(args: Namespace) -> DataFrame:
     return list_relations(args.source)
 
 
+def _profile(args: Namespace) -> DataFrame:
+    """Measure every table and column of an area, and show what is new, missing or retyped."""
+    declared = json.loads(args.declared.read_text()) if args.declared else RAW_SCHEMAS
+    report = discover(args.source, declared).orderBy(F.asc_nulls_last("size_rank"), "table_name", "column_name")
+    if args.store_in:
+        Folder(args.spark, args.store_in).replace("source_profile", report)
+    return report
+
+
 def _load(args: Namespace) -> DataFrame:
     """Replace the raw copy of every source table."""
     return ingest.extract_load(args.source, args.raw, args.skip)
@@ -83,6 +94,16 @@ def _resume(args: Namespace) -> DataFrame:
     return warehouse.resume(args.raw, args.warehouse)
 
 
+def _diff(args: Namespace) -> DataFrame:
+    """Compare two warehouses row by row; --store-in keeps each changed model's removed and added rows."""
+    report = compare_warehouses(args.before, args.after, args.ignore, args.select)
+    if args.store_in:
+        for (name,) in report.where("status = 'changed'").select("model_name").collect():
+            rows = changed_rows(args.before, args.after, name, args.ignore)
+            Folder(args.spark, args.store_in).replace(f"{name}_changes", rows)
+    return report
+
+
 def _test(args: Namespace) -> DataFrame:
     """Run a suite of data tests."""
     return run_suite(args.spark, _SUITES[args.suite], warehouse.stored_tables(args.raw, args.warehouse))
@@ -107,7 +128,7 @@ def _validate(args: Namespace) -> DataFrame:
 
 
 def _correct(args: Namespace) -> DataFrame:
-    """Apply the header feed to the header table, the built sales fact and the daily tables."""
+    """Apply the header feed to the header table, the built sold lines and sales fact, and the daily tables."""
     months = corrections.apply_feed(args.raw, args.warehouse, args.night, args.through)
     return report_frame(args.spark, zip(months), "changed_month date").orderBy("changed_month")
 
@@ -155,12 +176,14 @@ def _query(args: Namespace) -> DataFrame:
 _COMMANDS = {
     "nightly": (_nightly, "--source --raw --warehouse --exports --run-date --skip"),
     "list": (_list, "--source"),
+    "profile": (_profile, "--source --declared --store-in"),
     "load": (_load, "--source --raw --skip"),
     "publish": (_publish, "--raw --target"),
     "verify": (_verify, "--raw --target"),
     "models": (_models, "--select"),
     "build": (_build, "--raw --warehouse --run-date --select"),
     "resume": (_resume, "--raw --warehouse"),
+    "diff": (_diff, "--before --after --ignore --select --store-in"),
     "test": (_test, "suite --raw --warehouse"),
     "failures": (_failures, "suite --raw --warehouse --target"),
     "export": (_export, "--raw --warehouse --exports --run-date"),
@@ -182,6 +205,8 @@ _ARGUMENTS = {
     "--source": {**_AREA, "help": "the source system's tables"},
     "--raw": {**_AREA, "help": "the raw tables"},
     "--target": {**_AREA, "help": "the area that receives the tables"},
+    "--before": {**_AREA, "help": "the warehouse to compare with"},
+    "--after": {**_AREA, "help": "the warehouse whose changes are wanted"},
     "--warehouse": {**_FOLDER, "help": "the stored models and histories"},
     "--exports": {**_FOLDER, "help": "where the CSV deliverables go"},
     "--inbox": {**_FOLDER, "help": "where raw files arrive, in a subfolder per table"},
@@ -191,6 +216,8 @@ _ARGUMENTS = {
     "--as-of": {**_DATE, "help": "the run date, for queries that have one"},
     "--skip": {"nargs": "+", "default": (), "metavar": "TABLE", "help": "source tables to leave out"},
     "--select": {"nargs": "+", "metavar": "MODEL", "help": "names or * patterns; +x adds inputs, x+ dependants"},
+    "--ignore": {"nargs": "*", "default": RUN_COLUMNS, "metavar": "COLUMN", "help": "default: the audit columns"},
+    "--declared": {"type": Path, "metavar": "FILE", "help": "JSON of schemas by table (default: the raw tables')"},
     "--every": {"metavar": "INTERVAL", "help": 'keep running, e.g. "1 minute" (default: catch up and stop)'},
     "--max-files": {"type": int, "help": "the most files of a table in one batch"},
     "--store-in": {"metavar": "FOLDER", "help": "store the result as a table in this folder"},
@@ -209,7 +236,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     args.spark = SparkSession.getActiveSession() or get_session()
     logins = json.loads(args.jdbc_options.read_text()) if args.jdbc_options else {}
-    for option in {"source", "raw", "target"}.intersection(vars(args)):
+    for option in {"source", "raw", "target", "before", "after"}.intersection(vars(args)):
         setattr(args, option, open_area(args.spark, getattr(args, option), logins.get(option)))
     if "warehouse" in args:
         args.warehouse = Folder(args.spark, args.warehouse)
@@ -239,7 +266,7 @@ def _parser() -> ArgumentParser:
         "--jdbc-options",
         type=Path,
         metavar="FILE",
-        help='JSON with the JDBC options, such as logins, under "source", "raw" or "target"',
+        help='JSON with the JDBC options, such as logins, under the name of an area, such as "source"',
     )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (run, arguments) in _COMMANDS.items():

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import settings
 from tillhouse.functions.clock import whole_second
-from tillhouse.functions.numbers import money_total, or_zero
+from tillhouse.functions.numbers import MONEY_TOTAL, money_total, or_zero
 from tillhouse.operators import sales, stack
 from tillhouse.operators.skew import lookup_join
 
@@ -92,51 +92,77 @@ def punch_sources(clock_punches: DataFrame, fact_punches: DataFrame) -> DataFram
     )
 
 
-def cash(
-    documents: DataFrame, receipt_lines: DataFrame, register_days: DataFrame, register_receipts: DataFrame
-) -> DataFrame:
-    """Each business day's cash takings against the register's own daily summary and cash receipts.
+def cash_takings(documents: DataFrame, receipt_lines: DataFrame, raw_shares: DataFrame) -> DataFrame:
+    """For each receipt paid with cash, its ``business_date`` and the ``least`` and ``most`` cash it can have brought.
 
-    Both register tables have ``business_date`` and ``cash_amount``. Payment rows carry no amount, so
-    the cash share of a split payment is unknown: the day's cash must lie between ``expected_min`` and
-    ``expected_max``, which count each split receipt with nothing and in full. ``variance`` is how far
-    the summary lies outside that range.
+    A receipt paid in cash alone brought its total, and a split one its recorded cash shares. Where those
+    are missing or lack an amount, it ``is_uncertain``: anything from nothing to the total.
     """
     in_cash = F.col("payment_type").eqNullSafe(settings.CASH_PAYMENT)
+    shares = raw_shares.where(F.col("paymenttype") == settings.CASH_PAYMENT)
     tenders = (
-        sales.valid_payments(receipt_lines)
+        stack(
+            sales.valid_payments(receipt_lines).select("document_id", in_cash.alias("in_cash")),
+            shares.select(F.col("receipt_id").alias("document_id"), "amount"),
+        )
         .groupBy("document_id")
-        .agg(F.bool_or(in_cash).alias("any_cash"), F.bool_and(in_cash).alias("only_cash"))
-        .where("any_cash")
+        .agg(
+            F.count_if("in_cash").alias("cash_payments"),
+            (~F.bool_and("in_cash")).alias("is_split"),
+            F.count("amount").alias("cash_shares"),
+            F.sum("amount").alias("cash_share"),
+        )
+        .where("cash_payments > 0")
     )
-    takings = documents.join(tenders.hint("merge"), "document_id").select(
-        F.col("receipt_date").alias("business_date"), "only_cash", "total_amount_inc_vat"
+    total = or_zero("total_amount_inc_vat")
+    known = F.when(~F.col("is_split"), total).when(F.col("cash_shares") == F.col("cash_payments"), F.col("cash_share"))
+    return documents.join(tenders.hint("merge"), "document_id").select(
+        "document_id",
+        F.col("receipt_date").alias("business_date"),
+        "is_split",
+        known.isNull().alias("is_uncertain"),
+        F.coalesce(known, F.least(total, F.lit(0))).alias("least"),
+        F.coalesce(known, F.greatest(total, F.lit(0))).alias("most"),
+    )
+
+
+def cash(takings: DataFrame, raw_closings: DataFrame, raw_slips: DataFrame) -> DataFrame:
+    """Each business day's ``cash_takings`` against the registers' own closings and their slips, one per cash payment.
+
+    Of a register's closings for a day, the last counts. ``variance`` is how far their sum lies outside the
+    range that the receipts allow. ``registers_unclosed`` have slips but no closing with an amount, and
+    ``registers_differing`` closed with another amount than their slips add up to. Undated rows form a day.
+    """
+    last_closing = F.max(F.struct("closing_no", "closed_with"))["closed_with"].alias("closed_with")
+    registers = (
+        stack(raw_closings.withColumnRenamed("cash_amount", "closed_with"), raw_slips.withColumn("slip", F.lit(1)))
+        .groupBy("business_date", "register_id")
+        .agg(last_closing, F.count("slip").alias("slips"), money_total("cash_amount").alias("rung"))
     )
-    total, only_cash = F.col("total_amount_inc_vat"), F.col("only_cash")
     days = (
-        stack(
-            takings,
-            register_days.select("business_date", or_zero("cash_amount").alias("summary")),
-            register_receipts.select("business_date", or_zero("cash_amount").alias("slip")),
-        )
+        stack(takings, registers)
         .groupBy("business_date")
         .agg(
-            F.count_if(only_cash).alias("cash_receipts"),
-            F.count_if(~only_cash).alias("split_receipts"),
-            money_total(F.when(only_cash | (total < 0), total)).alias("expected_min"),
-            money_total(F.when(only_cash | (total > 0), total)).alias("expected_max"),
-            F.when(F.count("summary") > 0, money_total("summary")).alias("summary_amount"),
-            F.count("slip").alias("register_receipts"),
-            money_total("slip").alias("register_receipts_amount"),
+            F.count_if(~F.col("is_split")).alias("cash_receipts"),
+            F.count_if("is_split").alias("split_receipts"),
+            F.count_if("is_uncertain").alias("uncertain_receipts"),
+            money_total("least").alias("expected_min"),
+            money_total("most").alias("expected_max"),
+            F.sum("closed_with").cast(MONEY_TOTAL).alias("summary_amount"),
+            or_zero(F.sum("slips")).alias("register_receipts"),
+            money_total("rung").alias("register_receipts_amount"),
+            F.count_if(F.col("closed_with").isNull() & (F.col("slips") > 0)).alias("registers_unclosed"),
+            F.count_if(F.abs(F.col("closed_with") - F.col("rung")) > TOLERANCE).alias("registers_differing"),
         )
     )
     summary = F.col("summary_amount")
     nearest_expected = F.least(F.greatest(summary, "expected_min"), "expected_max")
     status = (
         F.when(summary.isNull(), "no_summary")
+        .when(F.col("registers_unclosed") > 0, "unclosed_register")
         .when(F.col("variance") < -TOLERANCE, "short")
         .when(F.col("variance") > TOLERANCE, "over")
-        .when(F.abs(summary - F.col("register_receipts_amount")) > TOLERANCE, "receipts_differ")
+        .when(F.col("registers_differing") > 0, "receipts_differ")
         .otherwise("ok")
     )
     return days.withColumn("variance", summary - nearest_expected).withColumn("status", status)

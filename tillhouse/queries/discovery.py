@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import profiling
 from tillhouse.queries import RUN_DATE
-from tillhouse.sources.raw import EXTRACT_TABLES, RAW_SCHEMAS, read_raw
+from tillhouse.sources.folder import Folder
+from tillhouse.sources.raw import EXTRACT_TABLES, FEED_TABLES, read_raw
 
 _ROW_COUNTS = " union all ".join(
-    f"select '{name}' as table_name, count(*) as row_count from {name}" for name in RAW_SCHEMAS
+    f"select '{name}' as table_name, count(*) as row_count from {name}" for name in EXTRACT_TABLES + FEED_TABLES
 )
 
 TABLE_VOLUMES_SQL = f"""
@@ -19,7 +20,7 @@ select *, (row_number() over (order by row_count desc, table_name))::int as size
 
 def table_volumes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The source tables ranked by row count."""
-    return profiling.table_volumes({name: read_raw(spark, sf_dir, name) for name in RAW_SCHEMAS})
+    return profiling.table_volumes(Folder(spark, sf_dir).read_all(EXTRACT_TABLES + FEED_TABLES))
 
 
 PREVIEW_ITEMS_SQL = "select * from pos_items order by item_id limit 5"
@@ -27,12 +28,12 @@ PREVIEW_ITEMS_SQL = "select * from pos_items order by item_id limit 5"
 
 def preview_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A repeatable five-row preview of the product master."""
-    return profiling.preview(read_raw(spark, sf_dir, "pos_items"), "item_id")
+    return profiling.preview(Folder(spark, sf_dir).read("pos_items"), "item_id")
 
 
 def source_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows, nulls and roughly how many distinct values, for every column of the extracted tables."""
-    return profiling.column_profile({name: read_raw(spark, sf_dir, name) for name in EXTRACT_TABLES})
+    return profiling.column_profile(Folder(spark, sf_dir).read_all(EXTRACT_TABLES))
 
 
 # The column that dates a row, for each table that should grow every day.

@@ -17,9 +17,9 @@ from tillhouse.queries.sales import (
     fct_sales,
     sales_line_items,
 )
-from tillhouse.queries.staging import STG_RECEIPT_LINES_SQL, stg_documents, stg_receipt_lines
+from tillhouse.queries.staging import STG_DOCUMENTS_SQL, STG_RECEIPT_LINES_SQL, stg_documents, stg_receipt_lines
 from tillhouse.sources.areas import TableReader
-from tillhouse.sources.raw import read_raw
+from tillhouse.sources.raw import REGISTER_TABLES, read_raw
 from tillhouse.sources.scratch import scratch_folder
 
 _FAILURE_COUNTS = {
@@ -200,6 +200,67 @@ def punch_source_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reconciliation.punch_sources(clock, read_raw(spark, sf_dir, "pos_fact_attendance_event"))
 
 
+CASH_RECONCILIATION_SQL = f"""
+with tenders as (
+    select receipt_id as document_id, count(*) as payments, count(*) filter (paymenttype = 1) as in_cash
+    from pos_receiptlines
+    where accountnumber_moreinfo is distinct from '2'
+    group by all
+    having in_cash > 0
+),
+shares as (
+    select receipt_id as document_id, count(amount) as n, sum(amount) as share
+    from pos_split_payments
+    where paymenttype = 1
+    group by all
+),
+receipts as (
+    select *, coalesce(total_amount_inc_vat, 0) as total,
+           case when in_cash = payments then total when n = in_cash then share end as known
+    from ({STG_DOCUMENTS_SQL}) join tenders using (document_id) left join shares using (document_id)
+),
+books as (
+    select receipt_date as d, count(*) filter (in_cash = payments) as whole,
+           count(*) filter (in_cash < payments) as split,
+           count(*) - count(known) as uncertain, sum(coalesce(known, least(total, 0))) as low,
+           sum(coalesce(known, greatest(total, 0))) as high
+    from receipts
+    group by all
+),
+closings as (select distinct on (register_id, business_date) * from pos_dailypossum order by closing_no desc),
+slips as (
+    select register_id, business_date, count(*) as n, sum(cash_amount) as rung from pos_cash_receipts group by all
+),
+tills as (
+    select coalesce(c.business_date, s.business_date) as d, sum(cash_amount) as closed, sum(n) as slip_count,
+           sum(rung) as slip_amount, count(n) filter (cash_amount is null) as unclosed,
+           count(*) filter (abs(cash_amount - coalesce(rung, 0)) > 0.01) as differing
+    from closings c
+    full join slips s
+        on c.register_id is not distinct from s.register_id and c.business_date is not distinct from s.business_date
+    group by all
+)
+select coalesce(books.d, tills.d) as business_date, coalesce(whole, 0) as cash_receipts,
+       coalesce(split, 0) as split_receipts, coalesce(uncertain, 0) as uncertain_receipts,
+       coalesce(low, 0) as expected_min, coalesce(high, 0) as expected_max, closed as summary_amount,
+       coalesce(slip_count, 0)::bigint as register_receipts, coalesce(slip_amount, 0) as register_receipts_amount,
+       coalesce(unclosed, 0) as registers_unclosed, coalesce(differing, 0) as registers_differing,
+       case when closed < expected_min then closed - expected_min when closed > expected_max then closed - expected_max
+            when closed is not null then 0 end as variance,
+       case when closed is null then 'no_summary' when unclosed > 0 then 'unclosed_register'
+            when variance < -0.01 then 'short' when variance > 0.01 then 'over'
+            when differing > 0 then 'receipts_differ' else 'ok' end as status
+from books full join tills on books.d is not distinct from tills.d
+"""
+
+
+def cash_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each day's cash takings against the registers' closings and their own records of cash payments."""
+    slips, closings, shares = (read_raw(spark, sf_dir, name) for name in REGISTER_TABLES)
+    takings = reconciliation.cash_takings(stg_documents(spark, sf_dir), stg_receipt_lines(spark, sf_dir), shares)
+    return reconciliation.cash(takings, closings, slips)
+
+
 def _tables(spark: SparkSession, folder: str) -> TableReader:
     """Read the raw tables, and compute the tested models on the spot."""
     models = {"stg_receipt_lines": stg_receipt_lines, "sales_line_items": sales_line_items, "fct_sales": fct_sales}

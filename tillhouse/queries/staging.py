@@ -5,6 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import staging
+from tillhouse.sources.folder import Folder
 from tillhouse.sources.raw import read_raw
 
 STG_DOCUMENTS_SQL = """
@@ -123,4 +124,4 @@ def stg_attendance_events(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def items_passthrough(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The product master with all its raw columns, stamped with the present time in UTC."""
-    return staging.items_passthrough(read_raw(spark, sf_dir, "pos_items"), datetime.now(timezone.utc))
+    return staging.items_passthrough(Folder(spark, sf_dir).read("pos_items"), datetime.now(timezone.utc))

@@ -1,6 +1,6 @@
 """The warehouse jobs, each run in scratch space and returning its report."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 from tillhouse.operators import stack
 from tillhouse.operators.quality import run_suite
 from tillhouse.plans import ingest, suites
+from tillhouse.plans.comparison import compare_warehouses
+from tillhouse.plans.corrections import CorrectedRaw
 from tillhouse.plans.models import CORE_MODELS, EXTENDED_MODELS
 from tillhouse.plans.nightly import run_night
 from tillhouse.plans.warehouse import refresh
 from tillhouse.queries import RUN_DATE, dimensions, incremental, inventory, sales, staging, workforce
 from tillhouse.queries.quality import SOURCE_QUALITY_SUITE_SQL, suite_sql
+from tillhouse.session import run_together
+from tillhouse.sources.areas import Area
 from tillhouse.sources.folder import Folder
 from tillhouse.sources.raw import EXTRACT_TABLES
 from tillhouse.sources.scratch import scratch_folder, scratch_path
@@ -153,7 +157,39 @@ def nightly_run(spark: SparkSession, sf_dir: str, run_date: date = RUN_DATE) ->
     return report.select("stage_name", "subject", "quantity", "status")
 
 
-def _build_all(raw: Folder, warehouse: Folder, run_date: date, select: list[str] | None = None) -> DataFrame:
+_CORRECTED_RUN_DATE = RUN_DATE + timedelta(days=5)
+
+_MODEL_DIFF = """(
+with earlier as materialized ({before}), later as materialized ({after})
+select '{name}' as model_name, *, rows_before - rows_kept as rows_removed, rows_after - rows_kept as rows_added,
+       if(rows_removed + rows_added = 0, 'same', 'changed') as status
+from (select (select count(*) from earlier) as rows_before, (select count(*) from later) as rows_after,
+             (select count(*) from (from earlier intersect all from later)) as rows_kept)
+)"""
+
+WAREHOUSE_DIFF_SQL = " union all ".join(
+    _MODEL_DIFF.format(
+        name=model.name,
+        before=f"{_WITH_CORE_MODELS} from {model.name}",
+        after=f"with pos_documents as ({incremental.DOCUMENTS_UPSERT_SQL})"
+        f" from ({_WITH_CORE_MODELS.replace(str(RUN_DATE), str(_CORRECTED_RUN_DATE))} from {model.name})",
+    )
+    for model in CORE_MODELS
+)
+
+
+def warehouse_diff(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The rows of each core model that a rebuild changes, five nights on and with the corrected headers."""
+    raw, before, after = Folder(spark, sf_dir), scratch_folder(spark, "before"), scratch_folder(spark, "after")
+    run_together(
+        spark,
+        lambda: _build_all(raw, before, RUN_DATE),
+        lambda: _build_all(CorrectedRaw(raw), after, _CORRECTED_RUN_DATE),
+    )
+    return compare_warehouses(before, after).drop("error")
+
+
+def _build_all(raw: Area, warehouse: Folder, run_date: date, select: list[str] | None = None) -> DataFrame:
     """Refresh for a query whose result has no place for an error, and which must therefore raise it."""
     report = refresh(raw, warehouse, run_date, select)
     if failure := report.where("error is not null").first():

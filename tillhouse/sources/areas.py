@@ -1,11 +1,11 @@
 """What the jobs need from any place that holds named tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.session import report_frame
+from tillhouse.session import report_frame, run_concurrently
 
 BASE_TABLE = "BASE TABLE"
 VIEW = "VIEW"
@@ -44,6 +44,11 @@ class Area(ABC):
         """Sorted names of the base tables; views are left out."""
         return sorted(name for name, kind in self.relations().items() if kind == BASE_TABLE)
 
+    def read_all(self, names: Sequence[str] | None = None) -> dict[str, DataFrame]:
+        """The named tables, by default all base tables, each with the columns that it really has."""
+        names = self.table_names() if names is None else names
+        return dict(zip(names, run_concurrently(self.spark, self.read, names)))
+
 
 def list_relations(area: Area) -> DataFrame:
     """The area's tables and views, numbered by kind and then by name."""

@@ -1,6 +1,7 @@
 """Folder listings, moves and small JSON notes, on any file system that the session can reach."""
 
 import json
+import re
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql import SparkSession
 HIDDEN_PREFIXES = ("_", ".")
 
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
+_PARQUET_FILE = "org.apache.parquet.hadoop.util.HadoopInputFile"
+_PARQUET_READER = "org.apache.parquet.hadoop.ParquetFileReader"
 
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -50,6 +53,23 @@ def first_visible(spark: SparkSession, path: str) -> str | None:
     return None
 
 
+def parquet_columns(spark: SparkSession, path: str) -> list[str]:
+    """The column names of a Parquet table, from one file's footer and folders and without a Spark job."""
+    partitioned_by = []
+    while path and is_folder(spark, path):
+        partitioned_by += re.findall(r"/([^/=]+)=[^/]*$", path)
+        path = first_visible(spark, path)
+    if path is None:
+        return []
+    file = getattr(spark._jvm, _PARQUET_FILE).fromPath(locate(spark, path)[1], spark._jsc.hadoopConfiguration())
+    reader = getattr(spark._jvm, _PARQUET_READER).open(file)
+    try:
+        schema = reader.getFileMetaData().getSchema()
+    finally:
+        reader.close()
+    return [*map(schema.getFieldName, range(schema.getFieldCount())), *partitioned_by]
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme and authority, so that two spellings of it compare equal."""
     file_system, location = locate(spark, path)

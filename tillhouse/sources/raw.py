@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.sources import files
 from tillhouse.sources.areas import Area
 from tillhouse.sources.folder import Folder
 
@@ -15,7 +16,9 @@ _STOCK_COLUMNS = (
 )
 
 RAW_SCHEMAS = {
+    "pos_cash_receipts": "receipt_id bigint, register_id bigint, business_date date, cash_amount decimal(18,2)",
     "pos_creditcardstypes": "creditcardtype bigint, carddesc string",
+    "pos_dailypossum": "closing_no bigint, register_id bigint, business_date date, cash_amount decimal(18,2)",
     "pos_document_feed": "record_no bigint, extract_date date, document_id bigint, payload string",
     "pos_documentlines": (
         "document_id bigint, item_id bigint, details string, itemsqty decimal(18,3),"
@@ -39,23 +42,33 @@ RAW_SCHEMAS = {
     "pos_items": "item_id bigint, itemdesc string, itemtype bigint, costperunit decimal(18,4), price1 decimal(18,4)",
     "pos_itemtypes": "type_id bigint, typedesc string",
     "pos_receiptlines": "receipt_id bigint, paymenttype int, creditcardtype bigint, accountnumber_moreinfo string",
+    "pos_split_payments": "receipt_id bigint, paymenttype int, amount decimal(18,2)",
 }
 
-# The feeds accumulate night by night; all other tables are extracted whole each night.
+# The feeds accumulate night by night, and the registers keep their own records. The warehouse is built from the rest.
 FEED_TABLES = ("pos_document_feed", "pos_inventory_nightly")
-EXTRACT_TABLES = tuple(name for name in RAW_SCHEMAS if name not in FEED_TABLES)
+REGISTER_TABLES = ("pos_cash_receipts", "pos_dailypossum", "pos_split_payments")
+EXTRACT_TABLES = tuple(name for name in RAW_SCHEMAS if name not in FEED_TABLES + REGISTER_TABLES)
 
 
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan a raw Parquet table that has its declared schema. No Spark job runs until it is used."""
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(Folder(spark, folder).find(name))
+    """Scan a raw Parquet table that has its declared schema. No Spark job runs until it is used.
+
+    A declared column that the table has lost is an error; Spark alone would fill it with nulls.
+    """
+    path = Folder(spark, folder).find(name)
+    rows = spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
+    found = files.parquet_columns(spark, path)
+    if found and (lost := [column for column in rows.columns if column not in map(str.lower, found)]):
+        raise ValueError(f"{name} lacks {', '.join(lost)}")
+    return rows
 
 
 def read_conformed(area: Area, name: str) -> DataFrame:
     """Read a raw table as it was delivered and cast it to its declared schema.
 
-    Jobs that store results read this way: a column that the source lost fails the job instead of
-    turning into nulls, and a database's own number and date types are accepted.
+    Jobs that store results read this way, so that a database's own number and date types are accepted.
+    A column that the source lost fails the job.
     """
     rows = area.read(name)
     declared = [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(RAW_SCHEMAS[name])]
