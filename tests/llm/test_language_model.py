@@ -14,7 +14,9 @@ from tillhouse.llm import ngram_counts
 from tillhouse.llm.language_model import maximise_likelihood, score_documents
 
 
-def test_counts_and_base_scores_are_exact_across_blocks_and_for_odd_rows(spark, monkeypatch):
+@pytest.mark.parametrize("fan_out_bits", [ngram_counts.FAN_OUT_BITS, 2], ids=["direct", "through relays"])
+def test_counts_and_base_scores_are_exact_across_blocks_and_for_odd_rows(spark, monkeypatch, fan_out_bits):
+    monkeypatch.setattr(ngram_counts, "FAN_OUT_BITS", fan_out_bits)
     monkeypatch.setattr(ngram_counts, "BLOCK_BYTES", 2_000)
     generator = random.Random(1)
     rows = list(enumerate([*ODD_TEXTS, *(prose(generator, 60).title() for _ in range(40)), prose(generator, 100_000)]))

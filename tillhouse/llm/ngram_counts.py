@@ -4,12 +4,15 @@ The corpus is tokenised once into blocks of a few megabytes. To count, each bloc
 and sends them to shards by hash, as one packed row per shard. A shard totals what it received and answers
 each block with the totals in the order asked, so no key travels back. However frequent an n-gram is, a
 block sends it once, and shards grow in number, not in size, with the corpus.
+
+With very many shards those rows would shrink to a key each. The keys then go by way of relays, which merge
+what many blocks send for one range of hashes and ask in their turn, so rows stay full and linear in number.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +26,12 @@ from tillhouse.sources.scratch import Workspace
 BLOCK_BYTES = 3 << 20
 SHARD_KEYS = 1 << 20
 
+# A block or relay cuts its keys into at most 2 ** FAN_OUT_BITS rows.
+FAN_OUT_BITS = 13
+
 _BLOCK_COLUMNS = "doc_ids array<long>, held_out array<boolean>, lengths array<long>, words binary, uses binary"
+_REQUEST_COLUMNS = "asker long, shard long, gaps binary, counts binary"
+_ANSWER_COLUMNS = "asker long, shard long, totals binary, counted_keys long"
 
 
 @dataclass
@@ -53,7 +61,9 @@ class BlockedCorpus:
         sizes = {row[0]: row[1:] for row in members.groupBy("held_out").agg(F.count("*"), F.sum("lengths")).collect()}
         self.training_size: tuple[int, int] = sizes.get(False, (0, 0))
         keys = sum(map(sum, sizes.values()))
-        self._shards = max(math.ceil(keys / SHARD_KEYS), 8 * documents.sparkSession.sparkContext.defaultParallelism)
+        bits = round(math.log2(max(keys / SHARD_KEYS, 8 * documents.sparkSession.sparkContext.defaultParallelism)))
+        hops = math.ceil(bits / FAN_OUT_BITS)
+        self._bits_by_hop = [bits * hop // hops for hop in range(1, hops + 1)]
 
     def count(self, question: int, tally: Callable[[Block], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
         """Total over all blocks what ``tally`` gives for one: distinct 64-bit keys, ascending, and their counts.
@@ -61,23 +71,8 @@ class BlockedCorpus:
         Returns the stored answers, marked with the number ``question``, for ``map_blocks``. Their column
         ``counted_keys`` adds up to the number of distinct keys whose total is positive.
         """
-        shards = self._shards
-
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-            lowest_keys = np.arange(shards, dtype=np.uint64) * np.uint64((2**64 - 1) // shards)
-            for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
-                keys, counts = tally(_decode_block(row))
-                cuts = pairwise([*np.searchsorted(keys, lowest_keys).tolist(), len(keys)])
-                parts = {shard: slice(start, end) for shard, (start, end) in enumerate(cuts) if end > start}
-                yield {
-                    "shard": list(parts),
-                    "block": row["block"].to_pylist() * len(parts),
-                    "gaps": [pack(np.diff(keys[part], prepend=np.uint64(0))) for part in parts.values()],
-                    "counts": [pack(counts[part]) for part in parts.values()],
-                }
-
-        requests = map_batches(self._blocks, ask, "shard long, block long, gaps binary, counts binary")
-        answers = map_groups(requests, ["shard"], _answer, "block long, shard long, totals binary, counted_keys long")
+        requests = map_batches(self._blocks, partial(_ask, tally, self._bits_by_hop[0]), _REQUEST_COLUMNS)
+        answers = _answers(requests, self._bits_by_hop).withColumnRenamed("asker", "block")
         return self._workspace.store(answers.withColumn("question", F.lit(question)))
 
     def map_blocks(
@@ -86,11 +81,8 @@ class BlockedCorpus:
         """Call ``work`` with each block and a function from a question to the totals of the block's keys."""
 
         def with_totals(row: pa.Table, received: pa.Table) -> dict:
-            received = received.sort_by("shard")
-
             def totals(question: int) -> np.ndarray:
-                parts = received["totals"].filter(received["question"].to_numpy() == question).to_pylist()
-                return np.concatenate([np.zeros(0, np.uint64), *map(unpack, parts)]).view(np.int64)
+                return _in_order(received.filter(received["question"].to_numpy() == question), "shard")
 
             return work(_decode_block(row), totals)
 
@@ -123,15 +115,67 @@ def _decode_block(row: pa.RecordBatch | pa.Table) -> Block:
     )
 
 
+def _ask(tally: Callable, bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+        yield _requests(row["block"][0].as_py(), *tally(_decode_block(row)), bits)
+
+
+def _requests(asker: int, keys: np.ndarray, counts: np.ndarray, bits: int) -> dict:
+    """A row for each value that the leading ``bits`` of the ascending keys take."""
+    shards = (keys >> np.uint64(64 - bits)).view(np.int64)
+    starts = np.flatnonzero(np.diff(shards, prepend=-1))
+    gaps = np.diff(keys, prepend=np.uint64(0))
+    gaps[starts] = keys[starts]
+    gaps, counts = (list(map(pack, np.split(values, starts)[1:])) for values in (gaps, counts))
+    return {"asker": [asker] * len(starts), "shard": shards[starts], "gaps": gaps, "counts": counts}
+
+
+def _answers(requests: DataFrame, bits_by_hop: list[int]) -> DataFrame:
+    """The totals for each request. Every hop has as many relays as there are shards at the last."""
+    bits, *further = bits_by_hop
+    if not further:
+        return map_groups(requests, ["shard"], _answer, _ANSWER_COLUMNS)
+    requests = requests.withColumn("relay", F.pmod(F.xxhash64("asker"), F.lit(2 ** (further[-1] - bits))))
+    onward = map_groups(requests, ["relay", "shard"], partial(_pass_on, further[0]), _REQUEST_COLUMNS)
+    received = _answers(onward, further).withColumnsRenamed({"asker": "relay", "shard": "part"})
+    received = received.withColumn("shard", F.shiftright("part", further[0] - bits))
+    return map_cogroups(requests, received, ["relay", "shard"], _pass_back, _ANSWER_COLUMNS)
+
+
+class _Merged:
+    """Requests of one shard, with their distinct ``keys`` and the sum of the ``counts`` of each."""
+
+    def __init__(self, requests: pa.Table):
+        keys = [np.cumsum(unpack(gaps)) for gaps in requests["gaps"].to_pylist()]
+        counts = np.concatenate([unpack(packed) for packed in requests["counts"].to_pylist()])
+        self._requests, self._ends = requests, np.cumsum(list(map(len, keys)))
+        self.keys, self._which = np.unique(np.concatenate(keys), return_inverse=True)
+        self.counts = np.bincount(self._which, counts.astype(np.float64)).astype(np.int64)
+
+    def answers(self, totals: np.ndarray, counted_keys: int) -> dict:
+        """For each request, the ``totals`` of its own keys."""
+        return {
+            "asker": self._requests["asker"],
+            "shard": self._requests["shard"],
+            "totals": list(map(pack, np.split(totals[self._which], self._ends[:-1]))),
+            "counted_keys": [counted_keys] + [0] * (len(self._ends) - 1),
+        }
+
+
 def _answer(requests: pa.Table) -> dict:
-    keys = [np.cumsum(unpack(gaps)) for gaps in requests["gaps"].to_pylist()]
-    counts = np.concatenate([unpack(packed) for packed in requests["counts"].to_pylist()])
-    _, which = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(which, counts.astype(np.float64)).astype(np.int64)
-    asked = np.split(totals[which], np.cumsum([len(part) for part in keys[:-1]], dtype=np.int64))
-    return {
-        "block": requests["block"],
-        "shard": requests["shard"],
-        "totals": [pack(part) for part in asked],
-        "counted_keys": [np.count_nonzero(totals)] + [0] * (len(keys) - 1),
-    }
+    merged = _Merged(requests)
+    return merged.answers(merged.counts, np.count_nonzero(merged.counts))
+
+
+def _pass_on(bits: int, requests: pa.Table) -> dict:
+    merged = _Merged(requests)
+    return _requests(requests["relay"][0].as_py(), merged.keys, merged.counts, bits)
+
+
+def _pass_back(requests: pa.Table, received: pa.Table) -> dict:
+    return _Merged(requests).answers(_in_order(received, "part"), received["counted_keys"].to_numpy().sum())
+
+
+def _in_order(answers: pa.Table, shard: str) -> np.ndarray:
+    parts = map(unpack, answers.sort_by(shard)["totals"].to_pylist())
+    return np.concatenate([np.zeros(0, np.uint64), *parts]).view(np.int64)
