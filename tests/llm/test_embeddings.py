@@ -34,7 +34,7 @@ def test_links_are_exact_where_many_pairs_lie_within_the_quantisation_error_of_t
     component = brute_force.smallest_linked(range(len(vectors)), np.argwhere(linked).tolist())
     expected = [(n, int(row.sum()), component[n], component[n] == n) for n, row in enumerate(linked)]
     given = table(spark, COLUMNS, enumerate(vectors.tolist()))
-    assert_same_rows(embedding_classes(given, tile_vectors=90).collect(), expected)
+    assert_same_rows(embedding_classes(given, tile_vectors=20).collect(), expected)
 
 
 def test_odd_vectors_link_with_nothing_and_a_tie_with_the_threshold_links(spark):

@@ -12,7 +12,7 @@ square of the number of distinct vectors.
 
 import math
 from functools import partial
-from itertools import chain
+from itertools import chain, combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,9 @@ from tillhouse.sources.scratch import Workspace
 
 TILE_VECTORS = 4096
 
+# A task multiplies the tiles of two bands of up to this many, so a tile is copied once per band, not per tile.
+BAND_TILES = 16
+
 # Covers the rounding of the single-precision arithmetic in the bound itself.
 _SLACK = 1e-5
 # Products of two int8 vectors of up to this many components are exact in single precision.
@@ -108,41 +111,62 @@ def _tiles(distinct: DataFrame, tile_vectors: int, workspace: Workspace) -> Data
 
 
 def _screen(tiles: DataFrame, threshold: float) -> DataFrame:
-    """For each two tiles, the vectors of each that may link, and a bit matrix of which may link with which."""
-    copied = tiles.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    paired = copied.withColumns({"left_tile": F.least("tile", "other"), "right_tile": F.greatest("tile", "other")})
-    # Two tiles are small for the work they make, so Spark must not merge their partitions by size.
-    paired = paired.repartition(int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions")), *_TILE_PAIR)
+    """For each two tiles with vectors that may link: those vectors, and a bit matrix of which may link with which."""
+    spark = tiles.sparkSession
+    # Bands are thinner where that is needed to give every core some pairs of them.
+    fewest_bands = F.least("tiles", F.lit(math.isqrt(8 * spark.sparkContext.defaultParallelism)))
+    bands = F.greatest(F.ceil(F.col("tiles") / BAND_TILES), fewest_bands)
+    banded = tiles.withColumn("band", F.col("tile") % bands)
+    copied = banded.withColumn("other", F.explode(F.sequence(F.lit(0), bands - 1)))
+    paired = copied.withColumns({"low": F.least("band", "other"), "high": F.greatest("band", "other")})
+    # Tiles are small for the work they make, so Spark must not merge their partitions by size.
+    keys = ["dimensions", "low", "high"]
+    paired = paired.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
     columns = "dimensions int, left_tile int, right_tile int, left array<long>, right array<long>, suspected binary"
-    return map_groups(paired, _TILE_PAIR, partial(_screen_pair, threshold), columns).where(F.size("left") > 0)
+    return map_groups(paired, keys, partial(_screen_bands, threshold), columns)
 
 
-def _screen_pair(threshold: float, tiles: pa.Table) -> dict:
-    tiles = tiles.sort_by("tile")
-    dimensions = tiles["dimensions"][0].as_py()
-    exact = np.float32 if dimensions <= _EXACT_IN_SINGLE else np.float64
+class _Tile:
+    """A stored tile, with its codes in a floating-point type in which their products are exact."""
 
-    def unpacked(at: int) -> tuple[np.ndarray, ...]:
-        codes = np.frombuffer(tiles["codes"][at].as_py(), np.int8).reshape(-1, dimensions)
-        scales, errors = (tiles[name][at].values.to_numpy().astype(exact) for name in ("scales", "errors"))
-        return tiles["vectors"][at].values.to_numpy(), codes.astype(exact), scales, errors
+    def __init__(self, rows: pa.Table, at: int):
+        self.dimensions, self.number = rows["dimensions"][at].as_py(), rows["tile"][at].as_py()
+        exact = np.float32 if self.dimensions <= _EXACT_IN_SINGLE else np.float64
+        self.vectors = rows["vectors"][at].values.to_numpy()
+        self.codes = np.frombuffer(rows["codes"][at].as_py(), np.int8).reshape(-1, self.dimensions).astype(exact)
+        self.scales, self.errors = (rows[name][at].values.to_numpy().astype(exact) for name in ("scales", "errors"))
 
-    (left, left_codes, left_scales, left_errors), (right, codes, scales, errors) = unpacked(0), unpacked(-1)
-    suspected = np.empty((len(left), len(right)), np.bool_)
-    for start in range(0, len(left), _ROWS_PER_PRODUCT):
+
+def _screen_bands(threshold: float, tiles: pa.Table) -> dict:
+    tiles = tiles.sort_by("tile")
+    bands, partners = tiles["band"].to_pylist(), tiles["other"].to_pylist()
+    found: dict[str, list] = {name: [] for name in (*_TILE_PAIR, "left", "right", "suspected")}
+    for first, second in combinations_with_replacement(range(len(tiles)), 2):
+        if partners[first] != bands[second]:
+            continue
+        left, right = _Tile(tiles, first), _Tile(tiles, second)
+        suspected = _may_link(left, right, threshold)
+        in_left, in_right = suspected.any(axis=1), suspected.any(axis=0)
+        if in_left.any():
+            bits = np.packbits(suspected[in_left][:, in_right], axis=1).tobytes()
+            row = left.dimensions, left.number, right.number, left.vectors[in_left], right.vectors[in_right], bits
+            for column, value in zip(found.values(), row):
+                column.append(value)
+    return found
+
+
+def _may_link(left: _Tile, right: _Tile, threshold: float) -> np.ndarray:
+    """Whether the upper bound of each pair's cosine reaches the threshold. Inside one tile, a pair counts once."""
+    suspected = np.empty((len(left.codes), len(right.codes)), np.bool_)
+    for start in range(0, len(left.codes), _ROWS_PER_PRODUCT):
         rows = slice(start, start + _ROWS_PER_PRODUCT)
-        upper = left_codes[rows] @ codes.T
-        upper *= left_scales[rows, None]
-        upper *= scales
+        upper = left.codes[rows] @ right.codes.T
+        upper *= left.scales[rows, None]
+        upper *= right.scales
         # With the 1 moved to the other side, this adds e1 + e2 + e1 * e2.
-        upper += np.outer(1 + left_errors[rows], 1 + errors)
+        upper += np.outer(1 + left.errors[rows], 1 + right.errors)
         suspected[rows] = upper >= 1 + threshold - _SLACK
-    if len(tiles) == 1:
-        suspected = np.triu(suspected, 1)
-    in_left, in_right = suspected.any(axis=1), suspected.any(axis=0)
-    bits = np.packbits(suspected[in_left][:, in_right], axis=1).tobytes()
-    place = {name: tiles[name][:1] for name in _TILE_PAIR}
-    return place | {"left": [left[in_left]], "right": [right[in_right]], "suspected": [bits]}
+    return np.triu(suspected, 1) if left.number == right.number else suspected
 
 
 def _confirm(suspects: DataFrame, distinct: DataFrame, threshold: float) -> DataFrame:
