@@ -43,13 +43,15 @@ class Training:
 
     Of the terms in at most ``max_examples`` documents, the ``max_terms`` that lean most towards toxic ones get a
     weight. Examples are collected up to ``max_occurrences`` of those terms in all. ``l1`` is the loss, in
-    nats, that each unit of weight has to earn back.
+    nats, that each unit of weight has to earn back. Each step hides the share ``dropout`` of the occurrences,
+    so that terms which tend to come together learn to offend alone.
     """
 
     max_examples: int = 50_000
     max_terms: int = 8192
     max_occurrences: int = 5_000_000
     l1: float = 0.3
+    dropout: float = 0.2
     steps: int = 300
 
 
@@ -159,16 +161,18 @@ def _fit_noisy_or(terms: np.ndarray, bags: pa.Table, training: Training) -> Toxi
     labels, term = bags["label"].to_numpy(), pc.list_flatten(bags["term"]).to_numpy()
     document = owners(pc.list_value_length(bags["term"]).to_numpy())
     marked, sentence = np.unique(document << 32 | pc.list_flatten(bags["sentence"]).to_numpy(), return_inverse=True)
-    owner = marked >> 32
+    owner, random = marked >> 32, np.random.default_rng(0)
 
     def gradient(parameters: np.ndarray, l1: float) -> np.ndarray:
         weights, leak = parameters[:-1], parameters[-1]
-        evidence = np.bincount(sentence, weights[term], len(owner))
+        shown = random.random(len(term)) >= training.dropout
+        evidence = np.bincount(sentence, weights[term] * shown, len(owner))
         hazard = np.logaddexp(0, leak) + np.bincount(owner, _hazard(evidence), len(labels))
         labelled_toxic = -np.expm1(-hazard) * (1 - _MISSED)
         by_hazard = np.exp(-hazard) * (1 - _MISSED) / (1 - labels - labelled_toxic)
         by_evidence = by_hazard[owner] * sigmoid(_BIAS + evidence)
-        return np.append(np.bincount(term, by_evidence[sentence], len(terms)) + l1, by_hazard.sum() * sigmoid(leak))
+        by_weight = np.bincount(term, by_evidence[sentence] * shown, len(terms)) + l1
+        return np.append(by_weight, by_hazard.sum() * sigmoid(leak))
 
     parameters, floor = (np.append(np.zeros(len(terms)), leak) for leak in (-4.0, -20.0))
     mean, spread = np.zeros(len(parameters)), np.zeros(len(parameters))
