@@ -39,12 +39,13 @@ def test_furniture_goes_even_where_it_is_longer_than_the_article_or_inside_it():
         ("<p>A <a href=x>link</a>, </i></div>stray<![if x]> tags</p>", "A link, stray tags"),
         ("<div>Tagline of the site</div><article><p>A short note.</p></article>", "A short note."),
         ("<div><p>Tie one</p></div><div><p>Tie two</p></div>", "Tie one\nTie two"),
+        ("<form><nav>No</nav><article><h1>Yes</h1></article><article class=comment>No</article></form>", "Yes"),
         ("no markup", "no markup"),
         ("<p>x</p>", "x"),
         ("<div>" * 5_000 + "deep", "deep"),
         (f"<nav>{LINKS}</nav>", ""),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_awkward_markup(html, expected):
     assert main_text(html) == expected

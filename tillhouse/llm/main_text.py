@@ -14,6 +14,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -159,6 +160,10 @@ class _Page(HTMLParser):
         self._attach(node)
         self._open.append(node)
         self._open_tags[tag] += 1
+        if node.furniture and (tag == "main" or (tag == "h1" and self._open_tags["article"])):
+            # Whatever they call themselves, the elements around these wrap the page, as one big form may.
+            for wrapper in takewhile(lambda outer: outer.furniture, reversed(self._open)):
+                wrapper.furniture = False
 
     def _close_block(self) -> str:
         tag = self._open.pop().tag
@@ -183,7 +188,7 @@ class _Page(HTMLParser):
     def _is_furniture(self, tag: str, attrs: list) -> bool:
         signs = {tag} & _FURNITURE
         for name, value in attrs:
-            if name in ("class", "id", "role") and value and tag not in ("article", "main"):
+            if name in ("class", "id", "role") and value:
                 own = (label for label in value.lower().split() if not label.startswith(_LAYOUT_PREFIXES))
                 signs |= _FURNITURE_WORDS.intersection(re.findall("[a-z]+", " ".join(own)))
             elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value or "")):
