@@ -22,6 +22,9 @@ from tillhouse.llm.tokens import Vocabulary, cut_pieces
 from tillhouse.operators.skew import hot_keys
 from tillhouse.sources.scratch import Workspace
 
+# Whole pieces are only numbered in their pool, so it can take many more of them.
+_MOST_IN_A_POOL = 1_000_000
+
 _PACKING_COLUMNS = "pool long, island int, sizes array<int>, bins array<int>, n_bins int"
 
 
@@ -36,6 +39,10 @@ class Evolution:
     children: int = 40
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if min(self.pool_pieces, self.islands, self.population, self.epochs) < 1:
+            raise ValueError("pools, islands, populations and epochs can't be empty")
+
 
 def pack_documents(
     documents: DataFrame,
@@ -78,7 +85,8 @@ def build_sequences(packed: DataFrame) -> DataFrame:
 
 def _deal(pieces: DataFrame, max_tokens: int, pool_pieces: int) -> tuple[DataFrame, int]:
     """Add each piece's ``pool``, and count the pools. Only a row repeated en masse goes by its place in the table."""
-    pools = max(1, math.ceil(pieces.where(F.col("length") < max_tokens).count() / pool_pieces))
+    total, partial_pieces = pieces.select(F.count("*"), F.count_if(F.col("length") < max_tokens)).first()
+    pools = math.ceil(max(1, partial_pieces / pool_pieces, total / _MOST_IN_A_POOL))
     keyed = pieces.withColumn("key", F.xxhash64("doc_id", "piece", "ids_crc32"))
     spread = F.when(one_of("key", hot_keys(keyed, "key")), F.xxhash64("row")).otherwise(F.col("key"))
     return keyed.withColumn("pool", F.pmod(spread, F.lit(pools))), pools
