@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.documents import keeping_columns
+from tillhouse.llm.documents import join_findings, keeping_columns
 from tillhouse.llm.linking import components
 from tillhouse.llm.ngram_counts import Block, BlockedCorpus
 from tillhouse.llm.tasks import map_batches
@@ -35,7 +35,9 @@ from tillhouse.sources.scratch import Workspace
 # The groups that hold one shingle are paired in shares of about this many, each in a task of its own.
 SHARE_GROUPS = 256
 
-_PROFILE_COLUMNS = "doc_id long, size long, digest binary, group binary, skipped long, prefix array<long>, shared binary"
+_PROFILE_COLUMNS = (
+    "doc_id long, size long, digest binary, group binary, skipped long, prefix array<long>, shared binary"
+)
 
 
 def similarity_classes(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
@@ -48,8 +50,7 @@ def similarity_classes(documents: DataFrame, shingle_words: int = 5, threshold:
     spark = documents.sparkSession
     with Workspace(spark, "jaccard") as workspace:
         join = _PrefixJoin(documents, shingle_words, threshold, workspace)
-        copies = join.membership.select("doc_id", "member").where("doc_id != member")
-        classes = components(copies.union(join.verify(join.central_pairs()).drop("similarity")), workspace)
+        classes = components(join.copies.union(join.verify(join.central_pairs()).drop("similarity")), workspace)
         bridges = workspace.store(join.verify(join.pairs_across(classes)).drop("similarity"))
         if not bridges.isEmpty():
             classes = components(classes.union(bridges), workspace)
@@ -70,107 +71,90 @@ def similar_pairs(documents: DataFrame, shingle_words: int = 5, threshold: float
     spark = documents.sparkSession
     with Workspace(spark, "jaccard") as workspace:
         join = _PrefixJoin(documents, shingle_words, threshold, workspace)
-        represented = join.membership.where("doc_id != member").select("doc_id", "member").distinct()
         results = Workspace(spark, "pairs")
         pairs = results.store(join.verify(join.all_pairs()).where("left_id < right_id"))
-        return pairs, results.store(represented.toDF("doc_id", "representative_id"))
+        return pairs, results.store(join.copies.distinct().toDF("doc_id", "representative_id"))
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.75) -> DataFrame:
     """Keep, with all their columns, the rows whose id is the smallest of its component or is null."""
     surplus = similarity_classes(documents, shingle_words, threshold).where("doc_id != component_id")
-    return keeping_columns(documents, lambda rows: rows.join(surplus.select("doc_id"), "doc_id", "left_anti"))
+    return keeping_columns(documents, lambda rows: join_findings(rows, surplus, "doc_id", "left_anti"))
 
 
 class _PrefixJoin:
     """The stored tables of one join, and the ways to draw candidate pairs of sets from them.
 
-    A set is named by its ``digest``, and its ``member`` is the smallest id that has it. Candidate pairs are
-    rows of ``left_digest``, ``left_member``, ``right_digest`` and ``right_member``.
+    Each distinct set has a ``number``, and its ``member`` is the smallest id that has it; ``copies`` leads from
+    the other ids to that one. A group goes by the number of its ``leader``, the first of its sets. Candidate
+    pairs are rows of ``left_number`` and ``right_number``.
     """
 
     def __init__(self, documents: DataFrame, shingle_words: int, threshold: float, workspace: Workspace):
         if shingle_words < 1 or not 0 < threshold <= 1:
             raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
         self._threshold = Fraction(threshold).limit_denominator(1_000_000)
-        self._workspace = workspace
         corpus = BlockedCorpus(documents, workspace)
         frequencies = corpus.count(0, partial(_document_frequencies, shingle_words))
         describe = partial(_profiles, shingle_words, self._threshold)
         self.profiles = workspace.store(corpus.map_blocks(frequencies, describe, _PROFILE_COLUMNS))
 
-        self._linkable = self.profiles.where("digest is not null and doc_id is not null")
-        self._sets = workspace.store(self._linkable.groupBy("digest", "group").agg(F.min("doc_id").alias("member")))
-        self.membership = self._linkable.select("doc_id", "digest").join(self._sets, "digest")
-
-        leaders = self._sets.groupBy("group").agg(F.min(F.struct("member", "digest")).alias("leader"))
-        described = self._with_profile(leaders.select("group", "leader.*"), "size", "skipped", "prefix")
-        self._groups = workspace.store(described.withColumn("number", F.monotonically_increasing_id()))
+        linkable = self.profiles.where("digest is not null and doc_id is not null")
+        alike = _common("group", "size", "skipped", "prefix", "shared")
+        sets = linkable.groupBy("digest").agg(F.min("doc_id").alias("member"), *alike)
+        self._sets = workspace.store(sets.withColumn("number", F.monotonically_increasing_id()))
+        represented = linkable.select("doc_id", "digest").join(self._sets, "digest")
+        self.copies = represented.select("doc_id", "member").where("doc_id != member")
 
     def all_pairs(self) -> DataFrame:
         """The candidates of the whole join."""
-        postings = _postings(self._groups)
-        buckets = postings.groupBy("shingle").agg(F.count("*").alias("holders"))
-        postings = self._workspace.store(splittable_join(postings, buckets, "shingle"))
-        groups = self._meet(postings, postings).where("left_number <= right_number")
-        members = self._sets.join(self._groups.select("group", "number"), "group")
-        pairs = _expand(groups, members, ["number"])
-        return pairs.where("left_number < right_number or left_digest < right_digest")
+        postings = _postings(self._sets, "group")
+        postings = splittable_join(postings, postings.groupBy("shingle").agg(F.count("*").alias("holders")), "shingle")
+        return _expand(self._meet(postings, postings), self._sets, ["group"]).where("left_number < right_number")
 
     def central_pairs(self) -> DataFrame:
         """Linearly many likely pairs: each set with its group's leader, each leader with its shingles' centres."""
-        postings = _postings(self._groups)
+        postings = _postings(self._sets, "group").drop("group")
         # The group with the fewest shingles before this one differs least from the others that hold it.
-        centrality = F.struct((F.col("size") - F.col("rest")).alias("before"), "number", "size", "rest")
+        centrality = F.struct((F.col("size") - F.col("rest")).alias("before"), "leader", "size", "rest")
         centres = postings.groupBy("shingle").agg(F.min(centrality).alias("centre"), F.count("*").alias("holders"))
         centres = _side(centres.where("holders > 1").select("shingle", "centre.*"), "left", "shingle")
-        met = splittable_join(_side(postings, "right", "shingle"), centres, "shingle")
-        leaders = self._groups.select("group", "number", "digest", "member")
-        across = _expand(met.where(self._may_match() & F.expr("left_number != right_number")), leaders, ["number"])
-        within = _side(self._sets, "right", "group").join(_side(leaders, "left", "group"), "group")
-        columns = ["left_digest", "left_member", "right_digest", "right_member"]
-        return across.select(columns).union(within.where("left_digest != right_digest").select(columns))
+        met = splittable_join(_side(postings, "right", "shingle"), centres, "shingle").where(self._may_match())
+        led = splittable_join(self._sets, self._sets.groupBy("group").agg(F.min("number").alias("leader")), "group")
+        pairs = met.select("left_leader", "right_leader").union(led.select("leader", "number"))
+        return pairs.toDF("left_number", "right_number").where("left_number != right_number").distinct()
 
     def pairs_across(self, classes: DataFrame) -> DataFrame:
         """The candidates of the whole join, but for those within one of the ``classes`` found so far."""
-        members = self._sets.join(self._groups.select("group", "number"), "group")
-        members = members.join(classes.toDF("member", "component"), "member", "left")
-        members = self._workspace.store(members.withColumn("component", F.coalesce("component", "member")))
-        postings = _postings(self._groups.join(members.select("number", "component").distinct(), "number"), "component")
-
+        members = self._sets.join(classes.toDF("member", "component"), "member", "left")
+        members = members.withColumn("component", F.coalesce("component", "member"))
+        postings = _postings(members, "group", "component")
         shares = postings.groupBy("shingle", "component").agg(F.count("*").alias("holders"))
         buckets = shares.groupBy("shingle").agg(
             F.count("*").alias("components"),
             F.sum("holders").alias("holders"),
             F.max(F.struct("holders", "component"))["component"].alias("largest"),
         )
-        unsettled = self._workspace.store(splittable_join(postings, buckets.where("components > 1"), "shingle"))
+        unsettled = splittable_join(postings, buckets.where("components > 1"), "shingle")
         # Each pair of components meets once, and the largest of a shingle never meets itself.
         met = self._meet(unsettled.where("component != largest"), unsettled)
         met = met.where("left_component < right_component or right_component = right_largest")
-        return _expand(met, members, ["number", "component"])
+        return _expand(met, members, ["group", "component"])
 
     def verify(self, pairs: DataFrame) -> DataFrame:
         """The candidates that are similar enough, as ``left_id``, ``right_id`` and ``similarity``."""
-        pairs = self._workspace.store(pairs.select("left_digest", "left_member", "right_digest", "right_member"))
-        ends = pairs.select("left_digest", "left_member").union(pairs.select("right_digest", "right_member"))
-        sets = self._workspace.store(self._with_profile(ends.toDF("digest", "member").distinct(), "size", "shared"))
+        sets = self._sets.select("number", "member", "size", "shared")
         # A centre is the left of many pairs, so it is joined last: its set then never passes a shuffle many times.
         for side in ("right", "left"):
-            pairs = pairs.join(_side(sets.drop("member"), side), f"{side}_digest")
+            pairs = pairs.join(_side(sets, side), f"{side}_number")
         work = partial(_similar_enough, self._threshold)
         return map_batches(pairs, work, "left_id long, right_id long, similarity double")
 
-    def _with_profile(self, sets: DataFrame, *columns: str) -> DataFrame:
-        """Add columns from the profile of each set's ``member``, which is there twice if its row is."""
-        profiles = self._linkable.select(F.col("doc_id").alias("member"), "digest", *columns)
-        return sets.join(profiles.dropDuplicates(["member", "digest"]), ["member", "digest"])
-
     def _meet(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """The pairs of postings of one shingle that pass the filter, with popular shingles spread over tasks."""
         shares = F.ceil(F.col("holders") / SHARE_GROUPS)
         left = left.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), shares - 1)))
-        right = right.withColumn("share", F.pmod(F.xxhash64("number"), shares))
+        right = right.withColumn("share", F.pmod(F.xxhash64("leader"), shares))
         keys = ["shingle", "share"]
         return _side(left, "left", *keys).join(_side(right, "right", *keys), keys).where(self._may_match())
 
@@ -181,10 +165,15 @@ class _PrefixJoin:
         return most * (needed + whole) >= (F.col("left_size") + F.col("right_size")) * needed
 
 
-def _postings(groups: DataFrame, *columns: str) -> DataFrame:
-    """A row per group and prefix ``shingle``; ``rest`` counts the set's shingles from this one on."""
+def _postings(sets: DataFrame, *keys: str) -> DataFrame:
+    """Collapse the sets by ``keys``, to a row per prefix ``shingle``; ``rest`` counts the shingles from that one on."""
+    groups = sets.groupBy(*keys).agg(F.min("number").alias("leader"), *_common("size", "skipped", "prefix"))
     exploded = groups.select("*", F.posexplode("prefix").alias("place", "shingle"))
-    return exploded.selectExpr("shingle", "number", "size", "size - skipped - place as rest", *columns)
+    return exploded.selectExpr("shingle", "leader", "size", "size - skipped - place as rest", *keys)
+
+
+def _common(*columns: str) -> list[Column]:
+    return [F.any_value(name).alias(name) for name in columns]
 
 
 def _side(rows: DataFrame, side: str, *keys: str) -> DataFrame:
@@ -195,8 +184,8 @@ def _expand(met: DataFrame, members: DataFrame, keys: list[str]) -> DataFrame:
     """Turn pairs of groups, found once per shared shingle, into the pairs of their members."""
     pairs = met.select(*(f"{side}_{key}" for side in ("left", "right") for key in keys)).distinct()
     for side in ("left", "right"):
-        pairs = pairs.join(_side(members.select(*keys, "digest", "member"), side), [f"{side}_{key}" for key in keys])
-    return pairs
+        pairs = pairs.join(_side(members.select(*keys, "number"), side), [f"{side}_{key}" for key in keys])
+    return pairs.select("left_number", "right_number")
 
 
 def _shingle_sets(shingle_words: int, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -16,13 +16,13 @@ _LINKS_AT_ONCE = 1 << 20
 
 
 def components(links: DataFrame, workspace: Workspace) -> DataFrame:
-    """Each ``node`` that the two-column links join to another, with its ``component``'s smallest node.
+    """Each ``node`` that the two-column links join to a smaller one, with its ``component``'s smallest node.
 
     Tasks first contract the links they hold into stars, which leaves few distributed passes or none.
     """
     edges = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
     stars = map_batches(edges.hint("rebalance", "low"), _contract, "node long, root long")
-    return workspace.store(connected_components(workspace.store(stars)))
+    return connected_components(workspace.store(stars)).where("node != component")
 
 
 def smallest_reachable(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
