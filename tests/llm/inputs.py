@@ -16,8 +16,8 @@ ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "x", "É é     İ \U0001f375", "nu
 
 def table(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:
     """The rows, with further columns whose names clash with the operators' own."""
-    extras = [F.lit("extra").alias(name) for name in CLASHING_NAMES]
-    return report_frame(spark, rows, columns).select("*", *extras)
+    given = report_frame(spark, rows, columns)
+    return given.select("*", *(F.lit("extra").alias(name) for name in CLASHING_NAMES if name not in given.columns))
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
