@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.documents import row_key, text_or_empty
+from tillhouse.llm.documents import join_findings, row_key, text_or_empty
 from tillhouse.llm.spans import SPANS_TYPE, merge_spans, span_bytes, without_spans
 from tillhouse.llm.suffix_array import EnhancedSuffixArray, common_prefix
 from tillhouse.llm.tasks import map_batches, map_chunks
@@ -74,7 +74,7 @@ def remove_repeats(documents: DataFrame, min_length: int = 400) -> DataFrame:
         spans = ranges.groupBy("source").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
         merge = F.arrow_udf(_merge_each, SPANS_TYPE)
         spans = Workspace(spark, "spans").store(spans.select("source", merge("spans").alias("spans")))
-    marked = texts.join(spans, "source", "left").withColumn("spans", F.coalesce("spans", F.array().cast(SPANS_TYPE)))
+    marked = join_findings(texts, spans, "source").withColumn("spans", F.coalesce("spans", F.array().cast(SPANS_TYPE)))
     return marked.select(
         "source.doc_id",
         F.length("text").cast("long").alias("n_bytes"),
@@ -162,7 +162,7 @@ def _with_text(variants: DataFrame, texts: DataFrame) -> DataFrame:
         "wanted", lambda one: one.withField("text", F.substring(F.col("text"), one["offset"] + 1, one["size"]))
     )
     sources = texts.select("source", "text").dropDuplicates(["source"])
-    return sources.join(wanted, "source").select(F.inline(cut)).select(*details, "text")
+    return join_findings(sources, wanted, "source", "inner").select(F.inline(cut)).select(*details, "text")
 
 
 def _cut_texts(min_length: int, anchor_size: int, chunk: pa.RecordBatch) -> Iterator[dict]:
