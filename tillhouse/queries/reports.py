@@ -71,7 +71,7 @@ select this.d as sale_date, this.amount as sales_amount,
        (sum(past.amount) filter (this.d - past.d < 28))::double / 28 as avg_28d,
        sum(past.amount) filter (this.d - past.d < day(this.d)) as month_to_date_amount,
        sum(past.amount) filter (this.d - past.d = 364) as last_year_amount
-from every_day this join days past on past.d between this.d - 364 and this.d
+from days this join days past on past.d between this.d - 364 and this.d
 group by all
 """
 
@@ -91,7 +91,7 @@ every_day as (
 compared as (
     select this.d as sale_date, this.tickets as ticket_count, this.total as sales_amount,
            median(past.tickets) as usual_tickets, median(past.total::double) as usual_amount, count(*) as weeks_compared
-    from days this join days past on this.d - past.d in (7, 14, 21, 28, 35, 42, 49, 56)
+    from every_day this join days past on this.d - past.d in (7, 14, 21, 28, 35, 42, 49, 56)
     group by all
 )
 select *, case when ticket_count = 0 then 'no_sales'
