@@ -56,6 +56,10 @@ def test_crowded_anchors_are_cut_down_to_single_windows_without_changing_the_res
     assert_matches_brute_force(spark, list(enumerate([*texts, texts[0], "a" * 33, "b" * 32])), 32)
 
 
+def test_a_span_may_end_inside_a_character(spark):
+    assert_matches_brute_force(spark, [(1, "èabcé."), (2, "¨abcè!")], 4)
+
+
 def test_a_group_lists_all_occurrences_of_a_whole_passage(spark):
     generator = random.Random(3)
     thrice, twice = prose(generator, 300), prose(generator, 60)

@@ -68,9 +68,8 @@ def remove_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window
     """All rows, with every occurrence of a window cut from the text, from its first word to its last."""
 
     def cut(rows: DataFrame) -> DataFrame:
-        kept = without_spans(F.col("content"), F.col("found.spans")).cast("string")
+        kept = without_spans(F.col("text").cast("binary"), F.col("found.spans")).cast("string")
         scanned = _with_findings(rows, benchmark, window_words, MAX_BROADCAST_BYTES)
-        scanned = scanned.withColumn("content", F.col("text").cast("binary"))
         return scanned.withColumn("text", F.when(F.col("found.n_hit") > 0, kept).otherwise(F.col("text")))
 
     return keeping_columns(documents, cut)

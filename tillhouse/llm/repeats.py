@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import join_findings, row_key, text_or_empty
-from tillhouse.llm.spans import SPANS_TYPE, merge_spans, span_bytes, without_spans
+from tillhouse.llm.spans import SPANS_TYPE, merge_spans, slices, span_bytes, without_spans
 from tillhouse.llm.suffix_array import EnhancedSuffixArray, common_prefix
 from tillhouse.llm.tasks import map_batches, map_chunks
 from tillhouse.operators.skew import splittable_join
@@ -156,13 +156,12 @@ def _search(
 
 def _with_text(variants: DataFrame, texts: DataFrame) -> DataFrame:
     """Cut each variant out of its example. A text is joined once, however many of them it holds."""
-    details = ["anchor", "digest", "lead", "copies", "crowded"]
-    wanted = variants.groupBy("source").agg(F.collect_list(F.struct("offset", "size", *details)).alias("wanted"))
-    cut = F.transform(
-        "wanted", lambda one: one.withField("text", F.substring(F.col("text"), one["offset"] + 1, one["size"]))
-    )
+    variant = F.expr("struct(offset, offset + size as end, anchor, digest, lead, copies, crowded)")
+    wanted = variants.groupBy("source").agg(F.collect_list(variant).alias("wanted"))
     sources = texts.select("source", "text").dropDuplicates(["source"])
-    return join_findings(sources, wanted, "source", "inner").select(F.inline(cut)).select(*details, "text")
+    cut = slices(F.col("text"), F.col("wanted.offset"), F.col("wanted.end")).alias("text")
+    joined = join_findings(sources, wanted, "source", "inner")
+    return joined.select(F.inline(F.arrays_zip("wanted", cut))).select("wanted.*", "text").drop("offset", "end")
 
 
 def _cut_texts(min_length: int, anchor_size: int, chunk: pa.RecordBatch) -> Iterator[dict]:

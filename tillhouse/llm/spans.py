@@ -24,10 +24,19 @@ def span_bytes(spans: Column) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
 
 
+def slices(content: Column, starts: Column, ends: Column) -> Column:
+    """The parts of binary ``content`` from each of the ``starts`` up to its one of the ``ends``."""
+
+    def cut(whole: Column) -> Column:
+        return F.zip_with(starts, ends, lambda start, end: F.substring(whole, start + 1, end - start))
+
+    # Spark copies a binary column each time it is read from a row. As a lambda's argument it is read once.
+    return F.transform(F.array(content), cut)[0]
+
+
 def without_spans(content: Column, spans: Column) -> Column:
     """The bytes of binary ``content`` that lie outside the merged spans."""
     starts = F.concat(F.array(F.lit(0)), spans["end"])
     ends = F.concat(spans["start"], F.array(F.length(content)))
     # Only strings can be joined in linear time. The casts keep the bytes as they are, valid UTF-8 or not.
-    kept = F.zip_with(starts, ends, lambda start, end: F.substring(content, start + 1, end - start).cast("string"))
-    return F.array_join(kept, "").cast("binary")
+    return F.array_join(slices(content, starts, ends).cast("array<string>"), "").cast("binary")
