@@ -7,13 +7,15 @@ on the ranges that the wanted keys occupy therefore lets Parquet's statistics pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Both bound the size of the filter, never what it lets through: ranges are widened and joined, not dropped.
-MAX_RANGES = 32
+# Keys are collected as at most this many cells of neighbouring values.
 _MAX_CELLS = 20_000
 
 
-def key_ranges(rows: DataFrame, key: str) -> Column:
-    """A filter that every value of the integer ``key`` in the rows passes, and few others. Runs a Spark job."""
+def key_ranges(rows: DataFrame, key: str, max_ranges: int = 32) -> Column:
+    """A filter that every value of the integer ``key`` in the rows passes, and few others. Runs a Spark job.
+
+    The closest ranges are joined until ``max_ranges`` are left, so the bound loses no key.
+    """
     keys = rows.select(key).dropna()
     for low_bits in range(4, 64, 8):
         cells = keys.groupBy(F.shiftright(F.col(key).cast("long"), low_bits)).agg(F.min(key), F.max(key))
@@ -23,7 +25,7 @@ def key_ranges(rows: DataFrame, key: str) -> Column:
     if not occupied:
         return F.lit(False)
     widest_gaps = sorted(range(1, len(occupied)), key=lambda at: occupied[at - 1][1] - occupied[at][0])
-    cuts = [0, *sorted(widest_gaps[: MAX_RANGES - 1]), len(occupied)]
+    cuts = [0, *sorted(widest_gaps[: max_ranges - 1]), len(occupied)]
     return F.expr(_in_any(key, [(occupied[first][0], occupied[end - 1][1]) for first, end in zip(cuts, cuts[1:])]))
 
 

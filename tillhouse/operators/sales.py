@@ -87,8 +87,8 @@ def line_items_between(
 ) -> DataFrame:
     """The sold lines of a range of days, without reading the lines and payments of all the others."""
     wanted = documents.where(F.col("receipt_date").between(first_day, last_day))
-    # Lines and payments carry no date, but receipts are numbered as they are printed.
-    nearby = key_ranges(wanted, "document_id")
+    # Lines and payments carry no date, but receipts are numbered as they are printed: one range, and some strays.
+    nearby = key_ranges(wanted, "document_id", max_ranges=4)
     return line_items(wanted, document_lines.where(nearby), receipt_lines.where(nearby))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators import staging, worked_time, workforce
 from tillhouse.queries.sales import DAILY_STORE_SALES_SQL, SALES_LINE_ITEMS_SQL, daily_store_sales, sales_tickets
 from tillhouse.queries.staging import STG_ATTENDANCE_EVENTS_SQL, stg_attendance_events, stg_employees
+from tillhouse.session import run_concurrently
 from tillhouse.sources.raw import read_raw
 from tillhouse.sources.scratch import materialize
 
@@ -160,8 +161,10 @@ from ({DAILY_EMPLOYEE_HOURS_SQL}) left join ({DAILY_STORE_SALES_SQL}) on sale_da
 
 def rpt_employee_productivity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each employee's daily hours beside the shop's sales per worked hour on that day."""
-    employee_hours = materialize(daily_employee_hours(spark, sf_dir), "employee-hours")
-    return workforce.productivity(employee_hours, daily_store_sales(spark, sf_dir))
+    employee_hours, daily_sales = run_concurrently(
+        spark, lambda query: materialize(query(spark, sf_dir), "days"), [daily_employee_hours, daily_store_sales]
+    )
+    return workforce.productivity(employee_hours, daily_sales)
 
 
 # Athens is UTC+2. On its wall clock, summer time is in force from 04:00 on the last Sunday of March

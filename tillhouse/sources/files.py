@@ -10,7 +10,6 @@ from pyspark.sql import SparkSession
 HIDDEN_PREFIXES = ("_", ".")
 
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
-_PARQUET_FILE = "org.apache.parquet.hadoop.util.HadoopInputFile"
 _PARQUET_READER = "org.apache.parquet.hadoop.ParquetFileReader"
 
 
@@ -55,19 +54,13 @@ def first_visible(spark: SparkSession, path: str) -> str | None:
 
 def parquet_columns(spark: SparkSession, path: str) -> list[str]:
     """The column names of a Parquet table, from one file's footer and folders and without a Spark job."""
-    partitioned_by = []
-    while path and is_folder(spark, path):
-        partitioned_by += re.findall(r"/([^/=]+)=[^/]*$", path)
-        path = first_visible(spark, path)
-    if path is None:
-        return []
-    file = getattr(spark._jvm, _PARQUET_FILE).fromPath(locate(spark, path)[1], spark._jsc.hadoopConfiguration())
-    reader = getattr(spark._jvm, _PARQUET_READER).open(file)
-    try:
-        schema = reader.getFileMetaData().getSchema()
-    finally:
-        reader.close()
-    return [*map(schema.getFieldName, range(schema.getFieldCount())), *partitioned_by]
+    file_system, location = locate(spark, path)
+    if file_system.isDirectory(location):
+        inner = first_visible(spark, path)
+        return parquet_columns(spark, inner) + re.findall(r"/([^/=]+)=[^/]*$", inner) if inner else []
+    footer = getattr(spark._jvm, _PARQUET_READER).readFooter(file_system.getConf(), location)
+    schema = footer.getFileMetaData().getSchema()
+    return list(map(schema.getFieldName, range(schema.getFieldCount())))
 
 
 def qualified(spark: SparkSession, path: str) -> str:
