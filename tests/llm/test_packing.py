@@ -28,7 +28,7 @@ def test_ids_are_the_tokenizers_own_even_when_remembered_words_collide(monkeypat
     monkeypatch.setattr(tokens, "_MEMORY_BYTES", 30_000)
     tokenizer, generator = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name)), random.Random(1)
     encoder = tokens._Encoder(tokenizer.to_str(), word_by_word)
-    parts = [*"aAéΣ12 \t\n\x0b\x0c\x1c .'s\U0001f375", " the", "<|endoftext|>"]
+    parts = [*"aAéΣ12 \t\n\x0b\x0c\x1c .'s\U0001f375", " the", "n. ", "N, ", "<|endoftext|>"]
     for _ in range(5):
         texts = [*ODD_TEXTS, *("".join(generator.choices(parts, k=40)) for _ in range(40))]
         expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]

@@ -1,5 +1,6 @@
 """Turning texts into token ids, and cutting those into pieces that fit a training sequence."""
 
+import string
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,8 +18,8 @@ from tillhouse.llm.tasks import lists, map_chunks
 from tillhouse.llm.words import WHITESPACE, Texts, Words, owners, places
 
 # A worker remembers the ids of about this many words at most, and forgets them all when they take this much room.
-_MEMORY_SLOTS = 1 << 22
-_MEMORY_BYTES = 48 << 20
+_MEMORY_SLOTS = 1 << 23
+_MEMORY_BYTES = 80 << 20
 _WORDS_PER_CALL = 2000
 
 PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -28,8 +29,8 @@ PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids_crc32 long
 class Vocabulary:
     """A file of the ``tokenizers`` library, which only the submitting machine needs, and the id that ends a document.
 
-    Set ``word_by_word`` if the tokenizer drops white space and never looks across it. A word then has the
-    same ids everywhere, and remembering them makes tokenising many times faster.
+    Set ``word_by_word`` if the tokenizer drops white space and never looks across it, nor from a letter to a
+    full stop or comma. A word then has the same ids everywhere, and remembering them is many times faster.
     """
 
     path: str
@@ -83,7 +84,7 @@ class _Encoder:
             return _flat(pa.array(encoded, pa.list_(pa.int32())))
         if self._memory is None or self._memory.is_full():
             self._memory = _WordMemory(self._tokenizer)
-        words = Texts(texts).split(WHITESPACE)
+        words = _with_stops_apart(Texts(texts).split(WHITESPACE))
         ids, sizes = _flat(self._memory.ids_of(words))
         return ids, np.bincount(words.owners, sizes, len(texts)).astype(np.int64)
 
@@ -121,5 +122,13 @@ class _WordMemory:
         return lists(np.array(encoding.ids, np.int32), sizes)
 
 
+def _with_stops_apart(words: Words) -> Words:
+    """Make a full stop or comma after a word's last letter a word of its own, which leaves fewer distinct ones."""
+    stops = np.flatnonzero(words.texts.marks(b".,")[words.ends - 1])
+    stops = stops[words.texts.marks(string.ascii_letters.encode())[words.ends[stops] - 2]]
+    cuts = words.ends[stops] - 1
+    return Words(words.texts, np.insert(words.starts, stops + 1, cuts), np.insert(words.ends, stops, cuts))
+
+
 def _flat(ids: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
     return ids.flatten().to_numpy(), pc.list_value_length(ids).to_numpy().astype(np.int64)
