@@ -6,7 +6,7 @@ from unittest import mock
 from tests.helpers import assert_same_rows, texts
 from tests.llm import brute_force
 from tests.llm.inputs import ODD_TEXTS, documents, edited, prose
-from tillhouse.llm import jaccard
+from tillhouse.llm import jaccard, linking
 
 
 def tangled_corpus(seed):
@@ -23,6 +23,7 @@ def tangled_corpus(seed):
 
 def test_components_are_exact_where_families_fray_and_shingles_are_common(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "SHARE_GROUPS", 4)
+    monkeypatch.setattr(linking, "LINKS_PER_TASK", 10)
     rows = tangled_corpus(1)
     component = brute_force.smallest_linked(dict(rows), brute_force.jaccard_links(rows, 3, 75))
     expected = [(doc_id, len(brute_force.shingles(text, 3)), component[doc_id]) for doc_id, text in rows]

@@ -51,9 +51,7 @@ def similarity_classes(documents: DataFrame, shingle_words: int = 5, threshold:
     with Workspace(spark, "jaccard") as workspace:
         join = _PrefixJoin(documents, shingle_words, threshold, workspace)
         classes = components(join.copies.union(join.verify(join.central_pairs()).drop("similarity")), workspace)
-        bridges = workspace.store(join.verify(join.pairs_across(classes)).drop("similarity"))
-        if not bridges.isEmpty():
-            classes = components(classes.union(bridges), workspace)
+        classes = components(classes.union(join.verify(join.pairs_across(classes)).drop("similarity")), workspace)
         labelled = join.profiles.select("doc_id", "size").join(classes.toDF("doc_id", "component"), "doc_id", "left")
         result = labelled.select(
             "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
@@ -94,10 +92,12 @@ class _PrefixJoin:
         if shingle_words < 1 or not 0 < threshold <= 1:
             raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
         self._threshold = Fraction(threshold).limit_denominator(1_000_000)
-        corpus = BlockedCorpus(documents, workspace)
-        frequencies = corpus.count(0, partial(_document_frequencies, shingle_words))
-        describe = partial(_profiles, shingle_words, self._threshold)
-        self.profiles = workspace.store(corpus.map_blocks(frequencies, describe, _PROFILE_COLUMNS))
+        self._workspace = workspace
+        with Workspace(documents.sparkSession, "shingles") as counting:
+            corpus = BlockedCorpus(documents, counting)
+            frequencies = corpus.count(0, partial(_document_frequencies, shingle_words))
+            describe = partial(_profiles, shingle_words, self._threshold)
+            self.profiles = workspace.store(corpus.map_blocks(frequencies, describe, _PROFILE_COLUMNS))
 
         linkable = self.profiles.where("digest is not null and doc_id is not null")
         alike = _common("group", "size", "skipped", "prefix", "shared")
@@ -135,7 +135,7 @@ class _PrefixJoin:
             F.sum("holders").alias("holders"),
             F.max(F.struct("holders", "component"))["component"].alias("largest"),
         )
-        unsettled = splittable_join(postings, buckets.where("components > 1"), "shingle")
+        unsettled = self._workspace.store(splittable_join(postings, buckets.where("components > 1"), "shingle"))
         # Each pair of components meets once, and the largest of a shingle never meets itself.
         met = self._meet(unsettled.where("component != largest"), unsettled)
         met = met.where("left_component < right_component or right_component = right_largest")
@@ -144,9 +144,11 @@ class _PrefixJoin:
     def verify(self, pairs: DataFrame) -> DataFrame:
         """The candidates that are similar enough, as ``left_id``, ``right_id`` and ``similarity``."""
         sets = self._sets.select("number", "member", "size", "shared")
-        # A centre is the left of many pairs, so it is joined last: its set then never passes a shuffle many times.
-        for side in ("right", "left"):
-            pairs = pairs.join(_side(sets, side), f"{side}_number")
+        # One set may be the left of a whole family's pairs. They are dealt into shares, each with a copy of it.
+        shares = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        pairs = pairs.withColumn("share", F.pmod(F.xxhash64("right_number"), F.lit(shares)))
+        lefts = pairs.select("left_number", "share").distinct().join(_side(sets, "left"), "left_number")
+        pairs = pairs.join(_side(sets, "right"), "right_number").join(lefts, ["left_number", "share"])
         work = partial(_similar_enough, self._threshold)
         return map_batches(pairs, work, "left_id long, right_id long, similarity double")
 

@@ -1,27 +1,29 @@
 """From links between duplicates to their components."""
 
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.llm.tasks import map_batches
 from tillhouse.operators.components import connected_components
 from tillhouse.sources.scratch import Workspace
 
 # A task contracts at most about this many links at once.
-_LINKS_AT_ONCE = 1 << 20
+LINKS_PER_TASK = 1 << 20
 
 
 def components(links: DataFrame, workspace: Workspace) -> DataFrame:
     """Each ``node`` that the two-column links join to a smaller one, with its ``component``'s smallest node.
 
-    Tasks first contract the links they hold into stars, which leaves few distributed passes or none.
+    Each task first contracts a million neighbouring links into stars, which leaves few distributed passes.
     """
-    edges = links.select(F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low"))
-    stars = map_batches(edges.hint("rebalance", "low"), _contract, "node long, root long")
+    edges = workspace.store(links.toDF("left", "right"))
+    tasks = max(1, math.ceil(edges.count() / LINKS_PER_TASK))
+    stars = map_batches(edges.coalesce(tasks), partial(_contract, LINKS_PER_TASK), "node long, root long")
     return connected_components(workspace.store(stars)).where("node != component")
 
 
@@ -38,11 +40,11 @@ def smallest_reachable(left: np.ndarray, right: np.ndarray, nodes: int) -> np.nd
     return roots
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+def _contract(at_once: int, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     held: list[pa.RecordBatch] = []
     for batch in batches:
         held.append(batch)
-        if sum(map(len, held)) >= _LINKS_AT_ONCE:
+        if sum(map(len, held)) >= at_once:
             yield _stars(pa.Table.from_batches(held))
             held = []
     if held:
@@ -50,6 +52,6 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _stars(edges: pa.Table) -> dict:
-    nodes, ends = np.unique(np.concatenate([edges["high"], edges["low"]]), return_inverse=True)
+    nodes, ends = np.unique(np.concatenate([edges["left"], edges["right"]]), return_inverse=True)
     roots = nodes[smallest_reachable(*np.split(ends, 2), len(nodes))]
     return {"node": nodes[roots != nodes], "root": roots[roots != nodes]}
