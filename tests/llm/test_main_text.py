@@ -1,6 +1,8 @@
 """Main-text extraction from made-up pages."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.helpers import texts
 from tests.llm.inputs import table
@@ -51,6 +53,42 @@ def test_awkward_markup(html, expected):
     assert main_text(html) == expected
 
 
+@pytest.mark.parametrize("control", ["<button>Menu", "<svg><path>", "<select><option>One", "<video><div>No</div>Play"])
+def test_an_unclosed_control_ends_with_its_block(control):
+    assert main_text(f"<div>{control}</div><div>{STORY}</div>").split("\n") == PARAGRAPHS
+
+
+@pytest.mark.parametrize("tag", ["template", "textarea", "noscript"])
+def test_a_stray_end_tag_does_not_open_a_sealed_element(tag):
+    assert main_text(f"<article><div>Yes<{tag}></div>No</{tag}></div></article>") == "Yes"
+
+
+def test_labels_that_describe_the_wording_mark_no_furniture():
+    page = """<article><h2 id="related-work">Related work</h2><h2><span id="Social_life">Social life</span></h2>
+    <pre>x = 1 <span class="token comment"># why</span></pre><h2 id="comments">Comments</h2></article>"""
+    assert main_text(page).split("\n") == ["Related work", "Social life", "x = 1 # why"]
+
+
+def test_bookmarks_make_no_link_list():
+    page = "<article><h1><a name=top>Title</a></h1><p><a id=one>First.</a> <a id=two>Second.</a></p></article>"
+    assert main_text(page) == "Title\nFirst. Second."
+
+
+def test_character_references_may_have_any_number_of_digits():
+    assert main_text(f"<p>a&#{'9' * 5_000};b&#{'0' * 5_000}65;&#{'0' * 9};") == "a\ufffdbA\ufffd"
+
+
+TAGS = "a article br button div h1 li main nav p pre script svg table td template".split()
+SCRAPS = [*(f"<{form}{tag}>" for tag in TAGS for form in ("", "/")), *"< > <! <![ <!-- <? & &#xD800; word".split()]
+
+
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from([*SCRAPS, " \n", "<span class=ad>", "<div id=comments>"]), max_size=40))
+def test_any_tag_soup_gives_tidy_lines(scraps):
+    lines = main_text("".join(scraps)).encode().decode().splitlines()
+    assert all(line and line == " ".join(line.split()) for line in lines)
+
+
 def test_every_row_gets_a_text(spark):
     rows = [(1, None, None), (2, "u", ""), (None, "u", "<p>\U0001f375é"), *[(3, "u", "<p>twin")] * 2]
     rows.append((4, "u", STORY * 2_000))

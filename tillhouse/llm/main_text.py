@@ -34,6 +34,9 @@ _UNSEEN = frozenset(
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
+# Unseen elements that only their own end tag ends. The others also end with the block around them.
+_SEALED = frozenset("iframe noscript script style template textarea title".split())
+
 # Open elements that a start tag ends, besides the paragraph or heading that any block ends.
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY["tr"] = {"tr", "td", "th"}
@@ -47,6 +50,7 @@ _FURNITURE_WORDS = frozenset(
 # A class that begins like this describes what lies beside the element, as in "has-sidebar".
 _LAYOUT_PREFIXES = ("has-", "with-", "no-", "category-", "tag-")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_OVERLONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -66,7 +70,8 @@ def main_text(html: str) -> str:
     Of elements with equal density sums, the first in the page wins.
     """
     page = _Page()
-    page.feed(html)
+    # Python refuses to read numbers of thousands of digits. Eight already lie beyond the last code point.
+    page.feed(_OVERLONG_REFERENCE.sub(lambda found: "&#0" + found[1].lstrip("0")[:8], html))
     page.close()
     _measure(page.nodes)
     for node in _content(page.nodes[0]):
@@ -112,26 +117,30 @@ class _Page(HTMLParser):
         self._run = _Node("", None)
         self._parts: list[str] = []
         self._in_link = False
-        self._skipped_tag, self._skipped_depth = "", 0
+        self._skipped_tag = ""
+        self._open_in_skipped: Counter[str] = Counter()
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
-        if self._skipped_depth and (self._skipped_tag in _UNSEEN or tag in _INLINE or tag in _VOID):
-            self._skipped_depth += tag == self._skipped_tag
+        if self._skipped_tag and (self._skipped_tag in _UNSEEN or tag in _INLINE or tag in _VOID):
+            self._open_in_skipped[tag] += 1
         elif tag in _UNSEEN or (tag in _INLINE and tag not in _VOID and self._is_furniture(tag, attrs)):
-            self._skipped_tag, self._skipped_depth = tag, 1
+            self._skipped_tag, self._open_in_skipped = tag, Counter([tag])
         elif tag in _INLINE:
+            is_link = tag == "a" and not _is_bookmark(attrs)
             self._run.tags += 1
-            self._run.links += tag == "a"
-            self._in_link |= tag == "a"
+            self._run.links += is_link
+            self._in_link |= is_link
         elif tag not in ("html", "head", "body"):
             self._end_run()
             if tag not in _VOID:
                 self._open_block(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if self._skipped_depth and tag == self._skipped_tag:
-            self._skipped_depth -= 1
-        elif self._skipped_depth and self._skipped_tag in _UNSEEN:
+        if self._skipped_tag and self._open_in_skipped[tag]:
+            self._open_in_skipped[tag] -= 1
+            if not self._open_in_skipped[self._skipped_tag]:
+                self._skipped_tag = ""
+        elif self._skipped_tag in _SEALED:
             return
         elif tag == "a":
             self._in_link = False
@@ -141,7 +150,7 @@ class _Page(HTMLParser):
                 pass
 
     def handle_data(self, data: str) -> None:
-        if not self._skipped_depth:
+        if not self._skipped_tag:
             self._parts.append(data)
             self._run.link_chars += len(" ".join(data.split())) if self._in_link else 0
 
@@ -172,7 +181,7 @@ class _Page(HTMLParser):
         return tag
 
     def _end_run(self) -> None:
-        self._skipped_depth = 0
+        self._skipped_tag = ""
         if self._parts or self._run.tags:
             self._run.text = " ".join("".join(self._parts).split())
             self._run.chars = len(self._run.text)
@@ -188,7 +197,7 @@ class _Page(HTMLParser):
     def _is_furniture(self, tag: str, attrs: list) -> bool:
         signs = {tag} & _FURNITURE
         for name, value in attrs:
-            if name in ("class", "id", "role") and value:
+            if name in ("class", "id", "role") and value and not self._describes_wording(tag, name, value):
                 own = (label for label in value.lower().split() if not label.startswith(_LAYOUT_PREFIXES))
                 signs |= _FURNITURE_WORDS.intersection(re.findall("[a-z]+", " ".join(own)))
             elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value or "")):
@@ -196,6 +205,17 @@ class _Page(HTMLParser):
         # An article's own header holds its title.
         return bool(signs - {"header"} if self._open_tags["article"] else signs)
 
+    def _describes_wording(self, tag: str, name: str, value: str) -> bool:
+        """Whether a label says nothing of the element's role: highlighting in code, or an id made from a heading."""
+        in_heading = tag in _HEADINGS or (tag in _INLINE and self._open[-1].tag in _HEADINGS)
+        return self._open_tags["pre"] > 0 or (in_heading and name == "id" and value.lower() not in _FURNITURE_WORDS)
+
+
+def _is_bookmark(attrs: list) -> bool:
+    """Whether an ``a`` element only names a place in its own page."""
+    names = dict(attrs)
+    return "href" not in names and ("name" in names or "id" in names)
+
 
 def _measure(nodes: list[_Node]) -> None:
     """Give every node its counts, density, density sum and ``densest`` descendant, children before parents."""
