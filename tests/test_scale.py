@@ -3,13 +3,14 @@
 import itertools
 import random
 import re
+from collections import Counter
 from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_frames, final_plan, frame, raw_frame, sample_folder, settings
-from tillhouse.operators import key_ranges, sales, seasonality, sketches, skew, staging, workforce
+from tillhouse.operators import inventory, key_ranges, sales, seasonality, sketches, skew, staging, workforce
 from tillhouse.queries.inventory import current_stock, product_velocity
 from tillhouse.queries.sales import daily_product_sales, fct_sales, rpt_daily_sales, staged_receipts
 from tillhouse.queries.workforce import workforce_shifts
@@ -126,6 +127,14 @@ def test_a_shared_badge_is_split_when_its_punches_meet_a_large_staff_list(spark)
     assert largest_task_share(named.where("coalesce(employee_name, '') != string(source_sequence)")) < 1 / 6
 
 
+def test_a_staple_is_split_when_its_stock_rows_meet_many_items_of_one_name(spark):
+    stock = keyed(spark, 30_000, "if(id % 3 = 0, 10, id % 1500)", "n").selectExpr("key item_id", "xxhash64(n) card_id")
+    found = inventory.lookup_by_name(stock, spark.range(1_500).selectExpr("id item_id", "'Bag' itemdesc"), "Bag")
+    tasks = Counter(row.task for row in found.withColumn("task", F.spark_partition_id()).collect())
+    assert tasks.total() == 30_000
+    assert max(tasks.values()) < 30_000 / 6
+
+
 def test_key_ranges_lose_no_key_however_many_and_extreme(spark, monkeypatch):
     monkeypatch.setattr(key_ranges, "_MAX_CELLS", 50)
     wanted = [-(2**63), 2**63 - 1, *range(0, 9_000, 30), *range(10**6, 10**6 + 99)]
