@@ -10,6 +10,7 @@ from tests.llm import brute_force
 from tests.llm.inputs import ODD_TEXTS, documents, edited, prose
 from tillhouse.llm import repeats
 from tillhouse.llm.suffix_array import EnhancedSuffixArray
+from tillhouse.sources.scratch import Workspace
 
 
 def assert_matches_brute_force(spark, rows, length):
@@ -56,6 +57,18 @@ def test_crowded_anchors_are_cut_down_to_single_windows_without_changing_the_res
     assert_matches_brute_force(spark, list(enumerate([*texts, texts[0], "a" * 33, "b" * 32])), 32)
 
 
+def test_a_crowded_stretch_hands_one_range_to_each_text_that_holds_it(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "MAX_STRETCHES", 2)
+    generator = random.Random(4)
+    original = prose(generator, 120)
+    family = [original] * 20 + [edited(generator, original, 2) for _ in range(20)]
+    sizes = repeats._anchor_sizes(100)
+    stretches = sum(len(repeats._cut(text.encode(), 100, sizes[0])[0]) for text in family)
+    with Workspace(spark, "test") as workspace:
+        texts = repeats._texts(documents(spark, list(enumerate(family))))
+        assert 0 < repeats._search(texts, 100, sizes, repeats._coverage, workspace).count() <= stretches
+
+
 def test_a_span_may_end_inside_a_character(spark):
     assert_matches_brute_force(spark, [(1, "èabcé."), (2, "¨abcè!")], 4)
 
