@@ -6,10 +6,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import assert_same_frames, data_files, final_plan, settings
+from tests.helpers import assert_matches_sql, assert_same_frames, data_files, final_plan, settings
 from tillhouse.operators import skew
 from tillhouse.operators.differences import row_balance
 from tillhouse.plans.comparison import changed_rows
+from tillhouse.queries.sales import DAILY_PRODUCT_SALES_SQL, daily_product_sales
+from tillhouse.queries.staging import stg_document_lines
 from tillhouse.sources.folder import Folder
 
 TASK_ROWS = 500
@@ -42,3 +44,18 @@ def test_tables_are_stored_with_zstandard(spark, folder):
     folder.replace_partitioned("partitioned", rows, "part")
     footers = [pq.read_metadata(Path(folder.root, file)) for file in data_files(folder.root)]
     assert {footer.row_group(0).column(0).compression for footer in footers} == {"ZSTD"}
+
+
+def assert_merged_in_small_tasks(rows, tables):
+    lines = stg_document_lines(rows.sparkSession, tables).count()
+    assert sum(width * TASK_ROWS >= lines for width in shuffle_widths(rows, "document_id")) >= 3
+
+
+@pytest.mark.parametrize("hot_key_rows", [3, skew.HOT_KEY_ROWS])
+def test_daily_product_sales_are_summed_in_small_tasks(spark, dirty_folder, hot_key_rows):
+    with settings(spark, {skew.HOT_KEY_SETTING: str(hot_key_rows)}):
+        days = daily_product_sales(spark, dirty_folder)
+    assert_merged_in_small_tasks(days, dirty_folder)
+    assert_matches_sql(days, DAILY_PRODUCT_SALES_SQL, dirty_folder)
+    if hot_key_rows == skew.HOT_KEY_ROWS:
+        assert final_plan(days).count("Exchange ") == 4

@@ -19,7 +19,7 @@ from tillhouse.functions.keys import surrogate_key
 from tillhouse.functions.numbers import MONEY_TOTAL, QUANTITY_TOTAL, flag, ratio, whole_quotient
 from tillhouse.operators import staging
 from tillhouse.operators.key_ranges import key_ranges
-from tillhouse.operators.skew import lookup_join, salted_join
+from tillhouse.operators.skew import in_tasks, lookup_join, reduce_groups, salted_join, task_count
 
 _HEADER_COLUMNS = ("receipt_date", "receipt_datetime", "payment_type", "is_credit", "credit_card_type", "is_return")
 
@@ -55,15 +55,24 @@ def payment_context(receipt_lines: DataFrame) -> DataFrame:
     )
 
 
-def paid_receipts(documents: DataFrame, receipt_lines: DataFrame) -> DataFrame:
-    """Staged headers that have a valid payment, with their payment context and return flag."""
-    payments = payment_context(receipt_lines)
+def paid_receipts(documents: DataFrame, receipt_lines: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Staged headers that have a valid payment, with their payment context and return flag.
+
+    They are merged in that many ``tasks``, or else in as many as Spark chooses.
+    """
+    payments = reduce_groups(receipt_lines, ["document_id"], payment_context, tasks)
+    documents, payments = (in_tasks(rows, "document_id", tasks) for rows in (documents, payments))
     return documents.join(payments.hint("merge"), "document_id").withColumn("is_return", is_return())
 
 
 def line_items(documents: DataFrame, document_lines: DataFrame, receipt_lines: DataFrame) -> DataFrame:
-    """Every sold line with its receipt's date, total, payment context and return flag."""
-    return lookup_join(document_lines, paid_receipts(documents, receipt_lines), "document_id").select(
+    """Every sold line with its receipt's date, total, payment context and return flag.
+
+    The merge gets more tasks as the lines grow, which also bounds whatever a report adds up in those tasks.
+    """
+    tasks = task_count(document_lines)
+    receipts = paid_receipts(documents, receipt_lines, tasks)
+    return lookup_join(document_lines, receipts, "document_id", tasks=tasks).select(
         "document_id",
         "receipt_datetime",
         "receipt_date",
