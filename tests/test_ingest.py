@@ -1,11 +1,14 @@
 """Copying tables between areas."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.helpers import assert_same_frames, data_files, frame, texts
 from tillhouse.plans import ingest
+from tillhouse.sources import files
 from tillhouse.sources.folder import Folder
 
 
@@ -52,6 +55,37 @@ def test_one_unreadable_file_leaves_the_last_good_copy_until_the_next_good_run(s
     assert texts(copy(source, folder), "status", "row_count") == [("loaded", 300)]
 
 
+def test_a_replaced_table_is_written_once_and_nothing_is_left_beside_it(spark, source, folder):
+    folder.replace("items", spark.range(5))
+    source.replace("items", spark.range(100))
+    write, written = DataFrameWriter.parquet, set()
+
+    def recording(writer, path):
+        write(writer, path)
+        written.update(data_files(path))
+
+    with mock.patch.object(DataFrameWriter, "parquet", recording):
+        assert texts(ingest.publish(source, folder), "status") == [("loaded",)]
+    assert written == data_files(folder.path("items"))
+    assert [entry.name for entry in Path(folder.root).iterdir()] == ["items.parquet"]
+    assert_same_frames(folder.read("items"), spark.range(100))
+
+
+def test_a_copy_that_stops_while_its_files_move_in_is_not_taken_for_a_table(spark, source, folder):
+    folder.replace("items", spark.range(5))
+    source.replace("items", spark.range(100))
+    move = files.move_files
+
+    def stopping(*arguments):
+        move(*arguments)
+        raise OSError("made-up failure")
+
+    with mock.patch.object(files, "move_files", stopping):
+        assert texts(ingest.publish(source, folder), "status") == [("failed",)]
+    assert not folder.has("items")
+    assert texts(ingest.publish(source, folder), "status", "row_count") == [("loaded", 100)]
+
+
 def test_missing_and_clashing_tables_are_reported(source, folder, items):
     for name in ("ITEMS", "Items", "unwanted"):
         source.replace(name, items)

@@ -6,13 +6,13 @@ A table is replaced only once its source has been read in full, so a bad night l
 import logging
 from collections import Counter
 from collections.abc import Callable, Collection
-from contextlib import nullcontext
 
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.profiling import fingerprint
 from tillhouse.session import error_summary, report_frame, run_concurrently
 from tillhouse.sources.areas import Area
+from tillhouse.sources.folder import Folder
 from tillhouse.sources.scratch import materialized
 
 log = logging.getLogger(__name__)
@@ -76,8 +76,7 @@ def _copy_tables(source: Area, target: Area, names: Collection[str], rename: Cal
             if claims[new_name] > 1:
                 raise ValueError(f"several source tables would be stored as {new_name}")
             rows = _with_renamed_columns(source.read(name), rename)
-            with materialized(rows, "incoming") if new_name in held_before else nullcontext(rows) as complete:
-                stored = target.replace(new_name, complete)
+            stored = _renew(target, new_name, rows) if new_name in held_before else target.replace(new_name, rows)
             row_count = stored.count()
         except Exception as error:
             log.exception("could not copy %s", name)
@@ -88,6 +87,14 @@ def _copy_tables(source: Area, target: Area, names: Collection[str], rename: Cal
     return report_frame(source.spark, run_concurrently(source.spark, copy, names), REPORT_COLUMNS)
 
 
+def _renew(target: Area, name: str, rows: DataFrame) -> DataFrame:
+    """Replace a table once all the rows have been read. Only a folder can take them without a second write."""
+    if isinstance(target, Folder):
+        return target.replace_when_complete(name, rows)
+    with materialized(rows, "incoming") as complete:
+        return target.replace(name, complete)
+
+
 def _with_renamed_columns(rows: DataFrame, rename: Callable[[str], str]) -> DataFrame:
     names = [rename(column) for column in rows.columns]
     clashes = sorted(name for name, uses in Counter(names).items() if uses > 1)
