@@ -2,6 +2,7 @@
 
 import re
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,9 @@ import pytest
 from tests.helpers import assert_matches_sql, assert_same_frames, data_files, final_plan, settings
 from tillhouse.operators import skew
 from tillhouse.operators.differences import row_balance
+from tillhouse.plans import exports
 from tillhouse.plans.comparison import changed_rows
+from tillhouse.queries.exports import EXPORT_PRODUCT_PERFORMANCE_SQL, export_product_performance
 from tillhouse.queries.sales import DAILY_PRODUCT_SALES_SQL, daily_product_sales
 from tillhouse.queries.staging import stg_document_lines
 from tillhouse.sources.folder import Folder
@@ -59,3 +62,10 @@ def test_daily_product_sales_are_summed_in_small_tasks(spark, dirty_folder, hot_
     assert_matches_sql(days, DAILY_PRODUCT_SALES_SQL, dirty_folder)
     if hot_key_rows == skew.HOT_KEY_ROWS:
         assert final_plan(days).count("Exchange ") == 4
+
+
+def test_product_performance_is_summed_in_small_tasks(spark, dirty_folder):
+    with mock.patch.object(exports, "write_csv", wraps=exports.write_csv) as written:
+        exported = export_product_performance(spark, dirty_folder)
+    assert_matches_sql(exported, EXPORT_PRODUCT_PERFORMANCE_SQL, dirty_folder)
+    assert_merged_in_small_tasks(written.call_args.args[0], dirty_folder)
