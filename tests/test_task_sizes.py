@@ -8,12 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.helpers import assert_matches_sql, assert_same_frames, data_files, final_plan, settings
-from tillhouse.operators import skew
+from tillhouse.operators import sales, skew
 from tillhouse.operators.differences import row_balance
 from tillhouse.plans import exports
 from tillhouse.plans.comparison import changed_rows
+from tillhouse.plans.models import select_models
 from tillhouse.queries.exports import EXPORT_PRODUCT_PERFORMANCE_SQL, export_product_performance
-from tillhouse.queries.sales import DAILY_PRODUCT_SALES_SQL, daily_product_sales
+from tillhouse.queries.sales import DAILY_PRODUCT_SALES_SQL, daily_product_sales, sales_line_items
 from tillhouse.queries.staging import stg_document_lines
 from tillhouse.sources.folder import Folder
 
@@ -69,3 +70,15 @@ def test_product_performance_is_summed_in_small_tasks(spark, dirty_folder):
         exported = export_product_performance(spark, dirty_folder)
     assert_matches_sql(exported, EXPORT_PRODUCT_PERFORMANCE_SQL, dirty_folder)
     assert_merged_in_small_tasks(written.call_args.args[0], dirty_folder)
+
+
+def test_the_stored_product_days_take_one_shuffle_into_small_tasks(spark, dirty_folder, folder):
+    lines = folder.replace("lines", sales_line_items(spark, dirty_folder))
+    [model] = select_models(["daily_product_sales"])
+    with settings(spark, {skew.HOT_KEY_SETTING: str(skew.HOT_KEY_ROWS)}):
+        days = model.build(lines)
+    [width] = shuffle_widths(days, "receipt_date")
+    assert width * TASK_ROWS >= lines.count()
+    assert_same_frames(days, sales.daily_product(lines))
+    with settings(spark, {skew.HOT_KEY_SETTING: "3"}):
+        assert_same_frames(model.build(lines), days)

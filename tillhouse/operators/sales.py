@@ -133,6 +133,15 @@ def daily_product(sold_lines: DataFrame) -> DataFrame:
     )
 
 
+def daily_product_of_stored(sold_lines: DataFrame) -> DataFrame:
+    """Quantity, revenue, returned quantity and tickets per day and item; undated lines form a day.
+
+    Stored lines no longer lie by receipt, so counting their tickets would take two shuffles. Dealt out by
+    day and item they take one, into tasks that don't grow with the table. Runs Spark jobs.
+    """
+    return reduce_groups(sold_lines, ["receipt_date", "item_id"], daily_product, task_count(sold_lines))
+
+
 def daily_store(sold_tickets: DataFrame) -> DataFrame:
     """Revenue, units and tickets of the whole shop per day; undated tickets form a day."""
     return sold_tickets.groupBy(F.col("receipt_date").alias("sale_date")).agg(

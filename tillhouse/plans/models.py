@@ -103,7 +103,9 @@ CORE_MODELS = (
         audited=True,
         month_of="receipt_date",
     ),
-    Model("daily_product_sales", INTERMEDIATE, sales.daily_product, ("sales_line_items",), month_of="sale_date"),
+    Model(
+        "daily_product_sales", INTERMEDIATE, sales.daily_product_of_stored, ("sales_line_items",), month_of="sale_date"
+    ),
     Model("daily_store_sales", INTERMEDIATE, _daily_store, ("sales_line_items",)),
     Model("fct_sales", MARTS, sales.sales_fact, ("sales_line_items",), month_of="receipt_date", keeps_months=True),
     Model("rpt_daily_sales", MARTS, sales.daily_report, ("daily_store_sales",)),
