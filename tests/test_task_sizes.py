@@ -14,6 +14,7 @@ from tillhouse.plans import exports
 from tillhouse.plans.comparison import changed_rows
 from tillhouse.plans.models import select_models
 from tillhouse.queries.exports import EXPORT_PRODUCT_PERFORMANCE_SQL, export_product_performance
+from tillhouse.queries.quality import DQ_DUPLICATE_KEYS_SQL, dq_duplicate_keys
 from tillhouse.queries.sales import DAILY_PRODUCT_SALES_SQL, daily_product_sales, sales_line_items
 from tillhouse.queries.staging import stg_document_lines
 from tillhouse.sources.folder import Folder
@@ -82,3 +83,12 @@ def test_the_stored_product_days_take_one_shuffle_into_small_tasks(spark, dirty_
     assert_same_frames(days, sales.daily_product(lines))
     with settings(spark, {skew.HOT_KEY_SETTING: "3"}):
         assert_same_frames(model.build(lines), days)
+
+
+def test_sales_keys_are_counted_in_small_tasks(spark, dirty_folder):
+    with settings(spark, {skew.TASK_ROWS_SETTING: "100"}):
+        repeated = dq_duplicate_keys(spark, dirty_folder)
+    *_, for_headers, for_sales = sorted(shuffle_widths(repeated, "value"))
+    assert for_headers * 100 >= Folder(spark, dirty_folder).read("pos_documents").count()
+    assert for_sales * 100 >= sales_line_items(spark, dirty_folder).count()
+    assert_matches_sql(repeated, DQ_DUPLICATE_KEYS_SQL, dirty_folder)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators import stack
+from tillhouse.operators.skew import reduce_groups, task_count
 from tillhouse.session import error_summary, report_frame, run_concurrently
 from tillhouse.sources.areas import TableReader
 from tillhouse.sources.scratch import materialize
@@ -70,18 +71,20 @@ class ValueCheck(Check):
     def _values(self, read: TableReader) -> DataFrame:
         return read(self.table).select(F.col(self.column).alias("value")).where("value is not null")
 
-    def _value_counts(self, read: TableReader) -> DataFrame:
-        return self._values(read).groupBy("value").agg(F.count("*").alias("row_count"))
-
 
 @dataclass(frozen=True)
 class Unique(ValueCheck):
-    """Fails once for each value that occurs more than once."""
+    """Fails once for each value that occurs more than once.
+
+    A key has about as many values as rows, so they are counted in tasks of a bounded size. Choosing those
+    reads the column twice more, which is cheap for a stored table.
+    """
 
     name = "unique"
 
     def failing_values(self, read: TableReader) -> DataFrame:
-        return self._value_counts(read).where(F.col("row_count") > 1)
+        values = self._values(read)
+        return reduce_groups(values, ["value"], _value_counts, task_count(values)).where(F.col("row_count") > 1)
 
 
 @dataclass(frozen=True)
@@ -92,7 +95,7 @@ class AcceptedValues(ValueCheck):
     name = "accepted_values"
 
     def failing_values(self, read: TableReader) -> DataFrame:
-        return self._value_counts(read).where(~F.col("value").isin(*self.accepted))
+        return _value_counts(self._values(read)).where(~F.col("value").isin(*self.accepted))
 
 
 @dataclass(frozen=True)
@@ -147,6 +150,10 @@ def run_suite(spark: SparkSession, checks: Sequence[Check], read: TableReader) -
     return report_frame(spark, [(c.table, c.column, c.name, *results[c]) for c in checks], REPORT_COLUMNS)
 
 
+def _value_counts(values: DataFrame) -> DataFrame:
+    return values.groupBy("value").agg(F.count("*").alias("row_count"))
+
+
 def _count_failures(group: Sequence[Check], read: TableReader) -> Sequence[int]:
     first = group[0]
     if isinstance(first, ValueCheck):

@@ -20,7 +20,7 @@ from tillhouse.queries.sales import (
 from tillhouse.queries.staging import STG_DOCUMENTS_SQL, STG_RECEIPT_LINES_SQL, stg_documents, stg_receipt_lines
 from tillhouse.sources.areas import TableReader
 from tillhouse.sources.raw import REGISTER_TABLES, read_raw
-from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.scratch import materialize, scratch_folder
 
 _FAILURE_COUNTS = {
     "not_null": "select count(*) from {table} where {column} is null",
@@ -87,7 +87,9 @@ DQ_DUPLICATE_KEYS_SQL = f"with fct_sales as ({FCT_SALES_SQL}) " + " union all ".
 
 def dq_duplicate_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The key values that occur more than once, and so multiply rows or collide."""
-    repeated = quality.failing_values(_KEYS, _tables(spark, sf_dir), "string")
+    read = _tables(spark, sf_dir)
+    sales_keys = materialize(read("fct_sales").select("sales_key"), "sales-keys")
+    repeated = quality.failing_values(_KEYS, lambda name: sales_keys if name == "fct_sales" else read(name), "string")
     return repeated.withColumnsRenamed({"value": "key_value", "row_count": "occurrences"})
 
 
