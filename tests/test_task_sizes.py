@@ -15,6 +15,7 @@ from tillhouse.plans.comparison import changed_rows
 from tillhouse.plans.models import select_models
 from tillhouse.queries.exports import EXPORT_PRODUCT_PERFORMANCE_SQL, export_product_performance
 from tillhouse.queries.quality import DQ_DUPLICATE_KEYS_SQL, dq_duplicate_keys
+from tillhouse.queries.reports import MONTHLY_EXECUTIVE_SUMMARY_SQL, monthly_executive_summary
 from tillhouse.queries.sales import DAILY_PRODUCT_SALES_SQL, daily_product_sales, sales_line_items
 from tillhouse.queries.staging import stg_document_lines
 from tillhouse.sources.folder import Folder
@@ -92,3 +93,9 @@ def test_sales_keys_are_counted_in_small_tasks(spark, dirty_folder):
     assert for_headers * 100 >= Folder(spark, dirty_folder).read("pos_documents").count()
     assert for_sales * 100 >= sales_line_items(spark, dirty_folder).count()
     assert_matches_sql(repeated, DQ_DUPLICATE_KEYS_SQL, dirty_folder)
+
+
+def test_the_executive_summary_is_summed_in_small_tasks(spark, dirty_folder):
+    months = monthly_executive_summary(spark, dirty_folder)
+    assert_merged_in_small_tasks(months, dirty_folder)
+    assert_matches_sql(months, MONTHLY_EXECUTIVE_SUMMARY_SQL, dirty_folder)
