@@ -10,13 +10,13 @@ import pytest
 from tests.helpers import assert_matches_sql, assert_same_frames, data_files, final_plan, settings
 from tillhouse.operators import sales, skew
 from tillhouse.operators.differences import row_balance
-from tillhouse.plans import exports
+from tillhouse.plans import corrections, exports
 from tillhouse.plans.comparison import changed_rows
 from tillhouse.plans.models import select_models
 from tillhouse.queries.exports import EXPORT_PRODUCT_PERFORMANCE_SQL, export_product_performance
 from tillhouse.queries.quality import DQ_DUPLICATE_KEYS_SQL, dq_duplicate_keys
 from tillhouse.queries.reports import MONTHLY_EXECUTIVE_SUMMARY_SQL, monthly_executive_summary
-from tillhouse.queries.sales import DAILY_PRODUCT_SALES_SQL, daily_product_sales, sales_line_items
+from tillhouse.queries.sales import DAILY_PRODUCT_SALES_SQL, daily_product_sales, fct_sales, sales_line_items
 from tillhouse.queries.staging import stg_document_lines
 from tillhouse.sources.folder import Folder
 
@@ -99,3 +99,12 @@ def test_the_executive_summary_is_summed_in_small_tasks(spark, dirty_folder):
     months = monthly_executive_summary(spark, dirty_folder)
     assert_merged_in_small_tasks(months, dirty_folder)
     assert_matches_sql(months, MONTHLY_EXECUTIVE_SUMMARY_SQL, dirty_folder)
+
+
+def test_product_days_are_refreshed_from_the_fact_in_small_tasks(spark, dirty_folder, folder):
+    fact = corrections.sales_fact_table(folder).replace(fct_sales(spark, dirty_folder))
+    with mock.patch.object(folder, "replace", wraps=folder.replace) as stored:
+        corrections.refresh_daily_sales(folder)
+    days = dict(call.args for call in stored.call_args_list)["daily_product_sales"]
+    assert max(shuffle_widths(days, "receipt_date")) * TASK_ROWS >= fact.count()
+    assert_matches_sql(folder.read("daily_product_sales"), DAILY_PRODUCT_SALES_SQL, dirty_folder)
