@@ -74,6 +74,16 @@ def test_product_performance_is_summed_in_small_tasks(spark, dirty_folder):
     assert_merged_in_small_tasks(written.call_args.args[0], dirty_folder)
 
 
+def test_product_performance_adds_up_its_days_in_small_tasks(spark, random_folder):
+    with mock.patch.object(exports, "write_csv", wraps=exports.write_csv) as written:
+        with settings(spark, {skew.TASK_ROWS_SETTING: "50"}):
+            exported = export_product_performance(spark, random_folder)
+    plan = final_plan(written.call_args.args[0])
+    [width] = re.findall(r"Exchange hashpartitioning\(receipt_date#\w+, item_id#\w+, (\d+)\)", plan)
+    assert int(width) * 50 >= stg_document_lines(spark, random_folder).count()
+    assert_matches_sql(exported, EXPORT_PRODUCT_PERFORMANCE_SQL, random_folder)
+
+
 def test_the_stored_product_days_take_one_shuffle_into_small_tasks(spark, dirty_folder, folder):
     lines = folder.replace("lines", sales_line_items(spark, dirty_folder))
     [model] = select_models(["daily_product_sales"])

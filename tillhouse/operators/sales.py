@@ -122,14 +122,25 @@ def _line_sums() -> list[Column]:
     ]
 
 
-def daily_product(sold_lines: DataFrame) -> DataFrame:
-    """Quantity, revenue, returned quantity and tickets per day and item; undated lines form a day."""
+def daily_product(sold_lines: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Quantity, revenue, returned quantity and tickets per day and item; undated lines form a day.
+
+    The days are added up in that many ``tasks``, or else in as many as Spark chooses. A receipt's lines of
+    an item are summed first, so even a staple sends at most one row for each receipt of the day.
+    """
     returned = F.when(F.col("is_return") == 1, F.col("quantity")).otherwise(0)
-    return sold_lines.groupBy(F.col("receipt_date").alias("sale_date"), "item_id").agg(
+    per_ticket = sold_lines.groupBy("receipt_date", "item_id", "document_id").agg(
+        F.sum("quantity").alias("quantity"),
+        F.sum("line_total_inc_vat").alias("amount"),
+        F.sum(returned).alias("returned"),
+    )
+    if tasks is not None:
+        per_ticket = per_ticket.repartition(tasks, "receipt_date", "item_id")
+    return per_ticket.groupBy(F.col("receipt_date").alias("sale_date"), "item_id").agg(
         F.sum("quantity").cast(QUANTITY_TOTAL).alias("sold_qty"),
-        F.sum("line_total_inc_vat").cast(MONEY_TOTAL).alias("net_sales_amount"),
-        F.sum(returned).cast(QUANTITY_TOTAL).alias("return_qty"),
-        F.countDistinct("document_id").alias("tickets_count"),
+        F.sum("amount").cast(MONEY_TOTAL).alias("net_sales_amount"),
+        F.sum("returned").cast(QUANTITY_TOTAL).alias("return_qty"),
+        F.count("document_id").alias("tickets_count"),
     )
 
 

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import sales
+from tillhouse.operators.skew import task_count
 from tillhouse.queries.staging import (
     STG_DOCUMENT_LINES_SQL,
     STG_DOCUMENTS_SQL,
@@ -66,7 +67,7 @@ group by all
 
 def daily_product_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quantity, revenue, returns and tickets per item and day."""
-    return sales.daily_product(sales_line_items(spark, sf_dir))
+    return sales.daily_product(sales_line_items(spark, sf_dir), task_count(stg_document_lines(spark, sf_dir)))
 
 
 DAILY_STORE_SALES_SQL = f"""
