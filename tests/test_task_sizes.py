@@ -111,6 +111,14 @@ def test_the_executive_summary_is_summed_in_small_tasks(spark, dirty_folder):
     assert_matches_sql(months, MONTHLY_EXECUTIVE_SUMMARY_SQL, dirty_folder)
 
 
+def test_the_executive_summary_counts_tickets_where_they_were_merged(spark, dirty_folder):
+    with settings(spark, {skew.HOT_KEY_SETTING: str(skew.HOT_KEY_ROWS)}):
+        months = monthly_executive_summary(spark, dirty_folder)
+    shuffle_keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", re.sub(r"#\w+", "", final_plan(months)))
+    assert {keys for keys in shuffle_keys if "document_id" in keys} == {"document_id"}
+    assert_matches_sql(months, MONTHLY_EXECUTIVE_SUMMARY_SQL, dirty_folder)
+
+
 def test_product_days_are_refreshed_from_the_fact_in_small_tasks(spark, dirty_folder, folder):
     fact = corrections.sales_fact_table(folder).replace(fct_sales(spark, dirty_folder))
     with mock.patch.object(folder, "replace", wraps=folder.replace) as stored:

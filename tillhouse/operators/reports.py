@@ -151,18 +151,22 @@ def return_rates(sold_lines: DataFrame) -> DataFrame:
 
 def executive_summary(sold_lines: DataFrame, shift_table: DataFrame) -> DataFrame:
     """One line per month with sales, returns, credit use, the top item and labour."""
-    # One pass over the lines yields both a row per ticket and a row per item, told apart by their nulls.
     dated = sold_lines.withColumn("month_start", month_start("receipt_date")).where("receipt_date is not null")
-    per_ticket, per_item = ("month_start", "document_id", "is_credit", "is_return"), ("month_start", "item_id")
-    parts = dated.groupingSets([per_ticket, per_item], *per_ticket, "item_id").agg(
-        money_total("line_total_inc_vat").alias("amount")
+    # Merged lines already lie by receipt. Counted apart from the items, tickets need no further shuffle of their own.
+    tickets = (
+        dated.select("month_start", "document_id", "is_credit", "is_return")
+        .distinct()
+        .groupBy("month_start")
+        .agg(F.count("document_id").alias("ticket_count"), F.sum("is_credit").alias("credit_tickets"))
+    )
+    per_item = dated.groupBy("month_start", "item_id").agg(
+        money_total("line_total_inc_vat").alias("amount"),
+        money_total(F.when(F.col("is_return") == 1, F.col("line_total_inc_vat"))).alias("returned"),
     )
     is_item = F.col("item_id").isNotNull()
-    sales = parts.groupBy("month_start").agg(
+    sales = per_item.groupBy("month_start").agg(
         F.sum(F.when(is_item, F.col("amount"))).alias("net_sales_amount"),
-        F.sum(F.when(F.col("is_return") == 1, F.col("amount"))).alias("return_amount"),
-        F.count("document_id").alias("ticket_count"),
-        F.sum("is_credit").alias("credit_tickets"),
+        F.sum("returned").alias("return_amount"),
         F.count("item_id").alias("items_sold"),
         F.min(F.when(is_item, F.struct(-F.col("amount"), "item_id")))["item_id"].alias("top_item_id"),
     )
@@ -174,11 +178,11 @@ def executive_summary(sold_lines: DataFrame, shift_table: DataFrame) -> DataFram
             F.countDistinct("employee_id").alias("active_employees"),
         )
     )
-    months = sales.join(labour, "month_start", "full")
-    measures = [name for name in months.columns if name not in ("month_start", "top_item_id")]
+    months = sales.join(tickets, "month_start").join(labour, "month_start", "full")
+    trade = ("net_sales_amount", "return_amount", "ticket_count", "credit_tickets", "items_sold")
     return months.select(
         "month_start",
-        *(or_zero(name).alias(name) for name in measures),
+        *(or_zero(name).alias(name) for name in (*trade, "hours_worked", "active_employees")),
         "top_item_id",
         ratio(or_zero("net_sales_amount"), "hours_worked").alias("sales_per_hour"),
     )
